@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -9,15 +10,21 @@ from typing import NamedTuple
 import numpy as np
 
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import Tree
+from aislecast.models.trees import Sapling, Tree
 
 # A block's working arrays fit the processor's cache; a task buffers a few blocks' worth of rows.
 BLOCK_ROWS = 1 << 15
 _BUFFER_ROWS = 32 * BLOCK_ROWS
 
+# Features share one joint histogram while it has at least this many rows per cell.
+_ROWS_PER_JOINT_CELL = 6
+
 
 class Block(NamedTuple):
-    """Rows of one model. ``columns`` has a row per feature: values at first, later their bins."""
+    """Rows of one model, in the order of ``draw``, each row's fixed random number in [0, 1].
+
+    ``columns`` has one row per feature: its values at first, later their bins.
+    """
 
     model: int
     columns: np.ndarray
@@ -27,28 +34,17 @@ class Block(NamedTuple):
 
     def after(self, trees: Iterable[Tree]) -> Block:
         """The block with ``trees`` added to its scores."""
-        score = np.full(len(self.target), self.score)
+        score = np.full(len(self.target), self.score, dtype=np.float32)
         for tree in trees:
             score += tree.predict(self.columns)
         return self._replace(score=score)
 
-
-class Sapling(NamedTuple):
-    """A tree that is still growing, with the features and the bag of rows drawn for it."""
-
-    number: int
-    features: np.ndarray
-    bag: np.uint32
-    depth: int = 0
-    tree: Tree = Tree.seedling()
-
-    @classmethod
-    def plant(cls, number: int, n_features: int, settings: BoostingSettings) -> Sapling:
-        """The draws depend on the seed and the tree's number only, so a retry repeats them."""
-        random = np.random.default_rng([settings.seed, number])
-        n_drawn = max(round(settings.feature_fraction * n_features), 1)
-        features = np.sort(random.choice(n_features, n_drawn, replace=False))
-        return cls(number, features, random.integers(2**32, dtype=np.uint32) | np.uint32(1))
+    def bag(self, start: float, share: float, *arrays: np.ndarray) -> list[np.ndarray]:
+        """The rows of ``arrays`` whose draw lies within ``share`` after ``start``, wrapping at 1."""
+        wrapped, first, last = np.searchsorted(
+            self.draw, np.float32([start + (share - 1), start, start + share]), side="right"
+        )
+        return [np.concatenate([a[..., :wrapped], a[..., first:last]], axis=-1) for a in arrays]
 
 
 class Step(NamedTuple):
@@ -60,23 +56,20 @@ class Step(NamedTuple):
     saplings: Sequence[Sapling]
 
     def statistics(self, block: Block) -> Iterator[np.ndarray]:
-        """Each sapling's sums over the block, at the scores left by all trees before it."""
-        settings = self.settings
+        """Each sapling's sums over its bag of the block, at the scores of all trees before it."""
         score = block.after(self.unapplied).score
-        bag_limit = np.uint32(settings.row_fraction * (2**32 - 1))
-        slopes = np.empty(len(score), dtype=np.complex128)
         for sapling in self.saplings:
-            leaf = sapling.tree.leaf_of(block.columns)
-            values = sapling.tree.leaf_values
-            left_out = (block.draw * sapling.bag > bag_limit).view(np.uint8)
-            slot = np.maximum(leaf, left_out * leaf.dtype.type(len(values)))
-            slopes.real, slopes.imag = settings.loss.derivatives(block.target, score)
-            if sapling.depth < settings.max_depth:
-                sums = self._histogram(block, sapling.features, slot, len(values) + 1, slopes)
+            leaf_of_row = sapling.tree.leaf_of(block.columns)
+            values = sapling.tree.leaf_values.astype(np.float32)
+            rows = (leaf_of_row, block.columns, block.target, score)
+            leaf, bins, *observed = block.bag(sapling.bag_start, self.settings.row_fraction, *rows)
+            slopes = self.settings.loss.derivatives(*observed)
+            if sapling.depth < self.settings.max_depth:
+                sizes = {feature: int(self.bin_counts[feature]) for feature in sapling.features}
+                yield _histogram(leaf, len(values), bins, sizes, *slopes)
             else:
-                sums = _sums_by(slot, len(values) + 1, slopes)
-            yield sums[:, :-1]
-            score += values.take(leaf)
+                yield np.stack([np.bincount(leaf, w, len(values)) for w in (*slopes, None)])
+            score += values.take(leaf_of_row)
 
     def grow(self, position: int, sums: np.ndarray) -> Sapling:
         """A sapling one level deeper or, once it has all levels, with its final leaf values."""
@@ -88,16 +81,6 @@ class Step(NamedTuple):
             tree = sapling.tree.refit(sums, self.settings)
         return sapling._replace(depth=sapling.depth + 1, tree=tree)
 
-    def _histogram(
-        self, block: Block, features: np.ndarray, slot: np.ndarray, n_slots: int, slopes: np.ndarray
-    ) -> np.ndarray:
-        parts = []
-        for feature in features:
-            n_bins = int(self.bin_counts[feature])
-            cell = slot * np.min_scalar_type(n_slots * n_bins).type(n_bins) + block.columns[feature]
-            parts.append(_sums_by(cell, n_slots * n_bins, slopes).reshape(3, n_slots, n_bins))
-        return np.concatenate(parts, axis=2)
-
 
 def partition_statistics(
     steps: Mapping[int, Step], blocks: Iterable[Block]
@@ -130,12 +113,52 @@ def _recut(waiting: Mapping[int, Sequence[Block]]) -> Iterator[Block]:
         joined = [np.concatenate(parts, axis=-1) for parts in arrays]
         n_blocks = max(round(joined[0].shape[-1] / BLOCK_ROWS), 1)
         for parts in zip(*[np.array_split(array, n_blocks, axis=-1) for array in joined]):
-            yield Block(model, *parts)
-
-
-def _sums_by(cell: np.ndarray, n_cells: int, slopes: np.ndarray) -> np.ndarray:
-    """Gradient, Hessian and rows per cell. As one complex number the first two share a scatter."""
-    cell = cell.astype(np.intp)
-    sums = np.zeros(n_cells, dtype=np.complex128)
-    np.add.at(sums, cell, slopes)
-    return np.stack([sums.real, sums.imag, np.bincount(cell, minlength=n_cells)])
+            by_draw = np.argsort(parts[-1])
+            yield Block(model, *[part.take(by_draw, axis=-1) for part in parts])
+
+
+def _histogram(
+    leaf: np.ndarray,
+    n_leaves: int,
+    bins: np.ndarray,
+    sizes: Mapping[int, int],
+    gradient: np.ndarray,
+    hessian: np.ndarray,
+) -> np.ndarray:
+    """Gradient, Hessian and rows per leaf and bin, for features with the given numbers of bins.
+
+    Scattering rows into cells is the main cost of training, so one scatter carries all three sums.
+    The Hessian is the imaginary part, and every row adds to its gradient a ``unit`` too large for
+    any sum of gradients to reach, so that the whole units in a cell count its rows.
+    """
+    unit = 4 * float(np.abs(gradient).sum()) or 1.0
+    packed = np.empty(len(leaf), dtype=np.complex128)
+    packed.real, packed.imag = gradient, hessian
+    packed += unit
+
+    sums = {}
+    for bundle in _bundles(sizes, len(leaf) // (_ROWS_PER_JOINT_CELL * n_leaves)):
+        joint = np.zeros([n_leaves, *bundle.values()], dtype=np.complex128)
+        cell = leaf.astype(np.min_scalar_type(joint.size))
+        for feature, size in bundle.items():
+            cell *= size
+            cell += bins[feature]
+        np.add.at(joint.reshape(-1), cell.astype(np.intp), packed)
+        for feature, size in bundle.items():
+            joint = joint.reshape(n_leaves, size, -1)
+            sums[feature], joint = joint.sum(axis=2), joint.sum(axis=1)
+    side_by_side = np.hstack([sums[feature] for feature in sizes])
+    rows = np.rint(side_by_side.real / unit)
+    return np.stack([side_by_side.real - rows * unit, side_by_side.imag, rows])
+
+
+def _bundles(sizes: Mapping[int, int], max_cells: int) -> list[dict[int, int]]:
+    """Features grouped so that the product of a group's bin counts stays within ``max_cells``."""
+    bundles = []
+    for feature, size in sorted(sizes.items(), key=lambda entry: -entry[1]):
+        roomy = (bundle for bundle in bundles if math.prod(bundle.values()) * size <= max_cells)
+        if home := next(roomy, None):
+            home[feature] = size
+        else:
+            bundles.append({feature: size})
+    return [dict(reversed(bundle.items())) for bundle in bundles]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -113,32 +113,28 @@ class BoostedTrees(Learner):
     def _fit(self, dataset: DataFrame) -> BoostedModel:
         return fit_together(dataset, F.lit(0), [self.settings], self.features, self.target)[0]
 
-    def fit_in_stages(self, rows: DataFrame, folder: str, every: int = 50) -> BoostedModel:
+    def fit_in_stages(
+        self, rows: DataFrame, folder: str, every: int = 50, stop_after: int | None = None
+    ) -> BoostedModel:
         """Train like ``fit``, saving the model in ``folder`` every ``every`` trees and at the end.
 
-        If the folder holds a stage from an earlier, stopped training, this one carries on from it.
+        ``stop_after`` ends this sitting at that many trees. If the folder holds a stage of an
+        earlier sitting, however that ended, training carries on from it to the same final model.
         """
         spark = rows.sparkSession
-        ensemble = Ensemble(self.settings, self.features)
-        if saved := latest_stage(spark, folder):
-            trained_with = replace(saved.ensemble.settings, n_rounds=self.settings.n_rounds)
-            if (trained_with, saved.features) != (self.settings, self.features):
-                raise ValueError(f"{folder} holds a model with other settings or features")
-            ensemble = replace(saved.ensemble, settings=self.settings)
-            if ensemble.is_complete:
-                return BoostedModel(ensemble.first(self.settings.n_rounds))
-
-        def save(stage: Ensemble) -> BoostedModel:
-            model = BoostedModel(stage)
-            model.save(spark, f"{folder}/{_STAGE}{len(stage.trees)}")
-            return model
-
-        due = (len(ensemble.trees) // every + 1) * every
-        for (ensemble,) in boost(rows, self.target, F.lit(0), [ensemble]):
-            while due <= len(ensemble.trees) and due < self.settings.n_rounds:
-                save(ensemble.first(due))
-                due += every
-        return save(ensemble)
+        saved = latest_stage(spark, folder) or BoostedModel(Ensemble(self.settings, self.features))
+        if (saved.ensemble.settings, saved.features) != (self.settings, self.features):
+            raise ValueError(f"{folder} holds a model with other settings or features")
+        last = min(stop_after or self.settings.n_rounds, self.settings.n_rounds)
+        due = [n for n in (*range(every, last, every), last) if n > len(saved.ensemble.trees)]
+        with closing(boost(rows, self.target, F.lit(0), [saved.ensemble])) as progress:
+            ensemble = saved.ensemble
+            for n_trees in due:
+                while len(ensemble.trees) < n_trees and (passed := next(progress, None)):
+                    (ensemble,) = passed
+                saved = BoostedModel(ensemble.first(n_trees))
+                saved.save(spark, f"{folder}/{_STAGE}{n_trees}")
+        return saved
 
 
 def latest_stage(spark: SparkSession, folder: str) -> BoostedModel | None:

@@ -34,10 +34,12 @@ def weekday_profiles(history: History) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = 3, seed: int = 42) -> DataFrame:
     """Add each profile's ``cluster`` and its squared ``distance`` from that cluster's mean.
 
-    K-means can settle on a few outliers, so the best of several ``starts`` is kept.
+    There are ``k`` clusters, or one per distinct profile if that is fewer. K-means can settle on a
+    few outliers, so the best of several ``starts`` is kept.
     """
     rows = checkpoint(profiles.withColumn("features", array_to_vector("profile")))
-    if rows.isEmpty():
+    k = rows.select("profile").distinct().limit(k).count()
+    if k < 2:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     k_means = KMeans(k=k, predictionCol="cluster", maxIter=200, tol=1e-5)
     fits = [k_means.setSeed(seed + start).fit(rows) for start in range(starts)]

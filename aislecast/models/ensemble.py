@@ -11,12 +11,16 @@ import numpy as np
 from aislecast.models.binning import coarsen, to_bins
 from aislecast.models.losses import LOSSES
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import NODE, Tree
+from aislecast.models.trees import Sapling, Tree
 
 
 @dataclass(frozen=True, eq=False)
 class Ensemble:
-    """Trees with all that scoring needs. Matrices have one column per name in ``features``."""
+    """Trees with all that scoring needs. Matrices have one column per name in ``features``.
+
+    ``saplings`` are the next trees, still growing. They play no part in scoring, but with them a
+    stopped training carries on exactly as if it had never stopped.
+    """
 
     settings: BoostingSettings
     features: tuple[str, ...]
@@ -24,6 +28,7 @@ class Ensemble:
     n_rows: int = 0
     mean_target: float = 0.0
     trees: tuple[Tree, ...] = ()
+    saplings: tuple[Sapling, ...] = ()
 
     @property
     def base_score(self) -> float:
@@ -36,8 +41,20 @@ class Ensemble:
         return len(self.trees) >= self.settings.n_rounds or self.mean_target == 0
 
     def first(self, n_trees: int) -> Ensemble:
-        """The ensemble as it was after ``n_trees`` trees."""
-        return replace(self, trees=self.trees[:n_trees])
+        """The ensemble of the first ``n_trees`` trees. Later ones wait as full-grown saplings."""
+        later = [(self.settings.max_depth + 1, tree) for tree in self.trees[n_trees:]]
+        growing = [(sapling.depth, sapling.tree) for sapling in self.saplings]
+        return replace(self, trees=self.trees[:n_trees], saplings=())._with_more(later + growing)
+
+    def planted(self) -> Ensemble:
+        """With the saplings added that start in the next pass."""
+        room = self.settings.n_rounds - len(self.trees) - len(self.saplings)
+        return self._with_more([(0, Tree.seedling())] * min(room, self.settings.starts_per_pass))
+
+    def harvested(self, saplings: Sequence[Sapling]) -> Ensemble:
+        """With ``saplings`` in place of its own, and the full-grown ones among them as trees."""
+        grown = [sapling.tree for sapling in saplings if sapling.depth > self.settings.max_depth]
+        return replace(self, trees=(*self.trees, *grown), saplings=tuple(saplings[len(grown) :]))
 
     def forecast(self, matrix: np.ndarray) -> np.ndarray:
         """The forecast of each row."""
@@ -78,6 +95,7 @@ class Ensemble:
                 "n_rows": self.n_rows,
                 "mean_target": self.mean_target,
                 "trees": [tree.nodes.tolist() for tree in self.trees],
+                "saplings": [(s.depth, s.tree.nodes.tolist()) for s in self.saplings],
             }
         )
 
@@ -86,14 +104,24 @@ class Ensemble:
         """The ensemble that :meth:`to_json` wrote."""
         saved = json.loads(text)
         loss = LOSSES[saved["loss"]](**saved["settings"].pop("loss"))
-        return cls(
+        ensemble = cls(
             BoostingSettings(loss, **saved["settings"]),
             tuple(saved["features"]),
             tuple(np.array(limits, dtype=np.float32) for limits in saved["edges"]),
             saved["n_rows"],
             saved["mean_target"],
-            tuple(Tree(np.array(list(map(tuple, nodes)), dtype=NODE)) for nodes in saved["trees"]),
+            tuple(map(Tree.from_lists, saved["trees"])),
         )
+        return ensemble._with_more([(depth, Tree.from_lists(n)) for depth, n in saved["saplings"]])
+
+    def _with_more(self, growing: Sequence[tuple[int, Tree]]) -> Ensemble:
+        """With further saplings, each given as its depth and its tree so far."""
+        numbered = enumerate(growing, start=len(self.trees) + len(self.saplings))
+        added = [
+            Sapling.plant(number, len(self.features), self.settings)._replace(depth=depth, tree=tree)
+            for number, (depth, tree) in numbered
+        ]
+        return replace(self, saplings=(*self.saplings, *added))
 
     def _bins(self, matrix: np.ndarray) -> np.ndarray:
         return to_bins(coarsen(matrix.T), self.edges)

@@ -6,7 +6,10 @@ from typing import ClassVar
 
 import numpy as np
 
-Derivatives = tuple[np.ndarray, np.ndarray | float]
+Derivatives = tuple[np.ndarray, np.ndarray]
+
+# Rows that never sell sink without end; below this their exponentials would overflow.
+_LEAST_SCORE = -40.0
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class Tweedie:
 
     def derivatives(self, target: np.ndarray, score: np.ndarray) -> Derivatives:
         """Gradient and Hessian of the loss with respect to the score."""
-        observed = target * np.exp((1 - self.power) * score)
+        observed = target * np.exp((1 - self.power) * np.maximum(score, _LEAST_SCORE))
         expected = np.exp((2 - self.power) * score)
         return expected - observed, (self.power - 1) * observed + (2 - self.power) * expected
 
@@ -53,7 +56,7 @@ class Squared:
 
     def derivatives(self, target: np.ndarray, score: np.ndarray) -> Derivatives:
         """Gradient and Hessian of the loss with respect to the score."""
-        return score - target, 1.0
+        return score - target, np.ones_like(score)
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ class Pinball:
 
     def derivatives(self, target: np.ndarray, score: np.ndarray) -> Derivatives:
         """Gradient and stand-in Hessian of the loss with respect to the score."""
-        return (np.sqrt(target) <= score) - self.quantile, self.density
+        return (np.sqrt(target) <= score) - self.quantile, np.full_like(score, self.density)
 
 
 Loss = Tweedie | Squared | Pinball

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from aislecast.models.losses import Loss, Tweedie
 
-# The trees that start in the same pass take at most this share of a full Newton step together.
+# The trees that start in one pass take at most this share of a full Newton step between them.
+# Beyond it they find too much the same splits, and fit worse than trees grown one by one.
 _MAX_JOINT_STEP = 0.5
-_MAX_TREES_PER_PASS = 16
+_MAX_TREES_PER_PASS = 20
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,6 @@ class BoostingSettings:
 
     @property
     def starts_per_pass(self) -> int:
-        """``trees_per_pass``, or its default."""
-        by_rate = int(_MAX_JOINT_STEP / self.learning_rate)
-        return self.trees_per_pass or min(max(by_rate, 1), _MAX_TREES_PER_PASS)
+        """``trees_per_pass``, or the default for the learning rate."""
+        by_rate = max(int(_MAX_JOINT_STEP / self.learning_rate), 1)
+        return self.trees_per_pass or min(by_rate, _MAX_TREES_PER_PASS)

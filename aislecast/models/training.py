@@ -11,6 +11,7 @@ Blocks are an RDD because each pass is imperative work on the same cached NumPy
 checkpointed to the shared folder, and all draws are hashes, so lost work is redone identically.
 """
 
+import itertools
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.matrices import to_matrix
 from aislecast.models.binning import Tally, bin_edges, coarsen, merge_tallies, to_bins
-from aislecast.models.blocks import BLOCK_ROWS, Block, Sapling, Step, partition_statistics, regroup
+from aislecast.models.blocks import BLOCK_ROWS, Block, Step, partition_statistics, regroup
 from aislecast.models.ensemble import Ensemble
+from aislecast.models.trees import Sapling, Tree
 from aislecast.schema import SERIES
 from aislecast.storage import shared_folder, ship_package
 
@@ -35,10 +37,10 @@ from aislecast.storage import shared_folder, ship_package
 FAN_IN = 32
 
 # Tasks hold few enough rows for their counts to be exact in single precision.
-_MAX_ROWS_PER_TASK = 1 << 22
+MAX_ROWS_PER_TASK = 1 << 22
 
 # Finished trees are replayed in every pass until this many are added to the cached scores.
-_TREES_PER_REFRESH = 60
+_TREES_PER_REFRESH = 80
 _REFRESHES_PER_CHECKPOINT = 10
 
 
@@ -68,30 +70,20 @@ def boost(
     ship_package(rows.sparkSession)
     blocks = _raw_blocks(rows, ensembles[0].features, target, model)
     try:
-        ensembles = _with_bins(blocks, ensembles)
+        ensembles = [entry.harvested(entry.saplings) for entry in _with_bins(blocks, ensembles)]
         yield ensembles
-        if all(ensemble.is_complete for ensemble in ensembles):
-            return
         blocks = _replace_cached(blocks, _binned(blocks, ensembles), cut_lineage=True)
-        saplings = [[] for _ in ensembles]
-        unapplied = [[] for _ in ensembles]
-        n_refreshes = 0
-        while steps := _next_steps(ensembles, saplings, unapplied):
-            grown = _run_pass(blocks, steps)
-            ensembles = list(ensembles)
-            for number, step in steps.items():
-                advanced = [grown[number, position] for position in range(len(step.saplings))]
-                finished = [s.tree for s in advanced if s.depth > step.settings.max_depth]
-                saplings[number] = advanced[len(finished) :]
-                unapplied[number] = [*step.unapplied, *finished]
-                trees = (*ensembles[number].trees, *finished)
-                ensembles[number] = replace(ensembles[number], trees=trees)
-            yield ensembles
-            if any(saplings) and max(map(len, unapplied)) >= _TREES_PER_REFRESH:
-                n_refreshes += 1
-                cut_lineage = n_refreshes % _REFRESHES_PER_CHECKPOINT == 0
+        n_applied = [len(ensemble.trees) for ensemble in ensembles]
+        refreshes = itertools.count(1)
+        while not all(ensemble.is_complete for ensemble in ensembles):
+            unapplied = [ensemble.trees[n:] for ensemble, n in zip(ensembles, n_applied)]
+            if max(map(len, unapplied)) >= _TREES_PER_REFRESH:
+                cut_lineage = next(refreshes) % _REFRESHES_PER_CHECKPOINT == 0
                 blocks = _replace_cached(blocks, _rescored(blocks, unapplied), cut_lineage)
-                unapplied = [[] for _ in ensembles]
+                n_applied = [len(ensemble.trees) for ensemble in ensembles]
+            else:
+                ensembles = _run_pass(blocks, ensembles, unapplied)
+                yield ensembles
     finally:
         blocks.unpersist()
 
@@ -107,8 +99,8 @@ def _raw_blocks(rows: DataFrame, features: Sequence[str], target: str, model: Co
     packed = rows.where(F.col(target).isNotNull()).select(
         model.cast("int").alias("model"),
         feature_array(features).alias("features"),
-        F.col(target).cast("double").alias("target"),
-        F.hash(*identity).alias("draw"),
+        F.col(target).cast("float").alias("target"),
+        (F.xxhash64(*identity) / 2.0**64 + 0.5).cast("float").alias("draw"),
     )
     blocks = packed.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -119,7 +111,7 @@ def _blocks_of(batch: pa.RecordBatch) -> Iterator[Block]:
     models, target, draw = (batch[name].to_numpy() for name in ("model", "target", "draw"))
     for model in np.unique(models).tolist():
         own = np.flatnonzero(models == model)
-        yield Block(model, columns.take(own, axis=1), target[own], draw[own].view(np.uint32))
+        yield Block(model, columns.take(own, axis=1), target[own], draw[own])
 
 
 def _with_bins(blocks: RDD, ensembles: Sequence[Ensemble]) -> list[Ensemble]:
@@ -128,7 +120,7 @@ def _with_bins(blocks: RDD, ensembles: Sequence[Ensemble]) -> list[Ensemble]:
     def count(block: Block) -> _Census:
         ones = np.ones(len(block.target))
         tallies = [merge_tallies(Tally(values, ones, block.target)) for values in block.columns]
-        return _Census(len(ones), block.target.sum(), block.target.min(), tallies)
+        return _Census(len(ones), block.target.sum(dtype=float), block.target.min(), tallies)
 
     def count_partition(partition: Iterable[Block]) -> Iterable[tuple[int, _Census]]:
         seen = {}
@@ -173,11 +165,11 @@ def _binned(blocks: RDD, ensembles: Sequence[Ensemble]) -> RDD:
 
     n_rows = sum(ensemble.n_rows for ensemble in ensembles)
     busy_cores = min(blocks.context.defaultParallelism, n_rows // BLOCK_ROWS + 1)
-    n_tasks = max(busy_cores, n_rows // _MAX_ROWS_PER_TASK)
+    n_tasks = max(busy_cores, n_rows // MAX_ROWS_PER_TASK)
     return blocks.coalesce(n_tasks).mapPartitions(regroup).map(to_binned)
 
 
-def _rescored(blocks: RDD, trees: Sequence[Sequence]) -> RDD:
+def _rescored(blocks: RDD, trees: Sequence[Sequence[Tree]]) -> RDD:
     shared = blocks.context.broadcast(trees)
     return blocks.map(lambda block: block.after(shared.value[block.model]))
 
@@ -192,29 +184,32 @@ def _replace_cached(old: RDD, new: RDD, cut_lineage: bool) -> RDD:
     return new
 
 
-def _next_steps(
-    ensembles: Sequence[Ensemble], saplings: Sequence[list], unapplied: Sequence[list]
-) -> dict[int, Step]:
-    """The next pass of each incomplete ensemble: its growing trees and a few new ones."""
-    steps = {}
-    for number, ensemble in enumerate(ensembles):
-        if not ensemble.is_complete:
-            settings = ensemble.settings
-            first = len(ensemble.trees) + len(saplings[number])
-            due = range(first, min(first + settings.starts_per_pass, settings.n_rounds))
-            planted = [Sapling.plant(tree, len(ensemble.features), settings) for tree in due]
-            bin_counts = np.array([len(limits) + 2 for limits in ensemble.edges])
-            steps[number] = Step(settings, bin_counts, unapplied[number], saplings[number] + planted)
-    return steps
+def _run_pass(
+    blocks: RDD, ensembles: Sequence[Ensemble], unapplied: Sequence[Sequence[Tree]]
+) -> list[Ensemble]:
+    """One job: every incomplete ensemble starts a few trees and grows all its saplings."""
+    steps = {
+        number: Step(
+            ensemble.settings,
+            np.array([len(limits) + 2 for limits in ensemble.edges]),
+            unapplied[number],
+            ensemble.planted().saplings,
+        )
+        for number, ensemble in enumerate(ensembles)
+        if not ensemble.is_complete
+    }
 
-
-def _run_pass(blocks: RDD, steps: dict[int, Step]) -> dict[tuple[int, int], Sapling]:
     def grow(key: tuple[int, int], sums: np.ndarray) -> Sapling:
         number, position = key
         return steps[number].grow(position, sums)
 
     partials = blocks.mapPartitions(partial(partition_statistics, steps))
-    return _reduce(partials, partial(np.add, dtype=np.float64), grow, len(steps))
+    grown = _reduce(partials, partial(np.add, dtype=np.float64), grow, len(steps))
+    advanced = list(ensembles)
+    for number, step in steps.items():
+        saplings = [grown[number, position] for position in range(len(step.saplings))]
+        advanced[number] = ensembles[number].harvested(saplings)
+    return advanced
 
 
 def _reduce(partials: RDD, combine: Callable, finish: Callable, n_models: int) -> dict:

@@ -5,7 +5,9 @@ Statistics are arrays whose first axis holds the summed gradient, summed Hessian
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,7 +19,9 @@ NODE = np.dtype(
 )
 
 _MIN_HESSIAN = 1e-3
-_MIN_GAIN = 1e-9
+
+# A relative gain this small is the rounding error of single precision.
+_ROUNDING_GAIN = 1e-6
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,6 +35,11 @@ class Tree:
         """A single leaf that adds nothing to the score."""
         return cls(np.zeros(1, dtype=NODE))
 
+    @classmethod
+    def from_lists(cls, nodes: Sequence[Sequence]) -> Tree:
+        """The tree whose ``nodes.tolist()`` is given."""
+        return cls(np.array([tuple(node) for node in nodes], dtype=NODE))
+
     @property
     def leaves(self) -> np.ndarray:
         """The nodes without children. Leaves are numbered in this order."""
@@ -76,6 +85,8 @@ class Tree:
         """Split each leaf where it gains most, best leaves first while ``max_leaves`` allows.
 
         ``histogram`` has statistics per leaf and bin, with the bins of ``features`` side by side.
+        Leaf values stay provisional and move only halfway to their Newton step: trees that grow
+        together all see the same residual, and full steps would overshoot it.
         """
         starts = np.cumsum(bin_counts) - bin_counts
         running = np.cumsum(histogram, axis=2, dtype=np.float64)
@@ -88,7 +99,7 @@ class Tree:
 
         best = gains.max(axis=1)
         chosen = np.argsort(-best, kind="stable")[: settings.max_leaves - len(best)]
-        chosen = chosen[best[chosen] > _MIN_GAIN]
+        chosen = chosen[best[chosen] > _ROUNDING_GAIN * (1 + _quality(whole)[chosen, 0])]
         cuts = gains[chosen].argmax(axis=1)
         slots = np.searchsorted(starts, cuts, side="right") - 1
 
@@ -98,14 +109,15 @@ class Tree:
         nodes["threshold"][parents] = cuts - starts[slots]
         nodes["left"][parents] = len(self.nodes) + 2 * np.arange(len(chosen))
         children = np.stack([below[:, chosen, cuts], above[:, chosen, cuts]], axis=2)
-        unsplit = np.delete(whole[:, :, 0], chosen, axis=1)
-        return Tree(nodes).refit(np.hstack([unsplit, children.reshape(3, -1)]), settings)
+        values = nodes["value"]
+        values[len(self.nodes) :] = np.ravel(values[parents, None] + _step(children, settings)) / 2
+        values[self.leaves] = (self.leaf_values + _step(whole[:, :, 0], settings)) / 2
+        return Tree(nodes)
 
     def refit(self, leaf_sums: np.ndarray, settings: BoostingSettings) -> Tree:
         """Give leaves their shrunken Newton step, and splits their gain and their leaves' mean."""
         nodes = self.nodes.copy()
-        steps = -leaf_sums[0] / np.maximum(leaf_sums[1], _MIN_HESSIAN)
-        values = settings.learning_rate * np.minimum(steps, settings.loss.max_step)
+        values = _step(leaf_sums, settings)
         sums = np.zeros((4, len(nodes)))
         sums[:, self.leaves] = [*leaf_sums, values * leaf_sums[2]]
         parents = np.flatnonzero(nodes["left"])
@@ -118,6 +130,29 @@ class Tree:
         return Tree(nodes)
 
 
+class Sapling(NamedTuple):
+    """A tree with ``depth`` passes behind it, and the features and the bag of rows drawn for it."""
+
+    features: np.ndarray
+    bag_start: float
+    depth: int = 0
+    tree: Tree = Tree.seedling()
+
+    @classmethod
+    def plant(cls, number: int, n_features: int, settings: BoostingSettings) -> Sapling:
+        """The draws depend on the seed and the tree's number only, so a retry repeats them."""
+        random = np.random.default_rng([settings.seed, number])
+        n_drawn = max(round(settings.feature_fraction * n_features), 1)
+        return cls(np.sort(random.choice(n_features, n_drawn, replace=False)), random.random())
+
+
+def _step(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """The Newton step of a group of rows, shrunken by the learning rate."""
+    limit = settings.loss.max_step
+    step = -sums[0] / np.maximum(sums[1], _MIN_HESSIAN)
+    return settings.learning_rate * np.clip(step, -limit, limit)
+
+
 def _quality(sums: np.ndarray) -> np.ndarray:
     """Twice the fall in loss, to second order, from giving a group of rows its own Newton step."""
     return sums[0] ** 2 / np.maximum(sums[1], _MIN_HESSIAN)

@@ -16,11 +16,11 @@ def naive_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.history_scales(History.from_wide(RetailTables(spark, data_dir).sales))
 
 
-def accuracy_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every series of each run on the holdout, and write one CSV report per run."""
+def accuracy_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score every series of each run on the holdout, and write a CSV per run under ``output``."""
     tables = RetailTables(spark, data_dir)
     scores = checkpoint(accuracy.score_runs(tables.forecasts, tables.history))
-    ReportFolder(spark, work_folder(spark, "reports")).write_accuracy(scores)
+    ReportFolder(spark, output or work_folder(spark, "reports")).write_accuracy(scores)
     return scores.select(RUN, SERIES, "n_days", "scale", "rmsse")
 
 

@@ -12,8 +12,9 @@ _CALENDAR_FEATURES = """
 """
 _PRICE_RATIO = "sell_price / avg(sell_price) OVER (series_days ROWS 27 PRECEDING) AS price_ratio"
 _EARLIER_DATES = ", ".join(
-    f"""avg(units) OVER (PARTITION BY {name} ORDER BY day
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS te_{name}"""
+    f"""(sum(units) OVER (PARTITION BY {name} ORDER BY day)
+            - sum(units) OVER (PARTITION BY {name}, day))
+        / nullif(rank() OVER (PARTITION BY {name} ORDER BY day) - 1, 0) AS te_{name}"""
     for name in _ENCODED
 )
 _EARLIER_ROWS = ", ".join(

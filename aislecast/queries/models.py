@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aislecast.functions.arrays import array_literal
 from aislecast.functions.measures import Penalties
 from aislecast.models import experiments, level_models, outlook
-from aislecast.models.boosting import BoostedTrees, latest_stage
+from aislecast.models.boosting import BoostedTrees
 from aislecast.models.intervals import coherent_intervals
 from aislecast.models.learner import Learner, Regressor
 from aislecast.models.linear import LinearTweedie
@@ -76,14 +76,13 @@ def resumable_training(
 ) -> DataFrame:
     """Train the global model in two sittings, saving it as it grows; give its learning curve."""
     tables, folder = RetailTables(spark, data_dir), work_folder(spark, "model")
-    settings = BoostingSettings()
+    learner = BoostedTrees()
     with cached(tables.features.select(SERIES, "date", "units", *features.MODEL_FEATURES)) as rows:
         split = features.split_by_time(rows, last_date=tables.history.dates[-1])
-        for sitting in (replace(settings, n_rounds=stop_after), settings):
-            BoostedTrees(sitting).fit_in_stages(split.train, folder, every)
-        stages = range(0, settings.n_rounds + 1, every)
-        curve = experiments.learning_curve(latest_stage(spark, folder), rows, split.cutoff, stages)
-        return checkpoint(curve)
+        learner.fit_in_stages(split.train, folder, every, stop_after)
+        model = learner.fit_in_stages(split.train, folder, every)
+        stages = range(0, learner.settings.n_rounds + 1, every)
+        return checkpoint(experiments.learning_curve(model, rows, split.cutoff, stages))
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RetailTables(spark, data_dir)
     store = FeatureStore(spark, work_folder(spark, "features"))
     store.start(tables.history)
-    store.refresh(valid_reports(tables.feed, tables.calendar))
+    store.merge(valid_reports(tables.feed, tables.calendar))
     return store.read()
 
 

@@ -37,19 +37,17 @@ def read_csv(
 ) -> DataFrame:
     """Read the columns for which ``type_of`` gives a type. Unreadable values are null.
 
-    Spark binds a schema by position, so it is laid out in the order of the header; of two equal
-    names the first counts. ``multi_line`` allows line breaks inside quotes, but then a file cannot
-    be split between tasks.
+    Spark binds a schema by position, so it is laid out in the order of the header, and part files
+    with another header are refused. Of two equal names the first counts. ``multi_line`` allows line
+    breaks inside quotes, but then a file cannot be split between tasks.
     """
     header = read_header(spark, path)
-    fields, wanted = [], []
-    for position, name in enumerate(header):
-        data_type = None if name in wanted else type_of(name)
-        if data_type is None:
-            fields.append(StructField(f"_skipped_{position}", StringType()))
-        else:
-            fields.append(StructField(name, data_type))
-            wanted.append(name)
+    fields, taken = {}, set()
+    for position, name in sorted(enumerate(header), key=lambda column: type_of(column[1]) is None):
+        own_name = name if name and name.lower() not in taken else f"_repeated_{position}"
+        fields[position] = StructField(own_name, type_of(own_name) or StringType())
+        taken.add(name.lower())
+    schema = StructType([fields[position] for position in sorted(fields)])
     reader = spark.read.options(**_DIALECT, nullValue=_NULL_MARKER, multiLine=multi_line)
-    rows = reader.csv(path, schema=StructType(fields))
-    return rows.drop(*[field.name for field in fields if field.name not in wanted])
+    rows = reader.csv(path, schema=schema, enforceSchema=schema.names != header)
+    return rows.drop(*[name for name in schema.names if type_of(name) is None])

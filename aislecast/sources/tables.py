@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.operators.features import build_features
 from aislecast.operators.history import History
+from aislecast.sources.dataset import write_dataset
+from aislecast.storage import work_folder
 
 
 @dataclass(frozen=True)
@@ -20,6 +22,12 @@ class RetailTables:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def export_dataset(self) -> str:
+        """Write sales, calendar and prices as the CSV files of a run, and return their new folder."""
+        folder = work_folder(self.spark, "dataset")
+        write_dataset(self.sales, self.calendar, self.prices, folder)
+        return folder
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 

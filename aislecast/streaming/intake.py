@@ -5,36 +5,35 @@ from pyspark.sql import functions as F
 
 from aislecast.operators.feed import with_reason
 from aislecast.sources.stored_table import StoredTable
+from aislecast.storage import exists
 from aislecast.streaming.base import ReportStream
 
-_REPORT_SCHEMA = """
-    report_id bigint, item_id string, dept_id string, cat_id string, store_id string,
-    state_id string, date date, units bigint, reported_at timestamp_ntz, note string
+_QUARANTINE_SCHEMA = """
+    report_id bigint, reason string, item_id string, store_id string, date date, units bigint,
+    note string
 """
 
 
 class ReportValidation(ReportStream):
-    """Passes good reports on to ``accepted`` and puts the others, with a reason, in ``quarantine``."""
+    """Writes good reports to the folder ``accepted`` and the others to ``quarantine``.
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
-        super().__init__(spark, folder, calendar)
-        schema, by_batch = f"{_REPORT_SCHEMA}, batch_id bigint", F.col("batch_id")
-        self.accepted = StoredTable(spark, f"{folder}/accepted", schema, by_batch)
-        self.quarantine = StoredTable(
-            spark, f"{folder}/quarantine", f"{schema}, reason string", by_batch
-        )
+    Both are plain Parquet tables with one partition per batch, which a replayed batch replaces.
+    """
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         return with_reason(reports.dropDuplicates(["report_id"]), self.calendar)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reports = batch.withColumn("batch_id", F.lit(batch_id))
-        self.accepted.replace(reports.where(F.col("reason").isNull()), batch_id)
-        self.quarantine.replace(reports.where(F.col("reason").isNotNull()), batch_id)
+        outputs = {
+            "accepted": batch.where(F.col("reason").isNull()).drop("reason"),
+            "quarantine": batch.where(F.col("reason").isNotNull()),
+        }
+        for name, reports in outputs.items():
+            reports.write.parquet(f"{self.folder}/{name}/batch={batch_id}", mode="overwrite")
 
     def result(self) -> DataFrame:
-        columns = ["report_id", "reason", "item_id", "store_id", "date", "units", "note"]
-        return self.quarantine.read().select(*columns)
+        written = [path for path in [f"{self.folder}/quarantine"] if exists(self.spark, path)]
+        return self.spark.read.schema(_QUARANTINE_SCHEMA).parquet(*written).drop("batch")
 
 
 class ReportTimeliness(ReportStream):

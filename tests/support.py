@@ -1,14 +1,23 @@
 """Helpers for the tests: the data folder, DuckDB over its tables, and comparing results."""
 
+import contextlib
+import datetime
+import io
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from aislecast.operators.history import History
+from aislecast.queries.shared_sql import statement
+from aislecast.schema import HIERARCHY_IDS
 
 TABLES = (
     "calendar",
@@ -26,6 +35,35 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def day(number: int) -> datetime.date:
+    """The date of ``d_<number>`` in the histories that tests build. Day 1 is a Monday."""
+    return datetime.date(2024, 1, 1) + datetime.timedelta(days=number - 1)
+
+
+def make_calendar(spark: SparkSession, n_days: int) -> DataFrame:
+    """A calendar without events, in which every third day is a benefit day in CA."""
+    rows = [(day(n), f"d_{n}", (n - 1) // 7, int(n % 3 == 0), 0, 0) for n in range(1, n_days + 1)]
+    schema = "date date, d string, wm_yr_wk long, snap_ca int, snap_tx int, snap_wi int"
+    return make_frame(spark, rows, schema)
+
+
+def make_history(spark: SparkSession, units_by_item: Mapping[str, Sequence[int]]) -> History:
+    """A history of the given items, all in one department of store ``S``."""
+    n_days = len(next(iter(units_by_item.values())))
+    rows = [(item, "D", "C", "S", "CA", *units) for item, units in units_by_item.items()]
+    columns = [f"{name} string" for name in HIERARCHY_IDS]
+    columns += [f"d_{n} long" for n in range(1, n_days + 1)]
+    sales = make_frame(spark, rows, ", ".join(columns))
+    return History.from_wide(sales, make_calendar(spark, n_days))
+
+
+def make_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that needs no Python worker to be read."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, layout), schema)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
@@ -36,6 +74,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def select(query: str, folder: str) -> pd.DataFrame:
+    """The result of a query over the tables and the shared table expressions, as a pandas frame."""
+    return run_sql(statement(query), folder).to_pandas()
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
@@ -61,6 +104,21 @@ def assert_same_rows(
             assert left[name].to_pylist() == right[name].to_pylist(), f"{name} differs"
 
 
+def assert_near_quantile(estimate: float, values: Sequence[float], share: float) -> None:
+    """The estimate lies within one percent, and one more rank, of the exact quantile."""
+    ordered = np.sort(values)
+    ranks = np.ceil(np.array([share - 0.01, share + 0.01]) * len(ordered)) + [-2, 0]
+    low, high = ordered.take(ranks.astype(int), mode="clip")
+    assert low - 1e-9 <= estimate <= high + 1e-9
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def to_pandas(rows: DataFrame, order: Sequence[str] = ()) -> pd.DataFrame:
     """A small result as a pandas frame, sorted by ``order``."""
     frame = rows.toArrow().to_pandas()
