@@ -1,7 +1,7 @@
 """Expressions over arrays that hold one value per day."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array as one expression, however long. Dicts become structs."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
 

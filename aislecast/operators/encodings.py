@@ -19,6 +19,7 @@ from aislecast.operators.skew import (
     task_count,
 )
 from aislecast.schema import SERIES
+from aislecast.storage import checkpoint
 
 ENCODED_IDS = ("item_id", "store_id", "dept_id")
 
@@ -31,17 +32,30 @@ def with_member_means(
     ids: Sequence[str] = ENCODED_IDS,
     max_broadcast_values: int = MAX_BROADCAST_VALUES,
 ) -> DataFrame:
-    """The daily panel, partitioned by series, with ``mean_<id>``: that member's mean on the day."""
+    """The daily panel, partitioned by series, with ``mean_<id>``: that member's mean on the day.
+
+    An id with few members is broadcast. One with many is joined onto the series rows with a salt.
+    """
+    if not ids:
+        return history.by_series().panel()
+    members = history.with_series(history.series.unpivot("units", list(ids), "id", "member"))
+    means = F.transform("units", lambda units: units / F.col("n_series")).alias("means")
+    daily_means = checkpoint(members.summed_by("id", "member").series.select("id", "member", means))
+    n_members = dict(daily_means.groupBy("id").count().collect())
+
+    def lookup(name: str) -> DataFrame:
+        own = daily_means.where(F.col("id") == name)
+        return own.select(F.col("member").alias(name), F.col("means").alias(f"mean_{name}"))
+
+    small = [n for n in ids if n_members.get(n, 0) * len(history.days) <= max_broadcast_values]
     series = history.series
-    member_counts = series.agg(*[F.count_distinct(name) for name in ids]).first()
-    for name, members in zip(ids, member_counts):
-        means = F.transform("units", lambda units: units / F.col("n_series"))
-        lookup = history.summed_by(name).series.select(name, means.alias(f"mean_{name}"))
-        if members * len(history.days) <= max_broadcast_values:
-            series = series.join(F.broadcast(lookup), name, "left")
-        else:
-            series = salted_join(series, lookup, [name], hash_salt(series, SERIES), "left")
-    return history.with_series(series).by_series().panel(*[f"mean_{name}" for name in ids])
+    for name in ids:
+        if name not in small:
+            series = salted_join(series, lookup(name), [name], hash_salt(series, SERIES), "left")
+    series = history.with_series(series).by_series().series
+    for name in small:
+        series = series.join(F.broadcast(lookup(name)), name, "left")
+    return history.with_series(series).panel(*[f"mean_{name}" for name in ids])
 
 
 def add_target_encodings(panel: DataFrame, ids: Sequence[str] = ENCODED_IDS) -> DataFrame:
@@ -71,7 +85,8 @@ def encode_by_row(history: History, ids: Sequence[str] = ENCODED_IDS) -> DataFra
     for name in ids:
         series = series.join(_opening_balances(sliced, name).hint("merge"), [name, SLICE], "left")
     balances = [f"{measure}_{name}" for name in ids for measure in ("units", "rows")]
-    panel = sliced.with_series(series.repartition(task_count(series), SLICE)).panel(*balances)
+    one_task_per_slice = series.repartitionById(task_count(series), SLICE)
+    panel = sliced.with_series(one_task_per_slice).panel(*balances)
 
     def encoding(name: str):
         siblings = [SLICE, "day", name]

@@ -123,20 +123,27 @@ def drop_warmup(panel: DataFrame, lags: Sequence[int] = LAG_DAYS) -> DataFrame:
     return panel.where(~is_warmup(lags))
 
 
-def feature_panel(history: History, calendar: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every series and day with its price and the 16 model features, warm-up days included."""
+def feature_panel(
+    history: History, calendar: DataFrame, prices: DataFrame, encoded: Sequence[str] = ENCODED_IDS
+) -> DataFrame:
+    """Every series and day with its price and the model features, warm-up days included.
+
+    ``encoded`` names the ids that get a target encoding, which takes a pass over the history.
+    """
     return (
-        with_member_means(history)
-        .transform(add_calendar_features, calendar)
+        with_member_means(history, encoded)
         .transform(add_price_features, prices_within(prices, history.weeks))
         .transform(add_lag_features)
-        .transform(add_target_encodings)
+        .transform(add_target_encodings, encoded)
+        .transform(add_calendar_features, calendar)
     )
 
 
-def build_features(history: History, calendar: DataFrame, prices: DataFrame) -> DataFrame:
-    """The model-ready rows. Warm-up days feed the features and are then dropped."""
-    return drop_warmup(feature_panel(history, calendar, prices))
+def build_features(
+    history: History, calendar: DataFrame, prices: DataFrame, encoded: Sequence[str] = ENCODED_IDS
+) -> DataFrame:
+    """The model-ready rows of :func:`feature_panel`: warm-up days feed them but are dropped."""
+    return drop_warmup(feature_panel(history, calendar, prices, encoded))
 
 
 def split_by_time(

@@ -1,7 +1,9 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and running actions in it together."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -21,3 +23,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent Spark actions at the same time. All finish before a failure is raised."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()

@@ -2,8 +2,9 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType
 
@@ -12,6 +13,7 @@ from aislecast.functions.text import plain_number, quoted_name
 from aislecast.operators.history import DAY_PREFIX, History, day_columns, look_up_days, pack_days
 from aislecast.operators.sampling import check_fraction, sample_series
 from aislecast.schema import HIERARCHY_IDS, SERIES, SNAP_COLUMNS
+from aislecast.session import side_by_side
 from aislecast.sources import validation
 from aislecast.sources.csv_files import read_csv, write_csv
 from aislecast.sources.validation import CALENDAR_FILE, PRICES_FILE, SALES_FILE
@@ -105,16 +107,19 @@ def validated_series(sales: DataFrame) -> DataFrame:
     """
     validation.check_columns(SALES_FILE, sales.columns)
     series = checkpoint(pack_days(sales).withColumn("units", F.transform("units", plain_number)))
-    validation.check_units(series)
-    if series.where(F.exists("units", lambda units: units != F.rint(units))).count():
+    units, seen = F.col("units"), Observation()
+    cells = series.select(F.explode(units).alias("units"))
+    validation.check_cells(cells.observe(seen, F.count_if(units != F.rint(units)).alias("fractions")))
+    if seen.get["fractions"]:
         return series
     return series.withColumn("units", F.col("units").cast("array<bigint>"))
 
 
 def write_dataset(sales: DataFrame, calendar: DataFrame, prices: DataFrame, folder: str) -> None:
     """Export wide sales, calendar and prices as the files that :func:`read_dataset` reads."""
-    for file_name, rows in ((SALES_FILE, sales), (CALENDAR_FILE, calendar), (PRICES_FILE, prices)):
-        write_csv(rows, f"{folder}/{file_name}")
+    files = {SALES_FILE: sales, CALENDAR_FILE: calendar, PRICES_FILE: prices}
+    writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in files.items()]
+    side_by_side(sales.sparkSession, *writes)
 
 
 def write_sales(history: History, folder: str) -> None:

@@ -1,8 +1,8 @@
 """Many unchecked CSV deliveries, stored as lines of text, each file with a header of its own.
 
 ``lines`` has ``delivery_id``, ``file_name``, ``line_no`` and ``line``. A header is reduced to the
-positions that matter and joined onto its file's lines in blocks, so that a huge delivery is parsed
-by many tasks.
+positions that matter and joined onto its file's lines block by block, so that a huge delivery is
+parsed by many tasks while a small one stays in one.
 """
 
 from functools import reduce
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from aislecast.functions.keys import series_key
 from aislecast.functions.text import field_at, iso_date, plain_number, split_fields, whole_number
 from aislecast.operators.history import DAY_PREFIX
-from aislecast.operators.skew import salted_join
-from aislecast.schema import HIERARCHY_IDS
+from aislecast.operators.skew import task_count
+from aislecast.schema import HIERARCHY_IDS, SERIES
 from aislecast.sources import validation
-from aislecast.sources.validation import CALENDAR_FILE, PRICES_FILE, SALES_FILE
+from aislecast.sources.validation import CALENDAR_FILE, PRICES_FILE, REQUIRED_COLUMNS, SALES_FILE
 from aislecast.storage import checkpoint
 
 DELIVERY = "delivery_id"
@@ -31,169 +31,160 @@ class Intake(NamedTuple):
     rejections: DataFrame
 
 
-def sales_report(lines: DataFrame) -> DataFrame:
-    """Per delivery, the sales file's counts and the first rule that it breaks."""
-    headers = _headers(lines, SALES_FILE)
-    positions = F.transform(_day_labels(), _position_of)
-    cells = _records(lines, SALES_FILE, headers.select(DELIVERY, positions.alias("days"))).select(
-        DELIVERY, "fields", F.posexplode_outer("days").alias("nth", "position")
-    )
-    units = F.when(F.col("nth").isNull(), 0.0).otherwise(plain_number(_field("position")))
-    counts = cells.groupBy(DELIVERY).agg(
-        F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("n_rows"),
-        *validation.cell_faults(units),
-    )
-    layout = headers.select(DELIVERY, "missing_columns", F.size(_day_labels()).alias("day_columns"))
-    return _report(
-        layout,
-        counts,
-        no_day_columns=F.col("day_columns") == 0,
-        null_cells=F.col("null_cells") > 0,
-        negative_cells=F.col("negative_cells") > 0,
-    )
+class Deliveries:
+    """Checks and loads the deliveries in ``lines``. Their headers are read once, on construction."""
 
+    def __init__(self, lines: DataFrame):
+        block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+        self._lines = lines.withColumn("salt", F.pmod(block, F.lit(task_count(lines))))
+        salts = self._lines.groupBy(DELIVERY).agg(F.max("salt").alias("last_salt"))
+        header = F.struct("file_name", split_fields(F.col("line")))
+        headers = (
+            lines.where((F.col("line_no") == 1) & F.col("file_name").isin(*REQUIRED_COLUMNS))
+            .groupBy(DELIVERY)
+            .agg(F.map_from_entries(F.collect_set(header)).alias("headers"))
+        )
+        self._overview = checkpoint(salts.join(headers, DELIVERY, "left"))
 
-def calendar_report(lines: DataFrame) -> DataFrame:
-    """Per delivery, the calendar file's counts and the first rule that it breaks."""
-    headers = _headers(lines, CALENDAR_FILE)
-    counts = (
-        _records(lines, CALENDAR_FILE, _positions(headers, "d"))
-        .groupBy(DELIVERY)
-        .agg(F.count("*").alias("n_rows"), *validation.day_faults(_field("d"), F.col("d") > 0))
-    )
-    return _report(headers.drop("names"), counts, repeated_days=F.col("repeated_days") > 0)
-
-
-def price_report(lines: DataFrame) -> DataFrame:
-    """Per delivery, the price file's counts and the first rule that it breaks."""
-    headers = _headers(lines, PRICES_FILE)
-    price = plain_number(_field("sell_price"))
-    counts = (
-        _records(lines, PRICES_FILE, _positions(headers, "sell_price"))
-        .groupBy(DELIVERY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if((F.col("sell_price") > 0) & price.isNull()).alias("null_prices"),
-            *validation.price_faults(price),
+    def sales_report(self) -> DataFrame:
+        """Per delivery, the sales file's counts and the first rule that it breaks."""
+        cells = self._records(SALES_FILE, _days()["position"].alias("positions")).select(
+            DELIVERY, "fields", F.posexplode_outer("positions").alias("nth", "position")
         )
-    )
-    is_broken = F.col("nonpositive_prices") > 0
-    return _report(headers.drop("names"), counts, nonpositive_prices=is_broken)
-
-
-def take_in(lines: DataFrame) -> Intake:
-    """Accept or reject each delivery as a whole, checking its sales, calendar, then prices."""
-    reports = {
-        SALES_FILE: sales_report(lines),
-        CALENDAR_FILE: calendar_report(lines),
-        PRICES_FILE: price_report(lines),
-    }
-    failures = [
-        report.where(F.col("failed_rule").isNotNull()).select(
-            DELIVERY, F.lit(turn).alias("turn"), F.lit(file_name).alias("file_name"), "failed_rule"
+        units = F.when(F.col("nth").isNull(), 0.0).otherwise(plain_number(_field("position")))
+        counts = cells.groupBy(DELIVERY).agg(
+            F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("n_rows"),
+            *validation.cell_faults(units),
         )
-        for turn, (file_name, report) in enumerate(reports.items())
-    ]
-    earliest = F.min(F.struct("turn", "file_name", "failed_rule")).alias("failure")
-    rejections = checkpoint(
-        reduce(DataFrame.unionByName, failures)
-        .groupBy(DELIVERY)
-        .agg(earliest)
-        .select(DELIVERY, "failure.file_name", "failure.failed_rule")
-    )
-    return Intake(_long_sales(lines, rejections), rejections)
-
-
-def _long_sales(lines: DataFrame, rejections: DataFrame) -> DataFrame:
-    """One row per sales line and day column of the deliveries that were not rejected."""
-    accepted = _header_lines(lines, SALES_FILE).join(rejections, DELIVERY, "left_anti")
-    calendar_layout = _positions(_header_lines(lines, CALENDAR_FILE), "d", "date", "wm_yr_wk")
-    calendars = _records(lines, CALENDAR_FILE, calendar_layout).select(
-        DELIVERY,
-        _field("d").alias("d"),
-        iso_date(_field("date")).alias("date"),
-        whole_number(_field("wm_yr_wk")).alias("wm_yr_wk"),
-    )
-    id_positions = [_position_of(F.lit(name)).alias(name) for name in HIERARCHY_IDS]
-    days = F.transform(
-        _day_labels(), lambda d: F.struct(d.alias("d"), _position_of(d).alias("position"))
-    )
-    layout = (
-        accepted.select(DELIVERY, *id_positions, F.inline(days))
-        .join(calendars.distinct(), [DELIVERY, "d"], "left")
-        .groupBy(DELIVERY, *HIERARCHY_IDS)
-        .agg(F.collect_list(F.struct("d", "position", "date", "wm_yr_wk")).alias("days"))
-    )
-    return (
-        _records(lines, SALES_FILE, layout)
-        .withColumns({name: _field(name) for name in HIERARCHY_IDS})
-        .select("*", series_key())
-        .select("*", F.inline("days"))
-        .select(
-            DELIVERY,
-            "line_no",
-            "d",
-            "item_store",
-            "dept_id",
-            "cat_id",
-            "state_id",
-            F.abs(plain_number(_field("position"))).alias("units"),
-            "date",
-            "wm_yr_wk",
+        return self._report(
+            SALES_FILE,
+            counts,
+            F.size(_days()).alias("day_columns"),
+            no_day_columns=F.col("day_columns") == 0,
+            null_cells=F.col("null_cells") > 0,
+            negative_cells=F.col("negative_cells") > 0,
         )
-    )
 
+    def calendar_report(self) -> DataFrame:
+        """Per delivery, the calendar file's counts and the first rule that it breaks."""
+        counts = (
+            self._records(CALENDAR_FILE, *_positions("d"))
+            .groupBy(DELIVERY)
+            .agg(F.count("*").alias("n_rows"), *validation.day_faults(_field("d"), F.col("d") > 0))
+        )
+        return self._report(CALENDAR_FILE, counts, repeated_days=F.col("repeated_days") > 0)
+
+    def price_report(self) -> DataFrame:
+        """Per delivery, the price file's counts and the first rule that it breaks."""
+        price = plain_number(_field("sell_price"))
+        counts = (
+            self._records(PRICES_FILE, *_positions("sell_price"))
+            .groupBy(DELIVERY)
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_if((F.col("sell_price") > 0) & price.isNull()).alias("null_prices"),
+                *validation.price_faults(price),
+            )
+        )
+        return self._report(PRICES_FILE, counts, nonpositive_prices=F.col("nonpositive_prices") > 0)
+
+    def take_in(self) -> Intake:
+        """Accept or reject each delivery as a whole, checking its sales, calendar, then prices."""
+        reports = {
+            SALES_FILE: self.sales_report(),
+            CALENDAR_FILE: self.calendar_report(),
+            PRICES_FILE: self.price_report(),
+        }
+        verdicts = [
+            report.select(DELIVERY, "failed_rule").withColumns(
+                {"turn": F.lit(turn), "file_name": F.lit(file_name)}
+            )
+            for turn, (file_name, report) in enumerate(reports.items())
+        ]
+        rejections = checkpoint(
+            reduce(DataFrame.unionByName, verdicts)
+            .where(F.col("failed_rule").isNotNull())
+            .groupBy(DELIVERY)
+            .agg(F.min(F.struct("turn", "file_name", "failed_rule")).alias("first"))
+            .select(DELIVERY, "first.file_name", "first.failed_rule")
+        )
+        return Intake(self._long_sales(rejections), rejections)
 
-def _header_lines(lines: DataFrame, file_name: str) -> DataFrame:
-    """The column ``names`` of each delivery whose file has a header."""
-    headers = lines.where(_is_header(file_name))
-    return headers.select(DELIVERY, split_fields(F.col("line")).alias("names"))
+    def _long_sales(self, rejections: DataFrame) -> DataFrame:
+        """One row per sales line and day column of the deliveries that were not rejected.
 
+        Dates are looked up once per day column of a header, not once per cell.
+        """
+        calendars = self._records(CALENDAR_FILE, *_positions("d", "date", "wm_yr_wk")).select(
+            DELIVERY,
+            _field("d").alias("d"),
+            iso_date(_field("date")).alias("date"),
+            whole_number(_field("wm_yr_wk")).alias("wm_yr_wk"),
+        )
+        layouts = (
+            self._headers(SALES_FILE)
+            .join(rejections, DELIVERY, "left_anti")
+            .select(DELIVERY, "last_salt", *_positions(*HIERARCHY_IDS), F.inline(_days()))
+            .join(calendars.distinct(), [DELIVERY, "d"], "left")
+            .groupBy(DELIVERY, "last_salt", *HIERARCHY_IDS)
+            .agg(F.collect_list(F.struct("d", "position", "date", "wm_yr_wk")).alias("days"))
+        )
+        units = F.abs(plain_number(_field("position"))).alias("units")
+        ids = [SERIES, "dept_id", "cat_id", "state_id"]
+        return (
+            self._split_lines(SALES_FILE, layouts)
+            .withColumns({name: _field(name) for name in HIERARCHY_IDS})
+            .select("*", series_key())
+            .select("*", F.inline("days"))
+            .select(DELIVERY, "line_no", "d", *ids, units, "date", "wm_yr_wk")
+        )
 
-def _headers(lines: DataFrame, file_name: str) -> DataFrame:
-    """``names`` and ``missing_columns`` for every delivery. A missing file has no names."""
-    header = F.max(F.when(_is_header(file_name), F.col("line")))
-    required = F.lit(list(validation.REQUIRED_COLUMNS[file_name]))
-    return (
-        lines.groupBy(DELIVERY)
-        .agg(F.coalesce(split_fields(header), F.array().cast("array<string>")).alias("names"))
-        .withColumn("missing_columns", F.size(F.array_except(required, "names")))
-    )
+    def _headers(self, file_name: str) -> DataFrame:
+        """The column ``names`` of one file for every delivery. A missing file has none."""
+        names = F.coalesce(F.col("headers")[file_name], F.array().cast("array<string>"))
+        return self._overview.select(DELIVERY, "last_salt", names.alias("names"))
 
+    def _records(self, file_name: str, *layout: Column) -> DataFrame:
+        """A file's split lines, beside the ``layout`` columns that are read off its header."""
+        layouts = self._headers(file_name).select(DELIVERY, "last_salt", *layout)
+        return self._split_lines(file_name, layouts)
 
-def _is_header(file_name: str) -> Column:
-    return (F.col("file_name") == file_name) & (F.col("line_no") == 1)
+    def _split_lines(self, file_name: str, layouts: DataFrame) -> DataFrame:
+        """The ``fields`` of each non-empty line after the header, beside its delivery's layout."""
+        body = self._lines.where(
+            (F.col("file_name") == file_name) & (F.col("line_no") > 1) & (F.col("line") != "")
+        )
+        copies = layouts.withColumn("salt", F.explode(F.sequence(F.lit(0), "last_salt")))
+        joined = body.join(copies.hint("merge"), [DELIVERY, "salt"])
+        return joined.withColumn("fields", split_fields(F.col("line")))
+
+    def _report(
+        self, file_name: str, counts: DataFrame, *facts: Column, **rules: Column
+    ) -> DataFrame:
+        """Put header ``facts`` beside the ``counts``, and name the first of the ``rules`` broken."""
+        missing = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS[file_name])), "names"))
+        in_order = {"missing_columns": F.col("missing_columns") > 0, **rules}
+        failed_rule = F.coalesce(*[F.when(broken, rule) for rule, broken in in_order.items()])
+        return (
+            self._headers(file_name)
+            .select(DELIVERY, missing.alias("missing_columns"), *facts)
+            .join(counts, DELIVERY, "left")
+            .fillna(0)
+            .withColumn("failed_rule", failed_rule)
+        )
 
 
-def _records(lines: DataFrame, file_name: str, layout: DataFrame) -> DataFrame:
-    """The ``fields`` of each line after the header, beside its delivery's ``layout`` columns."""
-    body = lines.where(
-        (F.col("file_name") == file_name) & (F.col("line_no") > 1) & (F.col("line") != "")
+def _days() -> Column:
+    """The label ``d`` and the first ``position`` of each distinct day column of a header."""
+    labels = F.array_distinct(F.filter("names", lambda name: name.startswith(DAY_PREFIX)))
+    return F.transform(
+        labels, lambda d: F.struct(d.alias("d"), F.array_position("names", d).alias("position"))
     )
-    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
-    return salted_join(body, layout, [DELIVERY], block).withColumn(
-        "fields", split_fields(F.col("line"))
-    )
-
-
-def _report(layout: DataFrame, counts: DataFrame, **rules: Column) -> DataFrame:
-    """Put header facts and counts side by side, and name the first of the ``rules`` broken."""
-    in_order = {"missing_columns": F.col("missing_columns") > 0, **rules}
-    failed_rule = F.coalesce(*[F.when(broken, rule) for rule, broken in in_order.items()])
-    return layout.join(counts, DELIVERY, "left").fillna(0).withColumn("failed_rule", failed_rule)
-
-
-def _day_labels() -> Column:
-    return F.array_distinct(F.filter("names", lambda name: name.startswith(DAY_PREFIX)))
-
-
-def _position_of(name: Column) -> Column:
-    return F.array_position(F.col("names"), name)
 
 
-def _positions(headers: DataFrame, *names: str) -> DataFrame:
-    """Where each of ``names`` stands in the header, counted from 1; 0 if it is not there."""
-    return headers.select(DELIVERY, *[_position_of(F.lit(name)).alias(name) for name in names])
+def _positions(*names: str) -> list[Column]:
+    """Where each of ``names`` stands in a header, counted from 1; 0 if it is not there."""
+    return [F.array_position("names", name).alias(name) for name in names]
 
 
 def _field(position_column: str) -> Column:

@@ -48,9 +48,8 @@ def check_columns(file_name: str, columns: Sequence[str]) -> None:
         raise DataValidationError(file_name, "no_day_columns", "no column name starts with d_")
 
 
-def check_units(series: DataFrame) -> None:
-    """Refuse series rows whose ``units`` array holds a null or a negative cell."""
-    cells = series.select(F.explode("units").alias("units"))
+def check_cells(cells: DataFrame) -> None:
+    """Refuse long sales rows whose ``units`` are null or negative."""
     _refuse_faults(SALES_FILE, cells, cell_faults(F.col("units")))
 
 

@@ -4,28 +4,30 @@ import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislecast.operators.feed import valid_reports
+from aislecast.sources.stored_table import StoredTable
 from aislecast.storage import cached, exists, list_names, size_of
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _BYTES_PER_FILE = 128 * 1024 * 1024
+_NO_WEEK = -1
 
 
 def replay_feed(spark: SparkSession, path: str, landing: str, n_batches: int = 3) -> DataFrame:
     """Read stored Parquet reports as a stream of about ``n_batches`` batches, for a backfill.
 
-    A folder with enough files is read where it lies. Anything else is first cut by report time
-    into files under ``landing``.
+    A folder with enough files is read where it lies. Anything else is first cut, in its stored
+    order, into equally long files under ``landing``.
     """
     reports = spark.read.parquet(path)
     if _count_files(spark, path) < max(n_batches, 2):
         if not exists(spark, f"{landing}/_SUCCESS"):
             per_batch = math.ceil(size_of(spark, path) / (n_batches * _BYTES_PER_FILE))
-            by_time = reports.repartitionByRange(n_batches * per_batch, "reported_at", "report_id")
-            by_time.write.parquet(landing, mode="overwrite")
+            placed = reports.select("*", "_metadata.file_path", "_metadata.row_index")
+            cut = placed.repartitionByRange(n_batches * per_batch, "file_path", "row_index")
+            cut.select(*reports.columns).write.parquet(landing, mode="overwrite")
         path = landing
     files_per_batch = math.ceil(_count_files(spark, path) / n_batches)
     reader = spark.readStream.schema(reports.schema).option("maxFilesPerTrigger", files_per_batch)
@@ -35,8 +37,9 @@ def replay_feed(spark: SparkSession, path: str, landing: str, n_batches: int = 3
 class ReportStream(ABC):
     """A job that keeps tables under ``folder`` current from a stream of store reports.
 
-    No report is too late, so there is no watermark. What must be remembered lies in stored tables
-    whose versions are the batch ids: a batch that is replayed after a stop is not applied twice.
+    No report is too late, so no watermark could ever empty a state store. What must be remembered
+    lies in stored tables instead. Their versions are the batch ids, so a batch that Spark replays
+    after a stop is not applied twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
@@ -57,27 +60,21 @@ class ReportStream(ABC):
         """The job's output as of the last batch."""
 
     def start(self, reports: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` takes the arguments of Spark's ``trigger``.
-
-        Unless the session names a state store, RocksDB is used, which keeps state off the heap.
-        """
+        """Start or resume the job. ``trigger`` takes the arguments of Spark's ``trigger``."""
         writer = self.prepare(reports).writeStream.foreachBatch(self._apply_cached)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        if trigger:
-            writer = writer.trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, reports: DataFrame) -> DataFrame:
         """Work through all reports that have arrived, stop, and return the result."""
         self.start(reports, availableNow=True).awaitTermination()
         return self.result()
 
+    def weekly_table(self, name: str, columns: str) -> StoredTable:
+        """A table of this job with ``wm_yr_wk`` and ``columns``, partitioned by retail week."""
+        week = F.coalesce("wm_yr_wk", F.lit(_NO_WEEK))
+        return StoredTable(self.spark, f"{self.folder}/{name}", f"wm_yr_wk bigint, {columns}", week)
+
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.apply(batch, batch_id)

@@ -1,4 +1,8 @@
-"""Streams whose results are per day of sale. A batch rewrites only the retail weeks it touches."""
+"""Streams whose results are per day of sale.
+
+Each keeps the reports that can still matter by retail week. A batch is merged into the weeks it
+touches, and only their results are restated, so a replaced report leaves no trace.
+"""
 
 from collections.abc import Sequence
 
@@ -7,62 +11,42 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.keys import level_keys
 from aislecast.functions.measures import Penalties
-from aislecast.operators.feed import PRECEDENCE, PRECEDENCE_SCHEMA, winners, winning
+from aislecast.operators.feed import PRECEDENCE_SCHEMA, winners, winning
 from aislecast.operators.finance import with_costing_price
 from aislecast.operators.forecasts import distinct_forecasts, span_of
 from aislecast.operators.hierarchy import aggregate_levels
 from aislecast.operators.prices import prices_within
 from aislecast.schema import RUN, SERIES, SUMMARY_LEVELS
-from aislecast.sources.stored_table import StoredTable
 from aislecast.streaming.base import ReportStream
 
-_WINNER_SCHEMA = f"{SERIES} string, units bigint, {PRECEDENCE_SCHEMA}"
-
-
-class _WeeklyStream(ReportStream):
-    def _table(self, name: str, columns: str) -> StoredTable:
-        schema = f"date date, wm_yr_wk bigint, {columns}"
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, F.col("wm_yr_wk"))
+_REPORT_SCHEMA = f"{SERIES} string, date date, units bigint, {PRECEDENCE_SCHEMA}"
 
 
-class _RestatingStream(_WeeklyStream):
-    """Keeps the winning reports, so that touched weeks can be restated without replaced ones."""
-
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame, ids: Sequence[str]):
-        super().__init__(spark, folder, calendar)
-        self._ids = tuple(ids)
-        id_schema = "".join(f", {name} string" for name in ids)
-        self.winners = self._table("winners", _WINNER_SCHEMA + id_schema)
-
-    def _merge_winners(self, batch: DataFrame, batch_id: int) -> list[int]:
-        reports = batch.select(*self.winners.schema.names)
-        return self.winners.merge(reports, lambda r: winners(r, "wm_yr_wk", *self._ids), batch_id)
-
-
-class CurrentSales(_WeeklyStream):
+class CurrentSales(ReportStream):
     """The units that count for each series and day, and how many distinct reports it has had."""
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder, calendar)
-        self.sales = self._table("sales", f"{_WINNER_SCHEMA}, d string, n_reports bigint")
+        self.reports = self.weekly_table("reports", f"{_REPORT_SCHEMA}, d string")
+        self.sales = self.weekly_table(
+            "sales",
+            f"{SERIES} string, date date, d string, units long, report_id long, n_reports long",
+        )
 
     def prepare(self, reports: DataFrame) -> DataFrame:
-        valid = super().prepare(reports).select(SERIES, "date", "d", "wm_yr_wk", "units", *PRECEDENCE)
-        return valid.dropDuplicates(["report_id"])
+        return super().prepare(reports).select(*self.reports.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            days = rows.groupBy(SERIES, "date", "d", "wm_yr_wk")
-            return days.agg(*winning("units"), F.sum("n_reports").alias("n_reports"))
-
-        self.sales.merge(batch.withColumn("n_reports", F.lit(1)), combine, batch_id)
+        weeks = self.reports.merge(batch, lambda reports: reports.distinct(), batch_id)
+        days = self.reports.read(weeks).groupBy(SERIES, "date", "d", "wm_yr_wk")
+        self.sales.replace(days.agg(*winning("units"), F.count("*").alias("n_reports")), batch_id)
 
     def result(self) -> DataFrame:
         columns = [SERIES, "date", "d", "wm_yr_wk", "units", "report_id", "n_reports"]
         return self.sales.read().select(*columns)
 
 
-class LevelTotals(_RestatingStream):
+class LevelTotals(ReportStream):
     """Daily sales per level and member. A report counts under the ids that it gives itself."""
 
     def __init__(
@@ -72,23 +56,28 @@ class LevelTotals(_RestatingStream):
         calendar: DataFrame,
         levels: Sequence[str] = SUMMARY_LEVELS,
     ):
-        ids = dict.fromkeys(key for level in levels for key in level_keys(level) if key != SERIES)
-        super().__init__(spark, folder, calendar, list(ids))
+        super().__init__(spark, folder, calendar)
         self.levels = levels
-        columns = "level string, member string, units bigint, n_series bigint"
-        self.totals = self._table("totals", columns)
+        self._ids = sorted({key for level in levels for key in level_keys(level)} - {SERIES})
+        id_columns = [f"{name} string" for name in self._ids]
+        self.winners = self.weekly_table("winners", ", ".join([_REPORT_SCHEMA, *id_columns]))
+        self.totals = self.weekly_table(
+            "totals", "level string, member string, date date, units bigint, n_series bigint"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.winners.read(self._merge_winners(batch, batch_id))
+        weeks = self.winners.merge(
+            batch, lambda reports: winners(reports, "wm_yr_wk", *self._ids), batch_id
+        )
         sums = [F.sum("units").alias("units"), F.count("*").alias("n_series")]
-        totals = aggregate_levels(current, self.levels, ["date", "wm_yr_wk"], *sums)
+        totals = aggregate_levels(self.winners.read(weeks), self.levels, ["date", "wm_yr_wk"], *sums)
         self.totals.replace(totals, batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read().select("level", "member", "date", "units", "n_series")
+        return self.totals.read().drop("wm_yr_wk")
 
 
-class ErrorCosts(_RestatingStream):
+class ErrorCosts(ReportStream):
     """What each run's errors cost per store and day, as far as sales have been reported.
 
     The forecasts are priced and stored by week when the job is first set up in ``folder``.
@@ -103,17 +92,19 @@ class ErrorCosts(_RestatingStream):
         prices: DataFrame,
         penalties: Penalties = Penalties(),
     ):
-        super().__init__(spark, folder, calendar, ["store_id"])
+        super().__init__(spark, folder, calendar)
         self.penalties = penalties
-        self._span = span_of(forecasts)
-        self.forecasts = self._table(
-            "forecasts", f"{RUN} string, {SERIES} string, forecast double, sell_price double"
+        self.winners = self.weekly_table("winners", f"{_REPORT_SCHEMA}, store_id string")
+        self.forecasts = self.weekly_table(
+            "forecasts",
+            f"{RUN} string, {SERIES} string, date date, forecast double, sell_price double",
         )
-        self.costs = self._table(
+        self.costs = self.weekly_table(
             "costs",
-            f"""{RUN} string, store_id string, n_series bigint, actual_units bigint,
+            f"""{RUN} string, store_id string, date date, n_series bigint, actual_units bigint,
             forecast_units double, error_cost double""",
         )
+        self._span = span_of(forecasts)
         priced = with_costing_price(
             distinct_forecasts(forecasts, "wm_yr_wk"), prices_within(prices, self._span.weeks)
         )
@@ -126,7 +117,9 @@ class ErrorCosts(_RestatingStream):
         return super().prepare(reports).where(is_forecast)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = self._merge_winners(batch, batch_id)
+        weeks = self.winners.merge(
+            batch, lambda reports: winners(reports, "wm_yr_wk", "store_id"), batch_id
+        )
         cost = F.col("sell_price") * self.penalties.loss(F.col("forecast"), F.col("units"))
         costs = (
             self.winners.read(weeks)
@@ -142,5 +135,4 @@ class ErrorCosts(_RestatingStream):
         self.costs.replace(costs, batch_id)
 
     def result(self) -> DataFrame:
-        measures = ["n_series", "actual_units", "forecast_units", "error_cost"]
-        return self.costs.read().select(RUN, "store_id", "date", *measures)
+        return self.costs.read().drop("wm_yr_wk")

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.operators.feed import with_reason
-from aislecast.sources.stored_table import StoredTable
-from aislecast.storage import exists
+from aislecast.storage import cached, exists
 from aislecast.streaming.base import ReportStream
 
+# A report is on time if it is made at most this many days after the day of sale.
+ON_TIME_DAYS = 1
+
 _QUARANTINE_SCHEMA = """
     report_id bigint, reason string, item_id string, store_id string, date date, units bigint,
     note string
@@ -20,16 +22,27 @@ class ReportValidation(ReportStream):
     Both are plain Parquet tables with one partition per batch, which a replayed batch replaces.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
+        super().__init__(spark, folder, calendar)
+        self.seen = self.weekly_table("seen", "report_id bigint, first_batch bigint")
+
     def prepare(self, reports: DataFrame) -> DataFrame:
-        return with_reason(reports.dropDuplicates(["report_id"]), self.calendar)
+        return with_reason(reports, self.calendar)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        outputs = {
-            "accepted": batch.where(F.col("reason").isNull()).drop("reason"),
-            "quarantine": batch.where(F.col("reason").isNotNull()),
-        }
-        for name, reports in outputs.items():
-            reports.write.parquet(f"{self.folder}/{name}/batch={batch_id}", mode="overwrite")
+        def earliest(ids: DataFrame) -> DataFrame:
+            return ids.groupBy("wm_yr_wk", "report_id").agg(F.min("first_batch").alias("first_batch"))
+
+        arrived = batch.select("wm_yr_wk", "report_id", F.lit(batch_id).alias("first_batch"))
+        weeks = self.seen.merge(arrived, earliest, batch_id)
+        new_ids = self.seen.read(weeks).where(F.col("first_batch") == batch_id).select("report_id")
+        with cached(batch.distinct().join(new_ids, "report_id")) as new:
+            outputs = {
+                "accepted": new.where(F.col("reason").isNull()).drop("reason"),
+                "quarantine": new.where(F.col("reason").isNotNull()),
+            }
+            for name, reports in outputs.items():
+                reports.write.parquet(f"{self.folder}/{name}/batch={batch_id}", mode="overwrite")
 
     def result(self) -> DataFrame:
         written = [path for path in [f"{self.folder}/quarantine"] if exists(self.spark, path)]
@@ -37,47 +50,40 @@ class ReportValidation(ReportStream):
 
 
 class ReportTimeliness(ReportStream):
-    """Counts each store's reports per day of sale, and how many came more than a day after it."""
-
-    ON_TIME_DAYS = 1
+    """Counts each store's reports, items and late reports per day of sale."""
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder, calendar)
-        counts = "n_reports bigint, late_reports bigint, max_delay_days int"
-        shared, by_week = f"store_id string, date date, wm_yr_wk bigint, {counts}", F.col("wm_yr_wk")
-        self.items = StoredTable(spark, f"{folder}/items", f"{shared}, item_id string", by_week)
-        self.stores = StoredTable(spark, f"{folder}/stores", f"{shared}, n_items bigint", by_week)
+        self.reports = self.weekly_table(
+            "reports", "report_id bigint, store_id string, item_id string, date date, delay int"
+        )
+        self.counts = self.weekly_table(
+            "counts",
+            """store_id string, date date, n_reports bigint, n_items bigint, late_reports bigint,
+            max_delay_days int""",
+        )
 
     def prepare(self, reports: DataFrame) -> DataFrame:
-        placed = F.col("store_id").isNotNull() & F.col("d").isNotNull()
-        delay = F.datediff(F.to_date("reported_at"), "date")
         return (
             with_reason(reports, self.calendar)
-            .where(placed)
-            .select("report_id", "store_id", "item_id", "date", "wm_yr_wk", delay.alias("delay"))
-            .dropDuplicates(["report_id"])
+            .where(F.col("store_id").isNotNull() & F.col("d").isNotNull())
+            .withColumn("delay", F.datediff(F.to_date("reported_at"), "date"))
+            .select(*self.reports.schema.names)
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        store_day = ["store_id", "date", "wm_yr_wk"]
-        counts = [
-            F.sum("n_reports").alias("n_reports"),
-            F.sum("late_reports").alias("late_reports"),
-            F.max("max_delay_days").alias("max_delay_days"),
-        ]
-        arrived = batch.select(
-            *store_day,
-            "item_id",
-            F.lit(1).alias("n_reports"),
-            (F.col("delay") > self.ON_TIME_DAYS).cast("int").alias("late_reports"),
-            F.col("delay").alias("max_delay_days"),
-        )
-        weeks = self.items.merge(
-            arrived, lambda rows: rows.groupBy(*store_day, "item_id").agg(*counts), batch_id
+        weeks = self.reports.merge(batch, lambda reports: reports.distinct(), batch_id)
+        counts = (
+            self.reports.read(weeks)
+            .groupBy("wm_yr_wk", "store_id", "date")
+            .agg(
+                F.count("*").alias("n_reports"),
+                F.count_distinct("item_id").alias("n_items"),
+                F.count_if(F.col("delay") > ON_TIME_DAYS).alias("late_reports"),
+                F.max("delay").alias("max_delay_days"),
+            )
         )
-        stores = self.items.read(weeks).groupBy(*store_day)
-        self.stores.replace(stores.agg(*counts, F.count("item_id").alias("n_items")), batch_id)
+        self.counts.replace(counts, batch_id)
 
     def result(self) -> DataFrame:
-        columns = ["store_id", "date", "n_reports", "n_items", "late_reports", "max_delay_days"]
-        return self.stores.read().select(*columns)
+        return self.counts.read().drop("wm_yr_wk")

@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 from aislecast.functions.arrays import let, mean_of, sample_deviation, squared
 from aislecast.models.boosting import BoostedModel
 from aislecast.operators.features import SALES_FEATURES
-from aislecast.operators.feed import PRECEDENCE, winners
+from aislecast.operators.feed import PRECEDENCE, PRECEDENCE_SCHEMA, winners
 from aislecast.operators.forecasts import distinct_forecasts, span_of
-from aislecast.schema import LAG_DAYS, LOOKBACK_DAYS, ROLLING_DAYS, RUN, SERIES
+from aislecast.schema import LAG_DAYS, LOOKBACK_DAYS, ROLLING_DAYS, RUN, SERIES, WARMUP_DAYS
 from aislecast.sources.stored_table import StoredTable
 from aislecast.streaming.base import ReportStream
 
-_DAYS_SCHEMA = "array<struct<date: date, units: long, reported_at: timestamp_ntz, report_id: long>>"
+# Series are hashed into this many partitions; Spark splits each into as many files as it needs.
+BUCKETS = 8
 
+_FEATURES_SCHEMA = ", ".join(["next_date date", *[f"{name} double" for name in SALES_FEATURES]])
 
-class _SeriesStream(ReportStream):
-    """Keeps each series' winning reports, at most one per calendar day, and a summary of them.
 
-    Both tables are hashed into ``BUCKETS`` partitions, and untouched buckets are not rewritten.
-    """
+class _SeriesStream(ReportStream):
+    """Keeps each series' winning reports, at most one per calendar day, and a summary of them."""
 
-    BUCKETS = 8
+    summary_schema: str
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame, summary_schema: str):
+    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder, calendar)
-        self.reported = self._table("reported", f"days {_DAYS_SCHEMA}")
-        self.summaries = self._table("summaries", summary_schema)
+        days = f"array<struct<date date, {PRECEDENCE_SCHEMA}, units bigint>>"
+        self.reported = self.series_table("reported", f"days {days}, last_batch bigint")
+        self.summaries = self.series_table("summaries", self.summary_schema)
 
     @abstractmethod
     def summarise(self, series: DataFrame) -> DataFrame:
@@ -39,48 +40,43 @@ class _SeriesStream(ReportStream):
         return days
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(SERIES).distinct()
-        buckets = self.reported.partitions_of(batch)
-
-        def touched_series() -> DataFrame:
-            return self.reported.read(buckets).join(touched, SERIES, "left_semi")
+        def combine(series: DataFrame) -> DataFrame:
+            in_order = F.sort_array(F.flatten(F.collect_list("days")))
+            days = let(let(in_order, _last_per_date), self.still_needed).alias("days")
+            return series.groupBy(SERIES).agg(days, F.max("last_batch").alias("last_batch"))
 
-        fields = ["date", "units", *PRECEDENCE]
-        known = touched_series().select(SERIES, F.inline("days"))
-        days = let(F.sort_array(F.collect_list(F.struct(*fields))), self.still_needed)
-        merged = winners(known.unionByName(batch.select(SERIES, *fields)))
-        self.reported.upsert(merged.groupBy(SERIES).agg(days.alias("days")), [SERIES], batch_id)
-        self.summaries.upsert(self.summarise(touched_series()), [SERIES], batch_id)
+        new_days = F.array(F.struct("date", *PRECEDENCE, "units")).alias("days")
+        arrived = winners(batch).select(SERIES, new_days, F.lit(batch_id).alias("last_batch"))
+        buckets = self.reported.merge(arrived, combine, batch_id)
+        touched = self.reported.read(buckets).where(F.col("last_batch") == batch_id)
+        self.summaries.upsert(self.summarise(touched), [SERIES], batch_id)
 
     def result(self) -> DataFrame:
         return self.summaries.read()
 
-    def _table(self, name: str, columns: str) -> StoredTable:
-        bucket = F.pmod(F.xxhash64(SERIES), F.lit(self.BUCKETS))
-        return StoredTable(self.spark, f"{self.folder}/{name}", f"{SERIES} string, {columns}", bucket)
+    def series_table(self, name: str, columns: str) -> StoredTable:
+        """A table of this job with the series key and ``columns``, partitioned by the key's hash."""
+        bucket = F.pmod(F.xxhash64(SERIES), F.lit(BUCKETS))
+        schema = f"{SERIES} string, {columns}"
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, bucket)
 
 
 class NextDayFeatures(_SeriesStream):
     """Each series' lag and rolling features for the day after its last reported one."""
 
-    SUMMARY_SCHEMA = ", ".join(["next_date date", *[f"{name} double" for name in SALES_FEATURES]])
-
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
-        super().__init__(spark, folder, calendar, self.SUMMARY_SCHEMA)
+    summary_schema = _FEATURES_SCHEMA
 
     def still_needed(self, days: Column) -> Column:
         """The first day, which says how old the series is, and those within the longest window."""
-        last_date = F.element_at(days, -1)["date"]
-        return F.filter(
-            days, lambda day, nth: (nth == 0) | (F.datediff(last_date, day["date"]) < LOOKBACK_DAYS)
-        )
+        too_old = F.element_at(days, -1)["date"] - LOOKBACK_DAYS
+        return F.filter(days, lambda day, nth: (nth == 0) | (day["date"] > too_old))
 
     def summarise(self, series: DataFrame) -> DataFrame:
         first_date, last_date = F.col("days")[0]["date"], F.element_at("days", -1)["date"]
         window = F.sequence(F.greatest(first_date, last_date - (LOOKBACK_DAYS - 1)), last_date)
 
-        def latest_first(reported: Column) -> Column:
-            return F.transform(F.reverse(window), lambda date: F.coalesce(reported[date], F.lit(0.0)))
+        def latest_first(sold: Column) -> Column:
+            return F.transform(F.reverse(window), lambda date: F.coalesce(sold[date], F.lit(0.0)))
 
         recent = F.col("recent")
         features = {f"lag_{days}": F.get(recent, days - 1) for days in LAG_DAYS}
@@ -95,7 +91,7 @@ class NextDayFeatures(_SeriesStream):
 class NextDayForecasts(NextDayFeatures):
     """The forecast of a saved model for each series that is old enough to have every lag."""
 
-    SUMMARY_SCHEMA = f"{NextDayFeatures.SUMMARY_SCHEMA}, forecast double"
+    summary_schema = f"{_FEATURES_SCHEMA}, forecast double"
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame, model_path: str):
         super().__init__(spark, folder, calendar)
@@ -103,7 +99,7 @@ class NextDayForecasts(NextDayFeatures):
 
     def summarise(self, series: DataFrame) -> DataFrame:
         age = F.datediff(F.array_max("days.date"), F.array_min("days.date")) + 1
-        return self.model.transform(super().summarise(series.where(age >= max(LAG_DAYS))))
+        return self.model.transform(super().summarise(series.where(age >= WARMUP_DAYS)))
 
 
 class BiasAlerts(_SeriesStream):
@@ -113,6 +109,8 @@ class BiasAlerts(_SeriesStream):
     stored when the job is first set up in ``folder``.
     """
 
+    summary_schema = f"{RUN} string, n_days int, signal double, first_alert_date date"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -121,11 +119,10 @@ class BiasAlerts(_SeriesStream):
         forecasts: DataFrame,
         threshold: float = 3.0,
     ):
-        schema = f"{RUN} string, n_days int, signal double, first_alert_date date"
-        super().__init__(spark, folder, calendar, schema)
+        super().__init__(spark, folder, calendar)
         self.threshold = threshold
         self._span = span_of(forecasts)
-        self.forecasts = self._table("forecasts", f"{RUN} string, date date, forecast double")
+        self.forecasts = self.series_table("forecasts", f"{RUN} string, date date, forecast double")
         given = forecasts.where(F.col("forecast").isNotNull())
         self.forecasts.replace(distinct_forecasts(given), version=0)
 
@@ -140,8 +137,10 @@ class BiasAlerts(_SeriesStream):
         signal = F.try_divide(F.sum(error).over(so_far), F.sqrt(F.sum(squared(error)).over(so_far)))
         alert_date = F.when(F.abs("signal") > self.threshold, F.col("date"))
         return (
-            series.select(SERIES, F.inline("days"))
-            .join(self.forecasts.read().hint("merge"), [SERIES, "date"])
+            series.select(SERIES, F.map_from_arrays("days.date", "days.units").alias("sold"))
+            .join(self.forecasts.read().hint("merge"), SERIES)
+            .withColumn("units", F.col("sold")[F.col("date")])
+            .where(F.col("units").isNotNull())
             .withColumn("signal", F.coalesce(signal, F.lit(0.0)))
             .groupBy(SERIES, RUN)
             .agg(
@@ -153,3 +152,10 @@ class BiasAlerts(_SeriesStream):
 
     def result(self) -> DataFrame:
         return super().result().select(RUN, SERIES, "n_days", "signal", "first_alert_date")
+
+
+def _last_per_date(reports: Column) -> Column:
+    """Of reports in the order of date and precedence, the winner of each date."""
+    return F.filter(
+        reports, lambda report, nth: ~report["date"].eqNullSafe(F.get(reports, nth + 1)["date"])
+    )

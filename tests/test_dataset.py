@@ -3,8 +3,8 @@
 import pytest
 
 from aislecast.errors import DataValidationError
-from aislecast.sources import deliveries
 from aislecast.sources.dataset import read_dataset
+from aislecast.sources.deliveries import Deliveries
 from aislecast.sources.tables import RetailTables
 from aislecast.sources.validation import CALENDAR_FILE, PRICES_FILE, SALES_FILE
 from tests.support import day
@@ -88,7 +88,7 @@ def test_part_files_with_different_headers_are_refused(spark, tmp_path):
 
 
 def test_each_rejected_delivery_names_its_first_fault(spark, awkward):
-    intake = deliveries.take_in(RetailTables(spark, awkward).delivery_lines)
+    intake = Deliveries(RetailTables(spark, awkward).delivery_lines).take_in()
     assert sorted(intake.rejections.collect()) == [
         (4, SALES_FILE, "no_day_columns"),
         (5, SALES_FILE, "missing_columns"),
