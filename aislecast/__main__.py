@@ -24,7 +24,7 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(
         prog=__package__, description="Backtest a demand forecast and publish its plan."
     )
-    parser.add_argument("--data", required=True, help="folder of the sales, calendar and price CSVs")
+    parser.add_argument("--data", required=True, help="folder of the three CSV files")
     parser.add_argument("--output", required=True, help="folder for the plan and its reports")
     parser.add_argument("--horizon", type=int, default=HORIZON_DAYS, help="days to hold out")
     parser.add_argument("--sample-fraction", type=float, help="share of the series to keep")

@@ -40,7 +40,7 @@ class Block(NamedTuple):
         return self._replace(score=score)
 
     def bag(self, start: float, share: float, *arrays: np.ndarray) -> list[np.ndarray]:
-        """The rows of ``arrays`` whose draw lies within ``share`` after ``start``, wrapping at 1."""
+        """The rows of ``arrays`` whose draw is within ``share`` after ``start``, wrapping at 1."""
         wrapped, first, last = np.searchsorted(
             self.draw, np.float32([start + (share - 1), start, start + share]), side="right"
         )

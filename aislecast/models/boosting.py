@@ -40,7 +40,7 @@ class BoostedModel(Model):
         return score_with(dataset, F.lit(0), [self])
 
     def staged_forecasts(self, rows: DataFrame, stages: Sequence[int]) -> DataFrame:
-        """Add ``forecasts``: the row's forecast after each ascending number of trees in ``stages``."""
+        """Add ``forecasts``: the row's forecast after each ascending tree count in ``stages``."""
         ship_package(rows.sparkSession)
         ensemble = self.ensemble
 

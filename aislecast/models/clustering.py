@@ -22,7 +22,8 @@ def weekday_profiles(history: History) -> DataFrame:
     """Each selling series' ``profile``: its seven shares of units by weekday, Monday first."""
 
     def weekday_sums(units: Column) -> Column:
-        return F.transform(history.weekday_positions(), lambda days: sum_of(days, lambda d: units[d]))
+        weekdays = history.weekday_positions()
+        return F.transform(weekdays, lambda days: sum_of(days, lambda day: units[day]))
 
     def shares(sums: Column) -> Column:
         return F.transform(sums, lambda sold: sold / sum_of(sums))
@@ -41,7 +42,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = 3, seed: int
     k = rows.select("profile").distinct().limit(k).count()
     if k < 2:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    k_means = KMeans(k=k, predictionCol="cluster", maxIter=200, tol=1e-5)
+    k_means = KMeans(k=k, predictionCol="cluster", initSteps=4, maxIter=200, tol=1e-5)
     fits = [k_means.setSeed(seed + start).fit(rows) for start in range(starts)]
     assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(rows).drop("features")
 

@@ -1,4 +1,4 @@
-"""A trained sum of trees. Its size depends on the settings alone, so it can travel to every task."""
+"""A trained sum of trees. The settings alone bound its size, so it can travel to every task."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import numpy as np
 from aislecast.models.binning import coarsen, to_bins
 from aislecast.models.losses import LOSSES
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import Sapling, Tree
+from aislecast.models.trees import Sapling, Tree, draws_for
 
 
 @dataclass(frozen=True, eq=False)
@@ -118,7 +118,7 @@ class Ensemble:
         """With further saplings, each given as its depth and its tree so far."""
         numbered = enumerate(growing, start=len(self.trees) + len(self.saplings))
         added = [
-            Sapling.plant(number, len(self.features), self.settings)._replace(depth=depth, tree=tree)
+            Sapling(*draws_for(number, len(self.features), self.settings), depth, tree)
             for number, (depth, tree) in numbered
         ]
         return replace(self, saplings=(*self.saplings, *added))

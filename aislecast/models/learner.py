@@ -1,4 +1,4 @@
-"""What a forecast run asks of a learner, and the learners that need no training code of their own."""
+"""What a forecast run asks of a learner, and the learners without training code of their own."""
 
 from collections.abc import Sequence
 
@@ -15,7 +15,7 @@ _MISSING = -1.0
 
 
 class Learner(Estimator):
-    """An MLlib estimator whose model adds a ``forecast`` of at least 0 to rows with ``features``."""
+    """An estimator whose model adds a ``forecast`` of at least 0 to rows with ``features``."""
 
     def __init__(self, features: Sequence[str] = MODEL_FEATURES, target: str = "units"):
         super().__init__()

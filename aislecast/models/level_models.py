@@ -6,15 +6,16 @@ daily errors, so it is never formed: series enter only through sums per cell and
 """
 
 import datetime
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislecast.functions.arrays import elementwise_sum, mean_of, squared
+from aislecast.functions.arrays import differences, elementwise_sum, mean_of, squared
 from aislecast.functions.keys import member_key
 from aislecast.functions.matrices import to_lists, to_matrix
 from aislecast.models.boosting import fit_together, score_with
@@ -38,6 +39,19 @@ ERROR_DAYS = 364
 # Levels above the series have few rows to learn from, so they get small trees.
 _UPPER_TREES = {"max_leaves": 8, "min_rows_per_leaf": 20}
 
+_MEMBER = ("level", "member")
+
+
+class _Pulls(NamedTuple):
+    """How the disagreement between the levels moves a series' forecast on each holdout day.
+
+    ``per_variance`` has a row per upper member, and ``per_error`` one per training day.
+    """
+
+    rows_covering: Callable[[Sequence[str]], list[int]]
+    per_variance: np.ndarray
+    per_error: np.ndarray
+
 
 def forecast_every_level(
     panel: DataFrame,
@@ -83,57 +97,30 @@ def reconcile_by_covariance(
 
     With ``non_negative``, series forecasts are raised to 0 before they are summed upward.
     """
-    spark = members.sparkSession
-    ship_package(spark)
-    members = members.withColumns(
-        {"variance": mean_of(F.col("errors"), squared), "base": F.col("days.base_forecast")}
-    )
+    ship_package(members.sparkSession)
+    members = members.withColumn("variance", mean_of(F.col("errors"), squared))
     series = members.where(F.col("level") == "item_store")
-    upper = members.where(F.col("level") != "item_store")
-    if upper.count() > MAX_UPPER_MEMBERS:
-        raise ValueError(f"more than {MAX_UPPER_MEMBERS} members above the series; use fewer levels")
-
-    below = aggregate_levels(
-        series.drop("level", "member"),
-        upper_levels,
-        [],
-        *[elementwise_sum(F.col(name)).alias(f"{name}_below") for name in ("errors", "base")],
-    )
-    table = upper.join(below, ["level", "member"]).orderBy("level", "member").toArrow()
-    names = list(zip(table["level"].to_pylist(), table["member"].to_pylist()))
-    position = {name: row for row, name in enumerate(names)}
-    error_gaps, forecast_gaps = (
-        to_matrix(table[name].combine_chunks()) - to_matrix(table[f"{name}_below"].combine_chunks())
-        for name in ("errors", "base")
-    )
-
-    covering = F.array(*map(member_key, upper_levels))
-    variances = np.diag(table["variance"].to_numpy())
-    for cell, variance in series.groupBy(covering).agg(F.sum("variance")).collect():
-        rows = [position[name] for name in zip(upper_levels, cell)]
-        variances[np.ix_(rows, rows)] += variance
-
-    shrinkage = estimate_shrinkage(members)
-    joint = (1 - shrinkage) / error_gaps.shape[1]
-    system = shrinkage * variances + joint * error_gaps @ error_gaps.T
-    pulls = np.linalg.lstsq(system, forecast_gaps)[0]
-    day_pulls = joint * error_gaps.T @ pulls
+    pulls = _solve_upper_members(members, series, upper_levels)
 
     @F.arrow_udf("array<double>")
     def adjustments(cells: pa.Array, variance: pa.Array, errors: pa.Array) -> pa.Array:
-        rows = [[position[name] for name in zip(upper_levels, cell)] for cell in cells.to_pylist()]
-        own = shrinkage * variance.to_numpy()[:, None] * pulls[rows].sum(axis=1)
-        return to_lists(own - to_matrix(errors) @ day_pulls)
+        own = pulls.per_variance[list(map(pulls.rows_covering, cells.to_pylist()))].sum(axis=1)
+        return to_lists(variance.to_numpy()[:, None] * own - to_matrix(errors) @ pulls.per_error)
 
     adjusted = F.col("days.base_forecast") + F.col("adjustment")
     bottom = (
-        series.withColumn("adjustment", adjustments(covering, "variance", "errors"))
-        .select(F.col("member").alias(SERIES), *CELL_IDS, F.inline(F.arrays_zip("days", "adjustment")))
-        .withColumn("date", F.col("days.date"))
-        .withColumn("forecast", F.greatest(adjusted, F.lit(0.0)) if non_negative else adjusted)
+        series.withColumn("adjustment", adjustments(_cell(upper_levels), "variance", "errors"))
+        .select("member", *CELL_IDS, F.inline(F.arrays_zip("days", "adjustment")))
+        .select(
+            F.col("member").alias(SERIES),
+            *CELL_IDS,
+            "days.date",
+            (F.greatest(adjusted, F.lit(0.0)) if non_negative else adjusted).alias("forecast"),
+        )
     )
     sums = reconcile_bottom_up(bottom, [*upper_levels, "item_store"]).drop("n_series")
-    return members.select("level", "member", F.inline("days")).join(sums, ["level", "member", "date"])
+    base = members.select("level", "member", F.inline("days"))
+    return base.join(sums, ["level", "member", "date"])
 
 
 def estimate_shrinkage(members: DataFrame) -> float:
@@ -162,6 +149,43 @@ def estimate_shrinkage(members: DataFrame) -> float:
     return float(np.clip(noise / size, 0, 1))
 
 
+def _solve_upper_members(members: DataFrame, series: DataFrame, levels: Sequence[str]) -> _Pulls:
+    """Solve one equation per upper member: its forecast must equal the sum of its series'."""
+    upper = members.where(F.col("level") != "item_store")
+    if upper.count() > MAX_UPPER_MEMBERS:
+        raise ValueError(f"over {MAX_UPPER_MEMBERS} members above the series; use fewer levels")
+    compared = {"errors": F.col("errors"), "forecasts": F.col("days.base_forecast")}
+    sums = [elementwise_sum(values).alias(f"summed_{name}") for name, values in compared.items()]
+    gaps = [differences(values, F.col(f"summed_{name}")) for name, values in compared.items()]
+    table = (
+        upper.join(aggregate_levels(series.drop(*_MEMBER), levels, [], *sums), list(_MEMBER))
+        .select(*_MEMBER, "variance", *gaps)
+        .toArrow()
+    )
+    error_gaps, forecast_gaps = (to_matrix(gap.combine_chunks()) for gap in table.columns[-2:])
+    names = zip(*[table[key].to_pylist() for key in _MEMBER])
+    row_of = {name: row for row, name in enumerate(names)}
+
+    def rows_covering(cell: Sequence[str]) -> list[int]:
+        return [row_of[name] for name in zip(levels, cell)]
+
+    variances = np.diag(table["variance"].to_numpy())
+    for cell, variance in series.groupBy(_cell(levels)).agg(F.sum("variance")).toLocalIterator():
+        rows = rows_covering(cell)
+        variances[np.ix_(rows, rows)] += variance
+
+    shrinkage = estimate_shrinkage(members)
+    joint = (1 - shrinkage) / error_gaps.shape[1]
+    system = shrinkage * variances + joint * error_gaps @ error_gaps.T
+    multipliers = np.linalg.lstsq(system, forecast_gaps)[0]
+    return _Pulls(rows_covering, shrinkage * multipliers, joint * error_gaps.T @ multipliers)
+
+
+def _cell(levels: Sequence[str]) -> Column:
+    """The member of each of ``levels`` that a series belongs to."""
+    return F.array(*map(member_key, levels))
+
+
 def _upper_panel(rows: DataFrame, cutoff: datetime.date, levels: Sequence[str]) -> DataFrame:
     """Feature rows of the upper members, in multiples of each member's mean training ``size``."""
     shared = ["date", *[name for name in CALENDAR_FEATURES if name != "snap"]]

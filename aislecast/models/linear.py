@@ -24,8 +24,8 @@ class LinearTweedieModel(FormulaModel):
 
     def __init__(self, intercept: float, coefficients: Mapping[str, float]):
         terms = _terms()
-        score = sum((terms[name] * weight for name, weight in coefficients.items()), F.lit(intercept))
-        super().__init__(F.exp(score))
+        weighted = [terms[name] * weight for name, weight in coefficients.items()]
+        super().__init__(F.exp(sum(weighted, F.lit(intercept))))
         self.intercept = intercept
         self.coefficients = dict(coefficients)
 

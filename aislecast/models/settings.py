@@ -15,7 +15,7 @@ class BoostingSettings:
     """The defaults are those of the global demand model.
 
     ``trees_per_pass`` is how many trees start in each pass over the data; by default it follows
-    from the learning rate. With 1, every tree's leaves are fitted after all earlier trees are final.
+    from the learning rate. With 1, a tree's leaves are fitted after all earlier trees are final.
     """
 
     loss: Loss = Tweedie()

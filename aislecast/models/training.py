@@ -37,7 +37,7 @@ from aislecast.storage import shared_folder, ship_package
 FAN_IN = 32
 
 # Tasks hold few enough rows for their counts to be exact in single precision.
-MAX_ROWS_PER_TASK = 1 << 22
+MAX_ROWS_PER_TASK = 1 << 23
 
 # Finished trees are replayed in every pass until this many are added to the cached scores.
 _TREES_PER_REFRESH = 80
@@ -165,8 +165,9 @@ def _binned(blocks: RDD, ensembles: Sequence[Ensemble]) -> RDD:
 
     n_rows = sum(ensemble.n_rows for ensemble in ensembles)
     busy_cores = min(blocks.context.defaultParallelism, n_rows // BLOCK_ROWS + 1)
-    n_tasks = max(busy_cores, n_rows // MAX_ROWS_PER_TASK)
-    return blocks.coalesce(n_tasks).mapPartitions(regroup).map(to_binned)
+    n_tasks = max(busy_cores, n_rows // MAX_ROWS_PER_TASK + 1)
+    are_too_full = n_rows > blocks.getNumPartitions() * MAX_ROWS_PER_TASK
+    return blocks.coalesce(n_tasks, shuffle=are_too_full).mapPartitions(regroup).map(to_binned)
 
 
 def _rescored(blocks: RDD, trees: Sequence[Sequence[Tree]]) -> RDD:

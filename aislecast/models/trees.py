@@ -55,7 +55,8 @@ class Tree:
         leaves = self.leaves
         numbers = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
         reached = dict(zip(leaves.tolist(), numbers))
-        for node, (feature, threshold, left, _, _) in reversed(list(enumerate(self.nodes.tolist()))):
+        children_first = reversed(list(enumerate(self.nodes.tolist())))
+        for node, (feature, threshold, left, _, _) in children_first:
             if left:
                 low, high = reached.pop(left), reached.pop(left + 1)
                 reached[node] = low + (bins[feature] > threshold).view(np.uint8) * (high - low)
@@ -88,11 +89,12 @@ class Tree:
         Leaf values stay provisional and move only halfway to their Newton step: trees that grow
         together all see the same residual, and full steps would overshoot it.
         """
-        starts = np.cumsum(bin_counts) - bin_counts
+        stops = np.cumsum(bin_counts)
+        starts = stops - bin_counts
         running = np.cumsum(histogram, axis=2, dtype=np.float64)
-        whole = running[:, :, bin_counts[0] - 1, None]
+        whole = running[:, :, stops[:1] - 1]
         below = running - np.repeat((running - histogram)[:, :, starts], bin_counts, axis=2)
-        above = whole - below
+        above = np.repeat(running[:, :, stops - 1], bin_counts, axis=2) - running
         gains = _quality(below) + _quality(above) - _quality(whole)
         gains[np.minimum(below[2], above[2]) < settings.min_rows_per_leaf] = 0
         gains[np.minimum(below[1], above[1]) < _MIN_HESSIAN] = 0
@@ -126,7 +128,8 @@ class Tree:
             sums[:, parent] = sums[:, left] + sums[:, left + 1]
         quality = _quality(sums)
         nodes["value"] = sums[3] / np.maximum(sums[2], 1)
-        nodes["gain"][parents] = np.maximum(quality[lefts] + quality[lefts + 1] - quality[parents], 0)
+        gains = quality[lefts] + quality[lefts + 1] - quality[parents]
+        nodes["gain"][parents] = np.maximum(gains, 0)
         return Tree(nodes)
 
 
@@ -135,15 +138,15 @@ class Sapling(NamedTuple):
 
     features: np.ndarray
     bag_start: float
-    depth: int = 0
-    tree: Tree = Tree.seedling()
+    depth: int
+    tree: Tree
 
-    @classmethod
-    def plant(cls, number: int, n_features: int, settings: BoostingSettings) -> Sapling:
-        """The draws depend on the seed and the tree's number only, so a retry repeats them."""
-        random = np.random.default_rng([settings.seed, number])
-        n_drawn = max(round(settings.feature_fraction * n_features), 1)
-        return cls(np.sort(random.choice(n_features, n_drawn, replace=False)), random.random())
+
+def draws_for(number: int, n_features: int, settings: BoostingSettings) -> tuple[np.ndarray, float]:
+    """A tree's features and bag start. They depend on the seed and the tree's number only."""
+    random = np.random.default_rng([settings.seed, number])
+    n_drawn = max(round(settings.feature_fraction * n_features), 1)
+    return np.sort(random.choice(n_features, n_drawn, replace=False)), random.random()
 
 
 def _step(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:

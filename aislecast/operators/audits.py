@@ -24,12 +24,14 @@ def audit_prices(history: History, prices: DataFrame) -> DataFrame:
         F.min("sell_price").alias("lowest"),
         F.max("sell_price").alias("highest"),
     )
+    week = F.col("wm_yr_wk")
+    is_priced = F.col("highest").isNotNull() & week.between(history.weeks[0], history.weeks[-1])
     price_faults = keys.groupBy(SERIES, "store_id").agg(
         F.sum("n_rows").alias("price_rows"),
         F.count("*").alias("n_keys"),
         F.count_if(F.col("n_rows") > 1).alias("repeated_keys"),
         F.count_if(F.col("lowest") < F.col("highest")).alias("conflicting_keys"),
-        F.collect_list(F.when(F.col("highest").isNotNull(), F.col("wm_yr_wk"))).alias("priced"),
+        F.collect_list(F.when(is_priced, week)).alias("priced"),
     )
     series = history.series.select(SERIES, "store_id", "units").hint("merge")
     unpriced = F.filter(

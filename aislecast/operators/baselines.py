@@ -1,4 +1,4 @@
-"""Classical per-series forecasters and stock rules. Each series is worked out within its own row."""
+"""Classical per-series forecasters and stock rules. A series is worked out within its own row."""
 
 from collections.abc import Sequence
 
@@ -107,6 +107,7 @@ def backtest_baselines(
     """Accuracy of three simple forecasters from every ``horizon``-th day, per cutoff and ``by``."""
     days_known = range(history.holdout_start(horizon), WARMUP_DAYS + horizon - 1, -horizon)
     known = F.col("known")
+    training = F.slice("units", WARMUP_DAYS + 1, known - WARMUP_DAYS)
     origins = (
         history.by_series()
         .series.select(by, "units", F.explode(array_literal(days_known, "int")).alias("known"))
@@ -116,7 +117,7 @@ def backtest_baselines(
             F.slice("units", known + 1, horizon).alias("actual"),
             F.slice("units", known - 6, 7).cast("array<double>").alias("week"),
             mean_of(F.slice("units", known - 27, 28)).alias("mean"),
-            mean_squared_change(F.slice("units", WARMUP_DAYS + 1, known - WARMUP_DAYS)).alias("scale"),
+            mean_squared_change(training).alias("scale"),
         )
     )
     cycles = {

@@ -3,7 +3,7 @@
 import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.operators.history import History
@@ -11,19 +11,25 @@ from aislecast.schema import RUN, SERIES
 
 
 class Span(NamedTuple):
-    """The dates and the outermost retail weeks that forecasts cover."""
+    """The outermost dates and retail weeks of forecasts. Without any row there are none."""
 
-    first: datetime.date
-    last: datetime.date
+    first: datetime.date | None
+    last: datetime.date | None
     weeks: tuple[int, ...]
 
+    def covers(self, date: Column) -> Column:
+        """Whether a date lies within the span."""
+        return date.between(F.lit(self.first), F.lit(self.last))
+
+    def narrow(self, history: History) -> History:
+        """The days of ``history`` within the span."""
+        return history.between(self.first, self.last) if self.first else history.at([])
+
 
 def span_of(forecasts: DataFrame) -> Span:
     """The span of ``forecasts``, by which sales and price scans can be narrowed."""
     bounds = [pick(name) for name in ("date", "wm_yr_wk") for pick in (F.min, F.max)]
     first, last, *weeks = forecasts.agg(*bounds).first()
-    if first is None:
-        return Span(datetime.date.max, datetime.date.min, ())
     return Span(first, last, tuple(week for week in weeks if week is not None))
 
 
@@ -54,9 +60,8 @@ def comparable(rows: DataFrame) -> DataFrame:
 
 def matched_forecasts(forecasts: DataFrame, history: History, *ids: str) -> DataFrame:
     """The distinct rows with a forecast and an actual, and the history's ``ids`` for them."""
-    span = span_of(forecasts)
     rows = distinct_forecasts(within(forecasts, history))
-    return comparable(with_actuals(rows, history.between(span.first, span.last), *ids))
+    return comparable(with_actuals(rows, span_of(forecasts).narrow(history), *ids))
 
 
 def complete_forecasts(forecasts: DataFrame, holdout: History) -> DataFrame:

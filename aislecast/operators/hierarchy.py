@@ -57,7 +57,8 @@ def roll_up_series(
     if fine:
         parts.append(aggregate_levels(series, fine, keys, *sums))
     if "item_store" in levels:
-        parts.append(expand_levels(series, ["item_store"]).select(*keys, "level", "member", *adders))
+        bottom = expand_levels(series, ["item_store"])
+        parts.append(bottom.select(*keys, "level", "member", *adders))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -114,7 +114,8 @@ class History:
     def summed_by(self, *keys: str) -> History:
         """One series per combination of ``keys``, holding the daily sums as doubles."""
         sums = elementwise_units(F.col("units")).alias("units")
-        return self.with_series(self.series.groupBy(*keys).agg(sums, F.count("*").alias("n_series")))
+        members = self.series.groupBy(*keys).agg(sums, F.count("*").alias("n_series"))
+        return self.with_series(members)
 
     def at(self, positions: Sequence[int]) -> History:
         """Only the days at ``positions``. A columnar scan then skips the other day columns."""

@@ -55,7 +55,7 @@ def profile_levels(history: History, levels: Sequence[str] = ALL_LEVELS) -> Data
 def profile_features(
     rows: DataFrame, by: str, features: Sequence[str] = MODEL_FEATURES
 ) -> DataFrame:
-    """Exact counts and moments, and sketched quantiles, of each feature for each value of ``by``."""
+    """Exact counts and moments, and sketched quantiles, of each feature per value of ``by``."""
     values = rows.select(by, *[F.col(name).cast("double") for name in features])
     sketch = F.percentile_approx("value", list(FEATURE_QUANTILES.values()), SKETCH_ACCURACY)
     return (
@@ -163,7 +163,7 @@ def zero_spells(history: History, min_days: int = 7, prior_days: int = 28) -> Da
 
 
 def price_elasticity(history: History, prices: DataFrame) -> DataFrame:
-    """Per item, the slope of log weekly sales on log price, each store compared only with itself."""
+    """Per item, the slope of log weekly sales on log price, comparing each store with itself."""
     weeks = with_listed_price(history.by_series().weekly(), prices_within(prices, history.weeks))
     log_price, log_sales = F.log("listed_price"), F.log(F.col("units") / F.col("n_days"))
     slope = F.try_divide(F.sum("co_movement"), F.sum("price_movement"))

@@ -100,7 +100,8 @@ class FeatureStore:
             .agg(*winning("units"), F.bool_or("changed").alias("changed"))
         )
         reached = F.bool_or("changed").over(series_window().rowsBetween(-LOOKBACK_DAYS, 0))
-        self.table.upsert(add_lag_features(days).withColumn("changed", reached).where("changed"), _KEY)
+        refreshed = add_lag_features(days).withColumn("reached", reached).where("reached")
+        self.table.upsert(refreshed, _KEY)
 
     def read(self) -> DataFrame:
         """Units and features of every series and day after the warm-up."""

@@ -34,7 +34,8 @@ _MEMBER_SCORES = f"""
            sqrt(mse / nullif(scale, 0)) AS rmsse,
            sum(takings) FILTER (days_left BETWEEN 28 AND 55) AS revenue
     FROM (
-        SELECT *, sold - lag(sold) OVER (PARTITION BY run_name, level, member ORDER BY day) AS change
+        SELECT *,
+               sold - lag(sold) OVER (PARTITION BY run_name, level, member ORDER BY day) AS change
         FROM member_days
     ) GROUP BY run_name, level, member
 """

@@ -12,8 +12,9 @@ HEADLINE_FIGURES = """
            round_even(coalesce(sum(forecast), 0), 0)::BIGINT AS expected_units,
            round_even(coalesce(sum(priced.expected_revenue), 0), 2) AS expected_revenue,
            round_even(coalesce(sum(error_cost), 0), 2) AS forecast_error_cost,
-           round_even(100 * coalesce(sum(error_cost), 0) / nullif(sum(priced.expected_revenue), 0), 2)
-               AS error_cost_pct_of_revenue
+           round_even(
+               100 * coalesce(sum(error_cost), 0) / nullif(sum(priced.expected_revenue), 0), 2
+           ) AS error_cost_pct_of_revenue
     FROM priced GROUP BY run_name
 """
 

@@ -23,9 +23,10 @@ def daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coherence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each level that a plan has adds up to the plan's total on every date."""
-    report = hierarchy.check_coherence(RetailTables(spark, data_dir).plans.distinct(), keys=["plan_id"])
+    plans = RetailTables(spark, data_dir).plans.distinct()
+    report = hierarchy.check_coherence(plans, keys=["plan_id"]).where(F.col("n_dates") > 0)
     all_coherent = F.bool_and(F.col("status") == "coherent").over(Window.partitionBy("plan_id"))
-    return report.where(F.col("n_dates") > 0).drop("n_dates").withColumn("plan_coherent", all_coherent)
+    return report.drop("n_dates").withColumn("plan_coherent", all_coherent)
 
 
 def ranked_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ ids AS (
 calendars AS (
     SELECT delivery_id, max(text) FILTER (name = 'd') AS d,
            max(try_cast(text AS DATE))
-               FILTER (name = 'date' AND text SIMILAR TO '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS date,
+               FILTER (name = 'date' AND text SIMILAR TO '[0-9]{{4}}(-[0-9][0-9]){{2}}') AS date,
            max(try_cast(number AS BIGINT))
                FILTER (name = 'wm_yr_wk' AND number = floor(number)) AS wm_yr_wk
     FROM entries WHERE file_name = 'calendar.csv' GROUP BY delivery_id, line_no

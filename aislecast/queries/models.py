@@ -25,7 +25,9 @@ from aislecast.storage import cached, checkpoint, work_folder
 STUDY_SETTINGS = BoostingSettings(n_rounds=120)
 
 # A single store has far fewer rows to learn from than the whole chain.
-STORE_SETTINGS = BoostingSettings(n_rounds=40, learning_rate=0.1, max_leaves=8, min_rows_per_leaf=30)
+STORE_SETTINGS = BoostingSettings(
+    n_rounds=40, learning_rate=0.1, max_leaves=8, min_rows_per_leaf=30
+)
 
 QUANTILE_SETTINGS = BoostingSettings(
     Pinball(float(Penalties().service_level)), n_rounds=100, learning_rate=0.1
@@ -54,7 +56,7 @@ def linear_tweedie_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout forecast of MLlib's random forest: a squared-error rival on the same features."""
-    forest = RandomForestRegressor(numTrees=20, maxDepth=8, maxBins=64, minInstancesPerNode=20, seed=42)
+    forest = RandomForestRegressor(maxDepth=8, maxBins=64, minInstancesPerNode=20, seed=42)
     return _holdout_forecast(spark, data_dir, Regressor(forest))
 
 
@@ -129,7 +131,7 @@ def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_rolling_backtest(spark: SparkSession, data_dir: str, n_cutoffs: int = 3) -> DataFrame:
     """Each series' score when the model is retrained at three successive cutoffs."""
     tables = RetailTables(spark, data_dir)
-    trials = [(back * HORIZON_DAYS, STUDY_SETTINGS) for back in range(1, n_cutoffs + 1)]
+    trials = [experiments.Trial(n * HORIZON_DAYS, STUDY_SETTINGS) for n in range(1, n_cutoffs + 1)]
     scores = experiments.backtest_trials(tables.features, tables.history, trials)
     return scores.drop("trial", "n_train")
 
@@ -149,7 +151,8 @@ def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def coherent_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of holdout demand at six levels, all from the same joint scenarios."""
     tables = RetailTables(spark, data_dir)
-    return coherent_intervals(tables.features, BoostedTrees(STUDY_SETTINGS), tables.history.dates[-1])
+    learner = BoostedTrees(STUDY_SETTINGS)
+    return coherent_intervals(tables.features, learner, tables.history.dates[-1])
 
 
 def reconcile_min_trace_learned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def statement(query: str) -> str:
 
 
 def at_levels(table: str, n_levels: int) -> str:
-    """The rows of ``table`` with ``level`` and ``member``, for the first five, six or all levels."""
+    """The rows of ``table`` with ``level`` and ``member``, for the first ``n_levels`` levels."""
     parts = [
         f"SELECT *, '{level}' AS level, {member} AS member FROM {table} WHERE member IS NOT NULL"
         for level, member in list(_MEMBERS.items())[:n_levels]

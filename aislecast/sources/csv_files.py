@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 # Quotes inside a field are doubled, and white space around a field belongs to it.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -18,9 +18,9 @@ _DIALECT = {
 _NULL_MARKER = "\x00"
 
 
-def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed part files in the order of ``rows``, replacing an earlier one."""
-    rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(path, mode="overwrite")
+    rows.write.options(**DIALECT).csv(path, mode="overwrite")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -48,6 +48,6 @@ def read_csv(
         fields[position] = StructField(own_name, type_of(own_name) or StringType())
         taken.add(name.lower())
     schema = StructType([fields[position] for position in sorted(fields)])
-    reader = spark.read.options(**_DIALECT, nullValue=_NULL_MARKER, multiLine=multi_line)
+    reader = spark.read.options(**DIALECT, nullValue=_NULL_MARKER, multiLine=multi_line)
     rows = reader.csv(path, schema=schema, enforceSchema=schema.names != header)
     return rows.drop(*[name for name in schema.names if type_of(name) is None])

@@ -1,5 +1,6 @@
 """A dataset on disk: wide sales, calendar and prices as three CSV files in one folder."""
 
+import datetime
 import logging
 from dataclasses import dataclass
 from functools import partial
@@ -50,6 +51,17 @@ class Dataset:
     calendar: DataFrame
     prices: DataFrame
 
+    @property
+    def n_series(self) -> int:
+        """The number of distinct series."""
+        return self.history.series.agg(F.count_distinct(SERIES)).first()[0]
+
+    @property
+    def date_range(self) -> tuple[datetime.date, datetime.date]:
+        """The first and the last date with a day column."""
+        dates = self.history.dated().dates
+        return dates[0], dates[-1]
+
     @property
     def sales(self) -> DataFrame:
         """The long sales table: one row per series and day column, zeros included."""
@@ -109,7 +121,8 @@ def validated_series(sales: DataFrame) -> DataFrame:
     series = checkpoint(pack_days(sales).withColumn("units", F.transform("units", plain_number)))
     units, seen = F.col("units"), Observation()
     cells = series.select(F.explode(units).alias("units"))
-    validation.check_cells(cells.observe(seen, F.count_if(units != F.rint(units)).alias("fractions")))
+    fractions = F.count_if(units != F.rint(units)).alias("fractions")
+    validation.check_cells(cells.observe(seen, fractions))
     if seen.get["fractions"]:
         return series
     return series.withColumn("units", F.col("units").cast("array<bigint>"))

@@ -32,7 +32,7 @@ class Intake(NamedTuple):
 
 
 class Deliveries:
-    """Checks and loads the deliveries in ``lines``. Their headers are read once, on construction."""
+    """Checks and loads the deliveries in ``lines``. Their headers are read once, up front."""
 
     def __init__(self, lines: DataFrame):
         block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
@@ -161,7 +161,7 @@ class Deliveries:
     def _report(
         self, file_name: str, counts: DataFrame, *facts: Column, **rules: Column
     ) -> DataFrame:
-        """Put header ``facts`` beside the ``counts``, and name the first of the ``rules`` broken."""
+        """Put header ``facts`` beside the ``counts``, and name the first broken of ``rules``."""
         missing = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS[file_name])), "names"))
         in_order = {"missing_columns": F.col("missing_columns") > 0, **rules}
         failed_rule = F.coalesce(*[F.when(broken, rule) for rule, broken in in_order.items()])

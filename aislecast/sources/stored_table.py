@@ -39,11 +39,12 @@ class StoredTable:
 
     def partitions(self) -> dict[int, str]:
         """The folder that holds the current rows of each partition."""
-        return {
-            part: f"{self._folder(version)}/{_PART}={part}"
-            for version, parts in self.versions().items()
-            for part in parts
-        }
+        return dict(self._written())
+
+    def superseded(self) -> list[str]:
+        """The folders that no read uses any more. The table leaves removing them to its owner."""
+        current = set(self.partitions().values())
+        return [folder for _, folder in self._written() if folder not in current]
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` fall in."""
@@ -59,7 +60,7 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Let ``rows`` take the place of the partitions they fall in, by default as a new version."""
+        """Let ``rows`` replace the partitions they fall in, by default as the next version."""
         versions = self.versions()
         if version is None:
             version = max(versions, default=-1) + 1
@@ -97,6 +98,13 @@ class StoredTable:
             kept = stored.join(rows.select(*keys), list(keys), "left_anti")
             self.replace(kept.unionByName(rows.select(*self.schema.names)), version)
 
+    def _written(self) -> list[tuple[int, str]]:
+        return [
+            (part, f"{self._folder(version)}/{_PART}={part}")
+            for version, parts in self.versions().items()
+            for part in parts
+        ]
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"
 

@@ -23,7 +23,7 @@ class RetailTables:
         return f"{self.folder}/{table}.parquet"
 
     def export_dataset(self) -> str:
-        """Write sales, calendar and prices as the CSV files of a run, and return their new folder."""
+        """Write sales, calendar and prices as the CSV files of a run; return their new folder."""
         folder = work_folder(self.spark, "dataset")
         write_dataset(self.sales, self.calendar, self.prices, folder)
         return folder

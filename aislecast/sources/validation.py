@@ -1,4 +1,4 @@
-"""The rules that sales, calendar and price files must pass before anything is forecast from them."""
+"""The rules that sales, calendar and price files must pass before anything is forecast."""
 
 from collections.abc import Sequence
 

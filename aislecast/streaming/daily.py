@@ -70,7 +70,8 @@ class LevelTotals(ReportStream):
             batch, lambda reports: winners(reports, "wm_yr_wk", *self._ids), batch_id
         )
         sums = [F.sum("units").alias("units"), F.count("*").alias("n_series")]
-        totals = aggregate_levels(self.winners.read(weeks), self.levels, ["date", "wm_yr_wk"], *sums)
+        current = self.winners.read(weeks)
+        totals = aggregate_levels(current, self.levels, ["date", "wm_yr_wk"], *sums)
         self.totals.replace(totals, batch_id)
 
     def result(self) -> DataFrame:
@@ -113,8 +114,7 @@ class ErrorCosts(ReportStream):
         self.forecasts.replace(given.join(weeks, "date"), version=0)
 
     def prepare(self, reports: DataFrame) -> DataFrame:
-        is_forecast = F.col("date").between(self._span.first, self._span.last)
-        return super().prepare(reports).where(is_forecast)
+        return super().prepare(reports).where(self._span.covers(F.col("date")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         weeks = self.winners.merge(

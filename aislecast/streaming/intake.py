@@ -31,7 +31,8 @@ class ReportValidation(ReportStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def earliest(ids: DataFrame) -> DataFrame:
-            return ids.groupBy("wm_yr_wk", "report_id").agg(F.min("first_batch").alias("first_batch"))
+            first_batch = F.min("first_batch").alias("first_batch")
+            return ids.groupBy("wm_yr_wk", "report_id").agg(first_batch)
 
         arrived = batch.select("wm_yr_wk", "report_id", F.lit(batch_id).alias("first_batch"))
         weeks = self.seen.merge(arrived, earliest, batch_id)

@@ -55,7 +55,7 @@ class _SeriesStream(ReportStream):
         return self.summaries.read()
 
     def series_table(self, name: str, columns: str) -> StoredTable:
-        """A table of this job with the series key and ``columns``, partitioned by the key's hash."""
+        """A table of this job with the series key and ``columns``, in buckets by that key."""
         bucket = F.pmod(F.xxhash64(SERIES), F.lit(BUCKETS))
         schema = f"{SERIES} string, {columns}"
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, bucket)
@@ -127,8 +127,7 @@ class BiasAlerts(_SeriesStream):
         self.forecasts.replace(distinct_forecasts(given), version=0)
 
     def prepare(self, reports: DataFrame) -> DataFrame:
-        is_forecast = F.col("date").between(self._span.first, self._span.last)
-        return super().prepare(reports).where(is_forecast)
+        return super().prepare(reports).where(self._span.covers(F.col("date")))
 
     def summarise(self, series: DataFrame) -> DataFrame:
         error = F.col("units") - F.col("forecast")

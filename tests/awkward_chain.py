@@ -85,7 +85,8 @@ def _calendar() -> pa.Table:
 
 
 def _units(random: np.random.Generator) -> np.ndarray:
-    weekly = 1 + 0.5 * np.sin(np.arange(N_DAYS) * 2 * np.pi / 7 + random.random((len(SERIES), 1)) * 6)
+    peaks = random.uniform(0, 6, (len(SERIES), 1))
+    weekly = 1 + 0.5 * np.sin(np.arange(N_DAYS) * 2 * np.pi / 7 + peaks)
     units = random.poisson(random.uniform(0.3, 9, (len(SERIES), 1)) * weekly)
     units[10] = 0
     units[11] = 3
@@ -109,9 +110,10 @@ def _prices(random: np.random.Generator) -> pa.Table:
     for number, (item, _, _, store, _) in enumerate([*SERIES[1:], STRANGER]):
         for week in sorted({_week(day) for day in range(number * 7, CALENDAR_DAYS + 14)}):
             price = 2.5 if number == 12 else round(random.uniform(1, 6), 2)
-            given = [[price], [price], [price, price], [price, price + 1], [None], [None, price], []]
+            given = [[price], [price], [price] * 2, [price, price + 1], [None], [None, price], []]
+            key = {"store_id": store, "item_id": item, "wm_yr_wk": week}
             for value in given[0 if number == 12 else random.integers(len(given))]:
-                rows.append({"store_id": store, "item_id": item, "wm_yr_wk": week, "sell_price": value})
+                rows.append(key | {"sell_price": value})
     return pa.Table.from_pylist(rows)
 
 
@@ -119,7 +121,8 @@ def _feed(random: np.random.Generator) -> pa.Table:
     rows = []
     for number, ids in enumerate([*SERIES[1:], STRANGER]):
         days = random.integers(N_DAYS - 40, N_DAYS + 45 + 10 * (ids is STRANGER), 70)
-        for day in {0: [N_DAYS + 3], 1: [N_DAYS, N_DAYS + 27], 2: [5, N_DAYS + 1]}.get(number, days):
+        rarely_reported = {0: [N_DAYS + 3], 1: [N_DAYS, N_DAYS + 27], 2: [5, N_DAYS + 1]}
+        for day in rarely_reported.get(number, days):
             made = _date(day + random.choice([0, 1, 1, 1, 2, 30]))
             row = {
                 "report_id": int(random.integers(10**12)),
@@ -195,7 +198,8 @@ def _plans(random: np.random.Generator) -> pa.Table:
 
 def _deliveries() -> pa.Table:
     sales, calendar, prices = "sales_train_validation.csv", "calendar.csv", "sell_prices.csv"
-    ids, days = "id,item_id,dept_id,cat_id,store_id,state_id", "date,d,wm_yr_wk,snap_ca,snap_tx,snap_wi"
+    ids = "id,item_id,dept_id,cat_id,store_id,state_id"
+    days = "date,d,wm_yr_wk,snap_ca,snap_tx,snap_wi"
     sound = {
         sales: [f"{ids},d_1,d_2", "a,tea,drinks,food,CA_1,CA,1,0"],
         calendar: [days, "2022-01-01,d_1,12201,0,0,0", "2022-01-02,d_2,12201,1,0,0"],

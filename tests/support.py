@@ -88,7 +88,8 @@ def assert_same_rows(
     assert tables[0].num_rows == tables[1].num_rows
     exact = [f.name for f in tables[0].schema if f.type != pa.float64() and f.type.num_fields == 0]
     doubles = [field.name for field in tables[0].schema if field.type == pa.float64()]
-    left, right = (table.sort_by([(name, "ascending") for name in exact + doubles]) for table in tables)
+    order = [(name, "ascending") for name in exact + doubles]
+    left, right = (table.sort_by(order) for table in tables)
     for name in left.column_names:
         if name in doubles:
             assert left[name].is_null().equals(right[name].is_null()), f"nulls differ in {name}"

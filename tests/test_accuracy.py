@@ -82,7 +82,10 @@ def test_bootstrap_is_repeatable_and_needs_two_shared_series(spark):
 
 
 def test_smoothing_matches_a_plain_loop(spark, folder):
-    series = select("SELECT list(units ORDER BY day) AS units FROM cells GROUP BY item_store ORDER BY item_store", folder)
+    series = select(
+        "SELECT item_store, list(units ORDER BY day) AS units FROM cells GROUP BY 1 ORDER BY 1",
+        folder,
+    )
     expected = []
     for units in series.units:
         fits = []

@@ -15,7 +15,7 @@ from aislecast.models.blocks import Block
 from aislecast.models.boosting import BoostedModel, BoostedTrees, fit_together, latest_stage
 from aislecast.models.losses import Pinball, Squared, Tweedie
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import Sapling
+from aislecast.models.trees import draws_for
 from tests.support import assert_same_rows, to_pandas
 
 FEATURES = ["level", "weekday", "discount", "noise"]
@@ -25,7 +25,8 @@ QUICK = BoostingSettings(n_rounds=20, learning_rate=0.2, max_leaves=7, min_rows_
 @pytest.fixture(scope="module")
 def demand() -> pd.DataFrame:
     random = np.random.default_rng(3)
-    rows = pd.DataFrame(random.integers(0, [20, 7, 3, 30], (6000, 4)), columns=FEATURES, dtype=float)
+    values = random.integers(0, [20, 7, 3, 30], (6000, 4))
+    rows = pd.DataFrame(values, columns=FEATURES, dtype=float)
     rows.loc[random.random(len(rows)) < 0.1, "discount"] = np.nan
     lift = np.where(rows.weekday >= 5, 1.6, 1) * (1 + 0.2 * rows.discount).fillna(0.3)
     rows["rate"] = 0.1 * np.exp(rows.level / 4) * lift
@@ -56,7 +57,8 @@ def _greedy_steps(matrix, gradient, hessian, depth) -> np.ndarray:
     sides = [side for side in sides if min(side.sum(), (~side).sum()) >= QUICK.min_rows_per_leaf]
     steps = np.full(len(matrix), -gradient.sum() / hessian.sum())
     if depth and sides:
-        best = max(sides, key=lambda s: sum(gradient[p].sum() ** 2 / hessian[p].sum() for p in (s, ~s)))
+        gains = [sum(gradient[p].sum() ** 2 / hessian[p].sum() for p in (s, ~s)) for s in sides]
+        best = sides[np.argmax(gains)]
         for part in (best, ~best):
             steps[part] = _greedy_steps(matrix[part], gradient[part], hessian[part], depth - 1)
     return steps
@@ -104,12 +106,12 @@ def test_trees_keep_to_their_limits(model, demand):
 def test_each_tree_draws_its_share_of_rows_and_features():
     draws = np.linspace(0, 1, 1000, dtype=np.float32)
     block = Block(0, np.zeros((1, 1000)), draws, draws)
-    saplings = [Sapling.plant(number, 16, BoostingSettings()) for number in range(30)]
-    for sapling in saplings:
-        assert len(set(sapling.features)) == 13
-        assert len(set(block.bag(sapling.bag_start, 0.8, draws)[0])) == pytest.approx(800, abs=2)
-        assert block.bag(sapling.bag_start, 1, draws)[0].tolist() == draws.tolist()
-    assert len({(sapling.bag_start, *sapling.features) for sapling in saplings}) == 30
+    trees = [draws_for(number, 16, BoostingSettings()) for number in range(30)]
+    for features, bag_start in trees:
+        assert len(set(features)) == 13
+        assert len(set(block.bag(bag_start, 0.8, draws)[0])) == pytest.approx(800, abs=2)
+        assert block.bag(bag_start, 1, draws)[0].tolist() == draws.tolist()
+    assert len({(bag_start, *features) for features, bag_start in trees}) == 30
 
 
 def test_importance_ranks_the_planted_effect_first_and_noise_last(spark, model):
@@ -139,7 +141,8 @@ def test_losing_every_cached_block_does_not_change_the_model(spark, model, rows,
     for (ensemble,) in training.boost(rows, "units", F.lit(0), [untrained]):
         for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
             rdd.unpersist(True)
-    np.testing.assert_array_equal(_forecasts(BoostedModel(ensemble), demand), _forecasts(model, demand))
+    survivor = BoostedModel(ensemble)
+    np.testing.assert_array_equal(_forecasts(survivor, demand), _forecasts(model, demand))
 
 
 def test_models_trained_together_equal_models_trained_apart(model, rows, demand):
@@ -167,7 +170,7 @@ def test_a_reloaded_model_finds_its_features_by_name(spark, model, rows, tmp_pat
     reloaded = BoostedModel.load(spark, str(tmp_path))
     assert (reloaded.ensemble.settings, reloaded.features) == (QUICK, tuple(FEATURES))
     reordered = reloaded.transform(rows.select(*reversed(rows.columns)))
-    assert_same_rows(reordered.select("row", "forecast"), model.transform(rows).select("row", "forecast"))
+    assert_same_rows(reordered["row", "forecast"], model.transform(rows)["row", "forecast"])
 
 
 @pytest.mark.parametrize("loss", [Tweedie(1.0), Tweedie(1.7), Squared()], ids=str)

@@ -63,14 +63,17 @@ def test_series_outside_a_sample_are_validated_too(spark, tmp_path):
 def test_columns_are_found_by_name(spark, tmp_path):
     changes = {
         SALES_FILE: f'd_9,a.b,ID,d_2,{IDS},d_2\n7,"x,y",z,3.0,x, tea,D,C,S,CA,oops',
-        CALENDAR_FILE: "snap_WI,snap_TX,snap_CA,weekday,wm_yr_wk,d,date\n0,0,1,Tue,5,d_2,2024-01-02",
+        CALENDAR_FILE: "snap_WI,snap_TX,snap_CA,wday,wm_yr_wk,d,date\n0,0,1,Tue,5,d_2,2024-01-02",
     }
     dataset = _read(spark, tmp_path, changes)
     rows = dataset.sales.select("item_store", "d", "units", "date", "wm_yr_wk")
-    assert sorted(rows.collect()) == [(" tea__S", "d_2", 3, day(2), 5), (" tea__S", "d_9", 7, None, None)]
+    assert sorted(rows.collect()) == [
+        (" tea__S", "d_2", 3, day(2), 5),
+        (" tea__S", "d_9", 7, None, None),
+    ]
     assert dict(rows.dtypes)["units"] == "bigint"
     assert dataset.calendar.first().snap_ca == 1
-    assert dataset.history.dated().dates == [day(2)]
+    assert (dataset.n_series, dataset.date_range) == (1, (day(2), day(2)))
 
 
 def test_fractional_units_are_kept(spark, tmp_path):

@@ -61,7 +61,8 @@ def test_prices_are_carried_forward_but_never_backward(spark):
 
 
 def test_a_calendar_without_events_flags_none(spark, two_series):
-    rows = to_pandas(features.add_calendar_features(two_series.panel(), make_calendar(spark, 4)), KEY)
+    panel = features.add_calendar_features(two_series.panel(), make_calendar(spark, 4))
+    rows = to_pandas(panel, KEY)
     assert rows.has_event.tolist() == [0] * 8
     assert rows.dow.tolist() == [0, 1, 2, 3] * 2
     assert rows.snap.tolist() == [0, 0, 1, 0] * 2
@@ -94,7 +95,8 @@ def test_changing_a_series_reaches_others_only_through_the_encodings(tables):
 
 def test_row_order_and_partitioning_do_not_matter(tables):
     scrambled = tables.sales.repartition(5, "d_3").select(*reversed(tables.sales.columns))
-    pd.testing.assert_frame_equal(_features_of(tables, scrambled), _features_of(tables, tables.sales))
+    expected = _features_of(tables, tables.sales)
+    pd.testing.assert_frame_equal(_features_of(tables, scrambled), expected)
 
 
 def test_a_series_no_longer_than_the_warmup_has_no_model_rows(spark):

@@ -38,7 +38,8 @@ def test_a_level_that_is_off_on_one_date_is_caught(sums):
 
 
 def test_a_missing_date_and_a_missing_level_are_caught(sums):
-    gaps = (F.col("level") == "cat_id") | ((F.col("level") == "item_id") & (F.col("date") == day(1)))
+    level = F.col("level")
+    gaps = (level == "cat_id") | ((level == "item_id") & (F.col("date") == day(1)))
     assert sorted(_failures(sums.where(~gaps))) == [("cat_id", 2, 0, 0.0), ("item_id", 1, 0, 0.0)]
 
 
@@ -71,7 +72,7 @@ def test_min_trace_is_the_weighted_least_squares_solution(spark, folder):
     expected = []
     for _, plan in plans.groupby(["plan_id", "date"]):
         leaves = series[series.item_store.isin(plan.member[plan.level == "item_store"])]
-        covers = np.array([leaves[level] == member for level, member in zip(plan.level, plan.member)])
+        covers = np.array([leaves[row.level] == row.member for row in plan.itertuples()])
         weights = 1 / np.sqrt(np.maximum(covers.sum(axis=1), 1))
         expected += np.linalg.lstsq(covers * weights[:, None], plan.forecast * weights)[0].tolist()
     np.testing.assert_allclose(result.forecast, expected, rtol=1e-10, atol=1e-10)

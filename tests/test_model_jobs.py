@@ -49,7 +49,8 @@ def test_models_clearly_beat_repeating_four_weeks_earlier(spark, small, job):
     result = to_pandas(job(spark, small), KEY)
     assert result[[*KEY, "units"]].equals(test[[*KEY, "units"]])
     assert np.isfinite(result.forecast).all() and result.forecast.min() >= 0
-    assert _rmsse(train, test, result.forecast).mean() < 0.85 * _rmsse(train, test, test.lag_28).mean()
+    naive = _rmsse(train, test, test.lag_28).mean()
+    assert _rmsse(train, test, result.forecast).mean() < 0.85 * naive
 
 
 def test_holdout_units_never_reach_the_model(tables):
@@ -133,7 +134,8 @@ def test_the_learning_curve_starts_at_the_mean_and_never_rises(spark, small):
 def test_the_recursive_forecast_feeds_on_itself(spark, folder):
     _, recent = _split(folder)
     result = to_pandas(models.recursive_forecast(spark, folder), KEY)
-    actual, forecast = (values.to_numpy().reshape(-1, 28) for values in (recent.units, result.forecast))
+    actual = recent.units.to_numpy().reshape(-1, 28)
+    forecast = result.forecast.to_numpy().reshape(-1, 28)
     path = np.hstack([actual, forecast])
     assert ((result.date - recent.date.max()).map(lambda gap: gap.days) == result.days_ahead).all()
     np.testing.assert_array_equal(result.lag_28, actual.ravel())
@@ -163,7 +165,8 @@ def test_tuning_chooses_the_most_accurate_candidate_before_the_holdout(spark, sm
     result = to_pandas(models.model_tuning(spark, small), ["mean_rmsse", "power", "max_leaves"])
     assert result.chosen.tolist() == [True] + [False] * 5
     assert set(result.n_train) == {len(train)}
-    np.testing.assert_allclose(result.naive_rmsse, _rmsse(train, validation, validation.lag_28).mean())
+    naive = _rmsse(train, validation, validation.lag_28).mean()
+    np.testing.assert_allclose(result.naive_rmsse, naive)
     assert result.mean_rmsse[0] < 0.85 * result.naive_rmsse[0]
 
 
@@ -208,7 +211,8 @@ def test_learned_reconciliation_equals_the_dense_formula(spark, awkward):
     selling = tables.history.with_series(tables.history.series.where("store_id != 'OR_1'"))
     panel = feature_panel(selling, tables.calendar, tables.prices)
     members = level_models.forecast_every_level(panel, selling.dates[-29], TINY)
-    nodes = to_pandas(members, ["level", "member"]).assign(total="all", item_store=lambda n: n.member)
+    nodes = to_pandas(members, ["level", "member"])
+    nodes = nodes.assign(total="all", item_store=nodes.member)
     errors = np.stack(nodes.errors)
     n_days, off_diagonal = errors.shape[1], ~np.eye(len(errors), dtype=bool)
 
@@ -219,9 +223,10 @@ def test_learned_reconciliation_equals_the_dense_formula(spark, awkward):
     shrinkage = noise[off_diagonal].sum() / (products.mean(axis=2) ** 2)[off_diagonal].sum()
     precision = np.linalg.inv(covariance * (1 - shrinkage * off_diagonal))
     leaves = nodes[nodes.level == "item_store"]
-    summing = np.array([leaves[level] == member for level, member in zip(nodes.level, nodes.member)])
+    summing = np.array([leaves[node.level] == node.member for node in nodes.itertuples()])
     base = np.array([[day["base_forecast"] for day in days] for days in nodes.days])
-    expected = summing @ np.linalg.solve(summing.T @ precision @ summing, summing.T @ precision @ base)
+    weighted = summing.T @ precision
+    expected = summing @ np.linalg.solve(weighted @ summing, weighted @ base)
 
     assert level_models.estimate_shrinkage(members) == pytest.approx(shrinkage)
     result = level_models.reconcile_by_covariance(members, SUMMARY_LEVELS, non_negative=False)

@@ -88,13 +88,16 @@ def test_the_learner_can_be_swapped(spark, files, tmp_path, kind):
     assert _digest(tmp_path)["mean_rmsse"] < 0.9
 
 
-def test_a_rerun_from_the_command_line_replaces_the_outputs(spark, files, tmp_path):
+def test_a_rerun_from_the_command_line_replaces_only_its_own_outputs(spark, files, tmp_path):
+    other_run = tmp_path / "digest" / "run=other"
+    other_run.mkdir(parents=True)
     arguments = ["--data", files, "--output", str(tmp_path), "--learner", "naive"]
     assert main(arguments) == 0
     n_series = len(_accuracy(tmp_path, "naive"))
     assert main([*arguments, "--horizon", "7", "--sample-fraction", "0.5"]) == 0
     assert len(_accuracy(tmp_path, "naive")) == n_series / 2
     assert len(_digest(tmp_path, "naive")["total_daily"]) == 7
+    assert other_run.exists()
 
 
 def test_the_command_line_fails_on_missing_input(spark, tmp_path):
@@ -116,7 +119,6 @@ def test_an_incoherent_run_writes_nothing(spark, tables, tmp_path):
 
 
 def test_only_coherent_runs_get_files(spark, awkward, tmp_path):
-    (tmp_path / "digest" / "run=planner").mkdir(parents=True)
     outcomes = to_pandas(runs.plan_publish(spark, awkward, str(tmp_path)))
     assert sorted(outcomes.run_name[~outcomes.published]) == ["", "planner"]
     for kind in ("levels", "accuracy", "digest", "brief"):

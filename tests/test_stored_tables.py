@@ -30,7 +30,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table.upsert(make_frame(spark, [(1, 10), (2, 20), (3, 30)], SCHEMA), ["key"])
     table.upsert(make_frame(spark, [(3, 31), (5, 50)], SCHEMA), ["key"])
     assert sorted(table.read().collect()) == [(1, 10), (2, 20), (3, 31), (5, 50)]
-    assert table.versions()[1] == [1]
+    assert table.superseded() == [f"{tmp_path}/version=0/part=1"]
 
 
 def test_a_version_is_applied_once(spark, tmp_path):
