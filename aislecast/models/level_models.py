@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.arrays import differences, elementwise_sum, mean_of, squared
@@ -23,6 +23,7 @@ from aislecast.models.settings import BoostingSettings
 from aislecast.operators.features import (
     CALENDAR_FEATURES,
     MODEL_FEATURES,
+    SALES_FEATURES,
     add_lag_features,
     drop_warmup,
 )
@@ -69,7 +70,7 @@ def forecast_every_level(
     is_training = F.col("date") <= cutoff
     with cached(panel.select(SERIES, *CELL_IDS, "date", "units", *MODEL_FEATURES)) as series_rows:
         own_level = {"level": F.lit("item_store"), "member": F.col(SERIES), "size": F.lit(1.0)}
-        upper_rows = checkpoint(_upper_panel(series_rows, cutoff, upper_levels))
+        upper_rows = checkpoint(_upper_panel(series_rows, upper_levels))
         rows = drop_warmup(
             series_rows.withColumns(own_level).unionByName(upper_rows, allowMissingColumns=True)
         ).withColumn("relative", F.col("units") / F.col("size"))
@@ -186,15 +187,16 @@ def _cell(levels: Sequence[str]) -> Column:
     return F.array(*map(member_key, levels))
 
 
-def _upper_panel(rows: DataFrame, cutoff: datetime.date, levels: Sequence[str]) -> DataFrame:
-    """Feature rows of the upper members, in multiples of each member's mean training ``size``."""
+def _upper_panel(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Feature rows of the upper members, with sales features in multiples of their recent ``size``.
+
+    Members of any size can then share a model, and trees can follow a trend they have not seen.
+    """
     shared = ["date", *[name for name in CALENDAR_FEATURES if name != "snap"]]
     means = [F.avg(name).alias(name) for name in ("price_ratio", "snap")]
-    daily = aggregate_levels(rows, levels, shared, F.sum("units").alias("sold"), *means)
-    mean = F.avg(F.when(F.col("date") <= cutoff, F.col("sold"))).over(Window.partitionBy(SERIES))
-    relative = (
-        daily.withColumn(SERIES, F.concat_ws("/", "level", "member"))
-        .withColumn("size", F.coalesce(F.nullif(mean, F.lit(0.0)), F.lit(1.0)))
-        .withColumn("units", F.col("sold") / F.col("size"))
+    daily = aggregate_levels(rows, levels, shared, F.sum("units").alias("units"), *means)
+    return (
+        add_lag_features(daily.withColumn(SERIES, F.concat_ws("/", *_MEMBER)))
+        .withColumn("size", F.greatest("roll_mean_28", F.lit(1.0)))
+        .withColumns({name: F.col(name) / F.col("size") for name in SALES_FEATURES})
     )
-    return add_lag_features(relative).withColumn("units", F.col("sold")).drop("sold")
