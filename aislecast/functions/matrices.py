@@ -14,3 +14,8 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """A matrix as one list per row."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def list_numbers(lists: pa.Array) -> np.ndarray:
+    """For each element of the flattened lists, the number of the list that it came from."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths())

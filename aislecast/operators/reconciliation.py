@@ -8,13 +8,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.arrays import sum_of
 from aislecast.functions.keys import member_key, run_keys
+from aislecast.functions.matrices import list_numbers
 from aislecast.functions.measures import whole_units
-from aislecast.operators.hierarchy import reconcile_bottom_up
+from aislecast.operators.hierarchy import aggregate_levels, reconcile_bottom_up
 from aislecast.operators.history import History
 from aislecast.operators.skew import hash_salt, salted_join, with_running_totals
 from aislecast.schema import CELL_IDS, PLAN_LEVELS, SERIES, SUMMARY_LEVELS
@@ -60,37 +61,25 @@ def min_trace(plans: DataFrame, history: History) -> DataFrame:
     ship_package(plans.sparkSession)
     given = plans.where(F.col("forecast").isNotNull())
     leaves = _leaves(given, history.series.select(SERIES, *CELL_IDS))
-    cell = F.struct(
-        F.array(*map(member_key, SUMMARY_LEVELS)).alias("members"),
-        F.count("*").alias("n_leaves"),
-        F.sum("forecast").alias("planned"),
+    sums = [F.sum("n_leaves").alias("n_leaves"), F.sum("forecast").alias("forecast")]
+    cells = leaves.withColumn("n_leaves", F.lit(1)).groupBy(*PLAN_DAY, *CELL_IDS).agg(*sums)
+    figures = aggregate_levels(cells, SUMMARY_LEVELS, PLAN_DAY, *sums).join(
+        _figures(given, *SUMMARY_LEVELS), [*PLAN_DAY, "level", "member"]
     )
-    cells = (
-        leaves.groupBy(*PLAN_DAY, *CELL_IDS)
-        .agg(cell.alias("cell"))
-        .groupBy(*PLAN_DAY)
-        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-    )
-    known = history.series.select(
-        F.posexplode(F.array(*map(member_key, SUMMARY_LEVELS))).alias("depth", "member")
-    )
-    depth = F.array_position(F.lit(list(SUMMARY_LEVELS)), F.col("level")) - 1
-    figures = (
-        _figures(given, *SUMMARY_LEVELS)
-        .withColumn("depth", depth.cast("int"))
-        .join(known.distinct(), ["depth", "member"], "left_semi")
-        .groupBy(*PLAN_DAY)
-        .agg(F.collect_list(F.struct("depth", "member", "figure")).alias("figures"))
-    )
-    solve = F.arrow_udf(_cell_shifts, "array<double>")
+
+    def per_plan_day(rows: DataFrame, name: str, *fields: Column | str) -> DataFrame:
+        listed = F.sort_array(F.collect_list(F.struct(*fields)))
+        return rows.groupBy(*PLAN_DAY).agg(listed.alias(name)).hint("merge")
+
+    nodes = F.array(*[_node(F.lit(level), member_key(level)) for level in SUMMARY_LEVELS])
+    node = _node(F.col("level"), F.col("member")).alias("node")
+    lacking = (F.col("figure") - F.col("forecast")).alias("lacking")
     shifts = (
-        cells.join(figures.hint("merge"), list(PLAN_DAY))
-        .withColumn("shift", solve("cells", "figures"))
+        per_plan_day(cells, "cells", *CELL_IDS, "n_leaves", nodes.alias("nodes"))
+        .join(per_plan_day(figures, "figures", node, "n_leaves", lacking), list(PLAN_DAY))
+        .withColumn("shift", F.arrow_udf(_cell_shifts, "array<double>")("cells", "figures"))
         .select(*PLAN_DAY, F.inline(F.arrays_zip("cells", "shift")))
-        .withColumns(
-            {name: F.col("cells.members")[SUMMARY_LEVELS.index(name)] for name in CELL_IDS}
-        )
-        .drop("cells")
+        .select(*PLAN_DAY, *[f"cells.{name}" for name in CELL_IDS], "shift")
     )
     shifted = salted_join(leaves, shifts, [*PLAN_DAY, *CELL_IDS], hash_salt(leaves, SERIES), "left")
     return shifted.select(
@@ -149,6 +138,10 @@ def _split_figures(
     return salted_join(leaves, groups, keys, hash_salt(leaves, SERIES)).withColumn("share", share)
 
 
+def _node(level: Column, member: Column) -> Column:
+    return F.concat_ws("/", level, member)
+
+
 def _cell_shifts(cells: pa.Array, figures: pa.Array) -> pa.Array:
     """For a batch of plan days, the shift of each cell's leaves.
 
@@ -157,31 +150,19 @@ def _cell_shifts(cells: pa.Array, figures: pa.Array) -> pa.Array:
     """
     cell, figure = cells.flatten(), figures.flatten()
     n_levels = len(SUMMARY_LEVELS)
-    cell_days, figure_days = (
-        np.repeat(np.arange(len(lists)), lists.value_lengths()) for lists in (cells, figures)
-    )
-    names = pa.concat_arrays([cell.field("members").flatten(), figure.field("member")])
-    slots = np.concatenate(
-        [
-            (cell_days[:, None] * n_levels + np.arange(n_levels)).ravel(),
-            figure_days * n_levels + figure.field("depth").to_numpy(),
-        ]
-    )
-    node_keys = slots * len(names) + names.dictionary_encode().indices.to_numpy()
-    nodes, node_of = np.unique(node_keys, return_inverse=True)
+    names = pa.concat_arrays([cell.field("nodes").flatten(), figure.field("node")])
+    plan_days = np.concatenate([np.repeat(list_numbers(cells), n_levels), list_numbers(figures)])
+    keys = plan_days * len(names) + names.dictionary_encode().indices.to_numpy()
+    nodes, node_of = np.unique(keys, return_inverse=True)
     covering, stated = np.split(node_of, [len(cell) * n_levels])
 
-    def covered_sum(per_cell: np.ndarray) -> np.ndarray:
-        return np.bincount(covering, np.repeat(per_cell, n_levels), len(nodes))
-
-    n_leaves, planned = cell.field("n_leaves").to_numpy(), cell.field("planned").to_numpy()
     lacking, per_leaf = np.zeros((2, len(nodes)))
-    lacking[stated] = figure.field("figure").to_numpy() - covered_sum(planned)[stated]
-    per_leaf[stated] = 1 / np.maximum(covered_sum(n_leaves)[stated], 1)
-
-    shift = np.zeros(len(cell))
+    lacking[stated] = figure.field("lacking")
+    per_leaf[stated] = 1 / figure.field("n_leaves").to_numpy()
+    n_leaves, shift = cell.field("n_leaves").to_numpy(), np.zeros(len(cell))
     for _ in range(_SWEEPS):
-        pull = (lacking - covered_sum(n_leaves * shift)) * per_leaf
-        shift += 2 / (n_levels + 2) * (pull[covering].reshape(-1, n_levels).sum(axis=1) - shift)
+        moved = np.bincount(covering, np.repeat(n_leaves * shift, n_levels), len(nodes))
+        pull = ((lacking - moved) * per_leaf)[covering].reshape(-1, n_levels).sum(axis=1)
+        shift += 2 / (n_levels + 2) * (pull - shift)
     offsets = np.concatenate([[0], np.cumsum(cells.value_lengths())])
     return pa.ListArray.from_arrays(offsets.astype(np.int32), shift)

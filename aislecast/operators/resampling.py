@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.arrays import elementwise_sum, elementwise_units
-from aislecast.functions.matrices import to_lists
+from aislecast.functions.matrices import list_numbers, to_lists
 from aislecast.schema import RUN, SERIES
 from aislecast.storage import ship_package
 
-_SERIES_PER_BLOCK = 2048
+_SERIES_PER_BLOCK = 512
 _SUMS_SCHEMA = "run_a string, run_b string, weights array<double>, differences array<double>"
 
 
@@ -71,9 +71,8 @@ def _resampled_sums(block: pa.RecordBatch, resamples: int) -> Iterator[pa.Record
     """For the runs of a block of series, the weights and weighted differences of each resample."""
     entries = block["scores"].flatten()
     runs, run_of = np.unique(entries.field(RUN).to_numpy(zero_copy_only=False), return_inverse=True)
-    series_of = np.repeat(np.arange(len(block)), block["scores"].value_lengths())
     scores = np.full((len(runs), len(block)), np.nan)
-    scores[run_of, series_of] = entries.field("rmsse")
+    scores[run_of, list_numbers(block["scores"])] = entries.field("rmsse")
 
     drawn = np.ones((len(block), resamples + 1))
     for series, draw in enumerate(block["draw"].to_numpy().view(np.uint64)):
