@@ -32,16 +32,20 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--levels", nargs="+", choices=ALL_LEVELS, default=PLAN_LEVELS)
     parser.add_argument("--understock-penalty", type=float, default=Penalties.understock)
     parser.add_argument("--overstock-penalty", type=float, default=Penalties.overstock)
-    parser.add_argument("--master", help="Spark master; by default spark-submit's, or all cores")
+    parser.add_argument("--master", help="where Spark runs; by default on all local cores")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     return parser.parse_args(arguments)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the forecast. The exit status is 1 if the input or the plan was refused."""
     options = parse_options(arguments)
+    spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
     try:
         run = run_forecast(
-            build_session(options.master),
+            spark,
             options.data,
             options.output,
             options.horizon,

@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MEANINGFUL_DECIMALS = 8
+
 
 @dataclass(frozen=True)
 class Penalties:
@@ -45,6 +47,11 @@ def whole_units(value: Column) -> Column:
     return F.bround(value).cast("long")
 
 
+def whole_cents(amount: Column) -> Column:
+    """Round half to even, to two decimals, after shedding the noise of the order of addition."""
+    return F.bround(F.bround(amount, _MEANINGFUL_DECIMALS), 2)
+
+
 def excess(value: Column, limit: Column) -> Column:
     """How far ``value`` lies above ``limit``, else 0."""
     return F.greatest(value - limit, F.lit(0))

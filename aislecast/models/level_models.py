@@ -37,8 +37,12 @@ MAX_UPPER_MEMBERS = 5000
 # The covariance is estimated from at most this many days before the holdout.
 ERROR_DAYS = 364
 
+# No forecast is trusted to be surer than this. A member that never sold has next to no error, and
+# its slightest disagreement would otherwise be spread, hugely magnified, over all the others.
+VARIANCE_FLOOR = 0.1
+
 # Levels above the series have few rows to learn from, so they get small trees.
-_UPPER_TREES = {"max_leaves": 8, "min_rows_per_leaf": 20}
+_UPPER_TREES = {"max_leaves": 8, "min_rows_per_leaf": 10}
 
 _MEMBER = ("level", "member")
 
@@ -99,9 +103,11 @@ def reconcile_by_covariance(
     With ``non_negative``, series forecasts are raised to 0 before they are summed upward.
     """
     ship_package(members.sparkSession)
-    members = members.withColumn("variance", mean_of(F.col("errors"), squared))
+    shrinkage = estimate_shrinkage(members)
+    unshared = shrinkage * mean_of(F.col("errors"), squared) + VARIANCE_FLOOR
+    members = members.withColumn("variance", unshared)
     series = members.where(F.col("level") == "item_store")
-    pulls = _solve_upper_members(members, series, upper_levels)
+    pulls = _solve_upper_members(members, series, upper_levels, shrinkage)
 
     @F.arrow_udf("array<double>")
     def adjustments(cells: pa.Array, variance: pa.Array, errors: pa.Array) -> pa.Array:
@@ -150,7 +156,9 @@ def estimate_shrinkage(members: DataFrame) -> float:
     return float(np.clip(noise / size, 0, 1))
 
 
-def _solve_upper_members(members: DataFrame, series: DataFrame, levels: Sequence[str]) -> _Pulls:
+def _solve_upper_members(
+    members: DataFrame, series: DataFrame, levels: Sequence[str], shrinkage: float
+) -> _Pulls:
     """Solve one equation per upper member: its forecast must equal the sum of its series'."""
     upper = members.where(F.col("level") != "item_store")
     if upper.count() > MAX_UPPER_MEMBERS:
@@ -175,11 +183,10 @@ def _solve_upper_members(members: DataFrame, series: DataFrame, levels: Sequence
         rows = rows_covering(cell)
         variances[np.ix_(rows, rows)] += variance
 
-    shrinkage = estimate_shrinkage(members)
     joint = (1 - shrinkage) / error_gaps.shape[1]
-    system = shrinkage * variances + joint * error_gaps @ error_gaps.T
+    system = variances + joint * error_gaps @ error_gaps.T
     multipliers = np.linalg.lstsq(system, forecast_gaps)[0]
-    return _Pulls(rows_covering, shrinkage * multipliers, joint * error_gaps.T @ multipliers)
+    return _Pulls(rows_covering, multipliers, joint * error_gaps.T @ multipliers)
 
 
 def _cell(levels: Sequence[str]) -> Column:

@@ -12,11 +12,11 @@ checkpointed to the shared folder, and all draws are hashes, so lost work is red
 """
 
 import itertools
+import math
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -140,7 +140,7 @@ def _with_bins(blocks: RDD, ensembles: Sequence[Ensemble]) -> list[Ensemble]:
         mean_target = float(census.target_sum / census.n_rows)
         return replace(ensemble, edges=edges, n_rows=census.n_rows, mean_target=mean_target)
 
-    begun = _reduce(blocks.mapPartitions(count_partition), _merge_censuses, begin, len(ensembles))
+    begun = _reduce(blocks.mapPartitions(count_partition), _merge_censuses, begin)
     if None in begun.values():
         raise ValueError("the target must be a number of at least 0")
     return [begun.get(number, ensemble) for number, ensemble in enumerate(ensembles)]
@@ -205,7 +205,7 @@ def _run_pass(
         return steps[number].grow(position, sums)
 
     partials = blocks.mapPartitions(partial(partition_statistics, steps))
-    grown = _reduce(partials, partial(np.add, dtype=np.float64), grow, len(steps))
+    grown = _reduce(partials, partial(np.add, dtype=np.float64), grow)
     advanced = list(ensembles)
     for number, step in steps.items():
         saplings = [grown[number, position] for position in range(len(step.saplings))]
@@ -213,18 +213,12 @@ def _run_pass(
     return advanced
 
 
-def _reduce(partials: RDD, combine: Callable, finish: Callable, n_models: int) -> dict:
+def _reduce(partials: RDD, combine: Callable, finish: Callable) -> dict:
     """``finish(key, combined value)`` for each key of the tasks' ``(key, value)`` partials.
 
-    A handful of partials is simply collected. More are combined on the executors, in a tree of
-    at most ``FAN_IN`` inputs per step, and only the finished results come back.
+    A task gives each key once. The values are combined and finished on the executors, in a tree
+    of at most ``FAN_IN`` inputs per step, so only the small results are collected.
     """
-    width = partials.getNumPartitions()
-    if width * n_models <= FAN_IN:
-        values = defaultdict(list)
-        for key, value in partials.collect():
-            values[key].append(value)
-        return {key: finish(key, reduce(combine, parts)) for key, parts in values.items()}
 
     def from_task(task: int, pairs: Iterable[tuple]) -> Iterator[tuple]:
         return (((key, task), value) for key, value in pairs)
@@ -237,9 +231,10 @@ def _reduce(partials: RDD, combine: Callable, finish: Callable, n_models: int) -
         (key, _), value = pair
         return key, finish(key, value)
 
-    n_tasks = partials.context.defaultParallelism
     branches = partials.mapPartitionsWithIndex(from_task)
+    width = partials.getNumPartitions()
+    n_tasks = min(width, partials.context.defaultParallelism)
     while width > 1:
-        width = (width - 1) // FAN_IN + 1
+        width = math.ceil(width / FAN_IN)
         branches = branches.map(to_parent).reduceByKey(combine, n_tasks)
     return dict(branches.map(finished).collect())

@@ -10,8 +10,9 @@ PRICED_FORECASTS = statement("""
 HEADLINE_FIGURES = """
     SELECT run_name, count(DISTINCT date)::INT AS forecast_horizon_days,
            round_even(coalesce(sum(forecast), 0), 0)::BIGINT AS expected_units,
-           round_even(coalesce(sum(priced.expected_revenue), 0), 2) AS expected_revenue,
-           round_even(coalesce(sum(error_cost), 0), 2) AS forecast_error_cost,
+           round_even(round(coalesce(sum(priced.expected_revenue), 0) * 100, 6), 0) / 100
+               AS expected_revenue,
+           round_even(round(coalesce(sum(error_cost), 0) * 100, 6), 0) / 100 AS forecast_error_cost,
            round_even(
                100 * coalesce(sum(error_cost), 0) / nullif(sum(priced.expected_revenue), 0), 2
            ) AS error_cost_pct_of_revenue

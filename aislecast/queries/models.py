@@ -74,10 +74,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resumable_training(
-    spark: SparkSession, data_dir: str, every: int = 50, stop_after: int = 250
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    every: int = 50,
+    stop_after: int = 250,
 ) -> DataFrame:
-    """Train the global model in two sittings, saving it as it grows; give its learning curve."""
-    tables, folder = RetailTables(spark, data_dir), work_folder(spark, "model")
+    """The learning curve of the global model, trained in two sittings and saved in ``folder``."""
+    tables, folder = RetailTables(spark, data_dir), folder or work_folder(spark, "model")
     learner = BoostedTrees()
     with cached(tables.features.select(SERIES, "date", "units", *features.MODEL_FEATURES)) as rows:
         split = features.split_by_time(rows, last_date=tables.history.dates[-1])

@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over the stored feed of reports until it has caught up."""
+"""The streaming jobs, each run over the stored feed of reports until it has caught up.
+
+A job keeps its progress and tables in ``folder``, so that a later call resumes where it stopped.
+Without one, it starts afresh in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +20,7 @@ SERVING_SETTINGS = BoostingSettings(n_rounds=50)
 
 
 def stream_sales_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The current units of every reported series and day.
-
-    Here and in the other jobs, the ``folder`` of an earlier call resumes where that one stopped.
-    """
+    """The current units of every reported series and day."""
     tables, folder = _open(spark, data_dir, folder)
     return _catch_up(CurrentSales(spark, folder, tables.calendar), tables)
 

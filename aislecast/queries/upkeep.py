@@ -1,4 +1,8 @@
-"""Stored tables brought up to date with store reports and forecast runs."""
+"""Stored tables brought up to date with store reports and forecast runs.
+
+A job keeps its table in ``folder``, so that a later call carries on with it. Without one, it starts
+a new table in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,27 +12,31 @@ from aislecast.sources.tables import RetailTables
 from aislecast.storage import work_folder
 
 
-def history_upsert(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
+def history_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, n_batches: int = 2
+) -> DataFrame:
     """Store the long sales history, merge the reports into it batch by batch, and read it back."""
     tables = RetailTables(spark, data_dir)
-    store = SalesStore(spark, work_folder(spark, "sales"))
+    store = SalesStore(spark, folder or work_folder(spark, "sales"))
     store.start(tables.history)
     for batch in batches_by_time(tables.feed, n_batches):
         store.merge(valid_reports(batch, tables.calendar))
     return store.read()
 
 
-def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the history's lag and rolling features, and refresh them with the reports."""
     tables = RetailTables(spark, data_dir)
-    store = FeatureStore(spark, work_folder(spark, "features"))
+    store = FeatureStore(spark, folder or work_folder(spark, "features"))
     store.start(tables.history)
     store.merge(valid_reports(tables.feed, tables.calendar))
     return store.read()
 
 
-def forecast_override_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_override_merge(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Merge all forecast runs into one stored forecast, with the planners' figures last."""
-    store = WorkingForecast(spark, work_folder(spark, "working-forecast"))
+    store = WorkingForecast(spark, folder or work_folder(spark, "working-forecast"))
     store.merge(RetailTables(spark, data_dir).forecasts)
     return store.read()

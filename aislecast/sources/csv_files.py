@@ -14,13 +14,17 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Part files stay small enough for one task, in case they have to be read without splitting.
+_FIELDS_PER_FILE = 20_000_000
+
 # With a null marker that no text holds, an empty field is null while "" stays an empty string.
 _NULL_MARKER = "\x00"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed part files in the order of ``rows``, replacing an earlier one."""
-    rows.write.options(**DIALECT).csv(path, mode="overwrite")
+    writer = rows.write.options(**DIALECT, maxRecordsPerFile=_FIELDS_PER_FILE // len(rows.columns))
+    writer.csv(path, mode="overwrite")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

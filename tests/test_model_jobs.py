@@ -44,13 +44,16 @@ def _assert_levels_add_up(rows: pd.DataFrame) -> None:
     [models.tweedie_forecast, models.per_store_forecast, models.forest_forecast],
     ids=lambda job: job.__name__,
 )
-def test_models_clearly_beat_repeating_four_weeks_earlier(spark, small, job):
-    train, test = _split(small)
-    result = to_pandas(job(spark, small), KEY)
+@pytest.mark.parametrize(("chain", "bound"), [("small", 0.85), ("awkward", 1)])
+def test_models_beat_repeating_four_weeks_earlier(spark, request, chain, bound, job):
+    """The awkward chain has no margin: one of its few series repeats itself exactly."""
+    folder = request.getfixturevalue(chain)
+    train, test = _split(folder)
+    result = to_pandas(job(spark, folder), KEY)
     assert result[[*KEY, "units"]].equals(test[[*KEY, "units"]])
     assert np.isfinite(result.forecast).all() and result.forecast.min() >= 0
     naive = _rmsse(train, test, test.lag_28).mean()
-    assert _rmsse(train, test, result.forecast).mean() < 0.85 * naive
+    assert _rmsse(train, test, result.forecast).mean() < bound * naive
 
 
 def test_holdout_units_never_reach_the_model(tables):
@@ -98,9 +101,9 @@ def test_the_linear_model_leaves_out_constant_and_redundant_terms(tables):
     assert idle.transform(rows).where("forecast != 0").isEmpty()
 
 
-def test_the_quantile_forecast_is_calibrated_and_cheap(spark, small):
-    _, test = _split(small)
-    result = to_pandas(models.quantile_forecast(spark, small), KEY)
+def test_the_quantile_forecast_is_calibrated_and_cheap(spark, folder):
+    _, test = _split(folder)
+    result = to_pandas(models.quantile_forecast(spark, folder), KEY)
 
     def loss(forecast: pd.Series) -> pd.Series:
         return np.maximum(test.units - forecast, (forecast - test.units) / 4)
@@ -111,17 +114,17 @@ def test_the_quantile_forecast_is_calibrated_and_cheap(spark, small):
     assert (result.units < result.forecast - 0.5).mean() <= 0.85
 
 
-def test_sales_features_hold_most_of_the_gain(spark, small):
-    ranking = to_pandas(models.feature_importance(spark, small), ["position"])
+def test_sales_features_hold_most_of_the_gain(spark, folder):
+    ranking = to_pandas(models.feature_importance(spark, folder), ["position"])
     from_sales = ranking.feature.str.match("lag_|roll_|te_")
     assert sorted(ranking.feature) == sorted(MODEL_FEATURES)
     assert ranking.importance.is_monotonic_decreasing
     assert from_sales[0] and ranking.share[from_sales].sum() > 0.5
 
 
-def test_the_learning_curve_starts_at_the_mean_and_never_rises(spark, small):
-    train, test = _split(small)
-    curve = to_pandas(models.resumable_training(spark, small), ["n_rounds"])
+def test_the_learning_curve_starts_at_the_mean_and_never_rises(spark, folder):
+    train, test = _split(folder)
+    curve = to_pandas(models.resumable_training(spark, folder), ["n_rounds"])
     mean = train.units.mean()
     assert curve.n_rounds.tolist() == list(range(0, 501, 50))
     assert set(curve.n_train) == {len(train)}
@@ -160,9 +163,9 @@ def test_a_price_cut_raises_expected_sales(spark, medium):
     assert result.scenario_forecast.sum() > result.base_forecast.sum()
 
 
-def test_tuning_chooses_the_most_accurate_candidate_before_the_holdout(spark, small):
-    train, validation = _split(small, days_back=56)
-    result = to_pandas(models.model_tuning(spark, small), ["mean_rmsse", "power", "max_leaves"])
+def test_tuning_chooses_the_most_accurate_candidate_before_the_holdout(spark, folder):
+    train, validation = _split(folder, days_back=56)
+    result = to_pandas(models.model_tuning(spark, folder), ["mean_rmsse", "power", "max_leaves"])
     assert result.chosen.tolist() == [True] + [False] * 5
     assert set(result.n_train) == {len(train)}
     naive = _rmsse(train, validation, validation.lag_28).mean()
@@ -170,10 +173,10 @@ def test_tuning_chooses_the_most_accurate_candidate_before_the_holdout(spark, sm
     assert result.mean_rmsse[0] < 0.85 * result.naive_rmsse[0]
 
 
-def test_accuracy_holds_at_every_cutoff(spark, small):
-    result = to_pandas(models.model_rolling_backtest(spark, small), ["cutoff", "item_store"])
+def test_accuracy_holds_at_every_cutoff(spark, folder):
+    result = to_pandas(models.model_rolling_backtest(spark, folder), ["cutoff", "item_store"])
     for days_back, (cutoff, scores) in zip((84, 56, 28), result.groupby("cutoff"), strict=True):
-        train, test = _split(small, days_back)
+        train, test = _split(folder, days_back)
         assert cutoff == train.date.max()
         np.testing.assert_array_equal(scores.actual_units, test.groupby("item_store").units.sum())
         np.testing.assert_allclose(scores.naive_rmsse, _rmsse(train, test, test.lag_28))
@@ -197,8 +200,8 @@ def test_intervals_are_coherent_and_cover_the_actuals(spark, medium):
     assert widths.total < widths.state_id < widths.store_id < widths.item_store
 
 
-def test_learned_reconciliation_is_coherent_and_accurate(spark, small):
-    result = to_pandas(models.reconcile_min_trace_learned(spark, small))
+def test_learned_reconciliation_is_coherent_and_accurate(spark, folder):
+    result = to_pandas(models.reconcile_min_trace_learned(spark, folder))
     _assert_levels_add_up(result)
     errors = result[["base_forecast", "forecast"]].sub(result.units, axis=0) ** 2
     by_level = errors.groupby(result.level).mean()
@@ -208,9 +211,8 @@ def test_learned_reconciliation_is_coherent_and_accurate(spark, small):
 
 def test_learned_reconciliation_equals_the_dense_formula(spark, awkward):
     tables = RetailTables(spark, awkward)
-    selling = tables.history.with_series(tables.history.series.where("store_id != 'OR_1'"))
-    panel = feature_panel(selling, tables.calendar, tables.prices)
-    members = level_models.forecast_every_level(panel, selling.dates[-29], TINY)
+    panel = feature_panel(tables.history, tables.calendar, tables.prices)
+    members = level_models.forecast_every_level(panel, tables.history.dates[-29], TINY)
     nodes = to_pandas(members, ["level", "member"])
     nodes = nodes.assign(total="all", item_store=nodes.member)
     errors = np.stack(nodes.errors)
@@ -221,7 +223,8 @@ def test_learned_reconciliation_equals_the_dense_formula(spark, awkward):
     products = standard[:, None] * standard[None]
     noise = products.var(axis=2, ddof=1) / n_days
     shrinkage = noise[off_diagonal].sum() / (products.mean(axis=2) ** 2)[off_diagonal].sum()
-    precision = np.linalg.inv(covariance * (1 - shrinkage * off_diagonal))
+    floor = level_models.VARIANCE_FLOOR * ~off_diagonal
+    precision = np.linalg.inv(covariance * (1 - shrinkage * off_diagonal) + floor)
     leaves = nodes[nodes.level == "item_store"]
     summing = np.array([leaves[node.level] == node.member for node in nodes.itertuples()])
     base = np.array([[day["base_forecast"] for day in days] for days in nodes.days])
