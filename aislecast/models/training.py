@@ -40,7 +40,7 @@ FAN_IN = 32
 MAX_ROWS_PER_TASK = 1 << 23
 
 # Finished trees are replayed in every pass until this many are added to the cached scores.
-_TREES_PER_REFRESH = 80
+_TREES_PER_REFRESH = 40
 _REFRESHES_PER_CHECKPOINT = 10
 
 

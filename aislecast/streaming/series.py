@@ -9,7 +9,7 @@ from aislecast.functions.arrays import let, mean_of, sample_deviation, squared
 from aislecast.models.boosting import BoostedModel
 from aislecast.operators.features import SALES_FEATURES
 from aislecast.operators.feed import PRECEDENCE, PRECEDENCE_SCHEMA, winners
-from aislecast.operators.forecasts import distinct_forecasts, span_of
+from aislecast.operators.forecasts import span_of
 from aislecast.schema import LAG_DAYS, LOOKBACK_DAYS, ROLLING_DAYS, RUN, SERIES, WARMUP_DAYS
 from aislecast.sources.stored_table import StoredTable
 from aislecast.streaming.base import ReportStream
@@ -122,9 +122,13 @@ class BiasAlerts(_SeriesStream):
         super().__init__(spark, folder, calendar)
         self.threshold = threshold
         self._span = span_of(forecasts)
-        self.forecasts = self.series_table("forecasts", f"{RUN} string, date date, forecast double")
+        self.forecasts = self.series_table(
+            "forecasts", f"{RUN} string, expected array<struct<date date, forecast double>>"
+        )
         given = forecasts.where(F.col("forecast").isNotNull())
-        self.forecasts.replace(distinct_forecasts(given), version=0)
+        in_calendar = given.join(F.broadcast(calendar.select("date")), "date", "left_semi")
+        expected = F.collect_set(F.struct("date", "forecast")).alias("expected")
+        self.forecasts.replace(in_calendar.groupBy(SERIES, RUN).agg(expected), version=0)
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         return super().prepare(reports).where(self._span.covers(F.col("date")))
@@ -138,6 +142,7 @@ class BiasAlerts(_SeriesStream):
         return (
             series.select(SERIES, F.map_from_arrays("days.date", "days.units").alias("sold"))
             .join(self.forecasts.read().hint("merge"), SERIES)
+            .select(SERIES, RUN, "sold", F.inline("expected"))
             .withColumn("units", F.col("sold")[F.col("date")])
             .where(F.col("units").isNotNull())
             .withColumn("signal", F.coalesce(signal, F.lit(0.0)))

@@ -21,6 +21,14 @@ def test_working_folders_lie_in_the_configured_folder_and_never_collide():
     assert first.startswith("hdfs://shared/checkpoints/reports-") and first != second
 
 
+@pytest.mark.parametrize(("in_use", "moves"), [("file:/mnt/shared/1f", 0), ("file:/scratch/1f", 1)])
+def test_checkpoints_follow_the_session_setting(in_use, moves):
+    cluster = _session("yarn", "file:///mnt/shared")
+    cluster.sparkContext.getCheckpointDir.return_value = in_use
+    shared_folder(cluster)
+    assert cluster.sparkContext.setCheckpointDir.call_count == moves
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
