@@ -36,7 +36,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = 3, seed: int
     """Add each profile's ``cluster`` and its squared ``distance`` from that cluster's mean.
 
     There are ``k`` clusters, or one per distinct profile if that is fewer. K-means can settle on a
-    few outliers, so the best of several ``starts`` is kept.
+    few outliers or leave a cluster empty, so the best of several ``starts`` is kept.
     """
     rows = checkpoint(profiles.withColumn("features", array_to_vector("profile")))
     k = rows.select("profile").distinct().limit(k).count()
@@ -44,7 +44,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = 3, seed: int
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     k_means = KMeans(k=k, predictionCol="cluster", initSteps=4, maxIter=200, tol=1e-5)
     fits = [k_means.setSeed(seed + start).fit(rows) for start in range(starts)]
-    assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(rows).drop("features")
+    best = min(fits, key=lambda fit: (fit.summary.clusterSizes.count(0), fit.summary.trainingCost))
+    assigned = best.transform(rows).drop("features")
 
     means = [[] for _ in range(k)]
     sums = assigned.groupBy("cluster").agg(elementwise_sum(F.col("profile")), F.count("*"))

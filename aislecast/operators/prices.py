@@ -35,6 +35,7 @@ def with_listed_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``listed_price``: the highest price of a row's series in its week, else null.
 
     The join is on the series alone, so rows that are partitioned by series stay where they are.
+    A task hashes only the price lists of its own series, and they are never broadcast.
     """
     return (
         rows.join(price_lists(prices).hint("shuffle_hash"), SERIES, "left")

@@ -76,6 +76,11 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert (dataset.n_series, dataset.date_range) == (1, (day(2), day(2)))
 
 
+def test_a_sales_file_with_only_a_header_has_no_series(spark, tmp_path):
+    dataset = _read(spark, tmp_path, {SALES_FILE: f"{IDS},d_1,d_2"})
+    assert dataset.n_series == 0 and dataset.sales.isEmpty()
+
+
 def test_fractional_units_are_kept(spark, tmp_path):
     dataset = _read(spark, tmp_path, {SALES_FILE: f"{IDS},d_1,d_2\nx,tea,D,C,S,CA,0.5,2"})
     assert [row.units for row in dataset.sales.orderBy("d").collect()] == [0.5, 2.0]

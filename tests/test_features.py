@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislecast.operators import encodings, features
 from aislecast.operators.features import ENCODING_FEATURES, MODEL_FEATURES
+from aislecast.operators.forecasts import with_actuals
 from aislecast.operators.history import History
 from tests.support import (
     assert_same_rows,
@@ -112,6 +113,13 @@ def test_split_holds_out_the_last_days(two_series):
         features.split_by_time(two_series.panel(), horizon=0)
 
 
+def test_dates_are_found_in_a_history_with_gaps(spark, two_series):
+    rows = [("B__S", day(number)) for number in range(6)]
+    forecasts = make_frame(spark, rows, "item_store string, date date")
+    matched = with_actuals(forecasts, two_series.at([0, 3])).orderBy("date")
+    assert [row.units for row in matched.collect()] == [None, 10, None, None, 40, None]
+
+
 def test_long_rows_round_trip_through_a_history(tables):
     sparse = tables.history.panel().where((F.col("units") > 0) | F.col("day").isin(0, 399))
     rebuilt = History.from_long(sparse, tables.calendar)
