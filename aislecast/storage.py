@@ -12,6 +12,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_ARCHIVE = f"{__package__}-tasks.zip"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +40,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, and read that.
+
+    Unlike a checkpoint, the table is compressed and its readers skip the columns they don't need.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, purpose)
+    with releasing_shuffles(spark):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's writes as soon as each write ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a block. Lost parts are recomputed."""
@@ -69,6 +93,17 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write one small file on any file system that Spark can reach, and return its full URI."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system.makeQualified(location).toString()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
     context = spark.sparkContext
@@ -83,13 +118,8 @@ def ship_package(spark: SparkSession) -> None:
                 pending += [(child, f"{name}/{child.name}") for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    file_system, location = _resolve(spark, f"{work_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}")
-    stream = file_system.create(location)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(location).toString())
+    path = f"{work_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
+    context.addPyFile(write_bytes(spark, path, content.getvalue()))
 
 
 def _resolve(spark: SparkSession, path: str):
