@@ -1,7 +1,7 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
 The grammar knows how attacks are built; labels teach it what they are built from. Spark counts the
-words of all labelled texts, and the words and stems that are all but confined to toxic ones become
+words of all labelled texts, and the words and stems that mostly occur in toxic ones become
 insults. A text's evidence is the summed weight of its matched clauses. A logistic curve, fitted to
 a histogram of the labelled texts, turns evidence and length into a score.
 """
@@ -33,7 +33,7 @@ STEM_MARK = "*"
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MAX_WORD_LENGTH = 40
 # Typographic marks and the plain ones that they are read as.
-_PLAIN_MARKS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[ –—¿¡]": " "}
+_PLAIN_MARKS = {"[“”„«»]": '"', "[‘’]": "'", "[…。！？]": ".", "[\u00a0–—¿¡]": " "}
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _IS_MARK = np.array([chr(byte) in '",:.!?;\n' for byte in range(256)])
 
@@ -46,11 +46,14 @@ _HISTOGRAM_STEP = 0.05
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """What a word or stem needs to become an insult: ``min_share`` of its uses in toxic texts, and
-    a log-likelihood ratio of ``min_surprise`` against being as common there as any word."""
+    """What a word or stem needs to become an insult.
 
-    min_share: float = 0.8
-    min_surprise: float = 12.0
+    The toxic share of its uses must lie ``min_lift`` of the way from that of all words to 1, with
+    a log-likelihood ratio of ``min_surprise`` against chance. The most used ones make the model.
+    """
+
+    min_lift: float = 0.45
+    min_surprise: float = 10.0
     max_insults: int = 100_000
 
 
@@ -160,16 +163,43 @@ def _look_up(tokens: pa.Array, values: Mapping[str, float]) -> np.ndarray:
     return np.array([*values.values(), 0.0])[places]
 
 
-def _learn_insults(labelled: DataFrame, settings: ToxicitySettings) -> dict[str, float]:
-    def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        tokens, bounds = _tokens(texts)
-        return tokens.dictionary_decode(), bounds
+def _spelled_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    tokens, bounds = _tokens(texts)
+    return tokens.dictionary_decode(), bounds
+
+
+def _tokens_in_context(batch: pa.RecordBatch) -> Columns:
+    """Each token with its document, and a hash of the tokens before and after it."""
+    tokens, bounds = _spelled_tokens(batch["text"])
+    data, edges = arrays.from_binary(tokens)
+    hashes, owners = Words(data, edges[:-1], edges[1:], bounds).hashes(), arrays.owners_of(bounds)
+    opens = arrays.run_starts(owners)
+    before, after = np.roll(hashes, 1) * ~opens, np.roll(hashes * ~opens, -1)
+    return batch["doc_id"].take(owners), tokens, (before * arrays.GOLDEN + after).view(np.int64)
+
 
-    toxic, clean = (
-        count_items(labelled.where(side), Itemizer(split, "string")) for side in ("label", "!label")
+def _word_uses(labelled: DataFrame) -> DataFrame:
+    """Per word: its ``toxic`` uses, the ``count`` of all, and its first and last toxic document.
+
+    Toxic uses between the same neighbours count once. Otherwise a toxic text that is copied a
+    thousand times, or repeats itself, would make an insult of every rare word in it.
+    """
+    schema = "doc_id long, item string, context long"
+    uses = map_texts(labelled.where("label"), _tokens_in_context, schema)
+    uses = uses.groupBy("item", "context").agg(F.min("doc_id").alias("doc_id"))
+    clean = count_items(labelled.where("NOT label"), Itemizer(_spelled_tokens, "string"))
+    both = uses.withColumn("count", F.lit(1)).unionByName(clean, allowMissingColumns=True)
+    return both.groupBy("item").agg(
+        F.count("doc_id").alias("toxic"),
+        F.sum("count").alias("count"),
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
     )
-    words = toxic.withColumn("toxic", F.col("count")).union(clean.withColumn("toxic", F.lit(0)))
-    words = materialize(words, "labelled-words")
+
+
+def _learn_insults(labelled: DataFrame, settings: ToxicitySettings) -> dict[str, float]:
+    """The telling words and stems, each as strong as the square of its smoothed toxic share."""
+    words = materialize(_word_uses(labelled), "labelled-words")
     n_toxic, n_all = words.agg(F.sum("toxic"), F.sum("count")).first()
     if not n_toxic or n_toxic == n_all:
         return {}
@@ -178,15 +208,19 @@ def _learn_insults(labelled: DataFrame, settings: ToxicitySettings) -> dict[str,
         F.when(length >= n, F.concat(F.substring("item", 1, n), F.lit(STEM_MARK)))
         for n in _STEM_LENGTHS
     ]
-    counted = words.select(F.explode(F.array(*forms)).alias("form"), "toxic", "count").dropna()
-    counted = counted.groupBy("form").sum("toxic", "count").toDF("form", "toxic", "count")
+    by_form = words.withColumn("form", F.explode(F.array(*forms))).dropna(subset="form")
+    counted = by_form.groupBy("form").agg(
+        F.sum("toxic").alias("toxic"),
+        F.sum("count").alias("count"),
+        (F.min("first") < F.max("last")).alias("in_several"),
+    )
     share, usual = F.col("toxic") / F.col("count"), n_toxic / n_all
     divergence = share * F.log(share / usual)
     divergence += F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
-    confined = (share >= settings.min_share) & (share > usual)
+    confined = F.col("in_several") & (share >= usual + settings.min_lift * (1 - usual))
     telling = counted.where(confined & (F.col("count") * divergence >= settings.min_surprise))
     chosen = most_frequent(materialize(telling, "insults"), settings.max_insults)
-    return {form: n_toxic / (n + 1) for form, n_toxic, n in sorted(chosen.collect())}
+    return {form: (toxic / (n + 1)) ** 2 for form, toxic, n, _ in sorted(chosen.collect())}
 
 
 def _fit_curve(cells: np.ndarray, n_steps: int = 500) -> tuple[float, float, float]:
