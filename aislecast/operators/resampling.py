@@ -1,5 +1,6 @@
 """Bootstrap intervals for the difference in accuracy between forecast runs."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.arrays import elementwise_sum, elementwise_units
+from aislecast.functions.hashing import GOLDEN, scramble
 from aislecast.functions.matrices import list_numbers, to_lists
 from aislecast.schema import RUN, SERIES
 from aislecast.storage import ship_package
 
+# The chance that a Poisson(1) count is at most 0, 1, 2, ...
+_POISSON_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
+
 _SERIES_PER_BLOCK = 512
 _SUMS_SCHEMA = "run_a string, run_b string, weights array<double>, differences array<double>"
 
@@ -74,9 +79,10 @@ def _resampled_sums(block: pa.RecordBatch, resamples: int) -> Iterator[pa.Record
     scores = np.full((len(runs), len(block)), np.nan)
     scores[run_of, list_numbers(block["scores"])] = entries.field("rmsse")
 
-    drawn = np.ones((len(block), resamples + 1))
-    for series, draw in enumerate(block["draw"].to_numpy().view(np.uint64)):
-        drawn[series, 1:] = np.random.default_rng(draw).poisson(1.0, resamples)
+    keys = block["draw"].to_numpy().view(np.uint64)[:, None]
+    uniform = scramble(keys + np.arange(resamples + 1, dtype=np.uint64) * GOLDEN) / 2.0**64
+    drawn = np.searchsorted(_POISSON_AT_MOST, uniform).astype(float)
+    drawn[:, 0] = 1
 
     for first, run in enumerate(runs[:-1]):
         gaps = scores[first] - scores[first + 1 :]
