@@ -3,21 +3,6 @@
 import numpy as np
 import pyarrow as pa
 
-# The multipliers of the SplitMix64 finaliser, and 2**64 over the golden ratio.
-_MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
-_MIX_SECOND = np.uint64(0x94D049BB133111EB)
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Map 64-bit values one to one onto values that look random."""
-    mixed = values ^ (values >> np.uint64(30))
-    mixed *= _MIX_FIRST
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _MIX_SECOND
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
-
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislecast.functions.hashing import GOLDEN, scramble
 from aislecast.llm import arrays
 from aislecast.llm.frames import (
     Columns,
@@ -167,8 +168,8 @@ def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
         mask = (np.uint64(1) << shift) - np.uint64(1)
         left, right, key = values[pending] >> shift, values[pending] & mask, keys[pending]
         for _ in range(_FEISTEL_ROUNDS):
-            key = key + arrays.GOLDEN
-            left, right = right, left ^ (arrays.scramble(right ^ key) & mask)
+            key = key + GOLDEN
+            left, right = right, left ^ (scramble(right ^ key) & mask)
         values[pending] = (left << shift) | right
         pending = pending[values[pending] >= sizes[pending]]
     return values.astype(np.int64)
@@ -233,7 +234,8 @@ class _Schedule:
     def _draw_cycle(self, number: int) -> Iterator[Columns]:
         random = np.random.default_rng([self.settings.seed, number])
         used, end = (self.n_slots * n // self.n_cycles for n in (number, number + 1))
-        n_shards = -(-self.n_slots.sum() // (self.n_cycles * self.settings.shard_blocks))
+        fullest_cycle = (-(-self.n_slots // self.n_cycles)).sum()
+        n_shards = -(-fullest_cycle // self.settings.shard_blocks)
         for shard in range(n_shards):
             counts = _draw_counts(random, (end - used).sum() // (n_shards - shard), end - used)
             streams = np.repeat(np.arange(len(counts)), counts)
@@ -247,8 +249,8 @@ class _Schedule:
         length, sizes = self.settings.block_words, self.sizes[streams]
         epochs, blocks = np.divmod(numbers, -(-sizes // length))
         room = np.minimum(self.quotas[streams] - epochs * sizes - blocks * length, length)
-        keys = arrays.scramble((streams << 32 | epochs).astype(np.uint64))
-        keys = arrays.scramble(keys + np.uint64(self.settings.seed))
+        keys = scramble((streams << 32 | epochs).astype(np.uint64))
+        keys = scramble(keys + np.uint64(self.settings.seed))
         full = blocks < sizes // length
         blocks[full] = permute(blocks[full], sizes[full] // length, keys[full])
         return epochs, blocks, room

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislecast.functions.hashing import GOLDEN, scramble
 from aislecast.llm import arrays
 from aislecast.llm.counting import Itemizer, count_items
 from aislecast.llm.frames import Columns, labelled_texts, map_texts, texts_of
@@ -119,23 +120,23 @@ def indicators(settings: QualitySettings, texts: pa.Array) -> tuple[pa.Array, np
     hashes = words.hashes()
     firsts = words.bounds[:-1][words.counts > 0]
 
-    def previous(values: np.ndarray) -> np.ndarray:
+    def previous(values: np.ndarray, padding: int) -> np.ndarray:
         shifted = np.roll(values, 1)
-        shifted[firsts] = 1
+        shifted[firsts] = padding
         return shifted
 
     shapes = np.searchsorted(_LENGTH_STEPS, words.ends - words.starts, "right").astype(np.uint64)
-    shapes = shapes * np.uint64(2) + (hashes == previous(hashes))
+    shapes = shapes * np.uint64(2) + (hashes == previous(hashes, 0))
     for place in (words.starts, (words.starts + words.ends - 1) // 2, words.ends - 1):
         shapes = shapes * np.uint64(8) + _KIND_OF_BYTE[words.data[place]]
 
     columns = []
     for units, order in ((hashes, settings.word_order), (shapes, settings.shape_order)):
-        before = arrays.GOLDEN
-        for _ in range(order):
-            grams = arrays.scramble(units + before)
+        before = GOLDEN
+        for n in range(order):
+            grams = scramble(units + before)
             columns.append((grams >> np.uint64(64 - settings.hash_bits)).astype(np.int32))
-            before = previous(grams)
+            before = previous(grams, n << 32)
     features, bounds = arrays.sorted_sets(np.stack(columns, 1).ravel(), words.bounds * len(columns))
     return pa.array(features), bounds
 

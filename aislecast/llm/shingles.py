@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislecast.functions.hashing import scramble
 from aislecast.llm import arrays
 from aislecast.llm.frames import Columns, arrow_schema, map_groups
 from aislecast.llm.words import PhraseHasher, Words
@@ -89,7 +90,7 @@ class _Order:
     def arrange(self, docs: pa.Table, answers: pa.Table) -> Columns:
         hashes, bounds = shingle_sets(docs["text"], self.width)
         sizes = np.diff(bounds)
-        sums = [arrays.list_sums(values, bounds) for values in (hashes, arrays.scramble(hashes))]
+        sums = [arrays.list_sums(values, bounds) for values in (hashes, scramble(hashes))]
         signatures = arrays.to_binary(np.stack(sums, 1).ravel(), 2 * np.arange(len(bounds)))
 
         rarities = arrays.from_binary(answers.sort_by("owner")["rarities"])[0]

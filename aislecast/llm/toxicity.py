@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislecast.functions.hashing import GOLDEN
 from aislecast.llm import arrays
 from aislecast.llm.clause_grammar import GRAMMAR, ROLE_TOKENS, Role
 from aislecast.llm.counting import Itemizer, count_items, most_frequent
@@ -175,7 +176,7 @@ def _tokens_in_context(batch: pa.RecordBatch) -> Columns:
     hashes, owners = Words(data, edges[:-1], edges[1:], bounds).hashes(), arrays.owners_of(bounds)
     opens = arrays.run_starts(owners)
     before, after = np.roll(hashes, 1) * ~opens, np.roll(hashes * ~opens, -1)
-    return batch["doc_id"].take(owners), tokens, (before * arrays.GOLDEN + after).view(np.int64)
+    return batch["doc_id"].take(owners), tokens, (before * GOLDEN + after).view(np.int64)
 
 
 def _word_uses(labelled: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislecast.functions.hashing import GOLDEN, scramble
 from aislecast.llm import arrays
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-_GOLDEN_INVERSE = np.uint64(pow(int(arrays.GOLDEN), -1, 1 << 64))
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
 def word_array(text: Column) -> Column:
@@ -75,15 +76,15 @@ class Words:
         """A 64-bit hash of every word, taken over all its bytes, eight at a time."""
         windows = arrays.eight_byte_windows(self.data)
         lengths = self.ends - self.starts
-        sums = arrays.scramble(windows[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        sums = scramble(windows[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
         long = np.flatnonzero(lengths > 8)
         extra = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, extra), 8 * arrays.ranges(1, extra)
         chunks = windows[self.starts[word] + skipped]
         chunks &= _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        chunks += skipped.view(np.uint64) * arrays.GOLDEN
-        sums[long] += arrays.list_sums(arrays.scramble(chunks), arrays.bounds_of(extra))
-        return arrays.scramble(sums + lengths.view(np.uint64))
+        chunks += skipped.view(np.uint64) * GOLDEN
+        sums[long] += arrays.list_sums(scramble(chunks), arrays.bounds_of(extra))
+        return scramble(sums + lengths.view(np.uint64))
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of ``width`` words within a text, and each text's bounds."""
@@ -97,8 +98,8 @@ class PhraseHasher:
     def __init__(self, word_hashes: np.ndarray):
         n = len(word_hashes)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(word_hashes * np.cumprod(np.full(n, arrays.GOLDEN)), out=self._sums[1:])
+        np.cumsum(word_hashes * np.cumprod(np.full(n, GOLDEN)), out=self._sums[1:])
         self._shifts = np.cumprod(np.full(n + 1, _GOLDEN_INVERSE))
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return arrays.scramble((self._sums[ends] - self._sums[starts]) * self._shifts[starts])
+        return scramble((self._sums[ends] - self._sums[starts]) * self._shifts[starts])
