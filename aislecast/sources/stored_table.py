@@ -1,8 +1,9 @@
-"""A Parquet table that can be merged into repeatedly and safely."""
+"""Parquet tables that can be merged into repeatedly and safely."""
 
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislecast.storage import cached, list_names
@@ -10,6 +11,10 @@ from aislecast.storage import cached, list_names
 _PART = "part"
 _VERSION = "version"
 _COMPLETE = "_SUCCESS"
+_DELTA = "-delta"
+
+# The keys of a batch of at most this many rows are broadcast to the scan of the stored rows.
+MAX_BROADCAST_KEYS = 200_000
 
 
 class StoredTable:
@@ -26,25 +31,36 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
-        self._complete: dict[int, list[int]] = {}
+        self._complete: dict[int, list[str]] = {}
 
-    def versions(self) -> dict[int, list[int]]:
-        """The partitions of each complete version, oldest version first."""
-        for version in _numbers(list_names(self.spark, self.path), _VERSION):
+    def versions(self) -> dict[int, list[str]]:
+        """The partition folders of each complete version, oldest version first."""
+        for version in map(int, _values(list_names(self.spark, self.path), _VERSION)):
             if version not in self._complete:
                 names = list_names(self.spark, self._folder(version))
                 if _COMPLETE in names:
-                    self._complete[version] = _numbers(names, _PART)
+                    self._complete[version] = _values(names, _PART)
         return dict(sorted(self._complete.items()))
 
-    def partitions(self) -> dict[int, str]:
-        """The folder that holds the current rows of each partition."""
-        return dict(self._written())
+    @property
+    def last_version(self) -> int:
+        """The newest complete version; -1 before the first."""
+        return max(self.versions(), default=-1)
+
+    def partitions(self, before: int | None = None) -> dict[int, list[str]]:
+        """The folders that hold each partition's rows, now or ``before`` a version."""
+        folders: dict[int, list[str]] = {}
+        for version, name, folder in self._written():
+            if before is None or version < before:
+                part = int(name.removesuffix(_DELTA))
+                earlier = folders.get(part, []) if name.endswith(_DELTA) else []
+                folders[part] = [*earlier, folder]
+        return folders
 
     def superseded(self) -> list[str]:
         """The folders that no read uses any more. The table leaves removing them to its owner."""
-        current = set(self.partitions().values())
-        return [folder for _, folder in self._written() if folder not in current]
+        current = set(self._folders())
+        return [folder for _, _, folder in self._written() if folder not in current]
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` fall in."""
@@ -52,24 +68,18 @@ class StoredTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all or only some partitions."""
-        folders = [
-            folder
-            for part, folder in self.partitions().items()
-            if partitions is None or part in partitions
-        ]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*self._folders(partitions))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Let ``rows`` replace the partitions they fall in, by default as the next version."""
-        versions = self.versions()
         if version is None:
-            version = max(versions, default=-1) + 1
-        if version in versions:
+            version = self.last_version + 1
+        if version in self.versions():
             return
         (
             rows.select(*self.schema.names)
             .to(self.schema)
-            .withColumn(_PART, self.partition)
+            .withColumn(_PART, self._folder_name())
             .hint("rebalance", _PART)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .parquet(self._folder(version), mode="overwrite", partitionBy=_PART)
@@ -98,16 +108,105 @@ class StoredTable:
             kept = stored.join(rows.select(*keys), list(keys), "left_anti")
             self.replace(kept.unionByName(rows.select(*self.schema.names)), version)
 
-    def _written(self) -> list[tuple[int, str]]:
+    def _folder_name(self) -> Column:
+        return self.partition
+
+    def _folders(
+        self, partitions: Collection[int] | None = None, before: int | None = None
+    ) -> list[str]:
+        return [
+            folder
+            for part, folders in self.partitions(before).items()
+            if partitions is None or part in partitions
+            for folder in folders
+        ]
+
+    def _written(self) -> list[tuple[int, str, str]]:
         return [
-            (part, f"{self._folder(version)}/{_PART}={part}")
-            for version, parts in self.versions().items()
-            for part in parts
+            (version, name, f"{self._folder(version)}/{_PART}={name}")
+            for version, names in self.versions().items()
+            for name in names
         ]
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"
 
 
-def _numbers(names: Sequence[str], key: str) -> list[int]:
-    return [int(name.partition("=")[2]) for name in names if name.startswith(f"{key}=")]
+class KeyedTable(StoredTable):
+    """A table with one row per ``keys``, for many small writes: each stores only its own rows.
+
+    They become a delta of their partition, and a reader takes each key from its newest version.
+    Once a partition lies in ``max_folders`` folders, the next write compacts it into one. Keys are
+    never null, and a key's rows always fall in the same partition.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column,
+        keys: Sequence[str],
+        max_folders: int = 16,
+    ):
+        super().__init__(spark, path, schema, partition)
+        self.keys = list(keys)
+        self.max_folders = max_folders
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        return self._newest(self._scan(partitions))
+
+    def read_matching(
+        self, rows: DataFrame, columns: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """The rows, now or ``before`` a version, that agree with one of ``rows`` in ``columns``.
+
+        ``columns`` must not change for a key. Only the partitions of ``rows`` are scanned.
+        """
+        counts = dict(rows.groupBy(self.partition).count().collect())
+        wanted = rows.select(*columns).distinct()
+        if sum(counts.values()) <= MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        return self._newest(self._scan(counts, before).join(wanted, list(columns), "left_semi"))
+
+    def put(self, rows: DataFrame, version: int | None = None) -> None:
+        """Let ``rows`` take the place of the stored rows with their keys."""
+        if crowded := self._crowded():
+            kept = self.read(crowded).join(rows.select(*self.keys), self.keys, "left_anti")
+            rows = kept.unionByName(rows.select(*self.schema.names))
+        self.replace(rows, version)
+
+    def absorb(
+        self,
+        updates: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+    ) -> None:
+        """Put what ``combine`` makes of ``updates`` and the stored rows with their keys."""
+        stored = self.read_matching(updates, self.keys)
+        self.put(combine(stored.unionByName(updates, allowMissingColumns=True)), version)
+
+    def superseded(self) -> list[str]:
+        """As for any table, but sparing what a replay of the last version would read."""
+        replayed = set(self._folders(before=self.last_version))
+        return [folder for folder in super().superseded() if folder not in replayed]
+
+    def _crowded(self) -> list[int]:
+        return [part for part, held in self.partitions().items() if len(held) >= self.max_folders]
+
+    def _folder_name(self) -> Column:
+        suffix = F.when(self.partition.isin(self._crowded()), "").otherwise(_DELTA)
+        return F.concat(self.partition.cast("string"), suffix)
+
+    def _scan(self, partitions: Collection[int] | None, before: int | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*self._folders(partitions, before))
+        version = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+        return rows.withColumn("_version", F.substring_index(version, "=", -1).cast("long"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.schema.names), "_version").alias("row")
+        return rows.groupBy(*self.keys).agg(newest).select("row.*")
+
+
+def _values(names: Sequence[str], key: str) -> list[str]:
+    return [name.partition("=")[2] for name in names if name.startswith(f"{key}=")]

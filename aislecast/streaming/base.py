@@ -1,15 +1,17 @@
 """What the streaming jobs share: reading the feed in batches, and applying each batch once."""
 
+import hashlib
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislecast.operators.feed import valid_reports
-from aislecast.sources.stored_table import StoredTable
-from aislecast.storage import cached, exists, list_names, size_of
+from aislecast.sources.stored_table import KeyedTable
+from aislecast.storage import cached, exists, is_folder, list_names, size_of
 
 _BYTES_PER_FILE = 128 * 1024 * 1024
 _NO_WEEK = -1
@@ -18,22 +20,26 @@ _NO_WEEK = -1
 def replay_feed(spark: SparkSession, path: str, landing: str, n_batches: int = 3) -> DataFrame:
     """Read stored Parquet reports as a stream of about ``n_batches`` batches, for a backfill.
 
-    A folder with enough files is read where it lies. Anything else is first cut, in its stored
-    order, into equally long files under ``landing``.
+    A folder is read where it lies, however few files it has yet. A stream cannot follow a single
+    file, so the reports of one that are not yet under ``landing`` are added there, cut in their
+    stored order. Either way a stream keeps its source path, and resumes on a feed that has grown.
     """
     reports = spark.read.parquet(path)
-    if _count_files(spark, path) < max(n_batches, 2):
-        if not exists(spark, f"{landing}/_SUCCESS"):
-            per_batch = math.ceil(size_of(spark, path) / (n_batches * _BYTES_PER_FILE))
-            placed = reports.select("*", "_metadata.file_path", "_metadata.row_index")
-            cut = placed.repartitionByRange(n_batches * per_batch, "file_path", "row_index")
-            cut.select(*reports.columns).write.parquet(landing, mode="overwrite")
+    if exists(spark, landing) or not is_folder(spark, path):
+        per_batch = math.ceil(size_of(spark, path) / (n_batches * _BYTES_PER_FILE))
+        _land_new_reports(reports, landing, n_batches * per_batch)
         path = landing
-    files_per_batch = math.ceil(_count_files(spark, path) / n_batches)
+    files_per_batch = max(math.ceil(_count_files(spark, path) / n_batches), 1)
     reader = spark.readStream.schema(reports.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
+def edition_of(settings: object, *inputs: DataFrame) -> str:
+    """A name that changes whenever the settings do, or any row of the inputs."""
+    sums = [rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0] for rows in inputs]
+    return hashlib.sha256(repr((settings, sums)).encode()).hexdigest()[:16]
+
+
 class ReportStream(ABC):
     """A job that keeps tables under ``folder`` current from a stream of store reports.
 
@@ -70,15 +76,28 @@ class ReportStream(ABC):
         self.start(reports, availableNow=True).awaitTermination()
         return self.result()
 
-    def weekly_table(self, name: str, columns: str) -> StoredTable:
+    def weekly_table(self, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
         """A table of this job with ``wm_yr_wk`` and ``columns``, partitioned by retail week."""
-        week = F.coalesce("wm_yr_wk", F.lit(_NO_WEEK))
-        return StoredTable(self.spark, f"{self.folder}/{name}", f"wm_yr_wk bigint, {columns}", week)
+        week, schema = F.coalesce("wm_yr_wk", F.lit(_NO_WEEK)), f"wm_yr_wk bigint, {columns}"
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, week, keys)
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.apply(batch, batch_id)
 
 
+def _land_new_reports(reports: DataFrame, landing: str, n_files: int) -> None:
+    """Rows with one ``report_id`` are copies, so an id that has landed needs no second landing."""
+    spark = reports.sparkSession
+    new = reports.select("*", "_metadata.file_path", "_metadata.row_index")
+    if exists(spark, landing):
+        landed = spark.read.schema(reports.schema).parquet(landing).select("report_id").distinct()
+        new = new.join(landed, "report_id", "left_anti")
+        if new.isEmpty():
+            return
+    cut = new.repartitionByRange(n_files, "file_path", "row_index")
+    cut.select(*reports.columns).write.parquet(landing, mode="append")
+
+
 def _count_files(spark: SparkSession, path: str) -> int:
     return sum(name.endswith(".parquet") for name in list_names(spark, path))

@@ -1,7 +1,7 @@
 """Streams whose results are per day of sale.
 
-Each keeps the reports that can still matter by retail week. A batch is merged into the weeks it
-touches, and only their results are restated, so a replaced report leaves no trace.
+Each keeps the reports that can still matter by retail week. A batch writes only the keys that it
+touches and the results that depend on them, and a replaced report leaves no trace in those.
 """
 
 from collections.abc import Sequence
@@ -17,9 +17,11 @@ from aislecast.operators.forecasts import distinct_forecasts, span_of
 from aislecast.operators.hierarchy import aggregate_levels
 from aislecast.operators.prices import prices_within
 from aislecast.schema import RUN, SERIES, SUMMARY_LEVELS
-from aislecast.streaming.base import ReportStream
+from aislecast.storage import cached
+from aislecast.streaming.base import ReportStream, edition_of
 
 _REPORT_SCHEMA = f"{SERIES} string, date date, units bigint, {PRECEDENCE_SCHEMA}"
+_SERIES_DAY = (SERIES, "date")
 
 
 class CurrentSales(ReportStream):
@@ -27,19 +29,20 @@ class CurrentSales(ReportStream):
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder, calendar)
-        self.reports = self.weekly_table("reports", f"{_REPORT_SCHEMA}, d string")
+        self.reports = self.weekly_table("reports", f"{_REPORT_SCHEMA}, d string", ["report_id"])
         self.sales = self.weekly_table(
             "sales",
             f"{SERIES} string, date date, d string, units long, report_id long, n_reports long",
+            _SERIES_DAY,
         )
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         return super().prepare(reports).select(*self.reports.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = self.reports.merge(batch, lambda reports: reports.distinct(), batch_id)
-        days = self.reports.read(weeks).groupBy(SERIES, "date", "d", "wm_yr_wk")
-        self.sales.replace(days.agg(*winning("units"), F.count("*").alias("n_reports")), batch_id)
+        self.reports.put(batch.distinct(), batch_id)
+        days = self.reports.read_matching(batch, _SERIES_DAY).groupBy(*_SERIES_DAY, "d", "wm_yr_wk")
+        self.sales.put(days.agg(*winning("units"), F.count("*").alias("n_reports")), batch_id)
 
     def result(self) -> DataFrame:
         columns = [SERIES, "date", "d", "wm_yr_wk", "units", "report_id", "n_reports"]
@@ -59,29 +62,36 @@ class LevelTotals(ReportStream):
         super().__init__(spark, folder, calendar)
         self.levels = levels
         self._ids = sorted({key for level in levels for key in level_keys(level)} - {SERIES})
-        id_columns = [f"{name} string" for name in self._ids]
-        self.winners = self.weekly_table("winners", ", ".join([_REPORT_SCHEMA, *id_columns]))
+        columns = ", ".join([_REPORT_SCHEMA, *[f"{name} string" for name in self._ids]])
+        self.winners = self.weekly_table("winners", columns, _SERIES_DAY)
         self.totals = self.weekly_table(
-            "totals", "level string, member string, date date, units bigint, n_series bigint"
+            "totals",
+            "level string, member string, date date, units bigint, n_series bigint",
+            ["level", "member", "date"],
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = self.winners.merge(
-            batch, lambda reports: winners(reports, "wm_yr_wk", *self._ids), batch_id
+        """Take the replaced winners out of the totals and add the new ones."""
+        self.winners.absorb(batch, lambda rows: winners(rows, "wm_yr_wk", *self._ids), batch_id)
+        replaced = self.winners.read_matching(batch, _SERIES_DAY, before=batch_id)
+        current = self.winners.read_matching(batch, _SERIES_DAY)
+        signed = current.withColumn("n_series", F.lit(1)).unionByName(
+            replaced.withColumns({"n_series": F.lit(-1), "units": -F.col("units")})
         )
-        sums = [F.sum("units").alias("units"), F.count("*").alias("n_series")]
-        current = self.winners.read(weeks)
-        totals = aggregate_levels(current, self.levels, ["date", "wm_yr_wk"], *sums)
-        self.totals.replace(totals, batch_id)
+        sums = [F.sum(name).alias(name) for name in ("units", "n_series")]
+        with cached(aggregate_levels(signed, self.levels, ["date", "wm_yr_wk"], *sums)) as changes:
+            keys = ["wm_yr_wk", *self.totals.keys]
+            self.totals.absorb(changes, lambda rows: rows.groupBy(*keys).agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("wm_yr_wk")
+        return self.totals.read().where(F.col("n_series") > 0).drop("wm_yr_wk")
 
 
 class ErrorCosts(ReportStream):
     """What each run's errors cost per store and day, as far as sales have been reported.
 
-    The forecasts are priced and stored by week when the job is first set up in ``folder``.
+    All winning reports are kept. When the job is set up with other forecasts, prices or penalties
+    than before, the costs of all reported days are restated in a new edition of its tables.
     """
 
     def __init__(
@@ -95,35 +105,42 @@ class ErrorCosts(ReportStream):
     ):
         super().__init__(spark, folder, calendar)
         self.penalties = penalties
-        self.winners = self.weekly_table("winners", f"{_REPORT_SCHEMA}, store_id string")
+        edition = f"edition-{edition_of(penalties, forecasts, prices, calendar)}"
+        columns = f"{_REPORT_SCHEMA}, store_id string"
+        self.winners = self.weekly_table("winners", columns, _SERIES_DAY)
         self.forecasts = self.weekly_table(
-            "forecasts",
+            f"{edition}/forecasts",
             f"{RUN} string, {SERIES} string, date date, forecast double, sell_price double",
+            [RUN, *_SERIES_DAY],
         )
         self.costs = self.weekly_table(
-            "costs",
+            f"{edition}/costs",
             f"""{RUN} string, store_id string, date date, n_series bigint, actual_units bigint,
             forecast_units double, error_cost double""",
+            [RUN, "store_id", "date"],
         )
-        self._span = span_of(forecasts)
-        priced = with_costing_price(
-            distinct_forecasts(forecasts, "wm_yr_wk"), prices_within(prices, self._span.weeks)
-        )
+        listed = prices_within(prices, span_of(forecasts).weeks)
+        priced = with_costing_price(distinct_forecasts(forecasts, "wm_yr_wk"), listed)
         weeks = F.broadcast(calendar.select("date", "wm_yr_wk"))
         given = priced.where(F.col("forecast").isNotNull()).drop("wm_yr_wk")
-        self.forecasts.replace(given.join(weeks, "date"), version=0)
-
-    def prepare(self, reports: DataFrame) -> DataFrame:
-        return super().prepare(reports).where(self._span.covers(F.col("date")))
+        self.forecasts.put(given.join(weeks, "date"), version=0)
+        if self.costs.last_version < self.winners.last_version:
+            costs = self._costs(self.winners.read(), self.forecasts.read())
+            self.costs.put(costs, self.winners.last_version)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = self.winners.merge(
-            batch, lambda reports: winners(reports, "wm_yr_wk", "store_id"), batch_id
-        )
+        self.winners.absorb(batch, lambda rows: winners(rows, "wm_yr_wk", "store_id"), batch_id)
+        with cached(self.winners.read_matching(batch, ["store_id", "date"])) as sold:
+            forecasts = self.forecasts.read_matching(sold, _SERIES_DAY)
+            self.costs.put(self._costs(sold, forecasts), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.costs.read().drop("wm_yr_wk")
+
+    def _costs(self, sold: DataFrame, forecasts: DataFrame) -> DataFrame:
         cost = F.col("sell_price") * self.penalties.loss(F.col("forecast"), F.col("units"))
-        costs = (
-            self.winners.read(weeks)
-            .join(self.forecasts.read(weeks), [SERIES, "date", "wm_yr_wk"])
+        return (
+            sold.join(forecasts, [*_SERIES_DAY, "wm_yr_wk"])
             .groupBy(RUN, "store_id", "date", "wm_yr_wk")
             .agg(
                 F.count("*").alias("n_series"),
@@ -132,7 +149,3 @@ class ErrorCosts(ReportStream):
                 F.sum(cost).alias("error_cost"),
             )
         )
-        self.costs.replace(costs, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.costs.read().drop("wm_yr_wk")

@@ -24,7 +24,7 @@ class ReportValidation(ReportStream):
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder, calendar)
-        self.seen = self.weekly_table("seen", "report_id bigint, first_batch bigint")
+        self.seen = self.weekly_table("seen", "report_id bigint, first_batch bigint", ["report_id"])
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         return with_reason(reports, self.calendar)
@@ -35,8 +35,9 @@ class ReportValidation(ReportStream):
             return ids.groupBy("wm_yr_wk", "report_id").agg(first_batch)
 
         arrived = batch.select("wm_yr_wk", "report_id", F.lit(batch_id).alias("first_batch"))
-        weeks = self.seen.merge(arrived, earliest, batch_id)
-        new_ids = self.seen.read(weeks).where(F.col("first_batch") == batch_id).select("report_id")
+        self.seen.absorb(arrived, earliest, batch_id)
+        seen = self.seen.read_matching(batch, ["report_id"])
+        new_ids = seen.where(F.col("first_batch") == batch_id).select("report_id")
         with cached(batch.distinct().join(new_ids, "report_id")) as new:
             outputs = {
                 "accepted": new.where(F.col("reason").isNull()).drop("reason"),
@@ -56,12 +57,15 @@ class ReportTimeliness(ReportStream):
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
         super().__init__(spark, folder, calendar)
         self.reports = self.weekly_table(
-            "reports", "report_id bigint, store_id string, item_id string, date date, delay int"
+            "reports",
+            "report_id bigint, store_id string, item_id string, date date, delay int",
+            ["report_id"],
         )
         self.counts = self.weekly_table(
             "counts",
             """store_id string, date date, n_reports bigint, n_items bigint, late_reports bigint,
             max_delay_days int""",
+            ["store_id", "date"],
         )
 
     def prepare(self, reports: DataFrame) -> DataFrame:
@@ -73,9 +77,9 @@ class ReportTimeliness(ReportStream):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = self.reports.merge(batch, lambda reports: reports.distinct(), batch_id)
+        self.reports.put(batch.distinct(), batch_id)
         counts = (
-            self.reports.read(weeks)
+            self.reports.read_matching(batch, self.counts.keys)
             .groupBy("wm_yr_wk", "store_id", "date")
             .agg(
                 F.count("*").alias("n_reports"),
@@ -84,7 +88,7 @@ class ReportTimeliness(ReportStream):
                 F.max("delay").alias("max_delay_days"),
             )
         )
-        self.counts.replace(counts, batch_id)
+        self.counts.put(counts, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("wm_yr_wk")

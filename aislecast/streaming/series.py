@@ -9,26 +9,38 @@ from aislecast.functions.arrays import let, mean_of, sample_deviation, squared
 from aislecast.models.boosting import BoostedModel
 from aislecast.operators.features import SALES_FEATURES
 from aislecast.operators.feed import PRECEDENCE, PRECEDENCE_SCHEMA, winners
-from aislecast.operators.forecasts import span_of
 from aislecast.schema import LAG_DAYS, LOOKBACK_DAYS, ROLLING_DAYS, RUN, SERIES, WARMUP_DAYS
-from aislecast.sources.stored_table import StoredTable
-from aislecast.streaming.base import ReportStream
+from aislecast.sources.stored_table import KeyedTable
+from aislecast.storage import cached, list_names
+from aislecast.streaming.base import ReportStream, edition_of
 
-# Series are hashed into this many partitions; Spark splits each into as many files as it needs.
-BUCKETS = 8
+DEFAULT_BUCKETS = 8
+_BUCKETS = "buckets-"
 
 _FEATURES_SCHEMA = ", ".join(["next_date date", *[f"{name} double" for name in SALES_FEATURES]])
 
 
 class _SeriesStream(ReportStream):
-    """Keeps each series' winning reports, at most one per calendar day, and a summary of them."""
+    """Keeps each series' winning reports, at most one per calendar day, and a summary of them.
+
+    Series are hashed into ``n_buckets`` partitions, the units of scanning and compacting. The
+    number is stored with the tables, and a resumed job takes it from there.
+    """
 
     summary_schema: str
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        calendar: DataFrame,
+        n_buckets: int = DEFAULT_BUCKETS,
+    ):
         super().__init__(spark, folder, calendar)
+        stored = [name for name in list_names(spark, folder) if name.startswith(_BUCKETS)]
+        self.n_buckets = int(stored[0].removeprefix(_BUCKETS)) if stored else n_buckets
         days = f"array<struct<date date, {PRECEDENCE_SCHEMA}, units bigint>>"
-        self.reported = self.series_table("reported", f"days {days}, last_batch bigint")
+        self.reported = self.series_table("reported", f"days {days}")
         self.summaries = self.series_table("summaries", self.summary_schema)
 
     @abstractmethod
@@ -43,22 +55,21 @@ class _SeriesStream(ReportStream):
         def combine(series: DataFrame) -> DataFrame:
             in_order = F.sort_array(F.flatten(F.collect_list("days")))
             days = let(let(in_order, _last_per_date), self.still_needed).alias("days")
-            return series.groupBy(SERIES).agg(days, F.max("last_batch").alias("last_batch"))
+            return series.groupBy(SERIES).agg(days)
 
         new_days = F.array(F.struct("date", *PRECEDENCE, "units")).alias("days")
-        arrived = winners(batch).select(SERIES, new_days, F.lit(batch_id).alias("last_batch"))
-        buckets = self.reported.merge(arrived, combine, batch_id)
-        touched = self.reported.read(buckets).where(F.col("last_batch") == batch_id)
-        self.summaries.upsert(self.summarise(touched), [SERIES], batch_id)
+        with cached(winners(batch).select(SERIES, new_days)) as arrived:
+            self.reported.absorb(arrived, combine, batch_id)
+        self.summaries.put(self.summarise(self.reported.read_matching(batch, [SERIES])), batch_id)
 
     def result(self) -> DataFrame:
         return self.summaries.read()
 
-    def series_table(self, name: str, columns: str) -> StoredTable:
-        """A table of this job with the series key and ``columns``, in buckets by that key."""
-        bucket = F.pmod(F.xxhash64(SERIES), F.lit(BUCKETS))
-        schema = f"{SERIES} string, {columns}"
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, bucket)
+    def series_table(self, name: str, columns: str, *keys: str) -> KeyedTable:
+        """A table of this job with one row per series and ``keys``, in buckets by series."""
+        path = f"{self.folder}/{_BUCKETS}{self.n_buckets}/{name}"
+        bucket = F.pmod(F.xxhash64(SERIES), F.lit(self.n_buckets))
+        return KeyedTable(self.spark, path, f"{SERIES} string, {columns}", bucket, [SERIES, *keys])
 
 
 class NextDayFeatures(_SeriesStream):
@@ -93,8 +104,15 @@ class NextDayForecasts(NextDayFeatures):
 
     summary_schema = f"{_FEATURES_SCHEMA}, forecast double"
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame, model_path: str):
-        super().__init__(spark, folder, calendar)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        calendar: DataFrame,
+        model_path: str,
+        n_buckets: int = DEFAULT_BUCKETS,
+    ):
+        super().__init__(spark, folder, calendar, n_buckets)
         self.model = BoostedModel.load(spark, model_path)
 
     def summarise(self, series: DataFrame) -> DataFrame:
@@ -105,8 +123,8 @@ class NextDayForecasts(NextDayFeatures):
 class BiasAlerts(_SeriesStream):
     """Flags series that a run keeps missing in one direction. Corrections can withdraw an alert.
 
-    The signal is the summed error so far over the root of its summed squares. The forecasts are
-    stored when the job is first set up in ``folder``.
+    The signal is the summed error so far over the root of its summed squares. When the job is set
+    up with other forecasts than before, all signals are restated in a new edition of its tables.
     """
 
     summary_schema = f"{RUN} string, n_days int, signal double, first_alert_date date"
@@ -118,20 +136,20 @@ class BiasAlerts(_SeriesStream):
         calendar: DataFrame,
         forecasts: DataFrame,
         threshold: float = 3.0,
+        n_buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, folder, calendar)
+        super().__init__(spark, folder, calendar, n_buckets)
         self.threshold = threshold
-        self._span = span_of(forecasts)
-        self.forecasts = self.series_table(
-            "forecasts", f"{RUN} string, expected array<struct<date date, forecast double>>"
-        )
+        edition = f"edition-{edition_of(threshold, forecasts, calendar)}"
+        columns = f"{RUN} string, expected array<struct<date date, forecast double>>"
+        self.forecasts = self.series_table(f"{edition}/forecasts", columns, RUN)
+        self.summaries = self.series_table(f"{edition}/summaries", self.summary_schema, RUN)
         given = forecasts.where(F.col("forecast").isNotNull())
         in_calendar = given.join(F.broadcast(calendar.select("date")), "date", "left_semi")
         expected = F.collect_set(F.struct("date", "forecast")).alias("expected")
-        self.forecasts.replace(in_calendar.groupBy(SERIES, RUN).agg(expected), version=0)
-
-    def prepare(self, reports: DataFrame) -> DataFrame:
-        return super().prepare(reports).where(self._span.covers(F.col("date")))
+        self.forecasts.put(in_calendar.groupBy(SERIES, RUN).agg(expected), version=0)
+        if self.summaries.last_version < self.reported.last_version:
+            self.summaries.put(self.summarise(self.reported.read()), self.reported.last_version)
 
     def summarise(self, series: DataFrame) -> DataFrame:
         error = F.col("units") - F.col("forecast")
@@ -141,7 +159,7 @@ class BiasAlerts(_SeriesStream):
         alert_date = F.when(F.abs("signal") > self.threshold, F.col("date"))
         return (
             series.select(SERIES, F.map_from_arrays("days.date", "days.units").alias("sold"))
-            .join(self.forecasts.read().hint("merge"), SERIES)
+            .join(self.forecasts.read_matching(series, [SERIES]).hint("merge"), SERIES)
             .select(SERIES, RUN, "sold", F.inline("expected"))
             .withColumn("units", F.col("sold")[F.col("date")])
             .where(F.col("units").isNotNull())

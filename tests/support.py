@@ -11,7 +11,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,9 +33,20 @@ TABLES = (
 
 def data_folder(scale: str) -> str:
     """The tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def copy_tables(source: str, folder: Path, **replaced: pa.Table) -> str:
+    """Write the tables of ``source`` to ``folder``, with other rows for those that are named."""
+    folder.mkdir(exist_ok=True)
+    for table in TABLES:
+        rows = replaced[table] if table in replaced else pq.read_table(f"{source}/{table}.parquet")
+        pq.write_table(rows, folder / f"{table}.parquet")
+    return str(folder)
+
+
 def day(number: int) -> datetime.date:
     """The date of ``d_<number>`` in the histories that tests build. Day 1 is a Monday."""
     return datetime.date(2024, 1, 1) + datetime.timedelta(days=number - 1)
@@ -113,6 +125,22 @@ def assert_near_quantile(estimate: float, values: Sequence[float], share: float)
     assert low - 1e-9 <= estimate <= high + 1e-9
 
 
+def forecast_from_export(trees: Sequence[Row], features: pd.DataFrame) -> np.ndarray:
+    """Forecasts worked out from the rows of an exported model alone."""
+    score = np.zeros(len(features))
+    for tree in trees:
+        reached = {"": np.ones(len(features), bool)}
+        for node in tree.nodes:
+            here = reached.pop(node.path)
+            if node.feature is None:
+                score[here] += node.leaf_value
+            else:
+                values = features[node.feature].to_numpy(float)
+                left = np.where(np.isnan(values), node.null_left, values <= node.threshold)
+                reached |= {node.path + "L": here & left, node.path + "R": here & ~left}
+    return trees[0].start_forecast * np.exp(score)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

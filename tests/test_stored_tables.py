@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislecast.operators.feed import valid_reports
 from aislecast.plans.upkeep import FeatureStore, SalesStore, WorkingForecast
 from aislecast.queries import upkeep_sql
-from aislecast.sources.stored_table import StoredTable
+from aislecast.sources.stored_table import KeyedTable, StoredTable
 from aislecast.sources.tables import RetailTables
 from tests.support import assert_same_rows, make_frame, run_sql
 
@@ -47,6 +47,18 @@ def test_a_stopped_write_is_invisible_and_is_redone(spark, tmp_path):
     assert _open(spark, tmp_path).read().collect() == [(1, 15)]
 
 
+def test_deltas_are_resolved_on_reading_and_compacted_now_and_then(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, F.col("key") % 2, ["key"], max_folders=2)
+    table.put(make_frame(spark, [(1, 10), (2, 20), (3, 30)], SCHEMA))
+    for version in (1, 2, 2, 3):
+        table.absorb(make_frame(spark, [(1, 1), (1, 1)], SCHEMA), _add_up, version)
+    assert sorted(table.read().collect()) == [(1, 16), (2, 20), (3, 30)]
+    assert [table.versions()[n] for n in (1, 2, 3)] == [["1-delta"], ["1"], ["1-delta"]]
+    assert table.superseded() == [f"{tmp_path}/version={n}/part=1-delta" for n in (0, 1)]
+    wanted = make_frame(spark, [(1, 0)], SCHEMA)
+    assert table.read_matching(wanted, ["key"], before=2).collect() == [(1, 12)]
+
+
 @pytest.mark.parametrize(
     ("kind", "sql"),
     [(SalesStore, upkeep_sql.MERGED_HISTORY), (FeatureStore, upkeep_sql.REFRESHED_FEATURES)],

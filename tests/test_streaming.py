@@ -16,7 +16,7 @@ from aislecast.streaming.base import replay_feed
 from aislecast.streaming.daily import CurrentSales, ErrorCosts, LevelTotals
 from aislecast.streaming.intake import ReportTimeliness, ReportValidation
 from aislecast.streaming.series import BiasAlerts, NextDayFeatures, NextDayForecasts
-from tests.support import assert_same_rows, run_sql, select, to_pandas
+from tests.support import assert_same_rows, copy_tables, run_sql, select, to_pandas
 
 # Each job with the further tables that it takes, and the SQL of its final result.
 JOBS = {
@@ -98,3 +98,53 @@ def test_streamed_forecasts_are_those_of_the_saved_model(spark, small, tmp_path,
 def test_scoring_is_refused_without_a_saved_model(spark, tables, tmp_path):
     with pytest.raises(NotTrainedError):
         NextDayForecasts(spark, str(tmp_path), tables.calendar, f"{tmp_path}/model")
+
+
+@pytest.mark.parametrize("is_folder", [True, False], ids=["more files", "a longer file"])
+def test_reports_that_arrive_during_a_stop_are_not_lost(spark, awkward, tmp_path, is_folder):
+    reports, feed = pq.read_table(f"{awkward}/sales_feed.parquet"), tmp_path / "feed.parquet"
+    if is_folder:
+        feed.mkdir()
+    for number, rows in enumerate(np.array_split(np.arange(len(reports)), 3)):
+        if is_folder:
+            pq.write_table(reports.take(rows), feed / f"{number}.parquet")
+        else:
+            pq.write_table(reports[: rows[-1] + 1], feed)
+        job = CurrentSales(spark, f"{tmp_path}/job", RetailTables(spark, awkward).calendar)
+        result = job.catch_up(replay_feed(spark, str(feed), f"{tmp_path}/job/landing", 2))
+    assert_same_rows(result, run_sql(streams_sql.CURRENT_SALES, awkward))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (streams.stream_error_cost, streams_sql.REPORTED_ERROR_COSTS),
+        (streams.stream_bias_alerts, streams_sql.BIAS_SIGNALS),
+    ],
+    ids=["costs", "alerts"],
+)
+def test_changed_forecasts_give_the_result_of_a_fresh_start(spark, small, tmp_path, job, sql):
+    withdrawn = "SELECT * REPLACE ('old' AS run_name) FROM base_forecasts WHERE run_name = 'legacy'"
+    earlier = copy_tables(small, tmp_path / "in", base_forecasts=run_sql(withdrawn, small))
+    job(spark, earlier, f"{tmp_path}/job")
+    assert_same_rows(job(spark, small, f"{tmp_path}/job"), run_sql(sql, small))
+
+
+@pytest.mark.parametrize("kind", [CurrentSales, NextDayFeatures], ids=lambda kind: kind.__name__)
+def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, medium, tmp_path, kind):
+    reports, feed = pq.read_table(f"{medium}/sales_feed.parquet"), tmp_path / "feed"
+    feed.mkdir()
+    job = kind(spark, f"{tmp_path}/job", RetailTables(spark, medium).calendar)
+    for number, arrived in enumerate([reports[:-50], reports[-50:]]):
+        pq.write_table(arrived, feed / f"{number}.parquet")
+        result = job.catch_up(replay_feed(spark, str(feed), f"{tmp_path}/landing"))
+    written = [pq.read_metadata(path).num_rows for path in tmp_path.glob("**/version=1/*/*.parquet")]
+    assert 0 < sum(written) <= 2 * 50
+    assert_same_rows(result, run_sql(JOBS[kind][1], medium))
+
+
+def test_a_resumed_job_keeps_its_number_of_buckets(spark, awkward, scrambled_feed, tmp_path):
+    arguments = spark, str(tmp_path), RetailTables(spark, awkward).calendar
+    job = NextDayFeatures(*arguments, n_buckets=3)
+    job.catch_up(replay_feed(spark, scrambled_feed, f"{tmp_path}/landing", 1))
+    assert sorted(NextDayFeatures(*arguments).summaries.partitions()) == [0, 1, 2]
