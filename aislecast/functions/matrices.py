@@ -18,4 +18,4 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 def list_numbers(lists: pa.Array) -> np.ndarray:
     """For each element of the flattened lists, the number of the list that it came from."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths())
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))

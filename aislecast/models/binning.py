@@ -1,12 +1,12 @@
 """Feature values as one-byte bins. Bin 0 is for missing values; the others ascend."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# Values are told apart to 12 significant bits, which bounds the size of their tallies.
-_SIGNIFICANT_BITS = np.uint32(0xFFFFF800)
+_FLOAT_FRACTION_BITS = 23
 
 
 class Tally(NamedTuple):
@@ -17,10 +17,19 @@ class Tally(NamedTuple):
     target: np.ndarray
 
 
-def coarsen(values: np.ndarray) -> np.ndarray:
-    """Values at the precision that bins can tell apart."""
+def coarsen(values: np.ndarray, significant_bits: int) -> np.ndarray:
+    """Values cut to the precision that bins can tell apart, which bounds the size of a tally."""
     bits = np.ascontiguousarray(values, dtype=np.float32).view(np.uint32)
-    return (bits & _SIGNIFICANT_BITS).view(np.float32)
+    return (bits & ~_dropped_bits(significant_bits)).view(np.float32)
+
+
+def upper_limit(edge: np.float32, significant_bits: int) -> float:
+    """The greatest double that is at most ``edge`` once it has been coarsened."""
+    last = edge
+    if edge >= 0:
+        last = (np.abs(edge).view(np.uint32) | _dropped_bits(significant_bits)).view(np.float32)
+    halfway = (float(last) + float(np.nextafter(last, np.float32(np.inf)))) / 2
+    return halfway if np.float32(halfway) == last else math.nextafter(halfway, -math.inf)
 
 
 def merge_tallies(*tallies: Tally) -> Tally:
@@ -52,3 +61,7 @@ def to_bins(columns: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     for feature, (values, limits) in enumerate(zip(columns, edges)):
         bins[feature] = np.where(np.isnan(values), 0, np.searchsorted(limits, values) + 1)
     return bins
+
+
+def _dropped_bits(significant_bits: int) -> np.uint32:
+    return np.uint32((1 << (_FLOAT_FRACTION_BITS - significant_bits)) - 1)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import Sapling, Tree
+from aislecast.models.trees import Sapling, Stage, Tree
 
 # A block's working arrays fit the processor's cache; a task buffers a few blocks' worth of rows.
 BLOCK_ROWS = 1 << 15
@@ -21,30 +22,37 @@ _ROWS_PER_JOINT_CELL = 6
 
 
 class Block(NamedTuple):
-    """Rows of one model, in the order of ``draw``, each row's fixed random number in [0, 1].
+    """Rows of one segment, in the order of ``draw``, each row's fixed random number in [0, 1].
 
-    ``columns`` has one row per feature: its values at first, later their bins.
+    ``columns`` has one row per feature: its values at first, later their bins. Models that bin a
+    segment alike share its blocks, and only their ``scores`` are held apart.
     """
 
-    model: int
+    segment: int
     columns: np.ndarray
     target: np.ndarray
     draw: np.ndarray
-    score: np.ndarray | float = 0.0
+    scores: Mapping[int, np.ndarray | float] = {}
 
-    def after(self, trees: Iterable[Tree]) -> Block:
-        """The block with ``trees`` added to its scores."""
-        score = np.full(len(self.target), self.score, dtype=np.float32)
+    def score_after(self, model: int, trees: Iterable[Tree]) -> np.ndarray:
+        """A model's scores with ``trees`` added."""
+        score = np.full(len(self.target), self.scores[model], dtype=np.float32)
         for tree in trees:
             score += tree.predict(self.columns)
-        return self._replace(score=score)
+        return score
 
-    def bag(self, start: float, share: float, *arrays: np.ndarray) -> list[np.ndarray]:
+    def after(self, trees: Sequence[Iterable[Tree]]) -> Block:
+        """The block with each model's ``trees`` added to its scores."""
+        return self._replace(scores={n: self.score_after(n, trees[n]) for n in self.scores})
+
+    def bag(
+        self, start: float, share: float, *arrays: np.ndarray, dtype: type | None = None
+    ) -> list[np.ndarray]:
         """The rows of ``arrays`` whose draw is within ``share`` after ``start``, wrapping at 1."""
         wrapped, first, last = np.searchsorted(
             self.draw, np.float32([start + (share - 1), start, start + share]), side="right"
         )
-        return [np.concatenate([a[..., :wrapped], a[..., first:last]], axis=-1) for a in arrays]
+        return [np.concatenate([a[:wrapped], a[first:last]], dtype=dtype) for a in arrays]
 
 
 class Step(NamedTuple):
@@ -55,31 +63,34 @@ class Step(NamedTuple):
     unapplied: Sequence[Tree]
     saplings: Sequence[Sapling]
 
-    def statistics(self, block: Block) -> Iterator[np.ndarray]:
-        """Each sapling's sums over its bag of the block, at the scores of all trees before it."""
-        score = block.after(self.unapplied).score
-        for sapling in self.saplings:
+    def statistics(self, block: Block, model: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each unfinished sapling's sums over its bag, at the scores of all trees before it."""
+        score = block.score_after(model, self.unapplied)
+        for position, sapling in enumerate(self.saplings):
             leaf_of_row = sapling.tree.leaf_of(block.columns)
             values = sapling.tree.leaf_values.astype(np.float32)
-            rows = (leaf_of_row, block.columns, block.target, score)
-            leaf, bins, *observed = block.bag(sapling.bag_start, self.settings.row_fraction, *rows)
-            slopes = self.settings.loss.derivatives(*observed)
-            if sapling.depth < self.settings.max_depth:
-                sizes = {feature: int(self.bin_counts[feature]) for feature in sapling.features}
-                yield _histogram(leaf, len(values), bins, sizes, *slopes)
-            else:
-                yield np.stack([np.bincount(leaf, w, len(values)) for w in (*slopes, None)])
+            if sapling.stage != Stage.GROWN:
+                bag = partial(block.bag, sapling.bag_start, self.settings.row_fraction)
+                slopes = self.settings.loss.derivatives(*bag(block.target, score))
+                if sapling.stage == Stage.SPLITTING:
+                    sizes = {feature: int(self.bin_counts[feature]) for feature in sapling.features}
+                    sums = _histogram(leaf_of_row, len(values), block.columns, sizes, bag, *slopes)
+                else:
+                    (leaf,) = bag(leaf_of_row, dtype=np.intp)
+                    sums = np.stack([np.bincount(leaf, w, len(values)) for w in (*slopes, None)])
+                yield position, sums
             score += values.take(leaf_of_row)
 
     def grow(self, position: int, sums: np.ndarray) -> Sapling:
         """A sapling one level deeper or, once it has all levels, with its final leaf values."""
-        sapling = self.saplings[position]
-        if sapling.depth < self.settings.max_depth:
-            bin_counts = self.bin_counts[sapling.features]
-            tree = sapling.tree.split(sums, sapling.features, bin_counts, self.settings)
-        else:
-            tree = sapling.tree.refit(sums, self.settings)
-        return sapling._replace(depth=sapling.depth + 1, tree=tree)
+        sapling, settings = self.saplings[position], self.settings
+        if sapling.stage == Stage.CLOSING:
+            return sapling._replace(stage=Stage.GROWN, tree=sapling.tree.refit(sums, settings))
+        bin_counts = self.bin_counts[sapling.features]
+        tree = sapling.tree.split(sums, sapling.features, bin_counts, settings)
+        has_stopped = len(tree.leaves) in (len(sapling.tree.leaves), settings.max_leaves)
+        closes = has_stopped or tree.depth == settings.max_depth
+        return sapling._replace(stage=Stage.CLOSING if closes else Stage.SPLITTING, tree=tree)
 
 
 def partition_statistics(
@@ -88,18 +99,18 @@ def partition_statistics(
     """A task's sums per model and sapling. Histograms travel in single precision."""
     totals = defaultdict(float)
     for block in blocks:
-        if block.model in steps:
-            for position, sums in enumerate(steps[block.model].statistics(block)):
-                totals[block.model, position] += sums
+        for model in block.scores.keys() & steps.keys():
+            for position, sums in steps[model].statistics(block, model):
+                totals[model, position] += sums
     for key, sums in totals.items():
         yield key, sums.astype(np.float32) if sums.ndim == 3 else sums
 
 
 def regroup(blocks: Iterable[Block]) -> Iterator[Block]:
-    """Join and cut each model's blocks to about ``BLOCK_ROWS`` rows, buffering only a few."""
+    """Join and cut each segment's blocks to about ``BLOCK_ROWS`` rows, buffering only a few."""
     waiting, n_waiting = defaultdict(list), 0
     for block in blocks:
-        waiting[block.model].append(block)
+        waiting[block.segment].append(block)
         n_waiting += len(block.target)
         if n_waiting >= _BUFFER_ROWS:
             yield from _recut(waiting)
@@ -108,13 +119,13 @@ def regroup(blocks: Iterable[Block]) -> Iterator[Block]:
 
 
 def _recut(waiting: Mapping[int, Sequence[Block]]) -> Iterator[Block]:
-    for model, blocks in waiting.items():
+    for segment, blocks in waiting.items():
         arrays = zip(*[(block.columns, block.target, block.draw) for block in blocks])
         joined = [np.concatenate(parts, axis=-1) for parts in arrays]
         n_blocks = max(round(joined[0].shape[-1] / BLOCK_ROWS), 1)
         for parts in zip(*[np.array_split(array, n_blocks, axis=-1) for array in joined]):
             by_draw = np.argsort(parts[-1])
-            yield Block(model, *[part.take(by_draw, axis=-1) for part in parts])
+            yield Block(segment, *[part.take(by_draw, axis=-1) for part in parts])
 
 
 def _histogram(
@@ -122,6 +133,7 @@ def _histogram(
     n_leaves: int,
     bins: np.ndarray,
     sizes: Mapping[int, int],
+    bag: Callable[..., list[np.ndarray]],
     gradient: np.ndarray,
     hessian: np.ndarray,
 ) -> np.ndarray:
@@ -129,21 +141,22 @@ def _histogram(
 
     Scattering rows into cells is the main cost of training, so one scatter carries all three sums.
     The Hessian is the imaginary part, and every row adds to its gradient a ``unit`` too large for
-    any sum of gradients to reach, so that the whole units in a cell count its rows.
+    any sum of gradients to reach, so that the whole units in a cell count its rows. The slopes are
+    those of the rows in the ``bag``, which is taken of the cell numbers and not of the bins.
     """
     unit = 4 * float(np.abs(gradient).sum()) or 1.0
-    packed = np.empty(len(leaf), dtype=np.complex128)
+    packed = np.empty(len(gradient), dtype=np.complex128)
     packed.real, packed.imag = gradient, hessian
     packed += unit
 
     sums = {}
-    for bundle in _bundles(sizes, len(leaf) // (_ROWS_PER_JOINT_CELL * n_leaves)):
+    for bundle in _bundles(sizes, len(gradient) // (_ROWS_PER_JOINT_CELL * n_leaves)):
         joint = np.zeros([n_leaves, *bundle.values()], dtype=np.complex128)
         cell = leaf.astype(np.min_scalar_type(joint.size))
         for feature, size in bundle.items():
             cell *= size
             cell += bins[feature]
-        np.add.at(joint.reshape(-1), cell.astype(np.intp), packed)
+        np.add.at(joint.reshape(-1), *bag(cell, dtype=np.intp), packed)
         for feature, size in bundle.items():
             joint = joint.reshape(n_leaves, size, -1)
             sums[feature], joint = joint.sum(axis=2), joint.sum(axis=1)

@@ -148,17 +148,19 @@ def latest_stage(spark: SparkSession, folder: str) -> BoostedModel | None:
 
 def fit_together(
     rows: DataFrame,
-    model: Column,
+    segment: Column,
     settings: Sequence[BoostingSettings],
     features: Sequence[str] = MODEL_FEATURES,
     target: str = "units",
+    learners: Sequence[Sequence[int]] | None = None,
 ) -> list[BoostedModel]:
-    """Train one model per entry of ``settings`` in shared passes; ``model`` gives a row's entry.
+    """Train one model per entry of ``settings`` in shared passes; ``segment`` gives a row's entry.
 
+    Where models share rows, ``learners`` lists for each segment the entries that learn from it.
     A model's rows may lie in any number of tasks, so one model can be far larger than the rest.
     """
     untrained = [Ensemble(entry, tuple(features)) for entry in settings]
-    (trained,) = deque(boost(rows, target, model, untrained), maxlen=1)
+    (trained,) = deque(boost(rows, target, segment, untrained, learners), maxlen=1)
     return [BoostedModel(ensemble) for ensemble in trained]
 
 

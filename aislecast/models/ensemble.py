@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import takewhile
 
 import numpy as np
 
 from aislecast.models.binning import coarsen, to_bins
 from aislecast.models.losses import LOSSES
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import Sapling, Tree, draws_for
+from aislecast.models.trees import Sapling, Stage, Tree, draws_for
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,18 +43,19 @@ class Ensemble:
 
     def first(self, n_trees: int) -> Ensemble:
         """The ensemble of the first ``n_trees`` trees. Later ones wait as full-grown saplings."""
-        later = [(self.settings.max_depth + 1, tree) for tree in self.trees[n_trees:]]
-        growing = [(sapling.depth, sapling.tree) for sapling in self.saplings]
+        later = [(Stage.GROWN, tree) for tree in self.trees[n_trees:]]
+        growing = [(sapling.stage, sapling.tree) for sapling in self.saplings]
         return replace(self, trees=self.trees[:n_trees], saplings=())._with_more(later + growing)
 
     def planted(self) -> Ensemble:
         """With the saplings added that start in the next pass."""
         room = self.settings.n_rounds - len(self.trees) - len(self.saplings)
-        return self._with_more([(0, Tree.seedling())] * min(room, self.settings.starts_per_pass))
+        seedling = Stage.SPLITTING, Tree.seedling()
+        return self._with_more([seedling] * min(room, self.settings.starts_per_pass))
 
     def harvested(self, saplings: Sequence[Sapling]) -> Ensemble:
-        """With ``saplings`` in place of its own, and the full-grown ones among them as trees."""
-        grown = [sapling.tree for sapling in saplings if sapling.depth > self.settings.max_depth]
+        """With ``saplings`` in place of its own, and the leading full-grown ones as trees."""
+        grown = [entry.tree for entry in takewhile(lambda s: s.stage == Stage.GROWN, saplings)]
         return replace(self, trees=(*self.trees, *grown), saplings=tuple(saplings[len(grown) :]))
 
     def forecast(self, matrix: np.ndarray) -> np.ndarray:
@@ -95,7 +97,7 @@ class Ensemble:
                 "n_rows": self.n_rows,
                 "mean_target": self.mean_target,
                 "trees": [tree.nodes.tolist() for tree in self.trees],
-                "saplings": [(s.depth, s.tree.nodes.tolist()) for s in self.saplings],
+                "saplings": [(s.stage, s.tree.nodes.tolist()) for s in self.saplings],
             }
         )
 
@@ -112,16 +114,16 @@ class Ensemble:
             saved["mean_target"],
             tuple(map(Tree.from_lists, saved["trees"])),
         )
-        return ensemble._with_more([(depth, Tree.from_lists(n)) for depth, n in saved["saplings"]])
+        return ensemble._with_more([(Stage(s), Tree.from_lists(n)) for s, n in saved["saplings"]])
 
-    def _with_more(self, growing: Sequence[tuple[int, Tree]]) -> Ensemble:
-        """With further saplings, each given as its depth and its tree so far."""
+    def _with_more(self, growing: Sequence[tuple[Stage, Tree]]) -> Ensemble:
+        """With further saplings, each given as its stage and its tree so far."""
         numbered = enumerate(growing, start=len(self.trees) + len(self.saplings))
         added = [
-            Sapling(*draws_for(number, len(self.features), self.settings), depth, tree)
-            for number, (depth, tree) in numbered
+            Sapling(*draws_for(number, len(self.features), self.settings), stage, tree)
+            for number, (stage, tree) in numbered
         ]
         return replace(self, saplings=(*self.saplings, *added))
 
     def _bins(self, matrix: np.ndarray) -> np.ndarray:
-        return to_bins(coarsen(matrix.T), self.edges)
+        return to_bins(coarsen(matrix.T, self.settings.significant_bits), self.edges)

@@ -22,6 +22,13 @@ class Learner(Estimator):
         self.features = tuple(features)
         self.target = target
 
+    def with_features(self, extra: Sequence[str]) -> "Learner":
+        """This learner with ``extra`` features too, unless it was given a choice of its own."""
+        widened = self.copy()
+        if self.features == MODEL_FEATURES:
+            widened.features = (*MODEL_FEATURES, *extra)
+        return widened
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Refuse to score: only the model that ``fit`` returns can."""
         raise NotTrainedError(f"fit the {type(self).__name__} and score with the returned model")

@@ -3,21 +3,22 @@
 The weights are the shrinkage estimate of the error covariance (Schäfer and Strimmer 2005), as in
 Wickramasuriya, Athanasopoulos and Hyndman (2019). That matrix is a diagonal plus a product of the
 daily errors, so it is never formed: series enter only through sums per cell and per pair of days.
+The level with the most members, in practice the stores, is solved for on the executors too.
 """
 
 import datetime
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.arrays import differences, elementwise_sum, mean_of, squared
-from aislecast.functions.keys import member_key
-from aislecast.functions.matrices import to_lists, to_matrix
+from aislecast.functions.matrices import list_numbers, to_lists, to_matrix
 from aislecast.models.boosting import fit_together, score_with
 from aislecast.models.settings import BoostingSettings
 from aislecast.operators.features import (
@@ -27,22 +28,17 @@ from aislecast.operators.features import (
     add_lag_features,
     drop_warmup,
 )
-from aislecast.operators.hierarchy import aggregate_levels, reconcile_bottom_up
+from aislecast.operators.hierarchy import aggregate_levels, expand_levels, reconcile_bottom_up
+from aislecast.operators.skew import hash_salt, salted_join
 from aislecast.schema import CELL_IDS, SERIES, SUMMARY_LEVELS
 from aislecast.storage import cached, checkpoint, ship_package
 
-# The most members above the series level: their equations are solved as one dense system.
-MAX_UPPER_MEMBERS = 5000
-
-# The covariance is estimated from at most this many days before the holdout.
-ERROR_DAYS = 364
-
 # No forecast is trusted to be surer than this. A member that never sold has next to no error, and
 # its slightest disagreement would otherwise be spread, hugely magnified, over all the others.
 VARIANCE_FLOOR = 0.1
 
 # Levels above the series have few rows to learn from, so they get small trees.
-_UPPER_TREES = {"max_leaves": 8, "min_rows_per_leaf": 10}
+_UPPER_TREES = {"max_leaves": 8, "max_depth": 3, "min_rows_per_leaf": 10}
 
 _MEMBER = ("level", "member")
 
@@ -50,11 +46,10 @@ _MEMBER = ("level", "member")
 class _Pulls(NamedTuple):
     """How the disagreement between the levels moves a series' forecast on each holdout day.
 
-    ``per_variance`` has a row per upper member, and ``per_error`` one per training day.
+    ``per_variance`` has a ``pull`` for each upper member, and ``per_error`` a row per training day.
     """
 
-    rows_covering: Callable[[Sequence[str]], list[int]]
-    per_variance: np.ndarray
+    per_variance: DataFrame
     per_error: np.ndarray
 
 
@@ -81,12 +76,11 @@ def forecast_every_level(
         all_settings = [settings, *[replace(settings, **_UPPER_TREES)] * len(upper_levels)]
         models = fit_together(rows.where(is_training), model, all_settings, target="relative")
 
-        recent = rows.where(F.datediff(F.lit(cutoff), "date") < ERROR_DAYS)
         forecast = F.col("forecast") * F.col("size")
         error = F.struct("date", (F.col("units") - forecast).alias("error"))
         day = F.struct("date", "units", forecast.alias("base_forecast"))
         return checkpoint(
-            score_with(recent, model, models)
+            score_with(rows, model, models)
             .groupBy("level", "member", *CELL_IDS)
             .agg(
                 F.sort_array(F.collect_list(F.when(is_training, error)))["error"].alias("errors"),
@@ -106,17 +100,23 @@ def reconcile_by_covariance(
     shrinkage = estimate_shrinkage(members)
     unshared = shrinkage * mean_of(F.col("errors"), squared) + VARIANCE_FLOOR
     members = members.withColumn("variance", unshared)
-    series = members.where(F.col("level") == "item_store")
-    pulls = _solve_upper_members(members, series, upper_levels, shrinkage)
+    series = members.where(F.col("level") == "item_store").withColumn("cell", F.struct(*CELL_IDS))
+    cells = series.groupBy("cell", *CELL_IDS).agg(F.sum("variance").alias("variance"))
+    covering = checkpoint(expand_levels(cells, upper_levels).drop(*CELL_IDS))
+    gaps = checkpoint(_gaps(members, series, upper_levels))
+    per_variance, per_error = _solve_upper_members(gaps, covering, shrinkage)
+    pull = elementwise_sum(F.col("pull")).alias("pull")
+    cell_pulls = covering.join(per_variance, list(_MEMBER)).groupBy("cell").agg(pull)
 
     @F.arrow_udf("array<double>")
-    def adjustments(cells: pa.Array, variance: pa.Array, errors: pa.Array) -> pa.Array:
-        own = pulls.per_variance[list(map(pulls.rows_covering, cells.to_pylist()))].sum(axis=1)
-        return to_lists(variance.to_numpy()[:, None] * own - to_matrix(errors) @ pulls.per_error)
+    def adjustments(pull: pa.Array, variance: pa.Array, errors: pa.Array) -> pa.Array:
+        own = variance.to_numpy()[:, None] * to_matrix(pull)
+        return to_lists(own - to_matrix(errors) @ per_error)
 
     adjusted = F.col("days.base_forecast") + F.col("adjustment")
     bottom = (
-        series.withColumn("adjustment", adjustments(_cell(upper_levels), "variance", "errors"))
+        salted_join(series, cell_pulls, ["cell"], hash_salt(series, "member"))
+        .withColumn("adjustment", adjustments("pull", "variance", "errors"))
         .select("member", *CELL_IDS, F.inline(F.arrays_zip("days", "adjustment")))
         .select(
             F.col("member").alias(SERIES),
@@ -156,42 +156,84 @@ def estimate_shrinkage(members: DataFrame) -> float:
     return float(np.clip(noise / size, 0, 1))
 
 
-def _solve_upper_members(
-    members: DataFrame, series: DataFrame, levels: Sequence[str], shrinkage: float
-) -> _Pulls:
-    """Solve one equation per upper member: its forecast must equal the sum of its series'."""
-    upper = members.where(F.col("level") != "item_store")
-    if upper.count() > MAX_UPPER_MEMBERS:
-        raise ValueError(f"over {MAX_UPPER_MEMBERS} members above the series; use fewer levels")
-    compared = {"errors": F.col("errors"), "forecasts": F.col("days.base_forecast")}
+def _gaps(members: DataFrame, series: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """How far each upper member's errors and forecasts lie from the sums of its series'."""
+    compared = {"error": F.col("errors"), "forecast": F.col("days.base_forecast")}
     sums = [elementwise_sum(values).alias(f"summed_{name}") for name, values in compared.items()]
-    gaps = [differences(values, F.col(f"summed_{name}")) for name, values in compared.items()]
-    table = (
-        upper.join(aggregate_levels(series.drop(*_MEMBER), levels, [], *sums), list(_MEMBER))
-        .select(*_MEMBER, "variance", *gaps)
-        .toArrow()
-    )
-    error_gaps, forecast_gaps = (to_matrix(gap.combine_chunks()) for gap in table.columns[-2:])
-    names = zip(*[table[key].to_pylist() for key in _MEMBER])
-    row_of = {name: row for row, name in enumerate(names)}
+    gaps = [
+        differences(values, F.col(f"summed_{name}")).alias(f"{name}_gaps")
+        for name, values in compared.items()
+    ]
+    summed = aggregate_levels(series.drop(*_MEMBER), levels, [], *sums)
+    return members.join(summed, list(_MEMBER)).select(*_MEMBER, "variance", *gaps)
 
-    def rows_covering(cell: Sequence[str]) -> list[int]:
-        return [row_of[name] for name in zip(levels, cell)]
 
-    variances = np.diag(table["variance"].to_numpy())
-    for cell, variance in series.groupBy(_cell(levels)).agg(F.sum("variance")).toLocalIterator():
-        rows = rows_covering(cell)
-        variances[np.ix_(rows, rows)] += variance
+def _solve_upper_members(gaps: DataFrame, covering: DataFrame, shrinkage: float) -> _Pulls:
+    """Solve one equation per upper member: its forecast must equal the sum of its series'.
 
-    joint = (1 - shrinkage) / error_gaps.shape[1]
-    system = variances + joint * error_gaps @ error_gaps.T
-    multipliers = np.linalg.lstsq(system, forecast_gaps)[0]
-    return _Pulls(rows_covering, multipliers, joint * error_gaps.T @ multipliers)
+    Two members are tied by the variance of the cells that both cover, and by their errors. With one
+    more unknown per training day for the latter, the members of one level are not tied to each
+    other at all. So each member of the widest level is eliminated where it lies, and only the
+    system of the other members and the days, their Schur complement, is solved as a matrix.
+    """
+    widest = gaps.groupBy("level").count().orderBy(F.desc("count"), "level").first().level
+    is_wide = F.col("level") == widest
+    others = covering.where(~is_wide).select("cell", F.concat_ws("/", *_MEMBER).alias("other"))
+    shared = covering.join(others, "cell").groupBy(*_MEMBER, "other").sum("variance")
+    ties = shared.toDF(*_MEMBER, "other", "variance").groupBy(*_MEMBER)
+    ties = ties.agg(F.collect_list(F.struct("other", "variance")).alias("ties"))
+    covered = covering.groupBy(*_MEMBER).agg(F.sum("variance").alias("covered"))
+    tied = checkpoint(gaps.join(covered, list(_MEMBER)).join(ties, list(_MEMBER), "left"))
+
+    narrow = tied.where(~is_wide).withColumn("name", F.concat_ws("/", *_MEMBER)).toArrow()
+    narrow = {name: narrow[name].combine_chunks() for name in narrow.column_names}
+    names = narrow["name"]
+    n_days, horizon = gaps.select(F.size("error_gaps"), F.size("forecast_gaps")).first()
+    size, root_joint = len(names) + n_days, np.sqrt((1 - shrinkage) / n_days)
+
+    def equations(rows: Mapping[str, pa.Array]) -> np.ndarray:
+        """Per member: its ties to the narrow members and to the days, then its right-hand sides."""
+        table, entries = np.zeros((len(rows["ties"]), size + horizon)), rows["ties"].flatten()
+        places = list_numbers(rows["ties"]), pc.index_in(entries.field("other"), names)
+        table[places] = entries.field("variance")
+        table[:, len(names) : size] = root_joint * to_matrix(rows["error_gaps"]).reshape(-1, n_days)
+        table[:, size:] = to_matrix(rows["forecast_gaps"]).reshape(-1, horizon)
+        return table
+
+    def eliminate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = equations(batch)
+            sums = (table[:, :size].T / batch["pivot"].to_numpy()) @ table
+            yield pa.record_batch({"sums": to_lists(sums.reshape(1, -1))})
+
+    wide = tied.where(is_wide).withColumn("pivot", F.col("variance") + F.col("covered"))
+    sums = wide.mapInArrow(eliminate, "sums array<double>").agg(elementwise_sum(F.col("sums")))
+    system = np.zeros((size, size + horizon))
+    system[: len(names)] = equations(narrow)
+    system[len(names) :, : len(names)] = system[: len(names), len(names) : size].T
+    system[np.diag_indices(size)] += np.append(narrow["variance"], np.full(n_days, -1))
+    system -= np.reshape(sums.first()[0], system.shape)
+    solved = _solve_scaled(system[:, :size], system[:, size:])
+
+    def substitute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = equations(batch)
+            pulls = (table[:, size:] - table[:, :size] @ solved) / batch["pivot"].to_numpy()[:, None]
+            yield batch.select(_MEMBER).append_column("pull", to_lists(pulls))
+
+    known = pa.table({key: narrow[key] for key in _MEMBER} | {"pull": to_lists(solved[:-n_days])})
+    pulls = wide.mapInArrow(substitute, "level string, member string, pull array<double>")
+    pulls = pulls.union(gaps.sparkSession.createDataFrame(known))
+    return _Pulls(pulls, root_joint * solved[-n_days:])
 
 
-def _cell(levels: Sequence[str]) -> Column:
-    """The member of each of ``levels`` that a series belongs to."""
-    return F.array(*map(member_key, levels))
+def _solve_scaled(matrix: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Solve a system whose rows differ widely in size.
+
+    Least squares does it, because OpenBLAS's threaded LU can hang in a process that has forked.
+    """
+    scale = np.abs(np.diag(matrix))[:, None] ** -0.5
+    return scale * np.linalg.lstsq(scale * matrix * scale.T, scale * sides)[0]
 
 
 def _upper_panel(rows: DataFrame, levels: Sequence[str]) -> DataFrame:

@@ -16,6 +16,10 @@ class BoostingSettings:
 
     ``trees_per_pass`` is how many trees start in each pass over the data; by default it follows
     from the learning rate. With 1, a tree's leaves are fitted after all earlier trees are final.
+
+    Every level of a tree costs a pass, so ``max_depth`` is the first setting to trade for time;
+    with ``None`` only ``max_leaves`` ends a tree. ``leaf_penalty`` weighs the squared leaf values.
+    Feature values are told apart to ``significant_bits`` binary places when bins are chosen.
     """
 
     loss: Loss = Tweedie()
@@ -28,6 +32,9 @@ class BoostingSettings:
     max_bins: int = 64
     trees_per_pass: int | None = None
     seed: int = 42
+    max_depth: int | None = 6
+    leaf_penalty: float = 0.0
+    significant_bits: int = 12
 
     def __post_init__(self):
         for name in ("learning_rate", "row_fraction", "feature_fraction"):
@@ -39,11 +46,12 @@ class BoostingSettings:
             raise ValueError("max_bins must lie in [3, 256]")
         if self.trees_per_pass is not None and self.trees_per_pass < 1:
             raise ValueError("trees_per_pass must be at least 1")
-
-    @property
-    def max_depth(self) -> int:
-        """The levels of splits that it takes to reach ``max_leaves``."""
-        return (self.max_leaves - 1).bit_length()
+        if self.max_depth is not None and self.max_depth < 1:
+            raise ValueError("max_depth must be at least 1")
+        if not self.leaf_penalty >= 0:
+            raise ValueError("leaf_penalty must be at least 0")
+        if not 1 <= self.significant_bits <= 23:
+            raise ValueError("significant_bits must lie in [1, 23]")
 
     @property
     def starts_per_pass(self) -> int:

@@ -5,7 +5,7 @@ and bin, Spark adds up these histograms, and every growing tree gains one level
 
 A pass per level and tree would take thousands of jobs, so trees overlap like a pipeline: a few
 start in every pass, and each is fitted to the residuals of all trees before it, finished or not.
-A tree's last pass fits its leaves anew. 500 trees of six levels then take 56 passes.
+A tree's last pass fits its leaves anew. 500 trees of six levels then take at most 56 passes.
 
 Blocks are an RDD because each pass is imperative work on the same cached NumPy arrays. They are
 checkpointed to the shared folder, and all draws are hashes, so lost work is redone identically.
@@ -14,6 +14,7 @@ checkpointed to the shared folder, and all draws are hashes, so lost work is red
 import itertools
 import math
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.matrices import to_matrix
+from aislecast.functions.text import quoted_name
 from aislecast.models.binning import Tally, bin_edges, coarsen, merge_tallies, to_bins
 from aislecast.models.blocks import BLOCK_ROWS, Block, Step, partition_statistics, regroup
 from aislecast.models.ensemble import Ensemble
@@ -55,24 +57,34 @@ class _Census(NamedTuple):
 
 def feature_array(features: Sequence[str]) -> Column:
     """A row's features in the model's order."""
-    return F.array(*[F.col(name).cast("double") for name in features])
+    return F.array(*[F.col(quoted_name(name)).cast("double") for name in features])
 
 
 def boost(
-    rows: DataFrame, target: str, model: Column, ensembles: Sequence[Ensemble]
+    rows: DataFrame,
+    target: str,
+    segment: Column,
+    ensembles: Sequence[Ensemble],
+    learners: Sequence[Sequence[int]] | None = None,
 ) -> Iterator[list[Ensemble]]:
     """Grow ``ensembles`` until they are complete, yielding them at the start and after each pass.
 
-    ``model`` is the position of the ensemble that a row trains. The ensembles share one feature
-    list, and one that has been trained before carries on from its last tree.
+    ``segment`` numbers the rows' segments from 0, and ``learners`` lists for each the positions of
+    the ensembles that it trains: by default the one of its own number. A row is held once, however
+    many ensembles learn from it. They share one feature list and precision, and one that has been
+    trained before carries on from its last tree.
     """
     shared_folder(rows.sparkSession)
     ship_package(rows.sparkSession)
-    blocks = _raw_blocks(rows, ensembles[0].features, target, model)
+    if len({(entry.features, entry.settings.significant_bits) for entry in ensembles}) > 1:
+        raise ValueError("models that train together need the same features and significant_bits")
+    learners = learners or [[number] for number in range(len(ensembles))]
+    blocks = _raw_blocks(rows, ensembles[0], target, segment)
     try:
-        ensembles = [entry.harvested(entry.saplings) for entry in _with_bins(blocks, ensembles)]
+        ensembles = _with_bins(blocks, ensembles, learners)
+        ensembles = [ensemble.harvested(ensemble.saplings) for ensemble in ensembles]
         yield ensembles
-        blocks = _replace_cached(blocks, _binned(blocks, ensembles), cut_lineage=True)
+        blocks = _replace_cached(blocks, _binned(blocks, ensembles, learners), cut_lineage=True)
         n_applied = [len(ensemble.trees) for ensemble in ensembles]
         refreshes = itertools.count(1)
         while not all(ensemble.is_complete for ensemble in ensembles):
@@ -88,33 +100,36 @@ def boost(
         blocks.unpersist()
 
 
-def _raw_blocks(rows: DataFrame, features: Sequence[str], target: str, model: Column) -> RDD:
-    """The rows that have a target, as cached blocks of feature values."""
+def _raw_blocks(rows: DataFrame, like: Ensemble, target: str, segment: Column) -> RDD:
+    """The rows that have a target, as blocks of feature values that wait on disk to be binned."""
+    features, bits = like.features, like.settings.significant_bits
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in regroup(block for batch in batches for block in _blocks_of(batch)):
+        for block in regroup(block for batch in batches for block in _blocks_of(batch, bits)):
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     identity = [SERIES, "date"] if {SERIES, "date"} <= set(rows.columns) else [*features, target]
     packed = rows.where(F.col(target).isNotNull()).select(
-        model.cast("int").alias("model"),
+        segment.cast("int").alias("segment"),
         feature_array(features).alias("features"),
         F.col(target).cast("float").alias("target"),
         (F.xxhash64(*identity) / 2.0**64 + 0.5).cast("float").alias("draw"),
     )
     blocks = packed.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    return blocks.persist(StorageLevel.DISK_ONLY)
 
 
-def _blocks_of(batch: pa.RecordBatch) -> Iterator[Block]:
-    columns = coarsen(to_matrix(batch["features"]).T)
-    models, target, draw = (batch[name].to_numpy() for name in ("model", "target", "draw"))
-    for model in np.unique(models).tolist():
-        own = np.flatnonzero(models == model)
-        yield Block(model, columns.take(own, axis=1), target[own], draw[own])
+def _blocks_of(batch: pa.RecordBatch, significant_bits: int) -> Iterator[Block]:
+    columns = coarsen(to_matrix(batch["features"]).T, significant_bits)
+    segments, target, draw = (batch[name].to_numpy() for name in ("segment", "target", "draw"))
+    for segment in np.unique(segments).tolist():
+        own = np.flatnonzero(segments == segment)
+        yield Block(segment, columns.take(own, axis=1), target[own], draw[own])
 
 
-def _with_bins(blocks: RDD, ensembles: Sequence[Ensemble]) -> list[Ensemble]:
+def _with_bins(
+    blocks: RDD, ensembles: Sequence[Ensemble], learners: Sequence[Sequence[int]]
+) -> list[Ensemble]:
     """Give each untrained ensemble the bins and the mean target of its rows."""
 
     def count(block: Block) -> _Census:
@@ -126,8 +141,8 @@ def _with_bins(blocks: RDD, ensembles: Sequence[Ensemble]) -> list[Ensemble]:
         seen = {}
         for block in partition:
             census = count(block)
-            earlier = seen.get(block.model)
-            seen[block.model] = _merge_censuses(earlier, census) if earlier else census
+            for model in learners[block.segment]:
+                seen[model] = _merge_censuses(seen[model], census) if model in seen else census
         return seen.items()
 
     def begin(number: int, census: _Census) -> Ensemble | None:
@@ -155,24 +170,29 @@ def _merge_censuses(first: _Census, second: _Census) -> _Census:
     )
 
 
-def _binned(blocks: RDD, ensembles: Sequence[Ensemble]) -> RDD:
+def _binned(blocks: RDD, ensembles: Sequence[Ensemble], learners: Sequence[Sequence[int]]) -> RDD:
     """Blocks of bins and current scores, in no more tasks than keep every core usefully busy."""
 
-    def to_binned(block: Block) -> Block:
-        ensemble = ensembles[block.model]
-        bins = to_bins(block.columns, ensemble.edges)
-        return block._replace(columns=bins, score=ensemble.base_score).after(ensemble.trees)
+    def to_binned(block: Block) -> Iterator[Block]:
+        by_edges = defaultdict(list)
+        for model in learners[block.segment]:
+            by_edges[tuple(limits.tobytes() for limits in ensembles[model].edges)].append(model)
+        for models in by_edges.values():
+            bins = to_bins(block.columns, ensembles[models[0]].edges)
+            scores = {model: ensembles[model].base_score for model in models}
+            yield block._replace(columns=bins, scores=scores).after(trees)
 
+    trees = [ensemble.trees for ensemble in ensembles]
     n_rows = sum(ensemble.n_rows for ensemble in ensembles)
     busy_cores = min(blocks.context.defaultParallelism, n_rows // BLOCK_ROWS + 1)
     n_tasks = max(busy_cores, n_rows // MAX_ROWS_PER_TASK + 1)
     are_too_full = n_rows > blocks.getNumPartitions() * MAX_ROWS_PER_TASK
-    return blocks.coalesce(n_tasks, shuffle=are_too_full).mapPartitions(regroup).map(to_binned)
+    return blocks.coalesce(n_tasks, shuffle=are_too_full).mapPartitions(regroup).flatMap(to_binned)
 
 
 def _rescored(blocks: RDD, trees: Sequence[Sequence[Tree]]) -> RDD:
     shared = blocks.context.broadcast(trees)
-    return blocks.map(lambda block: block.after(shared.value[block.model]))
+    return blocks.map(lambda block: block.after(shared.value))
 
 
 def _replace_cached(old: RDD, new: RDD, cut_lineage: bool) -> RDD:
@@ -208,7 +228,7 @@ def _run_pass(
     grown = _reduce(partials, partial(np.add, dtype=np.float64), grow)
     advanced = list(ensembles)
     for number, step in steps.items():
-        saplings = [grown[number, position] for position in range(len(step.saplings))]
+        saplings = [grown.get((number, n), sapling) for n, sapling in enumerate(step.saplings)]
         advanced[number] = ensembles[number].harvested(saplings)
     return advanced
 

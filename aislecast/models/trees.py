@@ -7,15 +7,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 from typing import NamedTuple
 
 import numpy as np
 
 from aislecast.models.settings import BoostingSettings
 
-# Bins up to the threshold go to the node ``left``, the others to the next one. A leaf has left 0.
+# Bins from 1 up to the threshold go to the node ``left``, the others to the next one. Bin 0, that
+# of missing values, goes left unless ``null_right``. A leaf has left 0.
 NODE = np.dtype(
-    [("feature", "i2"), ("threshold", "u1"), ("left", "i4"), ("value", "f8"), ("gain", "f8")]
+    [
+        ("feature", "i2"),
+        ("threshold", "u1"),
+        ("left", "i4"),
+        ("value", "f8"),
+        ("gain", "f8"),
+        ("null_right", "?"),
+    ]
 )
 
 _MIN_HESSIAN = 1e-3
@@ -37,8 +46,8 @@ class Tree:
 
     @classmethod
     def from_lists(cls, nodes: Sequence[Sequence]) -> Tree:
-        """The tree whose ``nodes.tolist()`` is given."""
-        return cls(np.array([tuple(node) for node in nodes], dtype=NODE))
+        """The tree whose ``nodes.tolist()`` is given. A node without ``null_right`` has none."""
+        return cls(np.array([(*node, False)[: len(NODE)] for node in nodes], dtype=NODE))
 
     @property
     def leaves(self) -> np.ndarray:
@@ -50,16 +59,32 @@ class Tree:
         """What each leaf adds to the score."""
         return self.nodes["value"][self.leaves]
 
+    @property
+    def paths(self) -> list[str]:
+        """For each node, the steps "L" and "R" that lead to it from the root."""
+        paths = [""] * len(self.nodes)
+        for node, left in enumerate(self.nodes["left"].tolist()):
+            if left:
+                paths[left : left + 2] = paths[node] + "L", paths[node] + "R"
+        return paths
+
+    @property
+    def depth(self) -> int:
+        """The number of splits on the longest path."""
+        return max(map(len, self.paths))
+
     def leaf_of(self, bins: np.ndarray) -> np.ndarray:
         """The leaf number of each row, by whole-column arithmetic on bytes instead of a walk."""
         leaves = self.leaves
         numbers = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
         reached = dict(zip(leaves.tolist(), numbers))
         children_first = reversed(list(enumerate(self.nodes.tolist())))
-        for node, (feature, threshold, left, _, _) in children_first:
+        for node, (feature, threshold, left, _, _, null_right) in children_first:
             if left:
                 low, high = reached.pop(left), reached.pop(left + 1)
-                reached[node] = low + (bins[feature] > threshold).view(np.uint8) * (high - low)
+                column = bins[feature]
+                is_right = column - np.uint8(1) >= threshold if null_right else column > threshold
+                reached[node] = low + is_right.view(np.uint8) * (high - low)
         return np.broadcast_to(reached[0], bins.shape[1])
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
@@ -70,7 +95,7 @@ class Tree:
         """Per leaf and feature, how far the splits on it moved the value from the root's."""
         values = self.nodes["value"]
         effects = np.zeros((len(self.nodes), n_features))
-        for node, (feature, _, left, value, _) in enumerate(self.nodes.tolist()):
+        for node, (feature, _, left, value, *_) in enumerate(self.nodes.tolist()):
             if left:
                 effects[left : left + 2] = effects[node]
                 effects[left : left + 2, feature] += values[left : left + 2] - value
@@ -86,6 +111,7 @@ class Tree:
         """Split each leaf where it gains most, best leaves first while ``max_leaves`` allows.
 
         ``histogram`` has statistics per leaf and bin, with the bins of ``features`` side by side.
+        Each cut of a feature with missing values is tried with those on either side.
         Leaf values stay provisional and move only halfway to their Newton step: trees that grow
         together all see the same residual, and full steps would overshoot it.
         """
@@ -95,20 +121,28 @@ class Tree:
         whole = running[:, :, stops[:1] - 1]
         below = running - np.repeat((running - histogram)[:, :, starts], bin_counts, axis=2)
         above = np.repeat(running[:, :, stops - 1], bin_counts, axis=2) - running
-        gains = _quality(below) + _quality(above) - _quality(whole)
+        slot_of_cut = np.repeat(np.arange(len(features)), bin_counts)
+        with_nulls = np.flatnonzero(histogram[2][:, starts].any(axis=0)[slot_of_cut])
+        nulls = histogram[:, :, starts[slot_of_cut[with_nulls]]]
+        below = np.concatenate([below, below[:, :, with_nulls] - nulls], axis=2)
+        above = np.concatenate([above, above[:, :, with_nulls] + nulls], axis=2)
+        unsplit = _quality(whole, settings)
+        gains = _quality(below, settings) + _quality(above, settings) - unsplit
         gains[np.minimum(below[2], above[2]) < settings.min_rows_per_leaf] = 0
         gains[np.minimum(below[1], above[1]) < _MIN_HESSIAN] = 0
 
         best = gains.max(axis=1)
         chosen = np.argsort(-best, kind="stable")[: settings.max_leaves - len(best)]
-        chosen = chosen[best[chosen] > _ROUNDING_GAIN * (1 + _quality(whole)[chosen, 0])]
+        chosen = chosen[best[chosen] > _ROUNDING_GAIN * (1 + unsplit[chosen, 0])]
         cuts = gains[chosen].argmax(axis=1)
-        slots = np.searchsorted(starts, cuts, side="right") - 1
+        last_bins = np.append(np.arange(stops[-1]), with_nulls)[cuts]
+        slots = slot_of_cut[last_bins]
 
         nodes = np.concatenate([self.nodes, np.zeros(2 * len(chosen), dtype=NODE)])
         parents = self.leaves[chosen]
         nodes["feature"][parents] = features[slots]
-        nodes["threshold"][parents] = cuts - starts[slots]
+        nodes["threshold"][parents] = last_bins - starts[slots]
+        nodes["null_right"][parents] = cuts >= stops[-1]
         nodes["left"][parents] = len(self.nodes) + 2 * np.arange(len(chosen))
         children = np.stack([below[:, chosen, cuts], above[:, chosen, cuts]], axis=2)
         values = nodes["value"]
@@ -126,19 +160,27 @@ class Tree:
         lefts = nodes["left"][parents]
         for parent, left in zip(parents[::-1].tolist(), lefts[::-1].tolist()):
             sums[:, parent] = sums[:, left] + sums[:, left + 1]
-        quality = _quality(sums)
+        quality = _quality(sums, settings)
         nodes["value"] = sums[3] / np.maximum(sums[2], 1)
         gains = quality[lefts] + quality[lefts + 1] - quality[parents]
         nodes["gain"][parents] = np.maximum(gains, 0)
         return Tree(nodes)
 
 
+class Stage(IntEnum):
+    """What a tree needs of the next pass: splits, its final leaf values, or nothing."""
+
+    SPLITTING = 0
+    CLOSING = 1
+    GROWN = 2
+
+
 class Sapling(NamedTuple):
-    """A tree with ``depth`` passes behind it, and the features and the bag of rows drawn for it."""
+    """A tree that is not yet part of its model, and the features and the bag drawn for it."""
 
     features: np.ndarray
     bag_start: float
-    depth: int
+    stage: Stage
     tree: Tree
 
 
@@ -152,10 +194,10 @@ def draws_for(number: int, n_features: int, settings: BoostingSettings) -> tuple
 def _step(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
     """The Newton step of a group of rows, shrunken by the learning rate."""
     limit = settings.loss.max_step
-    step = -sums[0] / np.maximum(sums[1], _MIN_HESSIAN)
+    step = -sums[0] / np.maximum(sums[1] + settings.leaf_penalty, _MIN_HESSIAN)
     return settings.learning_rate * np.clip(step, -limit, limit)
 
 
-def _quality(sums: np.ndarray) -> np.ndarray:
+def _quality(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
     """Twice the fall in loss, to second order, from giving a group of rows its own Newton step."""
-    return sums[0] ** 2 / np.maximum(sums[1], _MIN_HESSIAN)
+    return sums[0] ** 2 / np.maximum(sums[1] + settings.leaf_penalty, _MIN_HESSIAN)

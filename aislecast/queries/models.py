@@ -9,26 +9,31 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.arrays import array_literal
 from aislecast.functions.measures import Penalties
-from aislecast.models import experiments, level_models, outlook
+from aislecast.models import experiments, launches, level_models, outlook
 from aislecast.models.boosting import BoostedTrees
+from aislecast.models.export import export_trees
 from aislecast.models.intervals import coherent_intervals
 from aislecast.models.learner import Learner, Regressor
 from aislecast.models.linear import LinearTweedie
 from aislecast.models.losses import Pinball, Tweedie
 from aislecast.models.settings import BoostingSettings
 from aislecast.operators import features
-from aislecast.schema import HORIZON_DAYS, SERIES
+from aislecast.operators.feed import valid_reports, winners
+from aislecast.schema import HIERARCHY_IDS, HORIZON_DAYS, SERIES
 from aislecast.sources.tables import RetailTables
 from aislecast.storage import cached, checkpoint, work_folder
 
-# The global model with fewer trees, for jobs that train several models or study one.
+# The global model with fewer trees, for jobs that compare settings, cutoffs or scenarios.
 STUDY_SETTINGS = BoostingSettings(n_rounds=120)
 
 # A single store has far fewer rows to learn from than the whole chain.
 STORE_SETTINGS = BoostingSettings(
-    n_rounds=40, learning_rate=0.1, max_leaves=8, min_rows_per_leaf=30
+    n_rounds=40, learning_rate=0.1, max_leaves=8, max_depth=3, min_rows_per_leaf=30
 )
 
+# Its features hardly change within a series, so the launch model has few independent examples.
+LAUNCH_SETTINGS = BoostingSettings(n_rounds=60, max_leaves=8, max_depth=3, min_rows_per_leaf=2000)
+
 QUANTILE_SETTINGS = BoostingSettings(
     Pinball(float(Penalties().service_level)), n_rounds=100, learning_rate=0.1
 )
@@ -73,6 +78,34 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return BoostedTrees().fit(split.train).feature_importance(spark)
 
 
+def model_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: BoostingSettings = BoostingSettings(max_depth=None),
+) -> DataFrame:
+    """The global model, grown without a depth limit, as a table of trees written to ``output``."""
+    tables = RetailTables(spark, data_dir)
+    split = features.split_by_time(tables.features, last_date=tables.history.dates[-1])
+    ensemble = BoostedTrees(settings).fit(split.train).ensemble
+    trees = export_trees(spark, ensemble, f"{output or work_folder(spark, 'model')}/trees")
+    return trees.drop("settings", "features")
+
+
+def launch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 28 days of each newly listed series, beside the units reported so far."""
+    tables = RetailTables(spark, data_dir)
+    reports = valid_reports(tables.feed, tables.calendar)
+    unknown = reports.join(tables.history.series.select(SERIES), SERIES, "left_anti")
+    sold = checkpoint(winners(unknown, *HIERARCHY_IDS))
+    new = launches.find_launches(sold, tables.history, tables.prices)
+    days = launches.forecast_launches(
+        new, tables.history, tables.calendar, tables.prices, LAUNCH_SETTINGS
+    )
+    days = days.join(sold.select(SERIES, "date", "units"), [SERIES, "date"], "left")
+    return days.select(SERIES, "date", "days_on_sale", "units", "forecast")
+
+
 def resumable_training(
     spark: SparkSession,
     data_dir: str,
@@ -120,7 +153,10 @@ def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweedie powers and tree sizes compared on the 28 days before the holdout."""
     tables = RetailTables(spark, data_dir)
     grid = list(product(TUNING_POWERS, TUNING_LEAVES))
-    candidates = [replace(STUDY_SETTINGS, loss=Tweedie(p), max_leaves=leaves) for p, leaves in grid]
+    candidates = [
+        replace(STUDY_SETTINGS, loss=Tweedie(power), max_leaves=n, max_depth=n.bit_length())
+        for power, n in grid
+    ]
     labels = array_literal(
         [{"power": power, "max_leaves": leaves} for power, leaves in grid],
         "struct<power: decimal(2, 1), max_leaves: int>",
@@ -141,22 +177,20 @@ def model_rolling_backtest(spark: SparkSession, data_dir: str, n_cutoffs: int =
 
 
 def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each holdout forecast as a typical one times a factor for each family of features."""
+    """The global model's holdout forecasts as a typical one times a factor per feature family."""
     tables = RetailTables(spark, data_dir)
-    with cached(tables.features.select(SERIES, "date", "units", *features.MODEL_FEATURES)) as rows:
-        split = features.split_by_time(rows, last_date=tables.history.dates[-1])
-        model = BoostedTrees(STUDY_SETTINGS).fit(split.train)
-        explained = model.explain(model.transform(split.test), FEATURE_FAMILIES)
-        factors = [F.exp(family).alias(f"{family}_factor") for family in FEATURE_FAMILIES]
-        typical = F.exp("base_score").alias("typical_forecast")
-        return checkpoint(explained.select(SERIES, "date", "units", "forecast", typical, *factors))
+    split = features.split_by_time(tables.features, last_date=tables.history.dates[-1])
+    model = BoostedTrees().fit(split.train)
+    explained = model.explain(model.transform(split.test), FEATURE_FAMILIES)
+    factors = [F.exp(family).alias(f"{family}_factor") for family in FEATURE_FAMILIES]
+    typical = F.exp("base_score").alias("typical_forecast")
+    return explained.select(SERIES, "date", "units", "forecast", typical, *factors)
 
 
 def coherent_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of holdout demand at six levels, all from the same joint scenarios."""
     tables = RetailTables(spark, data_dir)
-    learner = BoostedTrees(STUDY_SETTINGS)
-    return coherent_intervals(tables.features, learner, tables.history.dates[-1])
+    return coherent_intervals(tables.features, BoostedTrees(), tables.history.dates[-1])
 
 
 def reconcile_min_trace_learned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +198,7 @@ def reconcile_min_trace_learned(spark: SparkSession, data_dir: str) -> DataFrame
     tables = RetailTables(spark, data_dir)
     panel = features.feature_panel(tables.history, tables.calendar, tables.prices)
     cutoff = features.split_by_time(panel, last_date=tables.history.dates[-1]).cutoff
-    members = level_models.forecast_every_level(panel, cutoff, STUDY_SETTINGS)
+    members = level_models.forecast_every_level(panel, cutoff, BoostingSettings())
     return level_models.reconcile_by_covariance(members)
 
 

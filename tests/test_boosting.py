@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from aislecast.errors import NotTrainedError
 from aislecast.models import training
-from aislecast.models.binning import coarsen, to_bins
+from aislecast.models.binning import coarsen, to_bins, upper_limit
 from aislecast.models.blocks import Block
 from aislecast.models.boosting import BoostedModel, BoostedTrees, fit_together, latest_stage
+from aislecast.models.export import export_trees
 from aislecast.models.losses import Pinball, Squared, Tweedie
 from aislecast.models.settings import BoostingSettings
 from aislecast.models.trees import draws_for
-from tests.support import assert_same_rows, to_pandas
+from tests.support import assert_same_rows, forecast_from_export, to_pandas
 
 FEATURES = ["level", "weekday", "discount", "noise"]
-QUICK = BoostingSettings(n_rounds=20, learning_rate=0.2, max_leaves=7, min_rows_per_leaf=40)
+QUICK = BoostingSettings(
+    n_rounds=20, learning_rate=0.2, max_leaves=7, max_depth=3, min_rows_per_leaf=40
+)
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +92,54 @@ def test_overlapping_trees_fit_as_well_as_trees_grown_one_by_one(rows, demand):
     assert _deviance(demand.units, forecasts) == pytest.approx(expected, rel=0.02)
 
 
+def test_overlapping_trees_fit_as_well_at_the_shipped_settings(rows, demand):
+    shipped = BoostingSettings(n_rounds=60)
+    overlapping, one_by_one = (
+        _deviance(demand.units, _forecasts(BoostedTrees(settings, FEATURES).fit(rows), demand))
+        for settings in (shipped, replace(shipped, trees_per_pass=1))
+    )
+    assert overlapping == pytest.approx(one_by_one, rel=0.02)
+
+
+def test_missing_values_join_the_side_that_they_resemble(spark):
+    values = [(value, 1 if value == 0 else 5) for value in [0.0, 1.0, None] * 50]
+    stump = BoostingSettings(Squared(), 1, 1.0, 2, 10, row_fraction=1)
+    model = BoostedTrees(stump, ["x"]).fit(spark.createDataFrame(values, "x double, units int"))
+    np.testing.assert_allclose(model.ensemble.forecast(np.array([[0], [1], [np.nan]])), [1, 5, 5], 1e-5)
+
+
+def test_a_penalty_shrinks_the_leaf_values(spark):
+    values = spark.createDataFrame([(0.0, 2), (1.0, 6)] * 50, "x double, units int")
+    stump = BoostingSettings(Squared(), 1, 1.0, 2, 10, row_fraction=1, leaf_penalty=50)
+    model = BoostedTrees(stump, ["x"]).fit(values)
+    np.testing.assert_allclose(model.ensemble.forecast(np.array([[0], [1]])), [3, 5])
+
+
+def test_trees_without_a_depth_limit_are_exported_whole(spark, rows, demand, tmp_path):
+    settings = replace(QUICK, max_leaves=63, max_depth=None, significant_bits=3)
+    model = BoostedTrees(settings, FEATURES).fit(rows)
+    trees = export_trees(spark, model.ensemble, str(tmp_path)).orderBy("tree").collect()
+    assert [tree.tree for tree in trees] == list(range(1, 21)) and trees[0].features == FEATURES
+    assert max(tree.depth for tree in trees) > 6 and max(tree.n_leaves for tree in trees) == 63
+    unseen = demand[FEATURES] * 1.07 - 0.5
+    np.testing.assert_allclose(forecast_from_export(trees, unseen), _forecasts(model, unseen))
+
+
+@pytest.mark.parametrize("value", [0.0, 0.3, 1.0, 1234.5, -0.3, -8.0])
+def test_an_exported_threshold_is_the_last_double_of_its_bin(value):
+    (edge,) = coarsen([value], 12)
+    limit = upper_limit(edge, 12)
+    assert (coarsen([limit, np.nextafter(limit, np.inf)], 12) <= edge).tolist() == [True, False]
+
+
+def test_models_that_share_rows_equal_models_trained_apart(model, rows, demand):
+    early = BoostedTrees(QUICK, FEATURES).fit(rows.where("level < 12"))
+    segment = (F.col("level") >= 12).cast("int")
+    shared = fit_together(rows, segment, [QUICK] * 3, FEATURES, learners=[[0, 1, 2], [1, 2]])
+    for trained, alone in zip(shared, [early, model, model]):
+        np.testing.assert_allclose(_forecasts(trained, demand), _forecasts(alone, demand), rtol=1e-4)
+
+
 def test_the_loss_falls_from_the_mean_with_every_tree(model, demand):
     staged = model.ensemble.staged_forecasts(demand[FEATURES].to_numpy(), range(21))
     np.testing.assert_allclose(staged[:, 0], demand.units.mean())
@@ -96,7 +147,7 @@ def test_the_loss_falls_from_the_mean_with_every_tree(model, demand):
 
 
 def test_trees_keep_to_their_limits(model, demand):
-    bins = to_bins(coarsen(demand[FEATURES].to_numpy().T), model.ensemble.edges)
+    bins = to_bins(coarsen(demand[FEATURES].to_numpy().T, 12), model.ensemble.edges)
     sizes = [np.bincount(tree.leaf_of(bins)) for tree in model.ensemble.trees]
     assert len(sizes) == QUICK.n_rounds
     assert max(map(len, sizes)) == QUICK.max_leaves

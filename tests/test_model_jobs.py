@@ -1,5 +1,7 @@
 """The jobs that train models, judged on held-out days or against dense linear algebra."""
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,7 +15,17 @@ from aislecast.operators.features import MODEL_FEATURES, feature_panel
 from aislecast.queries import features_sql, models
 from aislecast.schema import SUMMARY_LEVELS
 from aislecast.sources.tables import RetailTables
-from tests.support import assert_same_rows, run_sql, to_pandas
+from tests.support import (
+    assert_same_rows,
+    day,
+    forecast_from_export,
+    make_calendar,
+    make_frame,
+    make_history,
+    run_sql,
+    select,
+    to_pandas,
+)
 
 KEY = ["item_store", "date"]
 TINY = BoostingSettings(n_rounds=8, learning_rate=0.25, max_leaves=4, min_rows_per_leaf=10)
@@ -27,6 +39,12 @@ def _split(folder: str, days_back: int = 28) -> tuple[pd.DataFrame, pd.DataFrame
     return matrix[days_left >= days_back], test.reset_index(drop=True)
 
 
+@cache
+def _holdout(job, spark, folder: str) -> pd.DataFrame:
+    """A job's rows by series and date. Tests share them, so that its model is trained once."""
+    return to_pandas(job(spark, folder), KEY)
+
+
 def _rmsse(train: pd.DataFrame, test: pd.DataFrame, forecast: pd.Series) -> pd.Series:
     scale = (train.groupby("item_store").units.diff() ** 2).groupby(train.item_store).mean()
     mse = ((test.units - forecast) ** 2).groupby(test.item_store).mean()
@@ -49,7 +67,7 @@ def test_models_beat_repeating_four_weeks_earlier(spark, request, chain, bound,
     """The awkward chain has no margin: one of its few series repeats itself exactly."""
     folder = request.getfixturevalue(chain)
     train, test = _split(folder)
-    result = to_pandas(job(spark, folder), KEY)
+    result = _holdout(job, spark, folder)
     assert result[[*KEY, "units"]].equals(test[[*KEY, "units"]])
     assert np.isfinite(result.forecast).all() and result.forecast.min() >= 0
     naive = _rmsse(train, test, test.lag_28).mean()
@@ -183,8 +201,36 @@ def test_accuracy_holds_at_every_cutoff(spark, folder):
         assert scores.rmsse.mean() < 0.9 * scores.naive_rmsse.mean()
 
 
-def test_explaining_factors_multiply_to_the_forecast(spark, folder):
-    result = to_pandas(models.forecast_explanations(spark, folder))
+def test_the_exported_trees_forecast_the_holdout_without_the_library(spark, small):
+    train, test = _split(small)
+    trees = models.model_export(spark, small).collect()
+    assert len(trees) == 500 and max(tree.depth for tree in trees) > 6
+    assert trees[0].start_forecast == pytest.approx(train.units.mean())
+    naive = _rmsse(train, test, test.lag_28).mean()
+    assert _rmsse(train, test, forecast_from_export(trees, test)).mean() < 0.85 * naive
+
+
+def test_every_launch_is_forecast_for_its_first_days(spark, medium):
+    launch_days = """
+        SELECT item_store, date, (date - launch + 1)::INT AS days_on_sale, units
+        FROM (
+            SELECT item_store, min(date) AS launch
+            FROM winners SEMI JOIN sell_prices USING (item_id, store_id)
+            ANTI JOIN series USING (item_store) GROUP BY ALL
+        ) JOIN calendar ON date - launch BETWEEN 0 AND 27 LEFT JOIN winners USING (item_store, date)
+    """
+    expected = select(launch_days, medium).sort_values(KEY, ignore_index=True)
+    result = to_pandas(models.launch_forecast(spark, medium), KEY)
+    pd.testing.assert_frame_equal(result.drop(columns="forecast"), expected)
+    assert np.isfinite(result.forecast).all() and result.forecast.min() >= 0
+    reported = result.dropna()
+    assert 0.4 < reported.forecast.sum() / reported.units.sum() < 2
+
+
+def test_explaining_factors_multiply_to_the_published_forecast(spark, folder):
+    result = to_pandas(models.forecast_explanations(spark, folder), KEY)
+    published = _holdout(models.tweedie_forecast, spark, folder)
+    np.testing.assert_allclose(result.forecast, published.forecast)
     factors = result.filter(like="_factor")
     np.testing.assert_allclose(result.typical_forecast * factors.prod(axis=1), result.forecast)
     assert np.log(factors).std().idxmax() == "recent_sales_factor"
@@ -195,7 +241,7 @@ def test_intervals_are_coherent_and_cover_the_actuals(spark, medium):
     _assert_levels_add_up(result)
     assert (np.diff(result[["p05", "p25", "p50", "p75", "p95"]], prepend=0) >= 0).all()
     coverage = result.units.between(result.p05, result.p95).groupby(result.level).mean()
-    assert coverage.between(0.75, 1).all() and 0.85 < coverage.item_store < 0.97
+    assert coverage.between(0.82, 0.97).all() and 0.87 < coverage.item_store < 0.95, coverage
     widths = (result.p95 - result.p05).groupby(result.level).sum()
     assert widths.total < widths.state_id < widths.store_id < widths.item_store
 
@@ -227,7 +273,7 @@ def test_learned_reconciliation_equals_the_dense_formula(spark, awkward):
     precision = np.linalg.inv(covariance * (1 - shrinkage * off_diagonal) + floor)
     leaves = nodes[nodes.level == "item_store"]
     summing = np.array([leaves[node.level] == node.member for node in nodes.itertuples()])
-    base = np.array([[day["base_forecast"] for day in days] for days in nodes.days])
+    base = np.array([[entry["base_forecast"] for entry in days] for days in nodes.days])
     weighted = summing.T @ precision
     expected = summing @ np.linalg.solve(weighted @ summing, weighted @ base)
 
@@ -235,3 +281,29 @@ def test_learned_reconciliation_equals_the_dense_formula(spark, awkward):
     result = level_models.reconcile_by_covariance(members, SUMMARY_LEVELS, non_negative=False)
     reconciled = to_pandas(result, ["level", "member", "date"]).forecast
     np.testing.assert_allclose(reconciled, expected.ravel(), atol=1e-7)
+
+
+def test_the_errors_of_every_training_day_are_kept(spark):
+    history = make_history(spark, {"tea": [n % 5 for n in range(500)]})
+    prices = make_frame(spark, [], "store_id string, item_id string, wm_yr_wk long, sell_price double")
+    panel = feature_panel(history, make_calendar(spark, 500), prices)
+    members = level_models.forecast_every_level(panel, day(472), TINY, ["total"])
+    assert [len(row.errors) for row in members.collect()] == [444, 444]
+    assert level_models.reconcile_by_covariance(members, ["total"]).count() == 2 * 28
+
+
+def test_thousands_of_stores_are_reconciled(spark, monkeypatch):
+    """With equal, unrelated errors a store and its only series meet halfway. The total's gap is
+    then shared with the stores, which are each twice as sure as it is."""
+    monkeypatch.setattr(level_models, "estimate_shrinkage", lambda members: 1.0)
+    stores = [f"S{n}" for n in range(6000)]
+    given = [("total", "all", 24_000.0), *[("store_id", store, 4.0) for store in stores]]
+    given += [("item_store", store, 2.0) for store in stores]
+    members = make_frame(
+        spark,
+        [(level, name, name, [1.0, -1.0], [(day(1), 0, base)]) for level, name, base in given],
+        """level string, member string, store_id string, errors array<double>,
+        days array<struct<date date, units long, base_forecast double>>""",
+    ).withColumns(dict.fromkeys(["state_id", "cat_id", "dept_id"], F.lit("any")))
+    result = to_pandas(level_models.reconcile_by_covariance(members, ["total", "store_id"]))
+    np.testing.assert_allclose(result.forecast[result.level != "total"], 3 + 6000 / 6002)
