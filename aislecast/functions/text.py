@@ -32,6 +32,12 @@ def plain_number(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double"))
 
 
+def plain_text(number: Column) -> Column:
+    """A double as text that :func:`plain_number` reads, which rules out an exponent."""
+    text = number.cast("string")
+    return F.when(text.contains("E"), F.format_string("%.30f", number)).otherwise(text)
+
+
 def whole_number(text: Column) -> Column:
     """Plain decimal text without a fraction as a long, else null."""
     return F.regexp_extract(text, _WHOLE_DECIMAL, 1).try_cast("long")

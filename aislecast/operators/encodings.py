@@ -73,6 +73,23 @@ def encode_by_date(history: History, ids: Sequence[str] = ENCODED_IDS) -> DataFr
     return add_target_encodings(with_member_means(history, ids), ids)
 
 
+def encode_long(rows: DataFrame, ids: Sequence[str], target: str = "units") -> DataFrame:
+    """Add ``te_<id>`` to any table with a ``date``: the mean ``target`` on strictly earlier dates.
+
+    Null targets are skipped, and a row with a null id or date gets no encoding. Rows are summed per
+    member and date first, so a window holds one row per date however large the member is.
+    """
+    encoded = rows
+    for name in ids:
+        daily = rows.dropna(subset=[name, "date"]).groupBy(name, "date")
+        daily = daily.agg(F.sum(F.col(target).cast("double")), F.count(target))
+        total, count = (sum_before(value, [name], ["date"]) for value in ("_sum", "_count"))
+        mean = F.try_divide(total, count).alias(f"te_{name}")
+        means = daily.toDF(name, "date", "_sum", "_count").select(name, "date", mean)
+        encoded = encoded.join(means, [name, "date"], "left")
+    return encoded
+
+
 def encode_by_row(history: History, ids: Sequence[str] = ENCODED_IDS) -> DataFrame:
     """The daily panel with ``te_<id>``: the mean of earlier rows in (date, series) order.
 

@@ -11,10 +11,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aislecast.operators.encodings import ENCODED_IDS, add_target_encodings, with_member_means
+from aislecast.operators.encodings import (
+    ENCODED_IDS,
+    add_target_encodings,
+    encode_long,
+    with_member_means,
+)
 from aislecast.operators.history import History
-from aislecast.operators.prices import carried_forward, prices_within, with_listed_price
+from aislecast.operators.prices import (
+    carried_forward,
+    extra_price_features,
+    prices_within,
+    with_extra_price_columns,
+    with_listed_price,
+)
 from aislecast.schema import HORIZON_DAYS, LAG_DAYS, ROLLING_DAYS, SERIES, SNAP_COLUMNS
+from aislecast.storage import checkpoint
 
 PRICE_WINDOW_DAYS = 28
 
@@ -91,9 +103,13 @@ def price_ratio(price: str) -> Column:
 
 
 def add_price_features(panel: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the week's ``listed_price``, ``sell_price`` carried over gaps, and ``price_ratio``."""
+    """Add the week's ``listed_price``, ``sell_price`` carried over gaps, and ``price_ratio``.
+
+    Any extra columns of ``prices`` come along as they are listed for the week.
+    """
     return (
         with_listed_price(panel, prices)
+        .transform(with_extra_price_columns, prices)
         .withColumn("sell_price", carried_forward("listed_price"))
         .withColumn("price_ratio", price_ratio("sell_price"))
     )
@@ -146,6 +162,19 @@ def build_features(
     return drop_warmup(feature_panel(history, calendar, prices, encoded))
 
 
+def build_revenue_features(
+    sold: DataFrame, prices: DataFrame, encoded: Sequence[str] = ENCODED_IDS
+) -> tuple[DataFrame, list[str]]:
+    """A training table with the target ``revenue`` from sparse daily sales, and its feature names.
+
+    ``sold`` has one row per series and reported date, with its ids, retail week and ``units``.
+    """
+    priced = add_price_features(sold, prices).drop("listed_price", "price_ratio")
+    rows = checkpoint(priced.withColumn("revenue", F.col("units") * F.col("sell_price")))
+    names = [*extra_price_features(prices), *[f"te_{name}" for name in encoded]]
+    return encode_long(rows, encoded, "revenue"), names
+
+
 def split_by_time(
     rows: DataFrame, horizon: int = HORIZON_DAYS, last_date: datetime.date | None = None
 ) -> Split:

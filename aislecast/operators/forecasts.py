@@ -34,8 +34,12 @@ def span_of(forecasts: DataFrame) -> Span:
 
 
 def distinct_forecasts(forecasts: DataFrame, *columns: str) -> DataFrame:
-    """Run, series, date, forecast and ``columns``, with copies of a row counted once."""
-    return forecasts.select(RUN, SERIES, "date", "forecast", *columns).distinct()
+    """Run, series, date, forecast and ``columns``, with copies of a row counted once.
+
+    The rows are left partitioned by series, as the joins and windows that follow need them.
+    """
+    rows = forecasts.select(RUN, SERIES, "date", "forecast", *columns)
+    return rows.repartition(SERIES).distinct()
 
 
 def within(forecasts: DataFrame, history: History) -> DataFrame:

@@ -20,6 +20,7 @@ from aislecast.functions.keys import series_key
 from aislecast.functions.text import quoted_name
 from aislecast.operators.skew import task_count
 from aislecast.schema import HIERARCHY_IDS, HORIZON_DAYS, SERIES, WARMUP_DAYS
+from aislecast.storage import checkpoint
 
 DAY_PREFIX = "d_"
 
@@ -141,6 +142,20 @@ class History:
         units = F.concat("units", F.array_repeat(F.lit(0), len(added)))
         return History(self.series.withColumn("units", units), self.days + added)
 
+    def merged_with(self, sold: DataFrame, calendar: DataFrame) -> History:
+        """With the units in ``sold``, one row per series and date, and extended to its last date.
+
+        Other series and earlier dates are ignored. A new day without a row sold 0.
+        """
+        own = sold.join(self.series.select(SERIES), SERIES, "left_semi")
+        by_date = F.map_from_entries(F.collect_list(F.struct("date", "units"))).alias("sold")
+        reported = checkpoint(own.groupBy(SERIES).agg(by_date, F.max("date").alias("last")))
+        longer = self.extended_to(reported.agg(F.max("last")).first()[0], calendar)
+        dates = array_literal(longer.dates, "date")
+        units = F.zip_with(dates, "units", lambda date, old: F.coalesce(F.col("sold")[date], old))
+        merged = longer.series.join(reported.hint("merge"), SERIES, "left").withColumn("units", units)
+        return longer.with_series(checkpoint(merged.select(*self.series.columns)))
+
     def holdout(self, horizon: int = HORIZON_DAYS) -> History:
         """Only the last ``horizon`` days."""
         return self.at(range(self.holdout_start(horizon), len(self.days)))

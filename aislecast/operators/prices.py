@@ -6,8 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislecast.functions.keys import series_key
+from aislecast.functions.text import quoted_name
 from aislecast.schema import SERIES
 
+PRICE_COLUMNS = ("store_id", "item_id", "wm_yr_wk", "sell_price")
+
+# Extra columns of a price table whose names start like this are model features.
+FEATURE_PREFIX = "price_"
+
+# Names that the library gives to columns of its own, so that no extra column can have them.
+_DERIVED_COLUMNS = ("listed_price", "price_list", "price_ratio")
+
+
+def extra_price_columns(prices: DataFrame) -> list[str]:
+    """The columns that a price table has beyond its keys and ``sell_price``."""
+    return [n for n in prices.columns if n.lower() not in (*PRICE_COLUMNS, *_DERIVED_COLUMNS)]
+
+
+def extra_price_features(prices: DataFrame) -> list[str]:
+    """The extra columns that a model should learn from."""
+    return [name for name in extra_price_columns(prices) if name.startswith(FEATURE_PREFIX)]
+
 
 def prices_within(prices: DataFrame, weeks: Collection[int]) -> DataFrame:
     """The price rows from the least to the greatest of ``weeks``; the range reaches the scan."""
@@ -44,6 +63,24 @@ def with_listed_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def with_extra_price_columns(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the extra columns of the row with the week's highest price; null if none is listed.
+
+    A column that ``rows`` already has stays as it is.
+    """
+    taken = {name.lower() for name in rows.columns}
+    extras = [quoted_name(n) for n in extra_price_columns(prices) if n.lower() not in taken]
+    if not extras:
+        return rows
+    best = F.max(F.struct("sell_price", F.struct(*extras).alias("extras")))["extras"]
+    weekly = prices.dropna(subset="wm_yr_wk").groupBy(series_key(), "wm_yr_wk")
+    entries = F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", "_extras"))).alias("_extras")
+    lists = weekly.agg(best.alias("_extras")).groupBy(SERIES).agg(entries)
+    joined = rows.join(lists.hint("shuffle_hash"), SERIES, "left")
+    of_week = joined.withColumn("_extras", F.col("_extras")[F.col("wm_yr_wk")])
+    return of_week.select("*", "_extras.*").drop("_extras")
+
+
 def carried_forward(price: str, keys: Sequence[str] = (SERIES,), order: str = "date") -> Column:
     """A row's price, else the latest earlier one of its series; null before the first."""
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

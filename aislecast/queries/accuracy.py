@@ -20,7 +20,8 @@ def accuracy_export(spark: SparkSession, data_dir: str, output: str | None = Non
     """Score every series of each run on the holdout, and write a CSV per run under ``output``."""
     tables = RetailTables(spark, data_dir)
     scores = checkpoint(accuracy.score_runs(tables.forecasts, tables.history))
-    ReportFolder(spark, output or work_folder(spark, "reports")).write_accuracy(scores)
+    reports = ReportFolder(spark, output or work_folder(spark, "reports"))
+    reports.write_accuracy(scores, tables.forecasts)
     return scores.select(RUN, SERIES, "n_days", "scale", "rmsse")
 
 

@@ -91,6 +91,37 @@ SALES_FILE_CHECKS = f"{_DELIVERIES} FROM sales_checks"
 CALENDAR_FILE_CHECKS = f"{_DELIVERIES} FROM calendar_checks"
 PRICE_FILE_CHECKS = f"{_DELIVERIES} FROM price_checks"
 
+TIMELINE_CHECKS = f"""{_DELIVERIES},
+calendar_rows AS (
+    SELECT delivery_id, line_no, max(text) FILTER (name = 'd') AS label,
+           max(text) FILTER (name = 'date') AS written,
+           CASE WHEN regexp_full_match(written, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN try_cast(written AS DATE) END AS date
+    FROM entries WHERE file_name = 'calendar.csv' GROUP BY delivery_id, line_no
+),
+first_rows AS (
+    SELECT delivery_id, label AS name, date FROM calendar_rows
+    QUALIFY row_number() OVER (PARTITION BY delivery_id, label ORDER BY line_no) = 1
+),
+findings AS (
+    SELECT delivery_id, name, date FROM headers LEFT JOIN first_rows USING (delivery_id, name)
+    WHERE file_name = 'sales_train_validation.csv' AND starts_with(name, 'd_')
+    UNION ALL BY NAME SELECT delivery_id, written FROM calendar_rows WHERE date IS NULL
+    UNION ALL BY NAME SELECT DISTINCT delivery_id FROM delivery_lines
+)
+SELECT delivery_id, count(name)::INT AS day_columns, count(written) AS unreadable_dates,
+       (count(name) - count(date))::INT AS undated_days,
+       min(date) AS first_date, max(date) AS last_date,
+       (count(date) - count(DISTINCT date))::INT AS repeated_dates,
+       coalesce(last_date - first_date + 1 - count(DISTINCT date), 0)::INT AS missing_dates,
+       CASE WHEN day_columns = 0 THEN 'no_day_columns'
+            WHEN unreadable_dates > 0 THEN 'unreadable_dates'
+            WHEN undated_days > 0 THEN 'undated_days'
+            WHEN repeated_dates > 0 THEN 'repeated_dates'
+            WHEN missing_dates > 0 THEN 'missing_dates' END AS failed_rule
+FROM findings GROUP BY delivery_id
+"""
+
 ACCEPTED_DELIVERY_SALES = f"""{_DELIVERIES},
 accepted AS (
     SELECT delivery_id FROM sales_checks WHERE failed_rule IS NULL

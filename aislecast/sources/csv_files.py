@@ -2,10 +2,14 @@
 
 import csv
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from aislecast.functions.text import quoted_name
+
 # Quotes inside a field are doubled, and white space around a field belongs to it.
 DIALECT = {
     "header": True,
@@ -27,6 +31,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, mode="overwrite")
 
 
+def has_line_breaks(*tables: DataFrame) -> bool:
+    """Whether some text of the tables spans lines, so that their CSV files cannot be split."""
+    texts = [
+        rows.select(F.concat_ws("", *[quoted_name(n) for n, kind in rows.dtypes if kind == "string"]))
+        for rows in tables
+    ]
+    return not reduce(DataFrame.union, texts).toDF("text").where(r"text RLIKE '[\r\n]'").isEmpty()
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names on the first line of a file, or of a folder's part files."""
     first_line = spark.read.text(path).first()
@@ -38,12 +51,14 @@ def read_csv(
     path: str,
     type_of: Callable[[str], DataType | None],
     multi_line: bool = False,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Read the columns for which ``type_of`` gives a type. Unreadable values are null.
 
     Spark binds a schema by position, so it is laid out in the order of the header, and part files
     with another header are refused. Of two equal names the first counts. ``multi_line`` allows line
-    breaks inside quotes, but then a file cannot be split between tasks.
+    breaks inside quotes, but then a file cannot be split between tasks. ``keep_others`` keeps the
+    remaining columns too, as text.
     """
     header = read_header(spark, path)
     fields, taken = {}, set()
@@ -54,4 +69,5 @@ def read_csv(
     schema = StructType([fields[position] for position in sorted(fields)])
     reader = spark.read.options(**DIALECT, nullValue=_NULL_MARKER, multiLine=multi_line)
     rows = reader.csv(path, schema=schema, enforceSchema=schema.names != header)
-    return rows.drop(*[name for name in schema.names if type_of(name) is None])
+    others = [name for name in schema.names if type_of(name) is None]
+    return rows.drop(*[name for name in others if not (keep_others and name in header)])

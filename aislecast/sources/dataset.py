@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
 
 from aislecast.errors import DataValidationError
-from aislecast.functions.text import plain_number, quoted_name
+from aislecast.functions.text import iso_date, plain_number, plain_text, quoted_name
 from aislecast.operators.history import DAY_PREFIX, History, day_columns, look_up_days, pack_days
+from aislecast.operators.prices import extra_price_features
 from aislecast.operators.sampling import check_fraction, sample_series
 from aislecast.schema import HIERARCHY_IDS, SERIES, SNAP_COLUMNS
 from aislecast.session import side_by_side
@@ -28,7 +29,7 @@ _SNAP_SPELLINGS = {f"snap_{state}": name for state, name in SNAP_COLUMNS.items()
 _COLUMN_TYPES = {
     SALES_FILE: dict.fromkeys(validation.REQUIRED_COLUMNS[SALES_FILE], StringType()),
     CALENDAR_FILE: {
-        "date": DateType(),
+        "date": StringType(),
         "d": StringType(),
         "wm_yr_wk": LongType(),
         "event_name_1": StringType(),
@@ -38,7 +39,7 @@ _COLUMN_TYPES = {
         "store_id": StringType(),
         "item_id": StringType(),
         "wm_yr_wk": LongType(),
-        "sell_price": DoubleType(),
+        "sell_price": StringType(),
     },
 }
 
@@ -50,6 +51,12 @@ class Dataset:
     history: History
     calendar: DataFrame
     prices: DataFrame
+    unreadable_dates: int = 0
+
+    def timeline(self) -> History:
+        """The history in date order. Unreadable, undated, repeated or missing days are refused."""
+        validation.check_timeline(self.history.days, self.unreadable_dates)
+        return self.history.dated()
 
     @property
     def n_series(self) -> int:
@@ -73,33 +80,52 @@ def read_dataset(
     folder: str,
     sample_fraction: float | None = None,
     multi_line: bool = False,
+    whole_units: bool = True,
 ) -> Dataset:
     """Read and validate sales, calendar, then prices, and stop at the first fault or missing file.
 
     Each of the three may be one file or a folder of part files. With ``sample_fraction``, whole
     series are drawn after all input has passed. ``multi_line`` allows line breaks inside quotes.
+    With ``whole_units``, units are bigint and a fraction is a fault; without, they are doubles.
     """
     if sample_fraction is not None:
         check_fraction(sample_fraction)
 
     sales = read_file(spark, folder, SALES_FILE, multi_line)
-    series = validated_series(sales)
+    series = validated_series(sales, whole_units)
     calendar = read_file(spark, folder, CALENDAR_FILE, multi_line)
     validation.check_calendar(calendar)
-    prices = read_file(spark, folder, PRICES_FILE, multi_line)
-    validation.check_prices(prices)
+    unreadable_dates = calendar.where(validation.is_unreadable_date(F.col("date"))).count()
+    calendar = calendar.withColumn("date", iso_date(F.col("date")))
+    prices = read_prices(spark, folder, multi_line)
 
     history = History(series, look_up_days(day_columns(sales.columns), calendar))
     logger.info("%s passed validation with %d day columns", folder, len(history.days))
     if sample_fraction is not None:
         history = sample_series(history, sample_fraction)
-    return Dataset(history, _one_row_per_date(calendar), prices)
+    return Dataset(history, _one_row_per_date(calendar), prices, unreadable_dates)
+
+
+def read_prices(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+    """The validated price file. A price that is no plain decimal, such as ``Inf``, is missing.
+
+    Extra columns are carried along: as numbers if they are model features, else as text.
+    """
+    prices = read_file(spark, folder, PRICES_FILE, multi_line)
+    validation.check_columns(PRICES_FILE, prices.columns)
+    numbers = {"sell_price": plain_number(F.col("sell_price"))}
+    for name in extra_price_features(prices):
+        value = F.col(quoted_name(name)).try_cast(DoubleType())
+        numbers[name] = F.when(F.abs(value) < float("inf"), value)
+    prices = prices.withColumns(numbers)
+    validation.check_prices(prices)
+    return prices
 
 
 def read_file(
     spark: SparkSession, folder: str, file_name: str, multi_line: bool = False
 ) -> DataFrame:
-    """The known columns of one of the three files. Day cells stay text until they are checked."""
+    """The useful columns of one of the three files. Units, dates and prices are still text."""
     path = f"{folder}/{file_name}"
     if not exists(spark, path):
         raise DataValidationError(file_name, "missing_file", f"there is no {path}")
@@ -108,31 +134,36 @@ def read_file(
         is_day = file_name == SALES_FILE and name.startswith(DAY_PREFIX)
         return StringType() if is_day else _COLUMN_TYPES[file_name].get(name)
 
-    rows = read_csv(spark, path, type_of, multi_line)
+    rows = read_csv(spark, path, type_of, multi_line, keep_others=file_name == PRICES_FILE)
     return rows.withColumnsRenamed(_SNAP_SPELLINGS) if file_name == CALENDAR_FILE else rows
 
 
-def validated_series(sales: DataFrame) -> DataFrame:
-    """Parse a wide sales file once into checked series rows.
-
-    Units are whole numbers unless some cell has a fraction, as goods sold by weight do.
-    """
+def validated_series(sales: DataFrame, whole_units: bool = True) -> DataFrame:
+    """Parse a wide sales file once into checked series rows, of whole units or of doubles."""
     validation.check_columns(SALES_FILE, sales.columns)
     series = checkpoint(pack_days(sales).withColumn("units", F.transform("units", plain_number)))
     units, seen = F.col("units"), Observation()
     cells = series.select(F.explode(units).alias("units"))
     fractions = F.count_if(units != F.rint(units)).alias("fractions")
     validation.check_cells(cells.observe(seen, fractions))
-    if seen.get["fractions"]:
+    if not whole_units:
         return series
+    if count := seen.get["fractions"]:
+        raise DataValidationError(SALES_FILE, "fractional_cells", f"found {count} in whole units")
     return series.withColumn("units", F.col("units").cast("array<bigint>"))
 
 
 def write_dataset(sales: DataFrame, calendar: DataFrame, prices: DataFrame, folder: str) -> None:
     """Export wide sales, calendar and prices as the files that :func:`read_dataset` reads."""
-    files = {SALES_FILE: sales, CALENDAR_FILE: calendar, PRICES_FILE: prices}
+    files = {SALES_FILE: sales, CALENDAR_FILE: calendar}
     writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in files.items()]
-    side_by_side(sales.sparkSession, *writes)
+    side_by_side(sales.sparkSession, *writes, partial(write_prices, prices, folder))
+
+
+def write_prices(prices: DataFrame, folder: str) -> None:
+    """Write the folder's price file, with prices as plain decimals."""
+    as_text = prices.withColumn("sell_price", plain_text(F.col("sell_price").cast("double")))
+    write_csv(as_text, f"{folder}/{PRICES_FILE}")
 
 
 def write_sales(history: History, folder: str) -> None:

@@ -88,6 +88,38 @@ class Deliveries:
         )
         return self._report(PRICES_FILE, counts, nonpositive_prices=F.col("nonpositive_prices") > 0)
 
+    def timeline_report(self) -> DataFrame:
+        """Per delivery, whether its sales days are dated and consecutive, and the first fault.
+
+        A day column takes its date from the first calendar row with its label.
+        """
+        date = _field("date")
+        labels = checkpoint(
+            self._records(CALENDAR_FILE, *_positions("d", "date"))
+            .groupBy(DELIVERY, _field("d").alias("d"))
+            .agg(
+                F.min_by(iso_date(date), "line_no").alias("date"),
+                F.count_if(validation.is_unreadable_date(date)).alias("unreadable"),
+            )
+        )
+        columns = self._headers(SALES_FILE).select(DELIVERY, F.inline_outer(_days()))
+        dated = F.when(F.col("position").isNotNull(), F.col("date"))
+        n_columns, n_dated, n_dates = F.count("position"), F.count(dated), F.count_distinct(dated)
+        span = F.coalesce(F.datediff(F.max(dated), F.min(dated)) + 1, F.lit(0))
+        counts = columns.join(labels, [DELIVERY, "d"], "full").groupBy(DELIVERY)
+        counts = counts.agg(
+            n_columns.cast("int").alias("day_columns"),
+            F.coalesce(F.sum("unreadable"), F.lit(0)).alias("unreadable_dates"),
+            (n_columns - n_dated).cast("int").alias("undated_days"),
+            F.min(dated).alias("first_date"),
+            F.max(dated).alias("last_date"),
+            (n_dated - n_dates).cast("int").alias("repeated_dates"),
+            (span - n_dates).cast("int").alias("missing_dates"),
+        )
+        broken = [F.when(F.col(rule) > 0, rule) for rule in validation.TIMELINE_RULES]
+        without_days = F.when(F.col("day_columns") == 0, "no_day_columns")
+        return counts.withColumn("failed_rule", F.coalesce(without_days, *broken))
+
     def take_in(self) -> Intake:
         """Accept or reject each delivery as a whole, checking its sales, calendar, then prices."""
         reports = {

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.operators.features import build_features
 from aislecast.operators.history import History
+from aislecast.sources.csv_files import has_line_breaks
 from aislecast.sources.dataset import write_dataset
 from aislecast.storage import work_folder
 
@@ -28,6 +29,11 @@ class RetailTables:
         write_dataset(self.sales, self.calendar, self.prices, folder)
         return folder
 
+    @cached_property
+    def multi_line(self) -> bool:
+        """Whether the exported files have fields that span lines."""
+        return has_line_breaks(self.sales, self.calendar, self.prices)
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 

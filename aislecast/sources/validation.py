@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.errors import DataValidationError
-from aislecast.operators.history import day_columns
+from aislecast.functions.text import iso_date
+from aislecast.operators.history import Day, day_columns
 from aislecast.schema import HIERARCHY_IDS, SNAP_COLUMNS
 
 # The three files of a dataset, in the order they are checked, and the columns each must have.
@@ -19,6 +20,14 @@ REQUIRED_COLUMNS = {
     PRICES_FILE: ("store_id", "item_id", "wm_yr_wk", "sell_price"),
 }
 
+# The faults that would make a day vanish from a run or shift its lags, in the order of checking.
+TIMELINE_RULES = ("unreadable_dates", "undated_days", "repeated_dates", "missing_dates")
+
+
+def is_unreadable_date(text: Column) -> Column:
+    """Whether a calendar's date is there, but is no real day written ``yyyy-MM-dd``."""
+    return (text != "") & iso_date(text).isNull()
+
 
 def cell_faults(units: Column) -> list[Column]:
     """Aggregates, named for their rule, that count the faulty sales cells."""
@@ -65,6 +74,17 @@ def check_prices(prices: DataFrame) -> None:
     _refuse_faults(PRICES_FILE, prices, price_faults(F.col("sell_price")))
 
 
+def check_timeline(days: Sequence[Day], unreadable_dates: int = 0) -> None:
+    """Refuse sales days that are not each dated once, on consecutive dates, by a sound calendar."""
+    dates = [day.date for day in days if day.date]
+    span = (max(dates) - min(dates)).days + 1 if dates else 0
+    n_distinct = len(set(dates))
+    counts = unreadable_dates, len(days) - len(dates), len(dates) - n_distinct, span - n_distinct
+    for rule, count in zip(TIMELINE_RULES, counts):
+        if count:
+            raise DataValidationError(CALENDAR_FILE, rule, f"found {count}")
+
+
 def _refuse_faults(file_name: str, rows: DataFrame, faults: Sequence[Column]) -> None:
     for rule, count in rows.agg(*faults).first().asDict().items():
         if count:

@@ -3,11 +3,12 @@
 import pytest
 
 from aislecast.errors import DataValidationError
-from aislecast.sources.dataset import read_dataset
+from aislecast.plans.forecast_run import run_forecast
+from aislecast.sources.dataset import read_dataset, read_prices, write_prices
 from aislecast.sources.deliveries import Deliveries
 from aislecast.sources.tables import RetailTables
 from aislecast.sources.validation import CALENDAR_FILE, PRICES_FILE, SALES_FILE
-from tests.support import day
+from tests.support import day, make_frame
 
 IDS = "id,item_id,dept_id,cat_id,store_id,state_id"
 DAYS = "date,d,wm_yr_wk,snap_ca,snap_tx,snap_wi"
@@ -81,9 +82,54 @@ def test_a_sales_file_with_only_a_header_has_no_series(spark, tmp_path):
     assert dataset.n_series == 0 and dataset.sales.isEmpty()
 
 
-def test_fractional_units_are_kept(spark, tmp_path):
-    dataset = _read(spark, tmp_path, {SALES_FILE: f"{IDS},d_1,d_2\nx,tea,D,C,S,CA,0.5,2"})
+def test_the_type_of_units_is_the_callers_choice(spark, tmp_path):
+    by_weight = {SALES_FILE: f"{IDS},d_1,d_2\nx,tea,D,C,S,CA,0.5,2"}
+    dataset = _read(spark, tmp_path, by_weight, whole_units=False)
     assert [row.units for row in dataset.sales.orderBy("d").collect()] == [0.5, 2.0]
+    assert dict(_read(spark, tmp_path, {}, whole_units=False).sales.dtypes)["units"] == "double"
+    with pytest.raises(DataValidationError, match="fractional_cells"):
+        _read(spark, tmp_path, by_weight)
+
+
+def test_only_plain_decimals_are_prices_and_extra_columns_come_along(spark, tmp_path):
+    lines = ["S,tea,1,Inf,a,NaN", "S,tea,2,1e3,,2e-4", "S,tea,3,2.50,b,x"]
+    changes = {PRICES_FILE: "\n".join([f"{PRICES},shelf,price_gap", *lines])}
+    prices = _read(spark, tmp_path, changes).prices
+    assert [row[3:] for row in prices.collect()] == [
+        (None, "a", None),
+        (None, None, 0.0002),
+        (2.5, "b", None),
+    ]
+
+
+def test_very_small_and_large_prices_survive_an_export(spark, tmp_path):
+    rows = [("S", "tea", week, price) for week, price in enumerate([1.25e-5, 3e12, None])]
+    schema = "store_id string, item_id string, wm_yr_wk long, sell_price double"
+    write_prices(make_frame(spark, rows, schema), str(tmp_path))
+    assert read_prices(spark, str(tmp_path)).orderBy("wm_yr_wk").collect() == rows
+
+
+@pytest.mark.parametrize(
+    ("second_day", "rule"),
+    [
+        ("01/02/2024,d_2", "unreadable_dates"),
+        ("2024-02-30,d_2", "unreadable_dates"),
+        (",d_2", "undated_days"),
+        ("2024-01-02,d_3", "undated_days"),
+        ("2024-01-01,d_2", "repeated_dates"),
+        ("2024-01-03,d_2", "missing_dates"),
+    ],
+)
+def test_a_broken_timeline_stops_a_run_and_fails_a_delivery(spark, tmp_path, second_day, rule):
+    files = SOUND | {CALENDAR_FILE: f"{DAYS}\n2024-01-01,d_1,1,0,0,0\n{second_day},1,0,0,0"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    with pytest.raises(DataValidationError, match=rule):
+        run_forecast(spark, str(tmp_path), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+    lines = [(1, name, *line) for name in files for line in enumerate(files[name].split("\n"), 1)]
+    lines = make_frame(spark, lines, "delivery_id long, file_name string, line_no long, line string")
+    assert Deliveries(lines).timeline_report().first().failed_rule == rule
 
 
 def test_part_files_with_different_headers_are_refused(spark, tmp_path):

@@ -5,20 +5,27 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from aislecast.__main__ import main
 from aislecast.errors import DataValidationError, IncoherentForecastError
+from aislecast.models.boosting import BoostedTrees
 from aislecast.models.learner import Regressor, SeasonalNaive
 from aislecast.models.linear import LinearTweedie
+from aislecast.models.settings import BoostingSettings
 from aislecast.plans.forecast_run import run_forecast
-from aislecast.queries import ingest, runs
+from aislecast.plans.replan import replan
+from aislecast.queries import accuracy, ingest, runs, upkeep_sql
 from aislecast.sources.dataset import write_dataset
-from tests.support import select, to_pandas
+from aislecast.sources.tables import RetailTables
+from tests.support import copy_tables, run_sql, select, to_pandas
 
 KEY = ["item_store", "date"]
+QUICK = BoostingSettings(n_rounds=4, learning_rate=0.5, max_leaves=4)
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +135,48 @@ def test_only_coherent_runs_get_files(spark, awkward, tmp_path):
     expected = select("SELECT item_store, rmsse FROM scores WHERE run_name = 'vendor'", awkward)
     in_order = expected.sort_values("item_store", ignore_index=True)
     pd.testing.assert_frame_equal(_accuracy(tmp_path, "vendor"), in_order)
+
+
+def test_a_rerun_withdraws_an_incoherent_run_and_reports_on_an_unscored_one(spark, small, tmp_path):
+    output = tmp_path / "out"
+    runs.plan_publish(spark, small, str(output))
+    assert _parts(output, "levels", "legacy")
+    stateless = "SELECT * REPLACE (if(run_name = 'legacy', NULL, state_id) AS state_id)"
+    changed = run_sql(f"{stateless} FROM base_forecasts", small)
+    runs.plan_publish(spark, copy_tables(small, tmp_path / "in", base_forecasts=changed), str(output))
+    assert not list(output.glob("*/run=legacy"))
+    assert [part.read_text() for part in _parts(output, "accuracy", "outlook")] == ["item_store,rmsse\n"]
+
+
+@pytest.mark.parametrize("job", [runs.forecast_digest, accuracy.accuracy_export])
+def test_a_withdrawn_run_is_neither_kept_nor_read_back(spark, awkward, tmp_path, job):
+    output = tmp_path / "out"
+    job(spark, awkward, str(output))
+    rest = run_sql("FROM base_forecasts WHERE run_name <> 'vendor'", awkward)
+    rows = job(spark, copy_tables(awkward, tmp_path / "in", base_forecasts=rest), str(output))
+    assert rows.where("run_name = 'vendor'").isEmpty() and not list(output.glob("*/run=vendor"))
+    assert len(list(output.glob("*/run=*"))) == len(rest["run_name"].unique())
+
+
+def test_extra_price_columns_named_as_features_reach_the_model(spark, tables, tmp_path):
+    prices = tables.prices.withColumns({"price_level": F.col("sell_price"), "shelf": F.lit("top")})
+    write_dataset(tables.sales, tables.calendar, prices, f"{tmp_path}/in")
+    run = run_forecast(spark, f"{tmp_path}/in", f"{tmp_path}/out", learner=BoostedTrees(QUICK))
+    assert run.model.features[16:] == ("price_level",) and len(run.model.ensemble.edges[16]) > 10
+
+
+def test_a_replan_starts_from_the_merged_history_and_replaces_the_plan(spark, small, tmp_path):
+    plan = to_pandas(runs.replan_run(spark, small, str(tmp_path)), ["member", "date"])
+    merged = run_sql(upkeep_sql.REFRESHED_FEATURES, small).to_pandas().sort_values(KEY)
+    last_days, series = merged.groupby("item_store").tail(28), plan[plan.level == "item_store"]
+    assert series.naive_forecast.tolist() == last_days.units.tolist()
+    assert (series.date.min() - last_days.date.max()).days == 1
+    assert series.forecast.sum() == pytest.approx(series.naive_forecast.sum(), rel=0.3)
+    for measure in ("forecast", "expected_revenue"):
+        sums = plan.pivot_table(measure, "date", "level", aggfunc="sum")
+        np.testing.assert_allclose(sums.div(sums.total, axis=0), np.ones((28, 6)))
+
+    calendar = pq.read_table(f"{small}/calendar.parquet")
+    short = calendar.filter(pc.field("date") <= series.date.iloc[2])
+    tables = RetailTables(spark, copy_tables(small, tmp_path / "in", calendar=short))
+    assert replan(tables, f"{tmp_path}/plan", BoostedTrees(QUICK)).count() == len(plan) / 28 * 3
