@@ -44,11 +44,14 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder, and read that.
 
     Unlike a checkpoint, the table is compressed and its readers skip the columns they don't need.
+    It lies in a new folder of its own, which goes when the application ends.
     """
     spark = frame.sparkSession
     path = work_folder(spark, purpose)
     with releasing_shuffles(spark):
         frame.write.parquet(path)
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
 
 
