@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -45,14 +44,22 @@ class Block(NamedTuple):
         """The block with each model's ``trees`` added to its scores."""
         return self._replace(scores={n: self.score_after(n, trees[n]) for n in self.scores})
 
-    def bag(
-        self, start: float, share: float, *arrays: np.ndarray, dtype: type | None = None
-    ) -> list[np.ndarray]:
-        """The rows of ``arrays`` whose draw is within ``share`` after ``start``, wrapping at 1."""
-        wrapped, first, last = np.searchsorted(
-            self.draw, np.float32([start + (share - 1), start, start + share]), side="right"
-        )
-        return [np.concatenate([a[:wrapped], a[first:last]], dtype=dtype) for a in arrays]
+    def bag(self, start: float, share: float) -> Bag:
+        """The rows whose draw is within ``share`` after ``start``, wrapping at 1."""
+        limits = np.float32([start + (share - 1), start, start + share])
+        return Bag(*np.searchsorted(self.draw, limits, side="right").tolist())
+
+
+class Bag(NamedTuple):
+    """A block's rows before ``wrapped``, and those from ``first`` up to ``last``."""
+
+    wrapped: int
+    first: int
+    last: int
+
+    def of(self, values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        """The values of these rows."""
+        return np.concatenate([values[: self.wrapped], values[self.first : self.last]], out=out)
 
 
 class Step(NamedTuple):
@@ -65,18 +72,18 @@ class Step(NamedTuple):
 
     def statistics(self, block: Block, model: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each unfinished sapling's sums over its bag, at the scores of all trees before it."""
-        score = block.score_after(model, self.unapplied)
+        score, bins = block.score_after(model, self.unapplied), block.columns.astype(np.uint16)
         for position, sapling in enumerate(self.saplings):
             leaf_of_row = sapling.tree.leaf_of(block.columns)
             values = sapling.tree.leaf_values.astype(np.float32)
             if sapling.stage != Stage.GROWN:
-                bag = partial(block.bag, sapling.bag_start, self.settings.row_fraction)
-                slopes = self.settings.loss.derivatives(*bag(block.target, score))
+                bag = block.bag(sapling.bag_start, self.settings.row_fraction)
+                slopes = self.settings.loss.derivatives(bag.of(block.target), bag.of(score))
                 if sapling.stage == Stage.SPLITTING:
                     sizes = {feature: int(self.bin_counts[feature]) for feature in sapling.features}
-                    sums = _histogram(leaf_of_row, len(values), block.columns, sizes, bag, *slopes)
+                    sums = _histogram(leaf_of_row, len(values), bins, sizes, bag, *slopes)
                 else:
-                    (leaf,) = bag(leaf_of_row, dtype=np.intp)
+                    leaf = bag.of(leaf_of_row).astype(np.intp)
                     sums = np.stack([np.bincount(leaf, w, len(values)) for w in (*slopes, None)])
                 yield position, sums
             score += values.take(leaf_of_row)
@@ -133,7 +140,7 @@ def _histogram(
     n_leaves: int,
     bins: np.ndarray,
     sizes: Mapping[int, int],
-    bag: Callable[..., list[np.ndarray]],
+    bag: Bag,
     gradient: np.ndarray,
     hessian: np.ndarray,
 ) -> np.ndarray:
@@ -149,17 +156,19 @@ def _histogram(
     packed.real, packed.imag = gradient, hessian
     packed += unit
 
-    sums = {}
+    sums, cells_in_bag = {}, np.empty(len(packed), np.intp)
     for bundle in _bundles(sizes, len(gradient) // (_ROWS_PER_JOINT_CELL * n_leaves)):
         joint = np.zeros([n_leaves, *bundle.values()], dtype=np.complex128)
-        cell = leaf.astype(np.min_scalar_type(joint.size))
+        cell = leaf.astype(np.promote_types(np.min_scalar_type(joint.size), bins.dtype))
         for feature, size in bundle.items():
             cell *= size
             cell += bins[feature]
-        np.add.at(joint.reshape(-1), *bag(cell, dtype=np.intp), packed)
-        for feature, size in bundle.items():
-            joint = joint.reshape(n_leaves, size, -1)
+        np.add.at(joint.reshape(-1), bag.of(cell, cells_in_bag), packed)
+        *outer, innermost = bundle
+        for feature in outer:
+            joint = joint.reshape(n_leaves, bundle[feature], -1)
             sums[feature], joint = joint.sum(axis=2), joint.sum(axis=1)
+        sums[innermost] = joint
     side_by_side = np.hstack([sums[feature] for feature in sizes])
     rows = np.rint(side_by_side.real / unit)
     return np.stack([side_by_side.real - rows * unit, side_by_side.imag, rows])

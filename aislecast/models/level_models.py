@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.arrays import differences, elementwise_sum, mean_of, squared
@@ -217,8 +217,8 @@ def _solve_upper_members(gaps: DataFrame, covering: DataFrame, shrinkage: float)
 
     def substitute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = equations(batch)
-            pulls = (table[:, size:] - table[:, :size] @ solved) / batch["pivot"].to_numpy()[:, None]
+            table = equations(batch) / batch["pivot"].to_numpy()[:, None]
+            pulls = table[:, size:] - table[:, :size] @ solved
             yield batch.select(_MEMBER).append_column("pull", to_lists(pulls))
 
     known = pa.table({key: narrow[key] for key in _MEMBER} | {"pull": to_lists(solved[:-n_days])})

@@ -74,7 +74,10 @@ class Tree:
         return max(map(len, self.paths))
 
     def leaf_of(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf number of each row, by whole-column arithmetic on bytes instead of a walk."""
+        """The leaf number of each row, by whole-column arithmetic on bytes instead of a walk.
+
+        Two leaves of one parent have consecutive numbers, so their difference needs no product.
+        """
         leaves = self.leaves
         numbers = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
         reached = dict(zip(leaves.tolist(), numbers))
@@ -84,7 +87,11 @@ class Tree:
                 low, high = reached.pop(left), reached.pop(left + 1)
                 column = bins[feature]
                 is_right = column - np.uint8(1) >= threshold if null_right else column > threshold
-                reached[node] = low + is_right.view(np.uint8) * (high - low)
+                leaf = is_right.view(np.uint8).astype(numbers.dtype, copy=False)
+                if low.ndim or high.ndim:
+                    leaf *= high - low
+                leaf += low
+                reached[node] = leaf
         return np.broadcast_to(reached[0], bins.shape[1])
 
     def predict(self, bins: np.ndarray) -> np.ndarray:

@@ -105,7 +105,8 @@ def test_missing_values_join_the_side_that_they_resemble(spark):
     values = [(value, 1 if value == 0 else 5) for value in [0.0, 1.0, None] * 50]
     stump = BoostingSettings(Squared(), 1, 1.0, 2, 10, row_fraction=1)
     model = BoostedTrees(stump, ["x"]).fit(spark.createDataFrame(values, "x double, units int"))
-    np.testing.assert_allclose(model.ensemble.forecast(np.array([[0], [1], [np.nan]])), [1, 5, 5], 1e-5)
+    forecasts = model.ensemble.forecast(np.array([[0], [1], [np.nan]]))
+    np.testing.assert_allclose(forecasts, [1, 5, 5], rtol=1e-5)
 
 
 def test_a_penalty_shrinks_the_leaf_values(spark):
@@ -137,7 +138,7 @@ def test_models_that_share_rows_equal_models_trained_apart(model, rows, demand):
     segment = (F.col("level") >= 12).cast("int")
     shared = fit_together(rows, segment, [QUICK] * 3, FEATURES, learners=[[0, 1, 2], [1, 2]])
     for trained, alone in zip(shared, [early, model, model]):
-        np.testing.assert_allclose(_forecasts(trained, demand), _forecasts(alone, demand), rtol=1e-4)
+        np.testing.assert_allclose(_forecasts(trained, demand), _forecasts(alone, demand), 1e-4)
 
 
 def test_the_loss_falls_from_the_mean_with_every_tree(model, demand):
@@ -160,8 +161,8 @@ def test_each_tree_draws_its_share_of_rows_and_features():
     trees = [draws_for(number, 16, BoostingSettings()) for number in range(30)]
     for features, bag_start in trees:
         assert len(set(features)) == 13
-        assert len(set(block.bag(bag_start, 0.8, draws)[0])) == pytest.approx(800, abs=2)
-        assert block.bag(bag_start, 1, draws)[0].tolist() == draws.tolist()
+        assert len(set(block.bag(bag_start, 0.8).of(draws))) == pytest.approx(800, abs=2)
+        assert block.bag(bag_start, 1).of(draws).tolist() == draws.tolist()
     assert len({(bag_start, *features) for features, bag_start in trees}) == 30
 
 
