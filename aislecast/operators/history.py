@@ -153,8 +153,9 @@ class History:
         longer = self.extended_to(reported.agg(F.max("last")).first()[0], calendar)
         dates = array_literal(longer.dates, "date")
         units = F.zip_with(dates, "units", lambda date, old: F.coalesce(F.col("sold")[date], old))
-        merged = longer.series.join(reported.hint("merge"), SERIES, "left").withColumn("units", units)
-        return longer.with_series(checkpoint(merged.select(*self.series.columns)))
+        merged = longer.series.join(reported.hint("merge"), SERIES, "left")
+        merged = merged.withColumn("units", units).select(*self.series.columns)
+        return longer.with_series(checkpoint(merged))
 
     def holdout(self, horizon: int = HORIZON_DAYS) -> History:
         """Only the last ``horizon`` days."""

@@ -33,11 +33,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def has_line_breaks(*tables: DataFrame) -> bool:
     """Whether some text of the tables spans lines, so that their CSV files cannot be split."""
-    texts = [
-        rows.select(F.concat_ws("", *[quoted_name(n) for n, kind in rows.dtypes if kind == "string"]))
-        for rows in tables
-    ]
-    return not reduce(DataFrame.union, texts).toDF("text").where(r"text RLIKE '[\r\n]'").isEmpty()
+
+    def all_text(rows: DataFrame) -> DataFrame:
+        texts = [quoted_name(name) for name, kind in rows.dtypes if kind == "string"]
+        return rows.select(F.concat_ws("", *texts).alias("text"))
+
+    texts = reduce(DataFrame.union, map(all_text, tables))
+    return not texts.where(F.col("text").rlike(r"[\r\n]")).isEmpty()
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_ARCHIVE = f"{__package__}-tasks.zip"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHIPPING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -116,8 +118,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
     context = spark.sparkContext
-    if any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
+            path = f"{work_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
+            context.addPyFile(write_bytes(spark, path, _package_archive()))
+
+
+def _package_archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [(resources.files(__package__), __package__)]
@@ -127,8 +134,7 @@ def ship_package(spark: SparkSession) -> None:
                 pending += [(child, f"{name}/{child.name}") for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{work_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
-    context.addPyFile(write_bytes(spark, path, content.getvalue()))
+    return content.getvalue()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -4,7 +4,8 @@ import contextlib
 import datetime
 import io
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 from aislecast.operators.history import History
 from aislecast.queries.shared_sql import statement
 from aislecast.schema import HIERARCHY_IDS
+from aislecast.storage import shared_folder
 
 TABLES = (
     "calendar",
@@ -47,6 +50,30 @@ def copy_tables(source: str, folder: Path, **replaced: pa.Table) -> str:
     return str(folder)
 
 
+@contextlib.contextmanager
+def started_jobs(
+    spark: SparkSession, jobs: Iterable[Callable], folder: str
+) -> Iterator[dict[Callable, Future]]:
+    """The jobs' rows as futures. Small jobs mostly wait, so several run at once, each in a session
+    of its own. Streams take turns."""
+
+    def rows_of(job: Callable) -> pa.Table:
+        return job(spark.newSession(), folder).toArrow()
+
+    shared_folder(spark)
+    with ThreadPoolExecutor(3) as batches, ThreadPoolExecutor(1) as streams:
+        yield {
+            job: (streams if job.__name__.startswith("stream_") else batches).submit(rows_of, job)
+            for job in jobs
+        }
+
+
+def selected_values(request: pytest.FixtureRequest, test: Callable, name: str) -> list:
+    """The values of a test's parameter for which it is going to run."""
+    items = [item for item in request.session.items if item.function is test]
+    return list(dict.fromkeys(item.callspec.params[name] for item in items))
+
+
 def day(number: int) -> datetime.date:
     """The date of ``d_<number>`` in the histories that tests build. Day 1 is a Monday."""
     return datetime.date(2024, 1, 1) + datetime.timedelta(days=number - 1)
@@ -76,10 +103,10 @@ def make_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataF
     return spark.createDataFrame(pa.Table.from_pylist(named, layout), schema)
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")

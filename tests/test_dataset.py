@@ -128,8 +128,9 @@ def test_a_broken_timeline_stops_a_run_and_fails_a_delivery(spark, tmp_path, sec
         run_forecast(spark, str(tmp_path), f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
     lines = [(1, name, *line) for name in files for line in enumerate(files[name].split("\n"), 1)]
-    lines = make_frame(spark, lines, "delivery_id long, file_name string, line_no long, line string")
-    assert Deliveries(lines).timeline_report().first().failed_rule == rule
+    schema = "delivery_id long, file_name string, line_no long, line string"
+    delivery = Deliveries(make_frame(spark, lines, schema))
+    assert delivery.timeline_report().first().failed_rule == rule
 
 
 def test_part_files_with_different_headers_are_refused(spark, tmp_path):

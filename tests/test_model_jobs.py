@@ -283,10 +283,9 @@ def test_learned_reconciliation_equals_the_dense_formula(spark, awkward):
     np.testing.assert_allclose(reconciled, expected.ravel(), atol=1e-7)
 
 
-def test_the_errors_of_every_training_day_are_kept(spark):
+def test_the_errors_of_every_training_day_are_kept(spark, tables):
     history = make_history(spark, {"tea": [n % 5 for n in range(500)]})
-    prices = make_frame(spark, [], "store_id string, item_id string, wm_yr_wk long, sell_price double")
-    panel = feature_panel(history, make_calendar(spark, 500), prices)
+    panel = feature_panel(history, make_calendar(spark, 500), tables.prices)
     members = level_models.forecast_every_level(panel, day(472), TINY, ["total"])
     assert [len(row.errors) for row in members.collect()] == [444, 444]
     assert level_models.reconcile_by_covariance(members, ["total"]).count() == 2 * 28

@@ -64,7 +64,9 @@ def test_the_work_list_is_cut_before_its_shuffle(spark, small):
     assert re.search("WindowGroupLimit .* Partial", plan_of(finance.costliest_series(spark, small)))
 
 
-@pytest.mark.parametrize("job", [finance.financial_translation, accuracy.rmsse_scorecard], ids=_name)
+@pytest.mark.parametrize(
+    "job", [finance.financial_translation, accuracy.rmsse_scorecard], ids=_name
+)
 def test_forecast_rows_are_shuffled_once(spark, small, job):
     steps = plan_of(job(spark, small)).splitlines()
     scan = next(n for n, step in enumerate(steps) if "FileScan parquet [run_name" in step)

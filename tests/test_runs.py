@@ -143,9 +143,11 @@ def test_a_rerun_withdraws_an_incoherent_run_and_reports_on_an_unscored_one(spar
     assert _parts(output, "levels", "legacy")
     stateless = "SELECT * REPLACE (if(run_name = 'legacy', NULL, state_id) AS state_id)"
     changed = run_sql(f"{stateless} FROM base_forecasts", small)
-    runs.plan_publish(spark, copy_tables(small, tmp_path / "in", base_forecasts=changed), str(output))
+    later = copy_tables(small, tmp_path / "in", base_forecasts=changed)
+    runs.plan_publish(spark, later, str(output))
     assert not list(output.glob("*/run=legacy"))
-    assert [part.read_text() for part in _parts(output, "accuracy", "outlook")] == ["item_store,rmsse\n"]
+    (report,) = _parts(output, "accuracy", "outlook")
+    assert report.read_text() == "item_store,rmsse\n"
 
 
 @pytest.mark.parametrize("job", [runs.forecast_digest, accuracy.accuracy_export])

@@ -138,8 +138,8 @@ def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, medium, tmp_p
     for number, arrived in enumerate([reports[:-50], reports[-50:]]):
         pq.write_table(arrived, feed / f"{number}.parquet")
         result = job.catch_up(replay_feed(spark, str(feed), f"{tmp_path}/landing"))
-    written = [pq.read_metadata(path).num_rows for path in tmp_path.glob("**/version=1/*/*.parquet")]
-    assert 0 < sum(written) <= 2 * 50
+    written = tmp_path.glob("**/version=1/*/*.parquet")
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written) <= 2 * 50
     assert_same_rows(result, run_sql(JOBS[kind][1], medium))
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aislecast.operators.features import build_revenue_features
+from aislecast.operators.prices import PRICE_COLUMNS
 from aislecast.queries import accuracy, finance, hierarchy, profiles
 from tests.support import day, make_calendar, make_frame
 
@@ -20,9 +21,9 @@ PRICES += [("A", "jam", 0, 0.5), ("A", "jam", 1, None), ("B", "tea", 0, 1.0), ("
 # Run, series, day and forecast. "ties" and "halves" have sums that end in a half.
 FORECASTS = [("flat", series, n, 1.0) for series in UNITS for n in range(57, 85)]
 FORECASTS += [("gap", "tea__A", 57, None), ("gap", "tea__A", 58, 2.0)]
-FORECASTS += [("ties", "tea__A", 85, 1.25), ("ties", "jam__A", 85, 1.25), ("ties", "tea__B", 85, 1.5)]
+FORECASTS += [("ties", "tea__A", 85, 1.25), ("ties", "jam__A", 85, 1.25)]
 FORECASTS += [("halves", "tea__A", 85, 0.5), ("halves", "jam__A", 85, 0.5)] * 2
-FORECASTS += [("halves", "tea__B", 85, 0.5)]
+FORECASTS += [("ties", "tea__B", 85, 1.5), ("halves", "tea__B", 85, 0.5)]
 
 # Plan, level, member and forecast, all for one day.
 PLANS = [(1, "total", "all", 34.0), (1, "store_id", "A", 10.0), (1, "store_id", "B", None)]
@@ -46,14 +47,15 @@ def chain(spark, tmp_path_factory) -> str:
             {"id": series, **_ids(series), **{f"d_{n}": sold for n, sold in enumerate(units, 1)}}
             for series, units in UNITS.items()
         ],
-        "sell_prices": [dict(zip(["store_id", "item_id", "wm_yr_wk", "sell_price"], row)) for row in PRICES],
+        "sell_prices": [dict(zip(PRICE_COLUMNS, row)) for row in PRICES],
         "base_forecasts": [
-            dict(run_name=run, item_store=series, date=day(n), wm_yr_wk=(n - 1) // 7, forecast=units)
-            | _ids(series)
+            dict(run_name=run, item_store=series, forecast=units, **_ids(series))
+            | {"date": day(n), "wm_yr_wk": (n - 1) // 7}
             for run, series, n, units in FORECASTS
         ],
         "level_plans": [
-            dict(zip(["plan_id", "level", "member", "forecast"], row), date=day(85)) for row in PLANS
+            dict(zip(["plan_id", "level", "member", "forecast"], row), date=day(85))
+            for row in PLANS
         ],
     }
     for name, rows in tables.items():
