@@ -237,11 +237,13 @@ def test_explaining_factors_multiply_to_the_published_forecast(spark, folder):
 
 
 def test_intervals_are_coherent_and_cover_the_actuals(spark, medium):
+    """The total has only 28 days, and a true 90% interval covers 22 or more in 98% of cases."""
     result = to_pandas(models.coherent_forecast_intervals(spark, medium))
     _assert_levels_add_up(result)
     assert (np.diff(result[["p05", "p25", "p50", "p75", "p95"]], prepend=0) >= 0).all()
     coverage = result.units.between(result.p05, result.p95).groupby(result.level).mean()
-    assert coverage.between(0.82, 0.97).all() and 0.87 < coverage.item_store < 0.95, coverage
+    assert coverage.drop("total").between(0.84, 0.96).all() and 0.87 < coverage.item_store < 0.93
+    assert coverage.total >= 22 / 28
     widths = (result.p95 - result.p05).groupby(result.level).sum()
     assert widths.total < widths.state_id < widths.store_id < widths.item_store
 
