@@ -14,6 +14,7 @@ import numpy as np
 
 # An alignment passes an edit of up to this many words if as many equal words follow it.
 _RESYNC_WORDS = 3
+_WORDS_PER_COMPARISON = 256
 _SKIPS = sorted(np.ndindex(_RESYNC_WORDS + 1, _RESYNC_WORDS + 1), key=lambda s: (max(s), -min(s)))
 
 
@@ -39,6 +40,10 @@ class Alignment(NamedTuple):
         """One minus the edits per word of the longer span."""
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start, 1)
 
+    def grown_to(self, end: int, source_end: int, more_edits: int) -> "Alignment":
+        """The alignment with later ends, and the edits that it took to reach them."""
+        return Alignment(self.start, end, self.source_start, source_end, self.edits + more_edits)
+
 
 class _PrefixMaxima:
     """A Fenwick tree of the greatest (score, match) put at any place before a given one."""
@@ -68,7 +73,7 @@ def score_chains(
     A chain gains the length of its matches and pays ``gap_cost`` for each word between them, in
     either text. A match may follow another if it starts after that one's last seed starts, in both.
     """
-    lasts = [(m.start + m.length - seed_words, m.source_start + m.length - seed_words) for m in matches]
+    lasts = [(start + n - seed_words, source + n - seed_words) for start, source, n in matches]
     source_places = sorted({source for _, source in lasts})
     starting = [(match.start, False, n) for n, match in enumerate(matches)]
     ending = [(place, True, n) for n, (place, _) in enumerate(lasts)]
@@ -125,12 +130,12 @@ class Aligner:
         return [self._turn(mirror._extend(self._turn(self._extend(piece)))) for piece in pieces]
 
     def _equal_runs(self, match: Match) -> Iterator[Alignment]:
-        start, source_start, length = match
-        words = self.text[start : start + length], self.source[source_start : source_start + length]
-        unequal = np.flatnonzero(np.not_equal(*words)).tolist()
-        for low, high in zip([0, *(place + 1 for place in unequal)], [*unequal, length]):
+        here, there, length = match
+        unequal = self.text[here : here + length] != self.source[there : there + length]
+        breaks = np.flatnonzero(unequal).tolist()
+        for low, high in zip([0, *(place + 1 for place in breaks)], [*breaks, length]):
             if low < high:
-                yield Alignment(start + low, start + high, source_start + low, source_start + high, 0)
+                yield Alignment(here + low, here + high, there + low, there + high, 0)
 
     def _bridge(self, left: Alignment, run: Alignment) -> Alignment | None:
         overlap = max(left.end - run.start, left.source_end - run.source_start, 0)
@@ -140,30 +145,32 @@ class Aligner:
             self.text[left.end : run.start + overlap].tolist(),
             self.source[left.source_end : run.source_start + overlap].tolist(),
         )
-        joined = Alignment(left.start, run.end, left.source_start, run.source_end, left.edits + edits)
-        return joined if edits <= self.max_gap_edits and joined.identity >= self.min_identity else None
+        joined = left.grown_to(run.end, run.source_end, edits)
+        is_close = edits <= self.max_gap_edits and joined.identity >= self.min_identity
+        return joined if is_close else None
 
     def _extend(self, piece: Alignment) -> Alignment:
         """Grow to the right over equal words, and over small edits that equal words follow."""
-        while True:
-            ahead = self.text[piece.end : piece.end + 2 * _RESYNC_WORDS].tolist()
-            source_ahead = self.source[piece.source_end :][: 2 * _RESYNC_WORDS].tolist()
-            for skip, source_skip in _SKIPS:
-                edits = max(skip, source_skip)
-                needed = _RESYNC_WORDS if edits else 1
-                words = ahead[skip : skip + needed]
-                if len(words) == needed and words == source_ahead[source_skip : source_skip + needed]:
-                    break
-            else:
-                return piece
-            end, source_end = piece.end + skip, piece.source_end + source_skip
-            room = min(len(self.text) - end, len(self.source) - source_end, 256)
-            equal = self.text[end : end + room] == self.source[source_end : source_end + room]
-            run = int(equal.argmin()) or room
-            grown = piece._replace(end=end + run, source_end=source_end + run, edits=piece.edits + edits)
+        while skips := self._resynchronize(piece.end, piece.source_end):
+            here, there = piece.end + skips[0], piece.source_end + skips[1]
+            room = min(len(self.text) - here, len(self.source) - there, _WORDS_PER_COMPARISON)
+            run = int((self.text[here:][:room] == self.source[there:][:room]).argmin()) or room
+            grown = piece.grown_to(here + run, there + run, max(skips))
             if grown.identity < self.min_identity:
-                return piece
+                break
             piece = grown
+        return piece
+
+    def _resynchronize(self, here: int, there: int) -> tuple[int, int] | None:
+        """The fewest words to skip in the text and in its source to make them agree again."""
+        ahead = self.text[here : here + 2 * _RESYNC_WORDS].tolist()
+        source_ahead = self.source[there : there + 2 * _RESYNC_WORDS].tolist()
+        for skip, source_skip in _SKIPS:
+            needed = _RESYNC_WORDS if skip or source_skip else 1
+            words = ahead[skip : skip + needed]
+            if len(words) == needed and words == source_ahead[source_skip : source_skip + needed]:
+                return skip, source_skip
+        return None
 
     def _turn(self, piece: Alignment) -> Alignment:
         """The same alignment with both texts read backwards."""

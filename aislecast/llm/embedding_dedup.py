@@ -202,7 +202,7 @@ def _search_each_other(cosine: float, meeting: pa.Table) -> Columns:
 
 
 def _links(first: _Shard, second: _Shard, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each found pair once. A vector whose own search finds nothing can still be found by others."""
+    """Each found pair once. A vector that finds nothing itself can still be found by others."""
     has_found = np.zeros(len(first.ids), bool)
     for left, right in second.matches(first.exact, cosine):
         new = (left < right) | (first is not second)

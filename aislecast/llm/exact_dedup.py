@@ -101,7 +101,7 @@ class DedupIndex:
         depth = max(bucket.depth for bucket in before)
         cells = keys.select(F.shiftright("key", KEY_BITS - depth)).distinct().toArrow()[0]
         touched = {before[n] for n in np.unique(directory(before)[cells.to_numpy()])}
-        stored = self._read(touched)
+        stored = self._read([bucket.path for bucket in touched if bucket.path])
         loads = keys.drop("doc_id").unionByName(stored.select("key", "digest", "load")).distinct()
         untouched = [bucket for bucket in before if bucket not in touched]
 
@@ -116,7 +116,7 @@ class DedupIndex:
         listing = self.spark.createDataFrame(listing).coalesce(1)
         listing.write.mode("overwrite").parquet(self._directory_path(version))
 
-        entries = self._read(rewritten).select("key", "digest", "keep_id", "size")
+        entries = self._read([files]).select("key", "digest", "keep_id", "size")
         return keys.join(entries, ["key", "digest"]).select(
             "doc_id",
             "keep_id",
@@ -141,8 +141,7 @@ class DedupIndex:
             n_versions += 1
         return n_versions
 
-    def _read(self, buckets: Iterable[Bucket]) -> DataFrame:
-        paths = [bucket.path for bucket in buckets if bucket.path]
+    def _read(self, paths: list[str]) -> DataFrame:
         entries = self.spark.read.schema(_ENTRIES).parquet(*paths)
         return entries.withColumn("load", F.length("content").cast("long") + _BYTES_PER_ENTRY)
 

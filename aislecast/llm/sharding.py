@@ -106,7 +106,7 @@ class _Line:
         return reached == self.total
 
     def cuts(self, capacity: int, n_shards: int) -> list[int]:
-        """Cut at a capacity that fits, sharing the spare room instead of starving the last shard."""
+        """Cut at a capacity that fits, and share the spare room between the shards."""
         earliest = [self.total]
         for _ in range(n_shards - 1):
             earliest.append(self.cuts_around(earliest[-1] - capacity)[1])

@@ -25,6 +25,8 @@ _BLOCK_BYTES = 4 << 20
 _BYTES_PER_ROW = 32
 _RARITY_STEPS_PER_DOUBLING = 2
 _HASH_BITS = 56
+_QUESTIONS = "block long, owner long, keys binary, n binary"
+_ANSWERS = "block long, owner long, rarities binary"
 _SETS = (
     "doc_id long, size long, signature binary, n_private long, "
     "prefix array<long>, segments array<array<long>>"
@@ -45,8 +47,8 @@ def ordered_sets(
     n_blocks = max(task_count(texts), n_bytes // _BLOCK_BYTES)
     order = _Order(width, threshold, tuple(fragment_starts), n_blocks.bit_length())
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    asked = map_groups(blocks, ["block"], order.ask, "block long, owner long, keys binary, n binary")
-    answers = map_groups(asked, ["owner"], _answer, "block long, owner long, rarities binary")
+    asked = map_groups(blocks, ["block"], order.ask, _QUESTIONS)
+    answers = map_groups(asked, ["owner"], _answer, _ANSWERS)
     layout = arrow_schema(_SETS)
     both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return both.applyInArrow(

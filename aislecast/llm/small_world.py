@@ -34,7 +34,8 @@ class SmallWorld:
             entries = np.zeros(len(nodes), np.int32)
             for links in reversed(graph.layers):
                 n_members = np.count_nonzero(nodes < len(links))
-                found, cosines = graph._walk(links, vectors[nodes], entries, beam if n_members else 1)
+                width = beam if n_members else 1
+                found, cosines = graph._walk(links, vectors[nodes], entries, width)
                 entries = found[:, 0]
                 if n_members:
                     graph._connect(links, nodes[:n_members], found[:n_members], cosines[:n_members])
@@ -72,7 +73,7 @@ class SmallWorld:
     def _walk(
         self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Beam search in one layer: the best nodes for each query, best first, and their cosines."""
+        """Beam search in one layer: each query's best nodes, best first, and their cosines."""
         found = np.full((len(queries), beam), -1, np.int32)
         cosines = np.full(found.shape, -np.inf, np.float32)
         asking = np.arange(len(queries))

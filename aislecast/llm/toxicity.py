@@ -78,7 +78,7 @@ class ToxicityModel:
         Null and repeated labels follow ``labelled_texts``. Without labels, the grammar's own words
         and weights apply.
         """
-        labelled = labelled_texts(docs, labels, column)
+        labelled = _well_formed(labelled_texts(docs, labels, column))
         model = cls(_learn_insults(labelled, settings))
         logs = [F.round(F.log1p(name) / _HISTOGRAM_STEP) for name in ("evidence", "n_tokens")]
         cells = model._evidence(labelled, "label boolean").groupBy(*logs, "label").count()
@@ -88,11 +88,11 @@ class ToxicityModel:
         """``doc_id``, ``n_clauses`` (those matched), ``evidence``, and ``score`` from 0 to 1.
 
         Every row is scored by its whole text alone, repeated rows and null ids too. An empty or
-        null text has no evidence.
+        null text has no evidence. Bytes that are not UTF-8 are read as replacement characters.
         """
         base, per_evidence, per_length = self.curve
         logit = base + per_evidence * F.log1p("evidence") + per_length * F.log1p("n_tokens")
-        matched = self._evidence(texts_of(docs), "doc_id long")
+        matched = self._evidence(_well_formed(texts_of(docs)), "doc_id long")
         return matched.withColumn("score", 1 / (1 + F.exp(-logit))).drop("n_tokens")
 
     def match(self, texts: pa.Array) -> Columns:
@@ -146,6 +146,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return without_ids(docs, model.score(docs).where(F.col("score") >= threshold))
 
 
+def _well_formed(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", F.make_valid_utf8("text"))
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Words in lower case, with any apostrophes inside them, and the marks that shape a clause."""
     for pattern, plain in _PLAIN_MARKS.items():

@@ -16,7 +16,7 @@ CLASHING = (
     "score size shard slot group row key count item block start end words kept label id a.b".split()
 )
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f ", "one", "One TWO Élan  İΣ 😀", "x" * 5000, "a a " * 300]
+ODD_TEXTS = [None, "", " \t\r\n\v\f ", "one", "One\xa0TWO Élan  İΣ 😀", "x" * 5000, "a a " * 300]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -42,7 +42,8 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 def make_docs(spark: SparkSession, texts: Mapping[int, str | None] | list) -> DataFrame:
     """Documents with the given ids, or numbered from 0."""
-    return make_frame(spark, list(texts.items() if isinstance(texts, dict) else enumerate(texts)), SCHEMA)
+    rows = texts.items() if isinstance(texts, Mapping) else enumerate(texts)
+    return make_frame(spark, list(rows), SCHEMA)
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

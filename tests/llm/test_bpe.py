@@ -17,8 +17,9 @@ from tests.support import make_frame
 
 # Pieces of deliberately awkward text, made up for the test.
 PARTS = [
-    *"the The cat's I'LL don't 1234 ... -- é é ΟΔΟΣ İ ß 漢字 かな 😀 👩‍👩‍👧 \x00 \x1f ' < |> </w>".split(" "),
-    *[" ", " ", " ", "  ", "\n", "\r\n\t", " ", "\u0085", " ", "　", "́"],
+    *"the The cat's I'LL don't 1234 ... -- é ΟΔΟΣ İ ß 漢字 かな 😀 ' < |> </w>".split(),
+    *[" ", " ", " ", "  ", "\n", "\r\n\t", "\xa0", "\x85", " ", "\u3000"],
+    *["\x00", "\x1f", "\u200d", "e\u0301", "\u0301"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 

@@ -16,7 +16,7 @@ SCORED = ["the cat sat", "a dog", "ÇA", *ODD_TEXTS[:5]]
 
 
 def _decisions(text: str | None, depth: int):
-    """Each bit of a text with the bits before it in its byte, and the bytes before, latest first."""
+    """Each bit of a text with the earlier bits of its byte and the bytes before, latest first."""
     framed = b"\n" * depth + " ".join(words_of(text)).encode() + b"\n"
     for place in range(depth, len(framed)):
         bits = f"{framed[place]:08b}"

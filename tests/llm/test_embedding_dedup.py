@@ -36,7 +36,8 @@ def test_nearly_all_true_links_are_found_and_no_others(spark, vectors):
     assert (groups.n_links <= n_true).all() and groups.n_links.sum() % 2 == 0
     assert groups.n_links.sum() >= 0.98 * n_true.sum()
     assert groups.n_links[n_true == 1].mean() >= 0.98
-    assert (roots[groups.component_id] == roots).all() and (groups.component_id == roots).mean() > 0.99
+    assert (roots[groups.component_id] == roots).all()
+    assert (groups.component_id == roots).mean() > 0.99
     assert (groups.kept == (groups.vec_id == groups.component_id)).all()
     assert audits.n_vectors.sum() == len(np.unique(vectors, axis=0))
     assert (audits.beam > 1).all() and (audits.recall >= 0.97).all()
@@ -52,7 +53,8 @@ def test_the_graph_has_thinning_layers_of_bounded_degree(vectors):
 
 def test_odd_vectors_link_with_nothing_and_a_repeated_id_counts_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
-    usable = [[1.0, 0.0], [1e300, 1e298], [1e-310, 0.0], [1.0, 0.0], [0.0, 1.0], [1.0, 0.0, 0.0], [2.0]]
+    usable = [[1.0, 0.0], [1e300, 1e298], [1e-310, 0.0], [1.0, 0.0]]
+    usable += [[0.0, 1.0], [1.0, 0.0, 0.0], [2.0]]
     rows = [*enumerate(unusable + usable), (12, [1.0, 0.0]), (None, [1.0, 0.0])]
     groups = find_near_duplicates(with_clashes(make_frame(spark, rows, SCHEMA))).groups
     linked = {n: (n, 3, 12, n == 12) for n in range(12, 16)}

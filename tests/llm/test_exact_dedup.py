@@ -16,8 +16,9 @@ from aislecast.llm.exact_dedup import (
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, make_docs, prose, untidy
 from tests.support import make_frame
 
-VARIANTS = ["a b", "ab", "a\tb", "a  b", "A b", "a b", "😀 x", "😀x  ", prose(0, 100_000)]
-TEXTS = dict(enumerate([*ODD_TEXTS, *VARIANTS, *[prose(n % 70, 20) + " " * (n % 3) for n in range(200)]]))
+VARIANTS = ["a b", "ab", "a\tb", "a  b", "A b", "a\xa0b", "😀 x", "😀x  ", prose(0, 100_000)]
+COPIES = [prose(n % 70, 20) + " " * (n % 3) for n in range(200)]
+TEXTS = dict(enumerate([*ODD_TEXTS, *VARIANTS, *COPIES]))
 
 
 def _expected(texts: dict[int, str | None]) -> list[tuple]:

@@ -22,7 +22,8 @@ def _texts() -> list[str | None]:
     footer = [f"{prose(n + 500, n)} {prose(7, 60)}" for n in range(25)]
     tied = [" ".join(f"t{n}" for n in range(length)) for length in (8, 9, 11, 12)]
     long = [prose(8, 60_000), edited(prose(8, 60_000), 1, 100), prose(8, 30_000)]
-    texts = [*ODD_TEXTS * 2, "ONE", "one two", *drifting, *families, *few_words, *footer, *tied, *long]
+    texts = [*ODD_TEXTS * 2, "ONE", "one two"]
+    texts += [*drifting, *families, *few_words, *footer, *tied, *long]
     return random.Random(1).sample(texts, len(texts))
 
 

@@ -2,9 +2,7 @@
 
 import hashlib
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -34,9 +32,7 @@ def _write_tables(spark, docs, folder) -> str:
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_gives_the_rows_of_its_sql(spark, medium, job):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{medium}/documents.parquet").create_view("documents")
-        expected = pa.table(connection.sql(STATEMENTS[job]))
+    expected = run_sql(STATEMENTS[job], medium, ["documents"])
     assert_same_rows(job(spark, medium).select(*expected.column_names), expected)
 
 
@@ -81,7 +77,8 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_documents(spark, tmp_pat
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
 
     ids = [{row.doc_id for row in result.select("doc_id").collect()} for result in results]
-    assert [before - after for before, after in zip(ids, ids[1:4])] == [{11, None}, {0, 1, 10}, {14}]
+    dropped = [before - after for before, after in zip(ids, ids[1:4])]
+    assert dropped == [{11, None}, {0, 1, 10}, {14}]
     mixed, tokenizer = results[-2].collect(), Tokenizer.from_file(tokenizer_path())
     assert [row.text for row in mixed if row.doc_id == 13] == [planted[13]] * 3
     assert all(row.n_chars == len(row.text) for row in mixed)
@@ -90,4 +87,5 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_documents(spark, tmp_pat
 
 
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, _write_tables(spark, make_docs(spark, []), tmp_path)).isEmpty()
+    folder = _write_tables(spark, make_docs(spark, []), tmp_path)
+    assert corpus_pipeline.run(spark, folder).isEmpty()

@@ -57,7 +57,8 @@ def test_each_source_gives_its_target_and_repeats_evenly(mix):
     assert sources.target.sum() == pytest.approx(usage["size"].sum())
     assert sources.taken[["tiny", "blank", "unlisted"]].tolist() == [21, 0, 0]
     passes = (usage.target / usage.source_size).fillna(0)
-    assert usage.taken.between(np.floor(passes) * usage["size"], np.ceil(passes) * usage["size"]).all()
+    least, most = np.floor(passes) * usage["size"], np.ceil(passes) * usage["size"]
+    assert usage.taken.between(least, most).all()
 
 
 def test_blocks_and_documents_hold_the_taken_words(mix):

@@ -58,7 +58,8 @@ def test_coordinate_descent_reaches_the_least_hinge_objective():
     scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-12)
 
     def objective(model: np.ndarray) -> float:
-        return model @ model / 2 + np.maximum(1 - signs * (scaled @ model[:-1] + model[-1]), 0).sum()
+        margins = signs * (scaled @ model[:-1] + model[-1])
+        return model @ model / 2 + np.maximum(1 - margins, 0).sum()
 
     best = np.append(weights, bias)
     nearby = best + random.normal(scale=0.01, size=(2000, 7))

@@ -32,10 +32,6 @@ def _least_capacity(sizes: np.ndarray, n_shards: int) -> int:
     return best[-1]
 
 
-def _assert_slots_are_gapless(placed) -> None:
-    assert all(slots == list(range(len(slots))) for slots in placed.groupby("shard").slot.agg(sorted))
-
-
 @pytest.mark.parametrize("case", CASES)
 def test_the_largest_shard_is_the_least_possible(spark, monkeypatch, case):
     monkeypatch.setattr(sharding, "_GROUPS_AROUND_A_CUT", 3)
@@ -71,5 +67,6 @@ def test_the_job_balances_the_documents_without_python_tasks(spark, medium):
     encoded = placed.text.str.encode("utf-8")
     assert (placed["size"] == encoded.map(len) + 1).all()
     assert (placed.text_crc32 == encoded.map(zlib.crc32)).all()
-    assert np.ptp(placed.groupby("shard")["size"].sum()) < placed.groupby("text")["size"].sum().max()
-    _assert_slots_are_gapless(placed)
+    shards, largest_group = placed.groupby("shard"), placed.groupby("text")["size"].sum().max()
+    assert np.ptp(shards["size"].sum()) < largest_group
+    assert all(slots == list(range(len(slots))) for slots in shards.slot.agg(sorted))

@@ -53,7 +53,8 @@ def test_insults_and_their_stems_are_learnt_but_not_the_words_of_a_much_copied_t
     copied = f"{text(0)} lighthouse keeper"
     texts = {n: text(n) for n in range(300)} | dict.fromkeys(range(1000, 2000, 5), copied)
     labels = [(n, int(n % 5 == 0)) for n in texts] + [(1, None), (None, 1), (0, 1)]
-    model = ToxicityModel.fit(with_clashes(make_docs(spark, texts)), make_frame(spark, labels, LABELS))
+    training = with_clashes(make_docs(spark, texts))
+    model = ToxicityModel.fit(training, make_frame(spark, labels, LABELS))
     assert "grumbl*" in model.insults and not any(form[0] in "lk" for form in model.insults)
 
     unseen = {n: text(n) for n in range(300, 400)} | {400: "grumblest grumblers", 401: None}
@@ -70,3 +71,9 @@ def test_without_labels_the_grammar_alone_scores_every_row_to_its_end(spark):
     assert len(scores) == docs.count() and scores.score.between(0, 1).all()
     assert scores.doc_id[scores.score >= 0.5].tolist() == [7]
     assert model.score(make_docs(spark, [])).isEmpty()
+
+
+def test_a_text_with_broken_bytes_is_scored(spark):
+    """The corrupted text is made up for the test."""
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'FFC3' AS STRING) || ' you idiot' AS text")
+    assert ToxicityModel().score(docs).first().evidence == 3
