@@ -13,7 +13,7 @@ from aislecast.llm import queries, queries_sql
 from aislecast.llm.tables import tokenizer_path
 from aislecast.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, edited, make_docs, prose, untidy
-from tests.support import assert_same_rows, make_frame, to_pandas
+from tests.support import assert_same_rows, make_frame, run_sql, to_pandas
 
 STATEMENTS = {
     queries.context_tree_scores: queries_sql.WORD_BASELINE_SCORES,
