@@ -1,12 +1,12 @@
 """Substring deduplication: passages that repeat across documents, word for word or with edits.
 
 1. Seeds are the k-mers of words whose hash is the least of a window, so copies pick the same ones.
-2. Each use of a seed is joined to its first use in the corpus. A passage that a million documents
-   share thus makes a million matches, and not all their pairs.
+2. Each use of a seed is joined to one use in the first document that has it. A passage that a
+   million documents share thus makes a million matches, and not all their pairs.
 3. The matches of each document and source are chained in order, with gap costs.
 4. Only the words around a chain are fetched, and aligned to find the passage's ends and edits.
 
-A seed's first use may lie in a document that lacks the rest of the passage. So wherever a long
+The first document with a seed may lack the rest of the passage. So wherever a long
 context of a seed is still left in two documents, steps 2 to 4 run again with seeds as long as a
 whole passage. After that, no run of ``min_words`` words is left untouched in two documents.
 """
@@ -37,6 +37,7 @@ from aislecast.llm.frames import (
 from aislecast.llm.words import PhraseHasher, Words
 from aislecast.storage import materialize
 
+_SEEDS = "doc_id long, place int, seed long, nth int, n_uses int"
 _CHAINS = (
     "doc_id long, start int, end int, source_id long, source_start int, source_end int, "
     "matches array<array<int>>"
@@ -77,18 +78,17 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     null, empty and short texts have none. Null and repeated ids follow ``one_per_id``.
     """
     texts = one_per_id(texts_of(docs))
-    schema = "doc_id long, place int, seed long, context long"
+    schema = f"{_SEEDS}, context long"
     seeds = materialize(map_texts(texts, partial(_minimizers, settings), schema), "seeds")
-    shared = materialize(_shared(seeds, "seed"), "shared-seeds")
+    shared = materialize(_shared(seeds, "seed", _source_uses()), "shared-seeds")
     found = _chain_and_align(texts, shared, settings.seed_words, settings)
 
-    left = _outside(shared.drop("source_id"), found, settings.context_words)
+    left = _outside(shared.select("doc_id", "place", "context"), found, settings.context_words)
     doubts = materialize(_shared(left, "context").select("doc_id", "place"), "open-seeds")
     if doubts.isEmpty():
         return found
-    schema = "doc_id long, place int, seed long"
-    whole = map_texts(_with_lists(texts, doubts), partial(_passage_seeds, settings), schema)
-    shared = materialize(_shared(materialize(whole, "seeds"), "seed"), "shared-seeds")
+    whole = map_texts(_with_lists(texts, doubts), partial(_passage_seeds, settings), _SEEDS)
+    shared = materialize(_shared(materialize(whole, "seeds"), "seed", _source_uses()), "shared-seeds")
     return found.union(_chain_and_align(texts, shared, settings.min_words, settings)).distinct()
 
 
@@ -117,9 +117,7 @@ def _minimizers(settings: PassageSettings, batch: pa.RecordBatch) -> Columns:
     chosen = chosen[arrays.run_starts(chosen)]
     owners = np.searchsorted(words.bounds, chosen, "right") - 1
     contexts = phrase(chosen, np.minimum(chosen + settings.context_words, words.bounds[owners + 1]))
-    places = (chosen - words.bounds[owners]).astype(np.int32)
-    hashes = kmers[chosen].view(np.int64), contexts.view(np.int64)
-    return batch["doc_id"].take(owners), places, *hashes
+    return *_seed_rows(batch, words, chosen, kmers[chosen]), contexts.view(np.int64)
 
 
 def _passage_seeds(settings: PassageSettings, batch: pa.RecordBatch) -> Columns:
@@ -127,18 +125,33 @@ def _passage_seeds(settings: PassageSettings, batch: pa.RecordBatch) -> Columns:
     words = Words.of(batch["text"])
     wanted = batch["wanted"].flatten().field("place").to_numpy()
     wanted = wanted + np.repeat(words.bounds[:-1], batch["wanted"].value_lengths())
-    starts, bounds = words.windows(settings.min_words)
-    near = np.isin(starts, wanted[:, None] - np.arange(settings.window))
-    starts, owners = starts[near], arrays.owners_of(bounds)[near]
-    seeds = PhraseHasher(words.hashes())(starts, starts + settings.min_words).view(np.int64)
-    return batch["doc_id"].take(owners), (starts - words.bounds[owners]).astype(np.int32), seeds
+    starts, _ = words.windows(settings.min_words)
+    starts = starts[np.isin(starts, wanted[:, None] - np.arange(settings.window))]
+    seeds = PhraseHasher(words.hashes())(starts, starts + settings.min_words)
+    return _seed_rows(batch, words, starts, seeds)
 
 
-def _shared(seeds: DataFrame, key: str) -> DataFrame:
+def _seed_rows(batch: pa.RecordBatch, words: Words, starts: np.ndarray, seeds: np.ndarray) -> Columns:
+    """Each seed with its document and place, and which of how many uses it is in that document."""
+    owners = np.searchsorted(words.bounds, starts, "right") - 1
+    order = np.argsort(seeds, kind="stable")
+    opens = arrays.run_starts(seeds[order]) | arrays.run_starts(owners[order])
+    counts = np.diff(np.flatnonzero(opens), append=len(seeds))
+    nth, n_uses = np.empty((2, len(seeds)), np.int32)
+    nth[order], n_uses[order] = arrays.ranges(0, counts), np.repeat(counts, counts)
+    places = (starts - words.bounds[owners]).astype(np.int32)
+    return batch["doc_id"].take(owners), places, seeds.view(np.int64), nth, n_uses
+
+
+def _shared(seeds: DataFrame, key: str, *of_source: Column) -> DataFrame:
     """The rows whose ``key`` is in several documents, with the first of them as ``source_id``."""
-    holders = seeds.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    sources = materialize(holders.where("source_id < last").drop("last"), "first-holders")
-    return seeds.join(sources, key)
+    ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    holders = seeds.groupBy(key).agg(*ends, *of_source).where("source_id < last")
+    return seeds.join(materialize(holders.drop("last"), "first-holders"), key)
+
+
+def _source_uses() -> Column:
+    return F.min_by("n_uses", "doc_id").alias("source_uses")
 
 
 def _outside(seeds: DataFrame, passages: DataFrame, n_words: int, stretch: int = 256) -> DataFrame:
@@ -155,9 +168,10 @@ def _outside(seeds: DataFrame, passages: DataFrame, n_words: int, stretch: int =
 def _chain_and_align(
     texts: DataFrame, shared: DataFrame, seed_words: int, settings: PassageSettings
 ) -> DataFrame:
-    in_source = shared.where("doc_id = source_id").groupBy("seed")
-    anchors = shared.where("doc_id != source_id")
-    anchors = anchors.join(in_source.agg(F.min("place").alias("source_place")), "seed")
+    """The nth use of a seed matches its nth in the source, so repetitive copies stay collinear."""
+    in_source = shared.where("doc_id = source_id").selectExpr("seed", "nth", "place AS source_place")
+    anchors = shared.where("doc_id != source_id").withColumn("nth", F.expr("nth % source_uses"))
+    anchors = anchors.join(in_source, ["seed", "nth"])
     shift = (F.col("source_place") - F.col("place")).alias("shift")
     anchors = anchors.select("doc_id", "source_id", shift, "place")
     anchors = anchors.repartition("doc_id", "source_id").sortWithinPartitions(*anchors.columns)
