@@ -38,7 +38,7 @@ class Lexicon:
             arcs = []
             for label, alike in groupby(entries, lambda entry: entry[0][n_read]):
                 alike = list(alike)
-                certain = commonprefix([ids for _, ids in alike])
+                certain = commonprefix([ids for _, ids in alike]) if alike[1:] else alike[0][1]
                 target = 0 if label == _END_OF_WORD else state_of(alike, n_read + 1, len(certain))
                 arcs.append((label, target, certain[n_put_out:]))
             return states.setdefault(tuple(arcs), len(states))
