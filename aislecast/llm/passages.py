@@ -46,6 +46,10 @@ _PASSAGES = (
     "doc_id long, start int, end int, source_id long, source_start int, source_end int, "
     "edits int, identity double"
 )
+_CLEANED = (
+    "doc_id long, has_repeats boolean, n_words long, n_passages long, removed_words long, "
+    "text string"
+)
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,7 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     texts = one_per_id(texts_of(docs))
     schema = f"{_SEEDS}, context long"
     seeds = materialize(map_texts(texts, partial(_minimizers, settings), schema), "seeds")
-    shared = materialize(_shared(seeds, "seed", _source_uses()), "shared-seeds")
+    shared = _shared_seeds(seeds)
     found = _chain_and_align(texts, shared, settings.seed_words, settings)
 
     left = _outside(shared.select("doc_id", "place", "context"), found, settings.context_words)
@@ -88,7 +92,7 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     if doubts.isEmpty():
         return found
     whole = map_texts(_with_lists(texts, doubts), partial(_passage_seeds, settings), _SEEDS)
-    shared = materialize(_shared(materialize(whole, "seeds"), "seed", _source_uses()), "shared-seeds")
+    shared = _shared_seeds(materialize(whole, "passage-seeds"))
     return found.union(_chain_and_align(texts, shared, settings.min_words, settings)).distinct()
 
 
@@ -96,12 +100,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Per document: ``n_words``, ``n_passages``, ``removed_words`` and the ``text`` without them.
 
     Passages that overlap or touch count as one. A passage goes with the white space after it; the
-    rest of a text stays as it is, and a null text becomes an empty one.
+    rest of a text stays as it is, and a null text becomes an empty one. ``has_repeats`` marks the
+    documents that lose a passage, and also those that keep one as its source.
     """
-    spans = passages.groupBy("doc_id").agg(_sorted_set(F.array("start", "end")).alias("spans"))
+    copies = passages.select("doc_id", F.array("start", "end").alias("span"))
+    both = copies.union(passages.select("source_id", F.lit(None)).distinct())
+    spans = both.groupBy("doc_id").agg(_sorted_set(F.col("span")).alias("spans"))
     marked = one_per_id(texts_of(docs)).join(spans, "doc_id", "left")
-    schema = "doc_id long, n_words long, n_passages long, removed_words long, text string"
-    return map_texts(marked, _cut_out, schema)
+    return map_texts(marked, _cut_out, _CLEANED)
 
 
 def _minimizers(settings: PassageSettings, batch: pa.RecordBatch) -> Columns:
@@ -131,7 +137,9 @@ def _passage_seeds(settings: PassageSettings, batch: pa.RecordBatch) -> Columns:
     return _seed_rows(batch, words, starts, seeds)
 
 
-def _seed_rows(batch: pa.RecordBatch, words: Words, starts: np.ndarray, seeds: np.ndarray) -> Columns:
+def _seed_rows(
+    batch: pa.RecordBatch, words: Words, starts: np.ndarray, seeds: np.ndarray
+) -> Columns:
     """Each seed with its document and place, and which of how many uses it is in that document."""
     owners = np.searchsorted(words.bounds, starts, "right") - 1
     order = np.argsort(seeds, kind="stable")
@@ -150,17 +158,17 @@ def _shared(seeds: DataFrame, key: str, *of_source: Column) -> DataFrame:
     return seeds.join(materialize(holders.drop("last"), "first-holders"), key)
 
 
-def _source_uses() -> Column:
-    return F.min_by("n_uses", "doc_id").alias("source_uses")
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    source_uses = F.min_by("n_uses", "doc_id").alias("source_uses")
+    return materialize(_shared(seeds, "seed", source_uses), "shared-seeds")
 
 
 def _outside(seeds: DataFrame, passages: DataFrame, n_words: int, stretch: int = 256) -> DataFrame:
     """The seeds whose next ``n_words`` words touch no passage, by a join on stretches of text."""
     reach = f"sequence(greatest(start - {n_words}, 0) div {stretch}, end div {stretch})"
     spans = passages.select("doc_id", "start", "end", F.explode(F.expr(reach)))
-    touching = F.expr(
-        f"doc_id = id AND place div {stretch} = stretch AND place < end AND place + {n_words} > start"
-    )
+    nearby = F.expr(f"doc_id = id AND place div {stretch} = stretch")
+    touching = nearby & F.expr(f"place < end AND place + {n_words} > start")
     left = seeds.join(spans.toDF("id", "start", "end", "stretch"), touching, "left_anti")
     return materialize(left, "uncovered-seeds")
 
@@ -169,23 +177,26 @@ def _chain_and_align(
     texts: DataFrame, shared: DataFrame, seed_words: int, settings: PassageSettings
 ) -> DataFrame:
     """The nth use of a seed matches its nth in the source, so repetitive copies stay collinear."""
-    in_source = shared.where("doc_id = source_id").selectExpr("seed", "nth", "place AS source_place")
+    firsts = shared.where("doc_id = source_id").selectExpr("seed", "nth", "place AS source_place")
     anchors = shared.where("doc_id != source_id").withColumn("nth", F.expr("nth % source_uses"))
-    anchors = anchors.join(in_source, ["seed", "nth"])
+    anchors = anchors.join(firsts, ["seed", "nth"])
     shift = (F.col("source_place") - F.col("place")).alias("shift")
     anchors = anchors.select("doc_id", "source_id", shift, "place")
     anchors = anchors.repartition("doc_id", "source_id").sortWithinPartitions(*anchors.columns)
     chains = map_batches(anchors, lambda b: in_batches(_chains(b, seed_words, settings)), _CHAINS)
-    chains = materialize(chains, "chains")
+    return _align(texts, materialize(chains, "chains"), settings)
+
 
-    sides = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-    spans = chains.select(sides[0]).union(chains.select(sides[1]))
+def _align(texts: DataFrame, chains: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Fetch the words of both sides of every chain in one pass over the texts, and align them."""
+    own, source = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
+    wanted = _with_lists(texts, chains.select(own).union(chains.select(source)))
     schema = "doc_id long, start int, end int, words binary"
-    excerpts = materialize(map_texts(_with_lists(texts, spans), _excerpts, schema), "excerpts")
-    paired = chains.join(excerpts.toDF(*sides[1], "source_words"), sides[1]).join(excerpts, sides[0])
+    excerpts = materialize(map_texts(wanted, _excerpts, schema), "excerpts")
+    paired = chains.join(excerpts.toDF(*source, "source_words"), source).join(excerpts, own)
     paired = paired.select(*chains.columns, "words", "source_words")
-    aligned = map_batches(paired, lambda batches: in_batches(_aligned(batches, settings)), _PASSAGES)
-    return materialize(aligned.distinct(), "passages")
+    found = map_batches(paired, lambda batches: in_batches(_aligned(batches, settings)), _PASSAGES)
+    return materialize(found.distinct(), "passages")
 
 
 def _with_lists(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -205,7 +216,7 @@ def _diagonal_runs(batch: pa.RecordBatch, seed_words: int, window: int) -> Itera
     opens = arrays.run_starts(doc_ids) | arrays.run_starts(source_ids) | arrays.run_starts(shifts)
     opens[1:] |= np.diff(places) > window
     starts, ends = places[opens], places[np.roll(opens, -1)] + seed_words
-    matches = map(Match, starts.tolist(), (starts + shifts[opens]).tolist(), (ends - starts).tolist())
+    matches = map(Match, *np.stack([starts, starts + shifts[opens], ends - starts]).tolist())
     return zip(doc_ids[opens].tolist(), source_ids[opens].tolist(), matches)
 
 
@@ -266,4 +277,5 @@ def _cut_out(batch: pa.RecordBatch) -> Columns:
             n_bytes[row] += places[reached] - places[start]
             staying[places[start] : places[reached]] = False
     texts = arrays.to_binary(words.data[staying], text_bounds - arrays.bounds_of(n_bytes))
-    return batch["doc_id"], words.counts, n_passages, n_removed, texts.view(pa.string())
+    counts = words.counts, n_passages, n_removed
+    return batch["doc_id"], batch["spans"].is_valid(), *counts, texts.view(pa.string())

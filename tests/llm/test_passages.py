@@ -68,9 +68,10 @@ def test_only_later_copies_are_cut_and_the_rest_stays_as_it_is(docs, passages):
     cleaned = {row.doc_id: row for row in remove_passages(docs, passages).collect()}
     assert cleaned.keys() == TEXTS.keys()
     assert [n for n in TEXTS if cleaned[n].text != (TEXTS[n] or "")] == [11, 12, 13, 14, 33, 40]
-    assert cleaned[11][1:] == (124, 1, 120, "Before  it.\nAfter\tit.")
-    assert cleaned[14][1:] == (280, 2, 240, f"{prose(15, 40)} ")
+    assert cleaned[11][2:] == (124, 1, 120, "Before  it.\nAfter\tit.")
+    assert cleaned[14][2:] == (280, 2, 240, f"{prose(15, 40)} ")
     assert cleaned[40].text == ""
+    assert [n for n in TEXTS if cleaned[n].has_repeats and not cleaned[n].n_passages] == [6, 10, 32]
 
 
 def test_no_run_of_fifty_words_is_left_in_two_documents(spark):
