@@ -25,6 +25,7 @@ from aislecast.operators.prices import (
     with_extra_price_columns,
     with_listed_price,
 )
+from aislecast.operators.rolling import add_rolling_moments
 from aislecast.schema import HORIZON_DAYS, LAG_DAYS, ROLLING_DAYS, SERIES, SNAP_COLUMNS
 from aislecast.storage import checkpoint
 
@@ -119,14 +120,9 @@ def add_lag_features(
     panel: DataFrame, lags: Sequence[int] = LAG_DAYS, windows: Sequence[int] = ROLLING_DAYS
 ) -> DataFrame:
     """Add ``lag_N``, and ``roll_mean_N`` and ``roll_std_N`` over the N days before each row."""
-    units = F.col("_units")
-    features = {f"lag_{days}": F.lag(units, days).over(series_window()) for days in lags}
-    for days in windows:
-        previous = series_window().rowsBetween(-days, -1)
-        features[f"roll_mean_{days}"] = F.avg(units).over(previous)
-        features[f"roll_std_{days}"] = F.stddev_samp(units).over(previous)
-    as_double = panel.withColumn("_units", F.col("units").cast("double"))
-    return as_double.withColumns(features).drop("_units")
+    earlier = {days: F.lag("units", days).over(series_window()) for days in lags}
+    lagged = panel.withColumns({f"lag_{days}": earlier[days].cast("double") for days in lags})
+    return add_rolling_moments(lagged, "units", series_window(), windows)
 
 
 def is_warmup(lags: Sequence[int] = LAG_DAYS) -> Column:

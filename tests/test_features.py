@@ -1,5 +1,7 @@
 """Features: hand-worked values, and that none of them looks ahead or at another series."""
 
+import statistics
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -125,3 +127,15 @@ def test_long_rows_round_trip_through_a_history(tables):
     rebuilt = History.from_long(sparse, tables.calendar)
     assert rebuilt.days == tables.history.days
     assert_same_rows(rebuilt.series, tables.history.series)
+
+
+@pytest.mark.parametrize(("kind", "small"), [("long", 1), ("double", 0.1)])
+def test_rolling_features_stay_exact_around_huge_and_constant_sales(spark, kind, small):
+    sold = [3, None, 10**15, *[5] * 9, *[2**41] * 8, 2**41 + 1, *[small] * 9, 4, *[0] * 8]
+    rows = [("tea", day(n), units) for n, units in enumerate(sold)]
+    panel = make_frame(spark, rows, f"item_store string, date date, units {kind}")
+    for n, row in to_pandas(features.add_lag_features(panel), ["date"]).iterrows():
+        before = [units for units in sold[max(n - 7, 0) : n] if units is not None]
+        mean = statistics.fmean(before) if before else np.nan
+        deviation = statistics.stdev(before) if len(before) > 1 else np.nan
+        np.testing.assert_allclose([row.roll_mean_7, row.roll_std_7], [mean, deviation], rtol=1e-4)
