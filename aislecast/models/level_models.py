@@ -37,8 +37,9 @@ from aislecast.storage import cached, checkpoint, ship_package
 # its slightest disagreement would otherwise be spread, hugely magnified, over all the others.
 VARIANCE_FLOOR = 0.1
 
-# Levels above the series have few rows to learn from, so they get small trees.
-_UPPER_TREES = {"max_leaves": 8, "max_depth": 3, "min_rows_per_leaf": 10}
+# Levels above the series have few rows to learn from, so they get small trees and small steps. If
+# they learnt their training days by heart, the errors there would make them look too trustworthy.
+_UPPER_TREES = {"max_leaves": 8, "max_depth": 3, "min_rows_per_leaf": 10, "learning_rate": 0.01}
 
 _MEMBER = ("level", "member")
 

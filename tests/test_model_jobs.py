@@ -1,7 +1,5 @@
 """The jobs that train models, judged on held-out days or against dense linear algebra."""
 
-from functools import cache
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -24,11 +22,26 @@ from tests.support import (
     make_history,
     run_sql,
     select,
+    started_jobs,
     to_pandas,
 )
 
 KEY = ["item_store", "date"]
 TINY = BoostingSettings(n_rounds=8, learning_rate=0.25, max_leaves=4, min_rows_per_leaf=10)
+TRAINING_JOBS = (
+    models.tweedie_forecast,
+    models.resumable_training,
+    models.reconcile_min_trace_learned,
+    models.per_store_forecast,
+    models.forest_forecast,
+    models.linear_tweedie_forecast,
+    models.quantile_forecast,
+    models.feature_importance,
+    models.recursive_forecast,
+    models.model_tuning,
+    models.model_rolling_backtest,
+    models.forecast_explanations,
+)
 
 
 def _split(folder: str, days_back: int = 28) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -39,10 +52,15 @@ def _split(folder: str, days_back: int = 28) -> tuple[pd.DataFrame, pd.DataFrame
     return matrix[days_left >= days_back], test.reset_index(drop=True)
 
 
-@cache
-def _holdout(job, spark, folder: str) -> pd.DataFrame:
-    """A job's rows by series and date. Tests share them, so that its model is trained once."""
-    return to_pandas(job(spark, folder), KEY)
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    """Gives a job's sorted rows. Each model is trained once, however many tests look at it."""
+    with started_jobs(spark, TRAINING_JOBS, folder) as futures:
+
+        def sorted_rows(job, order: list[str] = KEY) -> pd.DataFrame:
+            return futures[job].result().to_pandas().sort_values(order, ignore_index=True)
+
+        yield sorted_rows
 
 
 def _rmsse(train: pd.DataFrame, test: pd.DataFrame, forecast: pd.Series) -> pd.Series:
@@ -62,12 +80,11 @@ def _assert_levels_add_up(rows: pd.DataFrame) -> None:
     [models.tweedie_forecast, models.per_store_forecast, models.forest_forecast],
     ids=lambda job: job.__name__,
 )
-@pytest.mark.parametrize(("chain", "bound"), [("small", 0.85), ("awkward", 1)])
-def test_models_beat_repeating_four_weeks_earlier(spark, request, chain, bound, job):
+def test_models_beat_repeating_four_weeks_earlier(result_of, folder, awkward, job):
     """The awkward chain has no margin: one of its few series repeats itself exactly."""
-    folder = request.getfixturevalue(chain)
+    bound = 1 if folder == awkward else 0.85
     train, test = _split(folder)
-    result = _holdout(job, spark, folder)
+    result = result_of(job)
     assert result[[*KEY, "units"]].equals(test[[*KEY, "units"]])
     assert np.isfinite(result.forecast).all() and result.forecast.min() >= 0
     naive = _rmsse(train, test, test.lag_28).mean()
@@ -94,7 +111,7 @@ def test_every_store_gets_a_model_however_the_stores_are_batched(spark, awkward)
     assert not stores.get_group("OR_1").forecast.any()
 
 
-def test_the_linear_model_is_the_converged_tweedie_fit(spark, folder):
+def test_the_linear_model_is_the_converged_tweedie_fit(result_of, folder):
     def design(rows: pd.DataFrame) -> np.ndarray:
         levels = np.log1p(rows.filter(regex="^(lag|roll_mean|te)_"))
         flags = [rows.has_event, rows.snap, *[rows.dow == dow for dow in range(7)]]
@@ -107,7 +124,7 @@ def test_the_linear_model_is_the_converged_tweedie_fit(spark, folder):
         mean = np.exp(terms @ weights)
         curvature = (terms.T * (0.9 * mean**0.9 + 0.1 * units * mean**-0.1)) @ terms
         weights -= np.linalg.solve(curvature, terms.T @ (mean**0.9 - units * mean**-0.1))
-    result = to_pandas(models.linear_tweedie_forecast(spark, folder), KEY)
+    result = result_of(models.linear_tweedie_forecast)
     np.testing.assert_allclose(result.forecast, np.exp(design(test) @ weights), rtol=1e-7)
 
 
@@ -119,9 +136,9 @@ def test_the_linear_model_leaves_out_constant_and_redundant_terms(tables):
     assert idle.transform(rows).where("forecast != 0").isEmpty()
 
 
-def test_the_quantile_forecast_is_calibrated_and_cheap(spark, folder):
+def test_the_quantile_forecast_is_calibrated_and_cheap(result_of, folder):
     _, test = _split(folder)
-    result = to_pandas(models.quantile_forecast(spark, folder), KEY)
+    result = result_of(models.quantile_forecast)
 
     def loss(forecast: pd.Series) -> pd.Series:
         return np.maximum(test.units - forecast, (forecast - test.units) / 4)
@@ -132,17 +149,17 @@ def test_the_quantile_forecast_is_calibrated_and_cheap(spark, folder):
     assert (result.units < result.forecast - 0.5).mean() <= 0.85
 
 
-def test_sales_features_hold_most_of_the_gain(spark, folder):
-    ranking = to_pandas(models.feature_importance(spark, folder), ["position"])
+def test_sales_features_hold_most_of_the_gain(result_of, folder):
+    ranking = result_of(models.feature_importance, ["position"])
     from_sales = ranking.feature.str.match("lag_|roll_|te_")
     assert sorted(ranking.feature) == sorted(MODEL_FEATURES)
     assert ranking.importance.is_monotonic_decreasing
     assert from_sales[0] and ranking.share[from_sales].sum() > 0.5
 
 
-def test_the_learning_curve_starts_at_the_mean_and_never_rises(spark, folder):
+def test_the_learning_curve_starts_at_the_mean_and_never_rises(result_of, folder):
     train, test = _split(folder)
-    curve = to_pandas(models.resumable_training(spark, folder), ["n_rounds"])
+    curve = result_of(models.resumable_training, ["n_rounds"])
     mean = train.units.mean()
     assert curve.n_rounds.tolist() == list(range(0, 501, 50))
     assert set(curve.n_train) == {len(train)}
@@ -152,9 +169,9 @@ def test_the_learning_curve_starts_at_the_mean_and_never_rises(spark, folder):
     assert curve.holdout_rmse.iloc[-1] < ((test.units - test.lag_28) ** 2).mean() ** 0.5
 
 
-def test_the_recursive_forecast_feeds_on_itself(spark, folder):
+def test_the_recursive_forecast_feeds_on_itself(result_of, folder):
     _, recent = _split(folder)
-    result = to_pandas(models.recursive_forecast(spark, folder), KEY)
+    result = result_of(models.recursive_forecast)
     actual = recent.units.to_numpy().reshape(-1, 28)
     forecast = result.forecast.to_numpy().reshape(-1, 28)
     path = np.hstack([actual, forecast])
@@ -181,9 +198,9 @@ def test_a_price_cut_raises_expected_sales(spark, medium):
     assert result.scenario_forecast.sum() > result.base_forecast.sum()
 
 
-def test_tuning_chooses_the_most_accurate_candidate_before_the_holdout(spark, folder):
+def test_tuning_chooses_the_most_accurate_candidate_before_the_holdout(result_of, folder):
     train, validation = _split(folder, days_back=56)
-    result = to_pandas(models.model_tuning(spark, folder), ["mean_rmsse", "power", "max_leaves"])
+    result = result_of(models.model_tuning, ["mean_rmsse", "power", "max_leaves"])
     assert result.chosen.tolist() == [True] + [False] * 5
     assert set(result.n_train) == {len(train)}
     naive = _rmsse(train, validation, validation.lag_28).mean()
@@ -191,8 +208,8 @@ def test_tuning_chooses_the_most_accurate_candidate_before_the_holdout(spark, fo
     assert result.mean_rmsse[0] < 0.85 * result.naive_rmsse[0]
 
 
-def test_accuracy_holds_at_every_cutoff(spark, folder):
-    result = to_pandas(models.model_rolling_backtest(spark, folder), ["cutoff", "item_store"])
+def test_accuracy_holds_at_every_cutoff(result_of, folder):
+    result = result_of(models.model_rolling_backtest, ["cutoff", "item_store"])
     for days_back, (cutoff, scores) in zip((84, 56, 28), result.groupby("cutoff"), strict=True):
         train, test = _split(folder, days_back)
         assert cutoff == train.date.max()
@@ -227,9 +244,9 @@ def test_every_launch_is_forecast_for_its_first_days(spark, medium):
     assert 0.4 < reported.forecast.sum() / reported.units.sum() < 2
 
 
-def test_explaining_factors_multiply_to_the_published_forecast(spark, folder):
-    result = to_pandas(models.forecast_explanations(spark, folder), KEY)
-    published = _holdout(models.tweedie_forecast, spark, folder)
+def test_explaining_factors_multiply_to_the_published_forecast(result_of, folder):
+    result = result_of(models.forecast_explanations)
+    published = result_of(models.tweedie_forecast)
     np.testing.assert_allclose(result.forecast, published.forecast)
     factors = result.filter(like="_factor")
     np.testing.assert_allclose(result.typical_forecast * factors.prod(axis=1), result.forecast)
@@ -248,8 +265,8 @@ def test_intervals_are_coherent_and_cover_the_actuals(spark, medium):
     assert widths.total < widths.state_id < widths.store_id < widths.item_store
 
 
-def test_learned_reconciliation_is_coherent_and_accurate(spark, folder):
-    result = to_pandas(models.reconcile_min_trace_learned(spark, folder))
+def test_learned_reconciliation_is_coherent_and_accurate(result_of, folder):
+    result = result_of(models.reconcile_min_trace_learned, ["level"])
     _assert_levels_add_up(result)
     errors = result[["base_forecast", "forecast"]].sub(result.units, axis=0) ** 2
     by_level = errors.groupby(result.level).mean()
