@@ -26,6 +26,7 @@ from aislecast.storage import cached, work_folder, write_bytes
 
 _MAX_LEXICON_WORD_BYTES = 48
 _SLICE_BYTES = 4 << 20
+_DECODED = "doc_id long, token_ids binary, text string"
 
 
 @dataclass(frozen=True)
@@ -72,9 +73,18 @@ class BpeCodec:
         return map_batches(
             encoded.select(F.col("doc_id").cast("long"), "token_ids"),
             lambda batches: map(self._decode, slices(batches, "token_ids")),
-            "doc_id long, token_ids binary, text string",
+            _DECODED,
         )
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``decode`` of ``encode``, in one Python worker per task instead of two."""
+
+        def there_and_back(batch: pa.RecordBatch) -> Columns:
+            doc_ids, _, token_ids = self._encode(batch)
+            return self._decode(pa.record_batch({"doc_id": doc_ids, "token_ids": token_ids}))
+
+        return map_texts(texts_of(docs), there_and_back, _DECODED, _SLICE_BYTES)
+
     def _encode(self, batch: pa.RecordBatch) -> Columns:
         words, word_bounds = cut_words(batch["text"])
         coded = words.dictionary_encode()

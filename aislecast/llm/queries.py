@@ -43,7 +43,7 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix takes in which sources weigh 1, 2, 3, 1, ... by name."""
+    """Each document's words in a mix whose sources weigh 1, 2, 3, 1, ... in name order."""
     docs = CorpusTables(spark, data_dir).documents
     usage = mix_sources(docs, cycling_weights(docs, (1, 2, 3))).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -73,7 +73,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and give the token count and digests of both results."""
     docs = CorpusTables(spark, data_dir).documents
     codec = BpeCodec.compile(docs, tokenizer_path())
-    return codec.decode(codec.encode(docs)).select(
+    return codec.round_trip(docs).select(
         "doc_id",
         F.expr("length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -82,17 +82,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that link through 3-word shingle sets with a similarity of 0.9 or more."""
+    """Group the documents linked by 3-word shingle sets with a similarity of 0.9 or more."""
     return JaccardJoin.of(CorpusTables(spark, data_dir).documents, 3, 0.9).components()
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings that link through a cosine of 0.95 or more, and keep one of each group."""
+    """Group the embeddings linked by a cosine of 0.95 or more, and keep one of each group."""
     return find_near_duplicates(CorpusTables(spark, data_dir).embeddings, 0.95).groups
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's toxicity, with insults learnt from the labels of four fifths of the documents."""
+    """Every text's toxicity, with insults learnt from four fifths of the labels."""
     tables, held_out = CorpusTables(spark, data_dir), in_fold(0, 5)
     model = ToxicityModel.fit(tables.documents, tables.labels.where(~held_out))
     return _verdicts(model.score(tables.documents), held_out)
@@ -106,8 +106,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the passages of 50 words or more that an earlier document has too."""
     docs = CorpusTables(spark, data_dir).documents
-    cleaned = remove_passages(docs, find_passages(docs))
-    return cleaned.withColumn("has_repeats", F.col("n_passages") > 0)
+    return remove_passages(docs, find_passages(docs))
 
 
 def _verdicts(scores: DataFrame, held_out: Column) -> DataFrame:
