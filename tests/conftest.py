@@ -2,26 +2,14 @@
 
 import pytest
 
-from aislecast.session import build_session
 from aislecast.sources.tables import RetailTables
 from tests.awkward_chain import write_awkward_chain
-from tests.support import data_folder
-
-# The tests run thousands of tiny jobs, which end before the optimising compiler could pay off.
-SHORT_JOB_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.support import data_folder, start_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": SHORT_JOB_JVM,
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_session()
 
 
 @pytest.fixture(scope="session")

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from aislecast.operators.history import History
 from aislecast.queries.shared_sql import statement
 from aislecast.schema import HIERARCHY_IDS
+from aislecast.session import build_session
 from aislecast.storage import shared_folder
 
 TABLES = (
@@ -33,6 +34,22 @@ TABLES = (
     "delivery_lines",
 )
 
+# The tests run thousands of tiny jobs, which end before the optimising compiler could pay off.
+SHORT_JOB_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def start_session() -> SparkSession:
+    """The local session that all tests share."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": SHORT_JOB_JVM,
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
 
 def data_folder(scale: str) -> str:
     """The tables of one scale."""
