@@ -96,13 +96,18 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``work`` on each partition's batches. It yields the columns of ``schema``, in order."""
+    """Run ``work`` on each partition's batches. It yields the columns of ``schema``, in order.
+
+    A worker outlives its task, so the memory that its allocators hold on to is given back.
+    """
     ship_package(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=layout)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
