@@ -35,6 +35,7 @@ from aislecast.llm.frames import (
     texts_of,
     without_ids,
 )
+from aislecast.llm.hot_keys import spread_join
 from aislecast.llm.words import WHITE_SPACE
 from aislecast.operators.skew import task_count
 from aislecast.storage import exists, materialize, releasing_shuffles, work_folder
@@ -117,7 +118,7 @@ class DedupIndex:
         listing.write.mode("overwrite").parquet(self._directory_path(version))
 
         entries = self._read([files]).select("key", "digest", "keep_id", "size")
-        return keys.join(entries, ["key", "digest"]).select(
+        return spread_join(keys, entries, ["key", "digest"], "doc_id").select(
             "doc_id",
             "keep_id",
             F.col("size").alias("group_size"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aislecast.llm.components import connected_components
 from aislecast.llm.frames import broadcast_if_small, one_per_id, texts_of, without_ids
+from aislecast.llm.hot_keys import spread_join
 from aislecast.llm.shingles import ordered_sets
 from aislecast.storage import materialize
 
@@ -58,7 +59,7 @@ class JaccardJoin:
         sets = materialize(sets, "shingle-sets")
         shared = sets.where("n_private = 0 AND size > 0").groupBy("signature")
         firsts = materialize(shared.agg(F.min("doc_id").alias("first")), "equal-sets")
-        members = sets.join(firsts, "signature", "left").select(
+        members = spread_join(sets, firsts, ["signature"], "doc_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("first", "doc_id").alias("set_id"),
@@ -84,7 +85,7 @@ class JaccardJoin:
         The result is as large as the number of such pairs. For groups, use ``components``.
         """
         alone = self.postings.withColumn("component", F.col("id"))
-        return self._similar(self._pairs_across_components(alone))
+        return self._similar(materialize(self._pairs_across_components(alone), "pairs"))
 
     def components(self) -> DataFrame:
         """``members`` with ``component_id``: the smallest id that links reach, itself included.
@@ -102,10 +103,13 @@ class JaccardJoin:
         untried = materialize(untried.join(tried, ["a", "b"], "left_anti"), "open-pairs")
         if not untried.isEmpty():
             roots = connected_components(roots.union(self._similar(untried).select("a", "b")))
-        placed = self.members.join(roots.toDF("set_id", "root"), "set_id", "left")
+        placed = self._members_with(roots.toDF("set_id", "root"))
         component = F.coalesce("root", "set_id").alias("component_id")
         return placed.select("doc_id", "n_shingles", component, "set_id")
 
+    def _members_with(self, by_set: DataFrame) -> DataFrame:
+        return spread_join(self.members, by_set, ["set_id"], "doc_id", "left")
+
     def _pairs_with_leaders(self) -> DataFrame:
         """Pair each posting with the holder of its shingle that has the fewest rarer shingles."""
         holder = F.struct((-F.col("rest") / F.col("size")).alias("rank"), "id", "size", "rest")
@@ -113,7 +117,8 @@ class JaccardJoin:
             F.min(holder).alias("other"), F.count("*").alias("n")
         )
         leaders = materialize(leaders.where("n > 1"), "leaders")
-        return self._candidates(self.postings.join(leaders, "shingle").where("id != other.id"))
+        led = spread_join(self.postings, leaders, ["shingle"], "id")
+        return self._candidates(led.where("id != other.id"))
 
     def _pairs_across_components(self, postings: DataFrame) -> DataFrame:
         """Pair the holders of a shingle outside its largest component with its other holders.
@@ -126,7 +131,8 @@ class JaccardJoin:
             F.ceil(F.sum("count") / _POSTINGS_PER_TILE).alias("n_tiles"),
             F.count("*").alias("n_components"),
         )
-        mixed = postings.join(materialize(lists.where("n_components > 1"), "mixed"), "shingle")
+        lists = materialize(lists.where("n_components > 1"), "mixed")
+        mixed = spread_join(postings, lists, ["shingle"], "id")
         outsiders = mixed.where("component != largest").select(
             "shingle",
             F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile"),
@@ -146,7 +152,8 @@ class JaccardJoin:
         """Count each pair's overlap in every fragment, sum the counts and keep similar pairs."""
         left = self.segments.toDF("a", "a_size", "fragment", "a_part")
         right = self.segments.toDF("b", "b_size", "fragment", "b_part")
-        met = pairs.join(left, "a").join(right, ["b", "fragment"])
+        met = spread_join(pairs, left, ["a"], "b")
+        met = spread_join(met, right, ["b", "fragment"], "a", uses=pairs.select("b"))
         summed = met.groupBy("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes")).agg(
             F.sum(F.size(F.array_intersect("a_part", "b_part"))).alias("overlap")
         )
