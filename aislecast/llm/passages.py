@@ -34,6 +34,7 @@ from aislecast.llm.frames import (
     rows_of,
     texts_of,
 )
+from aislecast.llm.hot_keys import spread_join
 from aislecast.llm.words import PhraseHasher, Words
 from aislecast.storage import materialize
 
@@ -155,7 +156,7 @@ def _shared(seeds: DataFrame, key: str, *of_source: Column) -> DataFrame:
     """The rows whose ``key`` is in several documents, with the first of them as ``source_id``."""
     ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
     holders = seeds.groupBy(key).agg(*ends, *of_source).where("source_id < last")
-    return seeds.join(materialize(holders.drop("last"), "first-holders"), key)
+    return spread_join(seeds, materialize(holders.drop("last"), "first-holders"), [key], "doc_id")
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
@@ -179,7 +180,7 @@ def _chain_and_align(
     """The nth use of a seed matches its nth in the source, so repetitive copies stay collinear."""
     firsts = shared.where("doc_id = source_id").selectExpr("seed", "nth", "place AS source_place")
     anchors = shared.where("doc_id != source_id").withColumn("nth", F.expr("nth % source_uses"))
-    anchors = anchors.join(firsts, ["seed", "nth"])
+    anchors = spread_join(anchors, firsts, ["seed", "nth"], "doc_id")
     shift = (F.col("source_place") - F.col("place")).alias("shift")
     anchors = anchors.select("doc_id", "source_id", shift, "place")
     anchors = anchors.repartition("doc_id", "source_id").sortWithinPartitions(*anchors.columns)
@@ -193,8 +194,8 @@ def _align(texts: DataFrame, chains: DataFrame, settings: PassageSettings) -> Da
     wanted = _with_lists(texts, chains.select(own).union(chains.select(source)))
     schema = "doc_id long, start int, end int, words binary"
     excerpts = materialize(map_texts(wanted, _excerpts, schema), "excerpts")
-    paired = chains.join(excerpts.toDF(*source, "source_words"), source).join(excerpts, own)
-    paired = paired.select(*chains.columns, "words", "source_words")
+    paired = spread_join(chains, excerpts.toDF(*source, "source_words"), source, "doc_id")
+    paired = paired.join(excerpts, own).select(*chains.columns, "words", "source_words")
     found = map_batches(paired, lambda batches: in_batches(_aligned(batches, settings)), _PASSAGES)
     return materialize(found.distinct(), "passages")
 
