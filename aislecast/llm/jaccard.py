@@ -87,6 +87,18 @@ class JaccardJoin:
         alone = self.postings.withColumn("component", F.col("id"))
         return self._similar(materialize(self._pairs_across_components(alone), "pairs"))
 
+    def link_counts(self) -> DataFrame:
+        """``doc_id`` and ``n_links``: how many other documents are similar to it, copies included.
+
+        Copies are counted and never paired. Distinct sets are, so this costs as much as ``links``.
+        """
+        copies = self.members.groupBy("set_id").agg(F.count("*").alias("n_links"))
+        ends = self.links().select(F.stack(F.lit(2), "a", "b", "b", "a")).toDF("own", "set_id")
+        partners = spread_join(materialize(ends, "link-ends"), copies, ["set_id"], "own")
+        both = partners.select("own", "n_links").union(copies.selectExpr("set_id", "n_links - 1"))
+        totals = both.groupBy("own").sum("n_links").toDF("set_id", "n_links")
+        return self._members_with(totals).select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """``members`` with ``component_id``: the smallest id that links reach, itself included.
 

@@ -1,6 +1,7 @@
 """The Jaccard join and connected components against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -75,6 +76,17 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 10 * len(texts)
 
 
+def test_link_counts_take_in_the_copies_on_both_sides(spark):
+    texts = [*ODD_TEXTS * 2, *[prose(0, 200)] * 150, prose(1, 200)]
+    texts += [edited(prose(0, 200), n % 6, n % 6) for n in range(15)]
+    sets, n_links = [_shingles(text, 5) for text in texts], Counter()
+    for a, b in combinations(range(len(sets)), 2):
+        if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            n_links.update([a, b])
+    counts = JaccardJoin.of(untidy(make_docs(spark, texts))).link_counts()
+    assert sorted(counts.collect()) == [(n, n_links[n]) for n in range(len(texts))]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin.of(make_docs(spark, [])).components().isEmpty()
 
