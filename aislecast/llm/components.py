@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.llm.frames import Columns, map_batches
+from aislecast.llm.hot_keys import spread_join
 from aislecast.storage import materialize
 
 _LINKS_PER_UNION = 1 << 20
+_STARS = "node long, root long"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,17 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of ids. Each pass unites the links within a partition into stars and
     then points every node at its grandparent. Links are dealt by their larger end, so the root of
-    a huge component is not a hot key of the union.
+    a huge component is not a hot key of the union. Nor is a hub with a large id: links are united
+    once before they first shuffle, which leaves each node one link per partition.
     """
     ends = links.toDF("a", "b").dropna()
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    edges = map_batches(edges, _unite, _STARS)
     while True:
-        united = map_batches(edges.repartition("node"), _unite, "node long, root long")
-        stars = materialize(united, "components")
+        stars = materialize(map_batches(edges.repartition("node"), _unite, _STARS), "components")
         if _settled(stars):
             return stars
         above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
-        edges = stars.join(above, "root", "left")
+        edges = spread_join(stars, above, ["root"], "node", "left")
         edges = edges.select("node", F.coalesce("above", "root").alias("root"))
 
 

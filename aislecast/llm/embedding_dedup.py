@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aislecast.llm.components import connected_components, spanning_stars
 from aislecast.llm.frames import Columns, map_groups, one_per_id
+from aislecast.llm.hot_keys import spread_join
 from aislecast.llm.small_world import SmallWorld, paired_dots
 from aislecast.storage import materialize
 
@@ -99,7 +100,7 @@ def find_near_duplicates(
     classes = classes.join(counts, "node", "left").join(roots, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("root", "node", "vec_id")
-    groups = rows.join(classes, "digest", "left").select(
+    groups = spread_join(rows, classes, ["digest"], "vec_id", "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aislecast.llm import components
+from aislecast.llm.frames import map_batches
 from aislecast.llm.hot_keys import spread_join
 
 N_ROWS, N_TASKS = 30_000, 16
@@ -36,3 +38,17 @@ def test_even_keys_and_empty_tables_are_joined_without_copies(shuffling):
     lookup = shuffling.range(N_ROWS)
     for rows in (shuffling.range(N_ROWS), shuffling.range(0)):
         assert spread_join(rows, lookup, ["id"], "id").sameSemantics(rows.join(lookup, "id"))
+
+
+def test_a_hub_with_the_largest_id_shuffles_one_link_per_partition(spark, monkeypatch):
+    hub, n_hub_links = 5000, []
+
+    def counting(edges, *arguments):
+        n_hub_links.append(edges.where(F.col("node") == hub).count())
+        return map_batches(edges, *arguments)
+
+    monkeypatch.setattr(components, "map_batches", counting)
+    links = spark.range(hub, numPartitions=4).withColumn("hub", F.lit(hub))
+    roots = components.connected_components(links)
+    assert sorted(roots.collect()) == [(node, 0) for node in range(1, hub + 1)]
+    assert max(n_hub_links[1:]) == 4
