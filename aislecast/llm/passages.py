@@ -60,8 +60,8 @@ class PassageSettings:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 16
+    seed_words: int = 3
+    window: int = 1
     gap_cost: float = 0.1
     max_gap_edits: int = 12
 

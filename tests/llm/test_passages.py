@@ -38,6 +38,11 @@ def _levenshtein(first: list, second: list) -> int:
     return row[-1]
 
 
+def _replaced(text: str, places) -> str:
+    """A copy with edits that are made up for the test."""
+    return " ".join(f"{word}x" if n in places else word for n, word in enumerate(text.split()))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return untidy(make_docs(spark, TEXTS))
@@ -95,6 +100,16 @@ def test_no_run_of_fifty_words_is_left_in_two_documents(spark):
             assert None in window or holders.setdefault(window, doc_id) == doc_id
 
 
+def test_evenly_spread_edits_do_not_hide_a_passage(spark):
+    steps, texts = (5, 6, 8, 10), []
+    for step in steps:
+        text = prose(100 + step, 13 * step - 1)
+        texts += [text, _replaced(text, range(step - 1, 13 * step, step))]
+    found = sorted(row[:7] for row in find_passages(make_docs(spark, texts)).collect())
+    ends = [13 * step - 1 for step in steps]
+    assert found == [(2 * n + 1, 0, end, 2 * n, 0, end, 12) for n, end in enumerate(ends)]
+
+
 def test_an_empty_table_has_no_passages(spark):
     nothing = make_docs(spark, [])
     assert remove_passages(nothing, find_passages(nothing)).isEmpty()
