@@ -1,21 +1,20 @@
 """Substring deduplication: passages that repeat across documents, word for word or with edits.
 
-1. Seeds are the k-mers of words whose hash is the least of a window, so copies pick the same ones.
+1. Every run of a few words is a seed, so edits cannot hide a passage from the seeds.
 2. Each use of a seed is joined to one use in the first document that has it. A passage that a
    million documents share thus makes a million matches, and not all their pairs.
 3. The matches of each document and source are chained in order, with gap costs.
 4. Only the words around a chain are fetched, and aligned to find the passage's ends and edits.
 
-The first document with a seed may lack the rest of the passage. So wherever a long
-context of a seed is still left in two documents, steps 2 to 4 run again with seeds as long as a
-whole passage. After that, no run of ``min_words`` words is left untouched in two documents.
+The first document with a seed may lack the rest of the passage. So a seed stays open while no
+passage covers it, and the stretch of text around it is chained with its next holders, covered or
+not, until it is covered or none is left. A holder is passed over only if the seeds that it lacks
+prove too many edits. That search grows with the open stretches times the holders of their seeds.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +25,11 @@ from aislecast.llm import arrays
 from aislecast.llm.chaining import Aligner, Match, chain
 from aislecast.llm.frames import (
     Columns,
+    arrow_schema,
     broadcast_if_small,
     in_batches,
     map_batches,
+    map_groups,
     map_texts,
     one_per_id,
     rows_of,
@@ -38,7 +39,14 @@ from aislecast.llm.hot_keys import spread_join
 from aislecast.llm.words import PhraseHasher, Words
 from aislecast.storage import materialize
 
+_BYTES_PER_BLOCK = 4 << 20
+_BYTES_PER_ROW = 32
+_SEEDS_PER_BLOCK = 1 << 20
+_FIRST_TURN_CHAINS = 4
+_TURN_GROWTH = 32
+_ROUNDING_SLACK = 0.01
 _SEEDS = "doc_id long, place int, seed long, nth int, n_uses int"
+_STRETCHES = "doc_id long, stretch int, places array<int>, seeds array<long>, open array<int>"
 _CHAINS = (
     "doc_id long, start int, end int, source_id long, source_start int, source_end int, "
     "matches array<array<int>>"
@@ -56,23 +64,18 @@ _CLEANED = (
 @dataclass(frozen=True)
 class PassageSettings:
     """A passage has at least ``min_words`` words, and an identity with its source (one minus the
-    edits per word) of at least ``min_identity``. Each ``window`` k-mers in a row hold a seed."""
+    edits per word) of at least ``min_identity``. It begins and ends with ``seed_words`` equal
+    words, and has at most ``max_gap_edits`` edits between two such runs."""
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 3
-    window: int = 1
     gap_cost: float = 0.1
     max_gap_edits: int = 12
 
     def __post_init__(self):
-        if self.window < 1 or not 1 <= self.seed_words <= self.context_words:
-            raise ValueError("a window of seeds must fit into min_words")
-
-    @property
-    def context_words(self) -> int:
-        """So many words of any passage follow the seed of its first window."""
-        return self.min_words - self.window + 1
+        if not 1 <= self.seed_words <= self.min_words:
+            raise ValueError("a seed must fit into min_words")
 
 
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -83,18 +86,26 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     null, empty and short texts have none. Null and repeated ids follow ``one_per_id``.
     """
     texts = one_per_id(texts_of(docs))
-    schema = f"{_SEEDS}, context long"
-    seeds = materialize(map_texts(texts, partial(_minimizers, settings), schema), "seeds")
-    shared = _shared_seeds(seeds)
-    found = _chain_and_align(texts, shared, settings.seed_words, settings)
-
-    left = _outside(shared.select("doc_id", "place", "context"), found, settings.context_words)
-    doubts = materialize(_shared(left, "context").select("doc_id", "place"), "open-seeds")
-    if doubts.isEmpty():
-        return found
-    whole = map_texts(_with_lists(texts, doubts), partial(_passage_seeds, settings), _SEEDS)
-    shared = _shared_seeds(materialize(whole, "passage-seeds"))
-    return found.union(_chain_and_align(texts, shared, settings.min_words, settings)).distinct()
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+    seeds = _useful_seeds(texts, max(n_cores, n_bytes // _BYTES_PER_BLOCK), settings)
+    shared = _shared_seeds(materialize(seeds, "seeds"))
+    n_blocks = max(n_cores, shared.count() // _SEEDS_PER_BLOCK)
+    found = _align(texts, _first_chains(shared, n_blocks, settings), settings)
+
+    stretches = _still_open(_stretches(shared, n_blocks, settings), found, settings.seed_words)
+    turn = slice(0, _FIRST_TURN_CHAINS)
+    while not stretches.isEmpty():
+        chains = _next_chains(stretches, shared, n_blocks, turn, settings)
+        if chains.isEmpty():
+            break
+        more = _align(texts, chains.drop("stretch", "has_more"), settings)
+        found = found.union(more)
+        unfinished = chains.where("has_more").select("doc_id", "stretch")
+        stretches = stretches.join(unfinished, unfinished.columns, "left_semi")
+        stretches = _still_open(stretches, more, settings.seed_words)
+        turn = slice(turn.stop, turn.stop * _TURN_GROWTH)
+    return found.distinct()
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -111,81 +122,245 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return map_texts(marked, _cut_out, _CLEANED)
 
 
-def _minimizers(settings: PassageSettings, batch: pa.RecordBatch) -> Columns:
-    words = Words.of(batch["text"])
-    phrase = PhraseHasher(words.hashes())
-    starts = np.arange(len(words.starts))
-    kmers = phrase(starts, np.minimum(starts + settings.seed_words, len(starts)))
-    least = (kmers >> np.uint64(32) << np.uint64(32)) | starts.view(np.uint64)
-    for _ in range(settings.window - 1):
-        least = np.minimum(least[:-1], least[1:])
-    windows, _ = words.windows(settings.seed_words + settings.window - 1)
-    chosen = least[windows].astype(np.uint32).astype(np.int64)
-    chosen = chosen[arrays.run_starts(chosen)]
-    owners = np.searchsorted(words.bounds, chosen, "right") - 1
-    contexts = phrase(chosen, np.minimum(chosen + settings.context_words, words.bounds[owners + 1]))
-    return *_seed_rows(batch, words, chosen, kmers[chosen]), contexts.view(np.int64)
-
-
-def _passage_seeds(settings: PassageSettings, batch: pa.RecordBatch) -> Columns:
-    """Every run of ``min_words`` words whose first window holds one of the wanted places."""
-    words = Words.of(batch["text"])
-    wanted = batch["wanted"].flatten().field("place").to_numpy()
-    wanted = wanted + np.repeat(words.bounds[:-1], batch["wanted"].value_lengths())
-    starts, _ = words.windows(settings.min_words)
-    starts = starts[np.isin(starts, wanted[:, None] - np.arange(settings.window))]
-    seeds = PhraseHasher(words.hashes())(starts, starts + settings.min_words)
-    return _seed_rows(batch, words, starts, seeds)
-
-
-def _seed_rows(
-    batch: pa.RecordBatch, words: Words, starts: np.ndarray, seeds: np.ndarray
-) -> Columns:
-    """Each seed with its document and place, and which of how many uses it is in that document."""
-    owners = np.searchsorted(words.bounds, starts, "right") - 1
+def _useful_seeds(texts: DataFrame, n_blocks: int, settings: PassageSettings) -> DataFrame:
+    """The seeds of the stretches that share enough with other texts to be a passage or its source.
+
+    A row per seed would dwarf the corpus, so each block of texts asks the owner of each range of
+    hashes, in one packed message, which are shared. Keys that collide there only keep more seeds.
+    """
+    shift = np.uint64(32 - n_blocks.bit_length())
+    shortest = max(int(settings.min_words * settings.min_identity), settings.seed_words)
+    of_source = replace(settings, min_words=shortest)
+    layout = arrow_schema(_SEEDS)
+
+    def ask(docs: pa.Table) -> Columns:
+        seeds, bounds = _seeds(docs["text"], settings.seed_words)
+        keys, counts = np.unique(arrays.sorted_sets(seeds >> shift, bounds)[0], return_counts=True)
+        owners = (keys >> np.uint64(32)).astype(np.int64)
+        firsts = np.flatnonzero(arrays.run_starts(owners))
+        bounds = np.append(firsts, len(keys))
+        packed = [arrays.to_binary(part, bounds) for part in (keys.astype(np.uint32), counts > 1)]
+        return [docs["block"][0].as_py()] * len(firsts), owners[firsts], *packed
+
+    def keep(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        seeds, bounds = _seeds(docs["text"], settings.seed_words)
+        shared = arrays.from_binary(answers.sort_by("owner")["shared"], bool)[0]
+        shared = np.flatnonzero(shared[np.unique(seeds >> shift, return_inverse=True)[1]])
+        rows = arrays.owners_of(bounds)[shared]
+        places = (shared - bounds[rows]).astype(np.int32)
+        lows, highs = _possible_passages(arrays.run_starts(rows), places, of_source)
+        kept = arrays.ranges(lows, highs - lows)
+        rows, seeds = rows[kept], seeds[shared[kept]]
+        columns = docs["doc_id"].take(rows), places[kept], seeds.view(np.int64), *_uses(rows, seeds)
+        return pa.table(list(columns), schema=layout)
+
+    blocks = _in_blocks(texts, n_blocks)
+    asked = map_groups(blocks, ["block"], ask, "block int, owner long, keys binary, shared binary")
+    answers = map_groups(asked, ["owner"], _answer, "block int, owner long, shared binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(keep, _SEEDS)
+
+
+def _seeds(texts: pa.Array, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``seed_words`` words, and each text's bounds."""
+    words = Words.of(texts)
+    starts, bounds = words.windows(seed_words)
+    return PhraseHasher(words.hashes())(starts, starts + seed_words), bounds
+
+
+def _answer(asked: pa.Table) -> Columns:
+    keys, bounds = arrays.from_binary(asked["keys"], np.uint32)
+    _, same, n_blocks = np.unique(keys, return_inverse=True, return_counts=True)
+    shared = (n_blocks > 1)[same] | arrays.from_binary(asked["shared"], bool)[0]
+    return asked["block"], asked["owner"], arrays.to_binary(shared, bounds)
+
+
+def _uses(rows: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of how many uses each seed is in its row."""
     order = np.argsort(seeds, kind="stable")
-    opens = arrays.run_starts(seeds[order]) | arrays.run_starts(owners[order])
+    opens = arrays.run_starts(seeds[order]) | arrays.run_starts(rows[order])
     counts = np.diff(np.flatnonzero(opens), append=len(seeds))
     nth, n_uses = np.empty((2, len(seeds)), np.int32)
     nth[order], n_uses[order] = arrays.ranges(0, counts), np.repeat(counts, counts)
-    places = (starts - words.bounds[owners]).astype(np.int32)
-    return batch["doc_id"].take(owners), places, seeds.view(np.int64), nth, n_uses
-
-
-def _shared(seeds: DataFrame, key: str, *of_source: Column) -> DataFrame:
-    """The rows whose ``key`` is in several documents, with the first of them as ``source_id``."""
-    ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
-    holders = seeds.groupBy(key).agg(*ends, *of_source).where("source_id < last")
-    return spread_join(seeds, materialize(holders.drop("last"), "first-holders"), [key], "doc_id")
+    return nth, n_uses
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    """The seeds that are in several documents, with the first of them as ``source_id``."""
+    ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
     source_uses = F.min_by("n_uses", "doc_id").alias("source_uses")
-    return materialize(_shared(seeds, "seed", source_uses), "shared-seeds")
+    holders = seeds.groupBy("seed").agg(*ends, source_uses).where("source_id < last")
+    holders = materialize(holders.drop("last"), "first-holders")
+    return materialize(spread_join(seeds, holders, ["seed"], "doc_id"), "shared-seeds")
 
 
-def _outside(seeds: DataFrame, passages: DataFrame, n_words: int, stretch: int = 256) -> DataFrame:
-    """The seeds whose next ``n_words`` words touch no passage, by a join on stretches of text."""
-    reach = f"sequence(greatest(start - {n_words}, 0) div {stretch}, end div {stretch})"
-    spans = passages.select("doc_id", "start", "end", F.explode(F.expr(reach)))
-    nearby = F.expr(f"doc_id = id AND place div {stretch} = stretch")
-    touching = nearby & F.expr(f"place < end AND place + {n_words} > start")
-    left = seeds.join(spans.toDF("id", "start", "end", "stretch"), touching, "left_anti")
-    return materialize(left, "uncovered-seeds")
+def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
 
 
-def _chain_and_align(
-    texts: DataFrame, shared: DataFrame, seed_words: int, settings: PassageSettings
+def _map_blocks(
+    rows: DataFrame, n_blocks: int, work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
+    blocks = _in_blocks(rows, n_blocks).repartitionById(n_blocks, "block")
+    return map_groups(blocks, ["block"], work, schema)
+
+
+def _sorted_columns(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    rows = rows.select(names).combine_chunks().sort_by([(name, "ascending") for name in names])
+    return [column.to_numpy() for column in rows.columns]
+
+
+def _columns_of(rows: Iterator[tuple], n_columns: int) -> Columns:
+    return [list(column) for column in zip(*rows)] or [[]] * n_columns
+
+
+def _possible_passages(
+    opens: np.ndarray, places: np.ndarray, settings: PassageSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the stretches of shared seeds outside of which there can be no passage.
+
+    ``places`` ascend from each of ``opens``. An edit spoils at most ``seed_words`` seeds, so the
+    missing ones give the least number of edits. A left-out word spoils one fewer and counts for
+    ``min_identity`` only, as it makes the source the longer span.
+    """
+    width, allowed = settings.seed_words, 1 - settings.min_identity
+    edits_per_seed = min(1 / width, settings.min_identity / max(width - 1, 1))
+    steps = np.diff(places, prepend=0)
+    gains = allowed * steps - edits_per_seed * (steps - 1)
+    breaks = opens | (steps - 1 > width * settings.max_gap_edits)
+    gains[breaks] = -(places.max(initial=0) + width + 1)
+    spare = np.cumsum(gains)
+    best_ahead = np.maximum.accumulate(spare[::-1])[::-1]
+    ends = np.searchsorted(-best_ahead, allowed * width + _ROUNDING_SLACK - spare)
+    starts = np.flatnonzero(places[ends - 1] + width - places >= settings.min_words)
+    ends = np.maximum.accumulate(ends[starts])
+    apart = starts >= np.append(0, ends)[:-1]
+    return starts[apart], ends[np.roll(apart, -1)]
+
+
+def _first_chains(shared: DataFrame, n_blocks: int, settings: PassageSettings) -> DataFrame:
     """The nth use of a seed matches its nth in the source, so repetitive copies stay collinear."""
     firsts = shared.where("doc_id = source_id").selectExpr("seed", "nth", "place AS source_place")
     anchors = shared.where("doc_id != source_id").withColumn("nth", F.expr("nth % source_uses"))
-    anchors = spread_join(anchors, firsts, ["seed", "nth"], "doc_id")
-    shift = (F.col("source_place") - F.col("place")).alias("shift")
-    anchors = anchors.select("doc_id", "source_id", shift, "place")
-    anchors = anchors.repartition("doc_id", "source_id").sortWithinPartitions(*anchors.columns)
-    chains = map_batches(anchors, lambda b: in_batches(_chains(b, seed_words, settings)), _CHAINS)
-    return _align(texts, materialize(chains, "chains"), settings)
+    names = "doc_id", "source_id", "place", "source_place"
+    anchors = spread_join(anchors, firsts, ["seed", "nth"], "doc_id").select(*names)
+
+    def chains(block: pa.Table) -> Iterator[tuple]:
+        ids, source_ids, places, source_places = _sorted_columns(block, *names)
+        opens = arrays.run_starts(ids) | arrays.run_starts(source_ids)
+        for low, high in zip(*_possible_passages(opens, places, settings)):
+            pairs = places[low:high], source_places[low:high]
+            yield from _chains(ids[low], source_ids[low], *pairs, settings)
+
+    n_columns = len(arrow_schema(_CHAINS))
+    found = _map_blocks(anchors, n_blocks, lambda b: _columns_of(chains(b), n_columns), _CHAINS)
+    return materialize(found, "chains")
+
+
+def _stretches(shared: DataFrame, n_blocks: int, settings: PassageSettings) -> DataFrame:
+    """The stretches in which earlier documents, taken together, hold enough seeds for a passage."""
+
+    def cut(block: pa.Table) -> Columns:
+        ids, places, seeds = _sorted_columns(block, "doc_id", "place", "seed")
+        lows, highs = _possible_passages(arrays.run_starts(ids), places, settings)
+        inside, bounds = arrays.ranges(lows, highs - lows), arrays.bounds_of(highs - lows)
+        lists = [arrays.to_lists(values[inside], bounds) for values in (places, seeds, places)]
+        return ids[lows], places[lows], *lists
+
+    later = shared.where("doc_id != source_id").select("doc_id", "place", "seed")
+    return _map_blocks(later, n_blocks, cut, _STRETCHES)
+
+
+def _still_open(stretches: DataFrame, passages: DataFrame, seed_words: int) -> DataFrame:
+    """Close the seeds that lie within a passage, and drop the stretches that have no other."""
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    covered = f"exists(spans, span -> span.start <= place AND place + {seed_words} <= span.end)"
+    left = F.expr(f"filter(open, place -> spans IS NULL OR NOT {covered})")
+    stretches = stretches.join(spans, "doc_id", "left").withColumn("open", left).drop("spans")
+    return materialize(stretches.where("size(open) > 0"), "open-stretches")
+
+
+def _next_chains(
+    stretches: DataFrame, shared: DataFrame, n_blocks: int, turn: slice, settings: PassageSettings
+) -> DataFrame:
+    """The ``turn`` of each stretch's chains with the possible sources in each block of texts.
+
+    The stretches go to the blocks, so the many pairs that share just a line are never shuffled.
+    """
+    held = _in_blocks(shared.select("seed", "doc_id", "place"), n_blocks)
+    sent = stretches.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    schema = f"{_CHAINS}, stretch int, has_more boolean"
+    layout = arrow_schema(schema)
+
+    def search(block: pa.Table, asking: pa.Table) -> pa.Table:
+        rows = _Holders(block, settings).chains(asking, turn) if block.num_rows else iter(())
+        return pa.table(_columns_of(rows, len(layout)), schema=layout)
+
+    held, sent = (side.repartitionById(n_blocks, "block").groupBy("block") for side in (held, sent))
+    return materialize(held.cogroup(sent).applyInArrow(search, schema), "chains")
+
+
+class _Holders:
+    """A block of documents by seed. A holding is one document's uses of one seed."""
+
+    def __init__(self, block: pa.Table, settings: PassageSettings):
+        seeds, ids, self._places = _sorted_columns(block, "seed", "doc_id", "place")
+        firsts = np.flatnonzero(arrays.run_starts(seeds) | arrays.run_starts(ids))
+        self._seeds, self._uses = seeds[firsts], np.append(firsts, len(seeds))
+        self._ids, self._holders = np.unique(ids[firsts], return_inverse=True)
+        self._keys = np.searchsorted(self._seeds, self._seeds) * len(self._ids) + self._holders
+        self._settings = settings
+
+    def chains(self, stretches: pa.Table, turn: slice) -> Iterator[tuple]:
+        """Each chain of the ``turn``, its stretch, and whether that has more chains."""
+        for doc_id, stretch, *lists, _ in rows_of(stretches.to_batches()):
+            chains = self._open_chains(doc_id, *map(np.array, lists))
+            due = list(islice(chains, turn.start, turn.stop))
+            has_more = next(chains, None) is not None
+            yield from ((*row, stretch, has_more) for row in due)
+
+    def _open_chains(
+        self, doc_id: int, places: np.ndarray, seeds: np.ndarray, open_places: np.ndarray
+    ) -> Iterator[tuple]:
+        """A stretch's chains through an open seed, by source and best first."""
+        is_open = np.zeros(len(places), bool)
+        is_open[np.searchsorted(places, open_places)] = True
+        asking, holdings = self._holdings(doc_id, places, seeds, is_open)
+        if not len(asking):
+            return
+        holders, width = self._holders[holdings], self._settings.seed_words
+        bounds = _possible_passages(arrays.run_starts(holders), places[asking], self._settings)
+        n_open, wanted = arrays.bounds_of(is_open[asking]), set(open_places.tolist())
+        for low, high in np.column_stack(bounds)[n_open[bounds[0]] < n_open[bounds[1]]]:
+            pairs = self._anchors(places[asking[low:high]], holdings[low:high])
+            for row in _chains(doc_id, self._ids[holders[low]], *pairs, self._settings):
+                if not all(wanted.isdisjoint(range(a, a + n - width + 1)) for a, _, n in row[-1]):
+                    yield row
+
+    def _holdings(
+        self, doc_id: int, places: np.ndarray, seeds: np.ndarray, is_open: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Seed numbers and their holdings, by holder and place, in the earlier documents that
+        hold an open seed and two seeds as far apart as the ends of a passage."""
+        n_earlier = np.searchsorted(self._ids, doc_id)
+        lows = np.searchsorted(self._seeds, seeds)
+        counts = np.searchsorted(self._keys, lows * len(self._ids) + n_earlier) - lows
+        counts *= self._seeds.take(lows, mode="clip") == seeds
+        asking, holdings = np.repeat(np.arange(len(seeds)), counts), arrays.ranges(lows, counts)
+        holders, at = self._holders[holdings], np.repeat(places, counts)
+        first, last = np.full(n_earlier, places[-1]), np.full(n_earlier, places[0])
+        np.minimum.at(first, holders, at)
+        np.maximum.at(last, holders, at)
+        wanted = np.zeros(n_earlier, bool)
+        wanted[holders[np.repeat(is_open, counts)]] = True
+        wanted &= last + self._settings.seed_words - first >= self._settings.min_words
+        kept = np.flatnonzero(wanted[holders])
+        kept = kept[np.argsort(holders[kept], kind="stable")]
+        return asking[kept], holdings[kept]
+
+    def _anchors(self, places: np.ndarray, holdings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each place with every use in its holding."""
+        counts = self._uses[holdings + 1] - self._uses[holdings]
+        return np.repeat(places, counts), self._places[arrays.ranges(self._uses[holdings], counts)]
 
 
 def _align(texts: DataFrame, chains: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -211,18 +386,23 @@ def _sorted_set(value: Column) -> Column:
     return F.sort_array(F.collect_set(value))
 
 
-def _diagonal_runs(batch: pa.RecordBatch, seed_words: int, window: int) -> Iterator[tuple]:
-    """Join sorted anchors that follow each other within a window on one diagonal into matches."""
-    doc_ids, source_ids, shifts, places = (column.to_numpy() for column in batch.columns)
-    opens = arrays.run_starts(doc_ids) | arrays.run_starts(source_ids) | arrays.run_starts(shifts)
-    opens[1:] |= np.diff(places) > window
+def _diagonal_runs(places: np.ndarray, source_places: np.ndarray, seed_words: int) -> list[Match]:
+    """Join the anchors that follow each other on one diagonal into matches."""
+    shifts = source_places - places
+    order = np.lexsort((places, shifts))
+    places, shifts = places[order], shifts[order]
+    opens = arrays.run_starts(shifts)
+    opens[1:] |= np.diff(places) > 1
     starts, ends = places[opens], places[np.roll(opens, -1)] + seed_words
-    matches = map(Match, *np.stack([starts, starts + shifts[opens], ends - starts]).tolist())
-    return zip(doc_ids[opens].tolist(), source_ids[opens].tolist(), matches)
+    return list(map(Match, *np.stack([starts, starts + shifts[opens], ends - starts]).tolist()))
 
 
 def _chains(
-    anchors: Iterator[pa.RecordBatch], seed_words: int, settings: PassageSettings
+    doc_id: int,
+    source_id: int,
+    places: np.ndarray,
+    source_places: np.ndarray,
+    settings: PassageSettings,
 ) -> Iterator[tuple]:
     """Each chain, with the spans to fetch: a passage's length more on either side, rounded out so
     that the many chains into one popular source ask for the same few spans."""
@@ -231,13 +411,12 @@ def _chains(
     def around(start: int, last_start: int, length: int) -> tuple[int, int]:
         return max(start // margin - 1, 0) * margin, ((last_start + length) // margin + 2) * margin
 
-    runs = (run for batch in anchors for run in _diagonal_runs(batch, seed_words, settings.window))
-    for (doc_id, source_id), of_pair in groupby(runs, itemgetter(0, 1)):
-        for links in chain([run[2] for run in of_pair], seed_words, settings.gap_cost):
-            first, last = links[0], links[-1]
-            span = around(first.start, last.start, last.length)
-            source_span = around(first.source_start, last.source_start, last.length)
-            yield doc_id, *span, source_id, *source_span, links
+    matches = _diagonal_runs(places, source_places, settings.seed_words)
+    for links in chain(matches, settings.seed_words, settings.gap_cost):
+        first, last = links[0], links[-1]
+        span = around(first.start, last.start, last.length)
+        source_span = around(first.source_start, last.source_start, last.length)
+        yield doc_id, *span, source_id, *source_span, links
 
 
 def _excerpts(batch: pa.RecordBatch) -> Columns:

@@ -110,6 +110,27 @@ def test_evenly_spread_edits_do_not_hide_a_passage(spark):
     assert found == [(2 * n + 1, 0, end, 2 * n, 0, end, 12) for n, end in enumerate(ends)]
 
 
+def test_earlier_pieces_of_a_passage_do_not_hide_its_copies(spark):
+    edit, verbatim = prose(200, 60).split(), prose(201, 110).split()
+    texts = [edit[:49], edit[11:], edit, _replaced(" ".join(edit), [30]).split()]
+    # The only source of the last text has itself lost part of that passage.
+    texts += [verbatim[:60], verbatim[61:], verbatim, verbatim[40:100]]
+    found = find_passages(make_docs(spark, [" ".join(words) for words in texts])).collect()
+    assert sorted(row[:7] for row in found) == [
+        (3, 0, 60, 2, 0, 60, 1),
+        (6, 0, 60, 4, 0, 60, 0),
+        (7, 0, 60, 6, 40, 100, 0),
+    ]
+
+
+def test_holders_are_tried_until_one_has_the_passage(spark):
+    words = prose(202, 60).split()
+    whole, swapped = " ".join(words), " ".join(words[25:] + words[:35])
+    texts = [swapped] * 200 + [whole, _replaced(whole, [10])]
+    found = find_passages(make_docs(spark, texts)).where("doc_id >= 200").collect()
+    assert [row[:7] for row in found] == [(201, 0, 60, 200, 0, 60, 1)]
+
+
 def test_an_empty_table_has_no_passages(spark):
     nothing = make_docs(spark, [])
     assert remove_passages(nothing, find_passages(nothing)).isEmpty()
