@@ -203,12 +203,17 @@ def _search_each_other(cosine: float, meeting: pa.Table) -> Columns:
 
 
 def _links(first: _Shard, second: _Shard, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each found pair once. A vector that finds nothing itself can still be found by others."""
-    has_found = np.zeros(len(first.ids), bool)
+    """Each pair once, whichever of its two vectors finds the other.
+
+    One bit per pair marks the finds of the first search, so a dense cluster needs no more memory.
+    """
+    found = np.zeros((len(first.ids), -(-len(second.ids) // 8)), np.uint8)
     for left, right in second.matches(first.exact, cosine):
         new = (left < right) | (first is not second)
-        has_found[left[new]] = True
-        yield left[new], right[new]
+        left, right = left[new], right[new]
+        np.bitwise_or.at(found, (left, right >> 3), (1 << (right & 7)).astype(np.uint8))
+        yield left, right
     for right, left in first.matches(second.exact, cosine):
-        new = ((left < right) | (first is not second)) & ~has_found[left]
+        unseen = (found[left, right >> 3] >> (right & 7)) & 1 == 0
+        new = ((left < right) | (first is not second)) & unseen
         yield left[new], right[new]

@@ -1,9 +1,11 @@
 """Near-duplicate embeddings against all pairwise cosines."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
-from aislecast.llm.embedding_dedup import GraphSettings, find_near_duplicates
+from aislecast.llm.embedding_dedup import GraphSettings, _links, find_near_duplicates
 from aislecast.llm.small_world import SmallWorld
 from tests.llm.corpus import components_of, with_clashes
 from tests.support import make_frame, to_pandas
@@ -43,6 +45,19 @@ def test_nearly_all_true_links_are_found_and_no_others(spark, vectors):
     assert (audits.beam > 1).all() and (audits.recall >= 0.97).all()
 
 
+def test_a_pair_counts_once_whichever_of_its_vectors_finds_the_other():
+    def shard(*hits: tuple[int, int]) -> SimpleNamespace:
+        return SimpleNamespace(ids=range(10), exact=None, matches=lambda *_: [np.array(hits).T])
+
+    def links(first: SimpleNamespace, second: SimpleNamespace) -> list[tuple[int, int]]:
+        return sorted(pair for batch in _links(first, second, 0.95) for pair in zip(*batch))
+
+    first, second = shard((1, 0), (7, 0), (2, 0), (9, 0)), shard((0, 1), (0, 7))
+    assert links(first, second) == [(0, 1), (0, 2), (0, 7), (0, 9)]
+    alone = shard((0, 0), (0, 1), (1, 0), (9, 0))
+    assert links(alone, alone) == [(0, 1), (0, 9)]
+
+
 def test_the_graph_has_thinning_layers_of_bounded_degree(vectors):
     graph = SmallWorld.build(_unit(vectors).astype(np.float32), degree=8, beam=24)
     assert [links.shape for links in graph.layers] == [(3100, 16), (387, 16), (48, 16), (6, 16)]
