@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aislecast.functions.hashing import GOLDEN
 from aislecast.llm import arrays
 from aislecast.llm.clause_grammar import GRAMMAR, ROLE_TOKENS, Role
-from aislecast.llm.counting import Itemizer, count_items, most_frequent
+from aislecast.llm.counting import Itemizer, count_items
 from aislecast.llm.frames import (
     Columns,
     labelled_texts,
@@ -50,7 +50,8 @@ class ToxicitySettings:
     """What a word or stem needs to become an insult.
 
     The toxic share of its uses must lie ``min_lift`` of the way from that of all words to 1, with
-    a log-likelihood ratio of ``min_surprise`` against chance. The most used ones make the model.
+    a log-likelihood ratio of ``min_surprise`` against chance. All such forms make the model.
+    Every task holds it in memory, so fitting raises if there are more than ``max_insults``.
     """
 
     min_lift: float = 0.45
@@ -224,8 +225,12 @@ def _learn_insults(labelled: DataFrame, settings: ToxicitySettings) -> dict[str,
     divergence += F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
     confined = F.col("in_several") & (share >= usual + settings.min_lift * (1 - usual))
     telling = counted.where(confined & (F.col("count") * divergence >= settings.min_surprise))
-    chosen = most_frequent(materialize(telling, "insults"), settings.max_insults)
-    return {form: (toxic / (n + 1)) ** 2 for form, toxic, n, _ in sorted(chosen.collect())}
+    telling = materialize(telling, "insults")
+    if (n_forms := telling.count()) > settings.max_insults:
+        raise ValueError(
+            f"the labels teach {n_forms} insults, but max_insults is {settings.max_insults}"
+        )
+    return {form: (toxic / (n + 1)) ** 2 for form, toxic, n, _ in sorted(telling.collect())}
 
 
 def _fit_curve(cells: np.ndarray, n_steps: int = 500) -> tuple[float, float, float]:

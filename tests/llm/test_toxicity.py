@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from aislecast.llm.clause_grammar import CASCADE, GRAMMAR, Role
-from aislecast.llm.toxicity import ToxicityModel, drop_toxic
+from aislecast.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic
 from tests.llm.corpus import ODD_TEXTS, make_docs, prose, untidy, with_clashes
 from tests.support import make_frame, to_pandas
 
@@ -64,6 +64,16 @@ def test_insults_and_their_stems_are_learnt_but_not_the_words_of_a_much_copied_t
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in unseen if n % 5]
 
 
+def test_a_model_holds_every_telling_form_or_is_refused(spark):
+    texts = [f"w{n} {'snarf' if n % 5 == 0 else 'fine'} {prose(n, 20, 50)}" for n in range(100)]
+    docs = make_docs(spark, texts)
+    labels = make_frame(spark, [(n, int(n % 5 == 0)) for n in range(100)], LABELS)
+    model = ToxicityModel.fit(docs, labels, settings=ToxicitySettings(max_insults=3))
+    assert set(model.insults) == {"snarf", "snar*", "snarf*"}
+    with pytest.raises(ValueError, match="3 insults, but max_insults is 2"):
+        ToxicityModel.fit(docs, labels, settings=ToxicitySettings(max_insults=2))
+
+
 def test_without_labels_the_grammar_alone_scores_every_row_to_its_end(spark):
     model = ToxicityModel.fit(make_docs(spark, []), make_frame(spark, [], LABELS))
     docs = untidy(make_docs(spark, [*ODD_TEXTS, f"{prose(0, 400_000)}. You idiot", "stupid"]))
