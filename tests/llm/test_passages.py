@@ -131,6 +131,15 @@ def test_holders_are_tried_until_one_has_the_passage(spark):
     assert [row[:7] for row in found] == [(201, 0, 60, 200, 0, 60, 1)]
 
 
+def test_a_repetitive_text_is_covered_without_trying_every_shift(spark):
+    # Runs of one word, made up for the test. The first holder has too few for a passage.
+    texts = [" ".join(["la"] * n) for n in (45, 60, 300)]
+    found = find_passages(make_docs(spark, texts)).collect()
+    assert {(row.doc_id, row.source_id, row.edits) for row in found} == {(2, 1, 0)}
+    assert {place for row in found for place in range(row.start, row.end)} == set(range(300))
+    assert len(found) <= 12
+
+
 def test_an_empty_table_has_no_passages(spark):
     nothing = make_docs(spark, [])
     assert remove_passages(nothing, find_passages(nothing)).isEmpty()
