@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.operators.history import History
+from aislecast.operators.skew import partition_by
 from aislecast.schema import RUN, SERIES
 
 
@@ -39,7 +40,7 @@ def distinct_forecasts(forecasts: DataFrame, *columns: str) -> DataFrame:
     The rows are left partitioned by series, as the joins and windows that follow need them.
     """
     rows = forecasts.select(RUN, SERIES, "date", "forecast", *columns)
-    return rows.repartition(SERIES).distinct()
+    return partition_by(rows, forecasts.count(), SERIES).distinct()
 
 
 def within(forecasts: DataFrame, history: History) -> DataFrame:
