@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.keys import level_keys, member_key, run_keys
 from aislecast.functions.measures import total, whole_units
+from aislecast.operators.skew import fits_one_task, partition_by
 from aislecast.schema import CELL_IDS, PLAN_LEVELS
 
 # Levels may differ from the total by this much, plus a share of it for the order of addition.
@@ -18,6 +19,9 @@ RELATIVE_TOLERANCE = 1e-12
 HEADLINE_LEVELS = ("state_id", "cat_id")
 ROUNDING_TOLERANCE = 0.001
 
+# The levels that can have nearly as many members as there are series.
+_LARGE_LEVELS = ("store_dept", "item_id", "item_store")
+
 
 def expand_levels(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Repeat each row per ``level`` with its ``member``. A row with a null id misses that level."""
@@ -67,16 +71,26 @@ def reconcile_bottom_up(
     levels: Sequence[str] = PLAN_LEVELS,
     values: Sequence[str] = ("forecast",),
     keys: Sequence[str] | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Sum series-level ``values`` per date to every level, with ``n_series``, the rows summed.
 
     ``keys`` tell independent forecasts apart; by default that is ``run_name``, if present.
+    ``n_rows``, about the size of ``bottom``, bounds the tasks that sum the largest levels.
     """
     keys = run_keys(bottom) if keys is None else keys
     sums = [total(name).alias(name) for name in values]
-    return aggregate_levels(
-        bottom, levels, [*keys, "date"], *sums, F.count("*").alias("n_series")
-    ).select(*keys, "level", "member", "date", *values, "n_series")
+    sums.append(F.count("*").alias("n_series"))
+    large = [] if fits_one_task(n_rows) else [level for level in levels if level in _LARGE_LEVELS]
+    small = [level for level in levels if level not in large]
+    parts = []
+    if small or not large:
+        parts.append(aggregate_levels(bottom, small, [*keys, "date"], *sums))
+    if large:
+        members = partition_by(expand_levels(bottom, large), n_rows * len(large), "member", *keys)
+        parts.append(members.groupBy(*keys, "date", "level", "member").agg(*sums))
+    summed = reduce(DataFrame.unionByName, parts)
+    return summed.select(*keys, "level", "member", "date", *values, "n_series")
 
 
 def aggregate_to_level(bottom: DataFrame, level: str, value: str = "forecast") -> DataFrame:

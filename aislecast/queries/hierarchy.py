@@ -12,8 +12,9 @@ from aislecast.sources.tables import RetailTables
 
 def reconcile_bottom_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's series forecasts summed per date to all nine levels."""
-    forecasts = distinct_forecasts(RetailTables(spark, data_dir).forecasts, *HIERARCHY_IDS)
-    return hierarchy.reconcile_bottom_up(forecasts, ALL_LEVELS)
+    given = RetailTables(spark, data_dir).forecasts
+    forecasts = distinct_forecasts(given, *HIERARCHY_IDS)
+    return hierarchy.reconcile_bottom_up(forecasts, ALL_LEVELS, n_rows=given.count())
 
 
 def daily_total(spark: SparkSession, data_dir: str) -> DataFrame:

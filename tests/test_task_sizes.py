@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from aislecast.operators import skew
 from aislecast.operators.forecasts import distinct_forecasts
+from aislecast.operators.hierarchy import reconcile_bottom_up
+from aislecast.schema import ALL_LEVELS
 from tests.support import assert_same_rows, day
 
 ROWS_PER_TASK = 50
@@ -41,3 +43,9 @@ def test_copies_of_forecasts_are_dropped_in_bounded_tasks(forecasts):
     rows = distinct_forecasts(forecasts.union(forecasts))
     assert _largest_task(rows) <= ROWS_PER_TASK
     assert_same_rows(rows, forecasts.select(rows.columns))
+
+
+def test_large_levels_summed_apart_give_the_same_sums(forecasts):
+    sums = reconcile_bottom_up(forecasts, ALL_LEVELS, n_rows=forecasts.count())
+    assert _largest_task(sums) < 2 * ROWS_PER_TASK
+    assert_same_rows(sums, reconcile_bottom_up(forecasts, ALL_LEVELS))
