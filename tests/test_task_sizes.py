@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from aislecast.operators import skew
 from aislecast.operators.forecasts import distinct_forecasts
 from aislecast.operators.hierarchy import reconcile_bottom_up
+from aislecast.plans.publishing import draft_plans
 from aislecast.schema import ALL_LEVELS
 from tests.support import assert_same_rows, day
 
@@ -45,6 +46,10 @@ def test_copies_of_forecasts_are_dropped_in_bounded_tasks(forecasts):
     assert_same_rows(rows, forecasts.select(rows.columns))
 
 
+def test_a_plan_is_summed_in_bounded_tasks(forecasts):
+    assert _largest_task(draft_plans(forecasts, forecasts).level_sums) < 2 * ROWS_PER_TASK
+
+
 def test_large_levels_summed_apart_give_the_same_sums(forecasts):
     sums = reconcile_bottom_up(forecasts, ALL_LEVELS, n_rows=forecasts.count())
     assert _largest_task(sums) < 2 * ROWS_PER_TASK
