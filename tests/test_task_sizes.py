@@ -1,5 +1,7 @@
 """More rows make more tasks, and the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from aislecast.operators.forecasts import distinct_forecasts
 from aislecast.operators.hierarchy import reconcile_bottom_up
 from aislecast.plans.publishing import draft_plans
 from aislecast.schema import ALL_LEVELS
-from tests.support import assert_same_rows, day
+from tests.support import assert_same_rows, day, plan_of
 
 ROWS_PER_TASK = 50
 
@@ -54,3 +56,10 @@ def test_large_levels_summed_apart_give_the_same_sums(forecasts):
     sums = reconcile_bottom_up(forecasts, ALL_LEVELS, n_rows=forecasts.count())
     assert _largest_task(sums) < 2 * ROWS_PER_TASK
     assert_same_rows(sums, reconcile_bottom_up(forecasts, ALL_LEVELS))
+
+
+def test_running_totals_take_more_tasks_for_more_rows(forecasts, n_tasks):
+    totals = skew.with_running_totals(forecasts, ["run_name"], ["item_store"], rows=F.lit(1))
+    assert re.search(rf"hashpartitioning\(run_name#\d+, slice#\d+, {n_tasks}\)", plan_of(totals))
+    ordered = sorted(totals.collect(), key=lambda row: row.item_store)
+    assert [row.rows_before for row in ordered] == list(range(n_tasks * ROWS_PER_TASK))
