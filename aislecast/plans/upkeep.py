@@ -17,6 +17,7 @@ from aislecast.operators.features import (
 )
 from aislecast.operators.feed import PRECEDENCE, PRECEDENCE_SCHEMA, winners, winning
 from aislecast.operators.history import History
+from aislecast.operators.skew import partition_by
 from aislecast.schema import LOOKBACK_DAYS, RUN, SERIES
 from aislecast.sources.stored_table import StoredTable
 from aislecast.storage import checkpoint
@@ -80,6 +81,8 @@ class FeatureStore:
         last_month = self.table.read([max(self.table.partitions(), default=None)])
         stored_until = last_month.agg(F.max("date")).first()[0]
         series = last_month.where(F.col("date") == F.lit(stored_until)).select(SERIES)
+        reports = reports.select(*_KEY, "units", *PRECEDENCE)
+        reports = partition_by(reports, reports.count(), SERIES)
         changes = checkpoint(winners(reports).join(series, SERIES, "left_semi"))
         first, last = changes.agg(F.min("date"), F.max("date")).first()
         if first is None:
@@ -93,9 +96,10 @@ class FeatureStore:
         context_start = min(first, next_day) - datetime.timedelta(days=LOOKBACK_DAYS)
         context = self.table.read().where(F.col("date") >= context_start)
 
+        stored = context.select(*changes.columns, F.lit(False).alias("changed"))
+        both = stored.unionByName(changes.withColumn("changed", F.lit(True)))
         days = (
-            context.select(*changes.columns, F.lit(False).alias("changed"))
-            .unionByName(changes.withColumn("changed", F.lit(True)))
+            partition_by(both, both.count(), SERIES)
             .groupBy(*_KEY)
             .agg(*winning("units"), F.bool_or("changed").alias("changed"))
         )

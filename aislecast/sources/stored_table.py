@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislecast.operators.skew import partition_by
 from aislecast.storage import cached, list_names
 
 _PART = "part"
@@ -105,7 +106,9 @@ class StoredTable:
         """Add ``rows`` in place of the stored rows that share their ``keys``."""
         with cached(rows):
             stored = self.read(self.partitions_of(rows))
-            kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+            n_rows = stored.count() + rows.count()
+            old, new = (partition_by(side, n_rows, *keys) for side in (stored, rows.select(*keys)))
+            kept = old.join(new, list(keys), "left_anti")
             self.replace(kept.unionByName(rows.select(*self.schema.names)), version)
 
     def _folder_name(self) -> Column:

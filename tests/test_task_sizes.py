@@ -11,7 +11,7 @@ from aislecast.operators.forecasts import distinct_forecasts
 from aislecast.operators.hierarchy import reconcile_bottom_up
 from aislecast.plans.publishing import draft_plans
 from aislecast.schema import ALL_LEVELS
-from tests.support import assert_same_rows, day, plan_of
+from tests.support import assert_same_rows, day, make_history, plan_of
 
 ROWS_PER_TASK = 50
 
@@ -63,3 +63,8 @@ def test_running_totals_take_more_tasks_for_more_rows(forecasts, n_tasks):
     assert re.search(rf"hashpartitioning\(run_name#\d+, slice#\d+, {n_tasks}\)", plan_of(totals))
     ordered = sorted(totals.collect(), key=lambda row: row.item_store)
     assert [row.rows_before for row in ordered] == list(range(n_tasks * ROWS_PER_TASK))
+
+
+def test_a_history_is_dealt_out_by_its_daily_rows(spark, n_tasks):
+    history = make_history(spark, {f"item{n}": [1] * 30 for n in range(5 * n_tasks)})
+    assert history.by_series().series.rdd.getNumPartitions() == n_tasks
