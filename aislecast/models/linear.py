@@ -1,23 +1,26 @@
 """Log-linear Tweedie regression: a fast, explainable rival to the boosted trees."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.stat import Correlation, Summarizer
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.models.learner import FormulaModel, Learner
 from aislecast.operators.features import ENCODING_FEATURES, LAG_FEATURES
-from aislecast.storage import cached
+from aislecast.storage import ship_package
 
 _LEVEL_FEATURES = (*LAG_FEATURES, "roll_mean_7", "roll_mean_28", *ENCODING_FEATURES)
 
 # A term is redundant if the terms before it leave less than this share of its variance.
 _MIN_OWN_VARIANCE = 1e-10
 
+_TOLERANCE = 1e-9
+_MAX_STEPS = 100
+
 
 class LinearTweedieModel(FormulaModel):
     """Forecasts the exponential of ``intercept`` plus each term times its coefficient."""
@@ -31,7 +34,10 @@ class LinearTweedieModel(FormulaModel):
 
 
 class LinearTweedie(Learner):
-    """Minimises the Tweedie deviance without a penalty, by MLlib's reweighted least squares."""
+    """Minimises the Tweedie deviance without a penalty, by Newton's method.
+
+    The rows stay on the executors as matrices. A step is one job, which adds up their products.
+    """
 
     def __init__(self, power: float = 1.1, target: str = "units"):
         super().__init__((*_LEVEL_FEATURES, "price_ratio", "has_event", "snap", "dow"), target)
@@ -43,18 +49,11 @@ class LinearTweedie(Learner):
             F.col(self.target).cast("double").alias("label"),
             *[term.alias(name) for name, term in terms.items()],
         )
-        with cached(design):
-            mean = design.agg(F.avg("label")).first()[0]
-            if not mean:
-                return LinearTweedieModel(-np.inf, {})
-            names = _independent_terms(design, list(terms))
-            if not names:
-                return LinearTweedieModel(float(np.log(mean)), {})
-            regression = GeneralizedLinearRegression(
-                family="tweedie", variancePower=self.power, linkPower=0.0, tol=1e-9, maxIter=100
-            )
-            fitted = regression.fit(design.select("label", _vector(names)))
-        return LinearTweedieModel(fitted.intercept, dict(zip(names, fitted.coefficients.tolist())))
+        blocks = _blocks(design).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return _fit_blocks(blocks, list(terms), self.power)
+        finally:
+            blocks.unpersist()
 
 
 def _terms() -> dict[str, Column]:
@@ -68,23 +67,84 @@ def _terms() -> dict[str, Column]:
     return {name: term.cast("double") for name, term in terms.items()}
 
 
-def _vector(names: list[str]) -> Column:
-    return array_to_vector(F.array(*names)).alias("features")
-
-
-def _independent_terms(design: DataFrame, names: list[str]) -> list[str]:
-    """The terms that vary and are no linear combination of the intercept and earlier terms."""
-    extremes = design.agg(Summarizer.metrics("min", "max").summary(_vector(names))).first()[0]
-    is_constant = np.isclose(extremes["min"], extremes["max"], rtol=1e-12, atol=1e-12)
-    varying = [name for name, constant in zip(names, is_constant) if not constant]
-    if not varying:
-        return []
-    matrix = Correlation.corr(design.select(_vector(varying)), "features").first()[0]
-    unexplained = np.nan_to_num(matrix.toArray())
+def _blocks(design: DataFrame) -> RDD:
+    """The rows as matrices that have one row per column of ``design``. Nulls become NaN."""
+    ship_package(design.sparkSession)
+    width = len(design.columns)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            yield pa.record_batch({"block": [matrix.tobytes()]})
+
+    packed = design.mapInArrow(pack, "block binary").rdd
+    return packed.map(lambda row: np.frombuffer(row.block).reshape(width, -1))
+
+
+def _fit_blocks(blocks: RDD, names: list[str], power: float) -> LinearTweedieModel:
+    """The blocks hold the label, then the terms ``names``. These are fitted in standard units."""
+    nothing = np.repeat([[0], [0], [np.inf], [-np.inf]], len(names) + 1, axis=1)
+    counts, sums, least, greatest = blocks.map(_summary).treeAggregate(nothing, _merged, _merged)
+    if not np.isfinite(sums).all() or least[0] < 0:
+        raise ValueError("the terms must be numbers, and the target a number of at least 0")
+    if not sums[0]:
+        return LinearTweedieModel(-np.inf, {})
+    means = sums / counts
+    scatter = blocks.map(partial(_scatter, means)).treeReduce(np.add)
+    varying = np.flatnonzero(~np.isclose(least, greatest, rtol=1e-12, atol=1e-12)[1:]) + 1
+    kept = varying[_independent_terms(scatter[np.ix_(varying, varying)])]
+    if not len(kept):
+        return LinearTweedieModel(float(np.log(means[0])), {})
+    scales = np.sqrt(np.diag(scatter) / counts)[kept]
+
+    def equations(weights: np.ndarray | None, block: np.ndarray) -> np.ndarray:
+        """The Hessian beside the downhill slope. The first step starts from the labels."""
+        terms = np.ones((len(kept) + 1, block.shape[1]))
+        terms[1:] = (block[kept] - means[kept, None]) / scales[:, None]
+        score = np.log((block[0] + means[0]) / 2) if weights is None else weights @ terms
+        observed, expected = block[0] * np.exp((1 - power) * score), np.exp((2 - power) * score)
+        curvature = expected + np.clip(power - 1, 0, 1) * (observed - expected)
+        slope = observed - expected + (curvature * score if weights is None else 0)
+        return np.column_stack([(terms * curvature) @ terms.T, terms @ slope])
+
+    def step_from(weights: np.ndarray | None) -> np.ndarray:
+        system = blocks.map(partial(equations, weights)).treeReduce(np.add)
+        return np.linalg.lstsq(system[:, :-1], system[:, -1])[0]
+
+    weights = step_from(None)
+    for _ in range(_MAX_STEPS):
+        step = step_from(weights)
+        weights = weights + step
+        if np.abs(step).max() < _TOLERANCE:
+            break
+    slopes = weights[1:] / scales
+    coefficients = {names[n - 1]: slope for n, slope in zip(kept, slopes.tolist())}
+    return LinearTweedieModel(float(weights[0] - slopes @ means[kept]), coefficients)
+
+
+def _summary(block: np.ndarray) -> np.ndarray:
+    counts = np.full(len(block), block.shape[1])
+    return np.stack([counts, block.sum(axis=1), block.min(axis=1), block.max(axis=1)])
+
+
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    extremes = np.minimum(first[2], second[2]), np.maximum(first[3], second[3])
+    return np.vstack([first[:2] + second[:2], *extremes])
+
+
+def _scatter(means: np.ndarray, block: np.ndarray) -> np.ndarray:
+    centred = block - means[:, None]
+    return centred @ centred.T
+
+
+def _independent_terms(scatter: np.ndarray) -> list[int]:
+    """The terms that are no linear combination of the intercept and earlier terms."""
+    scales = np.sqrt(np.diag(scatter))
+    unexplained = scatter / np.outer(scales, scales)
     kept = []
-    for position, name in enumerate(varying):
+    for position in range(len(scatter)):
         own = unexplained[position].copy()
         if own[position] > _MIN_OWN_VARIANCE:
-            kept.append(name)
+            kept.append(position)
             unexplained -= np.outer(own, own) / own[position]
     return kept

@@ -136,6 +136,16 @@ def test_the_linear_model_leaves_out_constant_and_redundant_terms(tables):
     assert idle.transform(rows).where("forecast != 0").isEmpty()
 
 
+def test_the_linear_model_recovers_exact_effects_without_a_row_cache(spark, monkeypatch):
+    rows = spark.range(700).withColumns(dict.fromkeys(MODEL_FEATURES, F.lit(1.0)))
+    rows = rows.withColumns({"lag_7": F.col("id") % 50, "snap": F.col("id") % 3})
+    rows = rows.withColumn("units", 2 * F.sqrt(F.col("lag_7") + 1) * F.exp(F.col("snap") / 4))
+    monkeypatch.setattr(type(rows), "persist", lambda _: pytest.fail("rows are unpacked each step"))
+    model = LinearTweedie().fit(rows)
+    assert model.intercept == pytest.approx(np.log(2), rel=1e-9)
+    assert model.coefficients == pytest.approx({"log1p_lag_7": 0.5, "snap": 0.25}, rel=1e-9)
+
+
 def test_the_quantile_forecast_is_calibrated_and_cheap(result_of, folder):
     _, test = _split(folder)
     result = result_of(models.quantile_forecast)
