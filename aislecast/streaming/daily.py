@@ -119,7 +119,8 @@ class ErrorCosts(ReportStream):
             forecast_units double, error_cost double""",
             [RUN, "store_id", "date"],
         )
-        listed = prices_within(prices, span_of(forecasts).weeks)
+        self._span = span_of(forecasts)
+        listed = prices_within(prices, self._span.weeks)
         priced = with_costing_price(distinct_forecasts(forecasts, "wm_yr_wk"), listed)
         weeks = F.broadcast(calendar.select("date", "wm_yr_wk"))
         given = priced.where(F.col("forecast").isNotNull()).drop("wm_yr_wk")
@@ -130,7 +131,8 @@ class ErrorCosts(ReportStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.winners.absorb(batch, lambda rows: winners(rows, "wm_yr_wk", "store_id"), batch_id)
-        with cached(self.winners.read_matching(batch, ["store_id", "date"])) as sold:
+        due = batch.where(self._span.covers(F.col("date")))
+        with cached(self.winners.read_matching(due, ["store_id", "date"])) as sold:
             forecasts = self.forecasts.read_matching(sold, _SERIES_DAY)
             self.costs.put(self._costs(sold, forecasts), batch_id)
 

@@ -16,7 +16,16 @@ from aislecast.streaming.base import replay_feed
 from aislecast.streaming.daily import CurrentSales, ErrorCosts, LevelTotals
 from aislecast.streaming.intake import ReportTimeliness, ReportValidation
 from aislecast.streaming.series import BiasAlerts, NextDayFeatures, NextDayForecasts
-from tests.support import assert_same_rows, copy_tables, run_sql, select, to_pandas
+from tests.support import (
+    assert_same_rows,
+    copy_tables,
+    day,
+    make_calendar,
+    make_frame,
+    run_sql,
+    select,
+    to_pandas,
+)
 
 # Each job with the further tables that it takes, and the SQL of its final result.
 JOBS = {
@@ -130,6 +139,32 @@ def test_changed_forecasts_give_the_result_of_a_fresh_start(spark, small, tmp_pa
     assert_same_rows(job(spark, small, f"{tmp_path}/job"), run_sql(sql, small))
 
 
+def test_reports_of_days_without_forecasts_are_kept_but_not_costed(spark, tmp_path, monkeypatch):
+    forecasts = make_frame(
+        spark,
+        [("run", "A__S", day(2), 0, 3.0)],
+        "run_name string, item_store string, date date, wm_yr_wk long, forecast double",
+    )
+    ids = "store_id string, item_id string"
+    prices = make_frame(spark, [("S", "A", 0, 2.0)], f"{ids}, wm_yr_wk long, sell_price double")
+    reports = make_frame(
+        spark,
+        [("S", "A", day(n), n, n, "2024-02-01") for n in (1, 2, 3)],
+        f"{ids}, date date, units long, report_id long, reported_at string",
+    )
+    job, costed = ErrorCosts(spark, str(tmp_path), make_calendar(spark, 3), forecasts, prices), []
+    look_up = job.forecasts.read_matching
+
+    def noting(sold, columns):
+        costed.extend(row.date for row in sold.collect())
+        return look_up(sold, columns)
+
+    monkeypatch.setattr(job.forecasts, "read_matching", noting)
+    job.apply(job.prepare(reports), 0)
+    assert costed == [day(2)] and job.winners.read().count() == 3
+    assert [(row.date, row.actual_units) for row in job.result().collect()] == [(day(2), 2)]
+
+
 @pytest.mark.parametrize("kind", [CurrentSales, NextDayFeatures], ids=lambda kind: kind.__name__)
 def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, medium, tmp_path, kind):
     reports, feed = pq.read_table(f"{medium}/sales_feed.parquet"), tmp_path / "feed"
