@@ -87,7 +87,7 @@ def reconcile_bottom_up(
     if small or not large:
         parts.append(aggregate_levels(bottom, small, [*keys, "date"], *sums))
     if large:
-        members = partition_by(expand_levels(bottom, large), n_rows * len(large), "member", *keys)
+        members = partition_by(expand_levels(bottom, large), n_rows * len(large), "member")
         parts.append(members.groupBy(*keys, "date", "level", "member").agg(*sums))
     summed = reduce(DataFrame.unionByName, parts)
     return summed.select(*keys, "level", "member", "date", *values, "n_series")
