@@ -59,10 +59,10 @@ def test_large_levels_summed_apart_give_the_same_sums(forecasts):
 
 
 def test_running_totals_take_more_tasks_for_more_rows(forecasts, n_tasks):
-    totals = skew.with_running_totals(forecasts, ["run_name"], ["item_store"], rows=F.lit(1))
+    totals = skew.with_running_totals(forecasts, ["run_name"], ["item_store"], n=F.lit(1))
     assert re.search(rf"hashpartitioning\(run_name#\d+, slice#\d+, {n_tasks}\)", plan_of(totals))
     ordered = sorted(totals.collect(), key=lambda row: row.item_store)
-    assert [row.rows_before for row in ordered] == list(range(n_tasks * ROWS_PER_TASK))
+    assert [row.n_before for row in ordered] == list(range(n_tasks * ROWS_PER_TASK))
 
 
 def test_a_history_is_dealt_out_by_its_daily_rows(spark, n_tasks):
