@@ -139,3 +139,42 @@ def test_rolling_features_stay_exact_around_huge_and_constant_sales(spark, kind,
         mean = statistics.fmean(before) if before else np.nan
         deviation = statistics.stdev(before) if len(before) > 1 else np.nan
         np.testing.assert_allclose([row.roll_mean_7, row.roll_std_7], [mean, deviation], rtol=1e-4)
+
+
+def test_model_features_need_no_window_over_daily_rows(tables):
+    assert "Window" not in plan_of(tables.features)
+
+
+@pytest.mark.parametrize("scale", [1, 0.1], ids=["whole", "fractional"])
+@pytest.mark.parametrize("n_days", [5, 45])
+def test_features_of_whole_series_equal_those_of_daily_rows(spark, scale, n_days):
+    sold = np.random.default_rng(1).poisson(3, (3, n_days)).tolist()
+    sold[1][2] = 2**41
+    history = make_history(spark, {**dict(zip("ABC", sold)), "D": [7] * n_days})
+    changes = {
+        "units": F.transform("units", lambda units: units * scale),
+        "dept_id": F.when(F.col("item_id") != "C", F.col("dept_id")),
+    }
+    history = history.with_series(history.series.withColumns(changes))
+    history, calendar = history.at([*range(3, n_days), 2, 0, 1]), make_calendar(spark, n_days)
+    listed = [("A", 1, 2.1), ("A", 1, 1.0), ("A", 2, None), ("A", 4, 4.3), ("B", 0, 0.0)]
+    prices = make_frame(
+        spark,
+        [("S", *row, 0.5) for row in listed],
+        "store_id string, item_id string, wm_yr_wk long, sell_price double, price_cut double",
+    )
+    expected = (
+        encodings.encode_by_date(history)
+        .transform(features.add_price_features, prices)
+        .transform(features.add_lag_features)
+        .transform(features.add_calendar_features, calendar)
+    )
+    panel = features.feature_panel(history, calendar, prices)
+    assert sorted(panel.columns) == sorted(expected.columns)
+    assert_same_rows(panel.select(expected.columns), expected)
+
+
+def test_sales_arrays_skip_missing_days_like_daily_rows(spark):
+    history = make_history(spark, {"A": [None, 3, None, 5, 1, *[None] * 9, 2, 8]})
+    panel = features.with_sales_arrays(history).panel(*features.SALES_FEATURES)
+    assert_same_rows(panel, features.add_lag_features(history.panel()))
