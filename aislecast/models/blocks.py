@@ -10,11 +10,11 @@ from typing import NamedTuple
 import numpy as np
 
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import Sapling, Stage, Tree
+from aislecast.models.trees import Sapling, Sides, Stage, Tree
 
-# A block's working arrays fit the processor's cache; a task buffers a few blocks' worth of rows.
-BLOCK_ROWS = 1 << 15
-_BUFFER_ROWS = 32 * BLOCK_ROWS
+# Blocks are large enough for features to share histograms; a task buffers a few blocks' worth.
+BLOCK_ROWS = 1 << 17
+_BUFFER_ROWS = 8 * BLOCK_ROWS
 
 # Features share one joint histogram while it has at least this many rows per cell.
 _ROWS_PER_JOINT_CELL = 6
@@ -33,16 +33,17 @@ class Block(NamedTuple):
     draw: np.ndarray
     scores: Mapping[int, np.ndarray | float] = {}
 
-    def score_after(self, model: int, trees: Iterable[Tree]) -> np.ndarray:
-        """A model's scores with ``trees`` added."""
+    def score_after(self, model: int, trees: Iterable[Tree], sides: Sides) -> np.ndarray:
+        """A model's scores with ``trees`` added; ``sides`` are those of the block's columns."""
         score = np.full(len(self.target), self.scores[model], dtype=np.float32)
         for tree in trees:
-            score += tree.predict(self.columns)
+            score += tree.predict(sides)
         return score
 
     def after(self, trees: Sequence[Iterable[Tree]]) -> Block:
         """The block with each model's ``trees`` added to its scores."""
-        return self._replace(scores={n: self.score_after(n, trees[n]) for n in self.scores})
+        sides = Sides(self.columns)
+        return self._replace(scores={n: self.score_after(n, trees[n], sides) for n in self.scores})
 
     def bag(self, start: float, share: float) -> Bag:
         """The rows whose draw is within ``share`` after ``start``, wrapping at 1."""
@@ -72,9 +73,10 @@ class Step(NamedTuple):
 
     def statistics(self, block: Block, model: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each unfinished sapling's sums over its bag, at the scores of all trees before it."""
-        score, bins = block.score_after(model, self.unapplied), block.columns.astype(np.uint16)
+        sides, bins = Sides(block.columns), block.columns.astype(np.uint16)
+        score = block.score_after(model, self.unapplied, sides)
         for position, sapling in enumerate(self.saplings):
-            leaf_of_row = sapling.tree.leaf_of(block.columns)
+            leaf_of_row = sapling.tree.leaf_of(sides)
             values = sapling.tree.leaf_values.astype(np.float32)
             if sapling.stage != Stage.GROWN:
                 bag = block.bag(sapling.bag_start, self.settings.row_fraction)
@@ -86,7 +88,7 @@ class Step(NamedTuple):
                     leaf = bag.of(leaf_of_row).astype(np.intp)
                     sums = np.stack([np.bincount(leaf, w, len(values)) for w in (*slopes, None)])
                 yield position, sums
-            score += values.take(leaf_of_row)
+            score += values.take(leaf_of_row, mode="clip") if len(values) > 1 else values
 
     def grow(self, position: int, sums: np.ndarray) -> Sapling:
         """A sapling one level deeper or, once it has all levels, with its final leaf values."""
@@ -153,13 +155,14 @@ def _histogram(
     """
     unit = 4 * float(np.abs(gradient).sum()) or 1.0
     packed = np.empty(len(gradient), dtype=np.complex128)
-    packed.real, packed.imag = gradient, hessian
-    packed += unit
+    np.add(gradient, unit, out=packed.real, dtype=np.float64)
+    packed.imag = hessian
+    leaf = leaf.astype(np.promote_types(leaf.dtype, bins.dtype))
 
     sums, cells_in_bag = {}, np.empty(len(packed), np.intp)
     for bundle in _bundles(sizes, len(gradient) // (_ROWS_PER_JOINT_CELL * n_leaves)):
         joint = np.zeros([n_leaves, *bundle.values()], dtype=np.complex128)
-        cell = leaf.astype(np.promote_types(np.min_scalar_type(joint.size), bins.dtype))
+        cell = leaf.astype(np.promote_types(np.min_scalar_type(joint.size), leaf.dtype))
         for feature, size in bundle.items():
             cell *= size
             cell += bins[feature]

@@ -12,7 +12,7 @@ import numpy as np
 from aislecast.models.binning import coarsen, to_bins
 from aislecast.models.losses import LOSSES
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import Sapling, Stage, Tree, draws_for
+from aislecast.models.trees import Sapling, Sides, Stage, Tree, draws_for
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,21 +64,21 @@ class Ensemble:
 
     def staged_forecasts(self, matrix: np.ndarray, stages: Sequence[int]) -> np.ndarray:
         """Each row's forecasts after each of the ascending numbers of trees in ``stages``."""
-        bins = self._bins(matrix)
+        sides = self._sides(matrix)
         score = np.full(len(matrix), self.base_score)
         forecasts = []
         for start, stop in zip([0, *stages], stages):
             for tree in self.trees[start:stop]:
-                score += tree.predict(bins)
+                score += tree.predict(sides)
             forecasts.append(self.settings.loss.forecast(score))
         return np.column_stack(forecasts)
 
     def effects(self, matrix: np.ndarray) -> tuple[float, np.ndarray]:
         """The typical score, and what each feature adds to it on each row's paths."""
-        bins = self._bins(matrix)
+        sides = self._sides(matrix)
         effects = np.zeros(matrix.shape)
         for tree in self.trees:
-            effects += tree.path_effects(len(self.features))[tree.leaf_of(bins)]
+            effects += tree.path_effects(len(self.features))[tree.leaf_of(sides)]
         return self.base_score + sum(tree.nodes["value"][0] for tree in self.trees), effects
 
     def gains(self) -> np.ndarray:
@@ -125,5 +125,5 @@ class Ensemble:
         ]
         return replace(self, saplings=(*self.saplings, *added))
 
-    def _bins(self, matrix: np.ndarray) -> np.ndarray:
-        return to_bins(coarsen(matrix.T, self.settings.significant_bits), self.edges)
+    def _sides(self, matrix: np.ndarray) -> Sides:
+        return Sides(to_bins(coarsen(matrix.T, self.settings.significant_bits), self.edges))

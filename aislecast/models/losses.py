@@ -35,7 +35,9 @@ class Tweedie:
 
     def derivatives(self, target: np.ndarray, score: np.ndarray) -> Derivatives:
         """Gradient and Hessian of the loss with respect to the score."""
-        observed = target * np.exp((1 - self.power) * np.maximum(score, _LEAST_SCORE))
+        has_sunk = score.min(initial=0) < _LEAST_SCORE
+        bounded = np.maximum(score, _LEAST_SCORE) if has_sunk else score
+        observed = target * np.exp((1 - self.power) * bounded)
         expected = np.exp((2 - self.power) * score)
         return expected - observed, (self.power - 1) * observed + (2 - self.power) * expected
 

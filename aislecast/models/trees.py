@@ -5,9 +5,11 @@ Statistics are arrays whose first axis holds the summed gradient, summed Hessian
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,23 @@ _MIN_HESSIAN = 1e-3
 # A relative gain this small is the rounding error of single precision.
 _ROUNDING_GAIN = 1e-6
 
+# A split's feature, threshold and ``null_right``.
+Cut = tuple[int, int, bool]
+
+
+class Sides(dict[Cut, np.ndarray]):
+    """The rows of ``bins`` that each cut sends right, as packed bits that all trees share."""
+
+    def __init__(self, bins: np.ndarray):
+        super().__init__()
+        self.bins = bins
+
+    def __missing__(self, cut: Cut) -> np.ndarray:
+        feature, threshold, null_right = cut
+        column = self.bins[feature]
+        is_right = column - np.uint8(1) >= threshold if null_right else column > threshold
+        return self.setdefault(cut, np.packbits(is_right))
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -73,30 +92,43 @@ class Tree:
         """The number of splits on the longest path."""
         return max(map(len, self.paths))
 
-    def leaf_of(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf number of each row, by whole-column arithmetic on bytes instead of a walk.
+    @cached_property
+    def _route(self) -> tuple[int, list[tuple[int, int, Cut, list[int]]]]:
+        """The leftmost leaf, and each split's node, left child, cut and the bits that it flips.
 
-        Two leaves of one parent have consecutive numbers, so their difference needs no product.
+        A row carries the number of the leftmost leaf below it, so only going right changes that.
         """
-        leaves = self.leaves
-        numbers = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
-        reached = dict(zip(leaves.tolist(), numbers))
+        leftmost = dict(zip(self.leaves.tolist(), itertools.count()))
+        turns = []
         children_first = reversed(list(enumerate(self.nodes.tolist())))
         for node, (feature, threshold, left, _, _, null_right) in children_first:
             if left:
-                low, high = reached.pop(left), reached.pop(left + 1)
-                column = bins[feature]
-                is_right = column - np.uint8(1) >= threshold if null_right else column > threshold
-                leaf = is_right.view(np.uint8).astype(numbers.dtype, copy=False)
-                if low.ndim or high.ndim:
-                    leaf *= high - low
-                leaf += low
-                reached[node] = leaf
-        return np.broadcast_to(reached[0], bins.shape[1])
-
-    def predict(self, bins: np.ndarray) -> np.ndarray:
+                leftmost[node] = leftmost[left]
+                change = leftmost[left] ^ leftmost[left + 1]
+                flipped = [bit for bit in range(change.bit_length()) if change >> bit & 1]
+                turns.append((node, left, (feature, threshold, null_right), flipped))
+        return leftmost[0], turns[::-1]
+
+    def leaf_of(self, bins: np.ndarray | Sides) -> np.ndarray:
+        """The leaf number of each row, by arithmetic on one bit per row instead of a walk."""
+        sides = bins if isinstance(bins, Sides) else Sides(bins)
+        leftmost, turns = self._route
+        reached, planes = {}, {}
+        for node, left, cut, flipped in turns:
+            here = reached.pop(node, np.uint8(255))
+            right = here & sides[cut]
+            reached[left], reached[left + 1] = here ^ right, right
+            for bit in flipped:
+                planes[bit] = planes[bit] ^ right if bit in planes else right
+        leaf = np.zeros(sides.bins.shape[1], dtype=np.min_scalar_type(len(turns)))
+        for bit in reversed(range(len(planes))):
+            leaf += leaf
+            leaf += np.unpackbits(planes[bit], count=len(leaf))
+        return leaf ^ leftmost
+
+    def predict(self, bins: np.ndarray | Sides) -> np.ndarray:
         """What the tree adds to the score of each row."""
-        return self.leaf_values.take(self.leaf_of(bins))
+        return self.leaf_values.take(self.leaf_of(bins), mode="clip")
 
     def path_effects(self, n_features: int) -> np.ndarray:
         """Per leaf and feature, how far the splits on it moved the value from the root's."""

@@ -16,7 +16,7 @@ from aislecast.models.boosting import BoostedModel, BoostedTrees, fit_together,
 from aislecast.models.export import export_trees
 from aislecast.models.losses import Pinball, Squared, Tweedie
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import draws_for
+from aislecast.models.trees import Sides, Tree, draws_for
 from tests.support import assert_same_rows, forecast_from_export, to_pandas
 
 FEATURES = ["level", "weekday", "discount", "noise"]
@@ -155,6 +155,28 @@ def test_trees_keep_to_their_limits(model, demand):
     assert min(map(min, sizes)) >= QUICK.min_rows_per_leaf
 
 
+@pytest.mark.parametrize("n_leaves", [1, 2, 63, 256, 257])
+def test_trees_that_share_their_cuts_reach_the_leaves_of_a_walk(n_leaves):
+    random = np.random.default_rng(n_leaves)
+    sides = Sides(random.integers(0, 6, (9, 203), dtype=np.uint8))
+    for _ in range(2):
+        nodes = [(0, 0, 0, 0.0, 0.0, False)]
+        while len(nodes) < 2 * n_leaves - 1:
+            parent = random.choice([n for n, node in enumerate(nodes) if not node[2]])
+            feature, threshold, null_right = random.integers([9, 5, 2]).tolist()
+            nodes += [nodes[parent]] * 2
+            nodes[parent] = feature, threshold, len(nodes) - 2, 0.0, 0.0, bool(null_right)
+        walked = []
+        for row in sides.bins.T.tolist():
+            node = 0
+            while nodes[node][2]:
+                feature, threshold, left, *_, null_right = nodes[node]
+                node = left + (row[feature] > threshold if row[feature] else null_right)
+            walked.append(node)
+        tree = Tree.from_lists(nodes)
+        assert tree.leaves[tree.leaf_of(sides)].tolist() == walked
+
+
 def test_each_tree_draws_its_share_of_rows_and_features():
     draws = np.linspace(0, 1, 1000, dtype=np.float32)
     block = Block(0, np.zeros((1, 1000)), draws, draws)
