@@ -177,6 +177,23 @@ def test_trees_that_share_their_cuts_reach_the_leaves_of_a_walk(n_leaves):
         assert tree.leaves[tree.leaf_of(sides)].tolist() == walked
 
 
+def test_many_blocks_are_dealt_evenly_to_full_waves_of_tasks(spark, model):
+    n_cores = spark.sparkContext.defaultParallelism
+    block = Block(0, np.zeros((len(FEATURES), 1), np.float32), np.ones(1), np.zeros(1))
+    blocks = spark.sparkContext.parallelize([block] * 6 * n_cores, 3 * n_cores)
+    large = replace(model.ensemble, n_rows=n_cores * training.MAX_ROWS_PER_TASK + 1)
+    dealt = training._binned(blocks, [large], [[0]])
+    assert dealt.glom().map(len).collect() == [3] * 2 * n_cores
+
+
+def test_dealing_out_blocks_does_not_change_the_model(model, rows, demand, monkeypatch):
+    monkeypatch.setattr(training, "MAX_ROWS_PER_TASK", 2500)
+    monkeypatch.setattr(training, "EVEN_ROWS_PER_TASK", 1000)
+    dealt = BoostedTrees(QUICK, FEATURES).fit(rows.repartition(4, "noise"))
+    assert dealt.ensemble.n_rows == len(demand)
+    np.testing.assert_allclose(_forecasts(dealt, demand), _forecasts(model, demand), rtol=1e-4)
+
+
 def test_each_tree_draws_its_share_of_rows_and_features():
     draws = np.linspace(0, 1, 1000, dtype=np.float32)
     block = Block(0, np.zeros((1, 1000)), draws, draws)
