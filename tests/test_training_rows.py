@@ -11,6 +11,7 @@ from tests.support import plan_of
 JOBS = [
     models.quantile_forecast,
     models.resumable_training,
+    models.price_scenario_forecast,
 ]
 
 
