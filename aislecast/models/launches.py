@@ -7,7 +7,12 @@ from aislecast.functions.arrays import selling_positions, sum_of
 from aislecast.functions.keys import series_key
 from aislecast.models.boosting import BoostedTrees
 from aislecast.models.settings import BoostingSettings
-from aislecast.operators.features import add_calendar_features, add_price_features
+from aislecast.operators.features import (
+    add_calendar_features,
+    add_price_features,
+    priced_panel,
+    with_price_arrays,
+)
 from aislecast.operators.history import History
 from aislecast.operators.skew import hash_salt, salted_join
 from aislecast.schema import HIERARCHY_IDS, HORIZON_DAYS, SERIES
@@ -62,18 +67,17 @@ def forecast_launches(
     )
     levels = _with_peer_levels(checkpoint(totals.unionByName(launches, allowMissingColumns=True)))
 
-    def described(days: DataFrame) -> DataFrame:
-        return add_calendar_features(add_price_features(days, prices), calendar)
-
     old = history.with_series(known).by_series()
     old = old.with_series(old.series.join(levels.select(SERIES, *PEER_KEYS).hint("merge"), SERIES))
-    training = described(old.panel()).where("day >= first_sale")
+    on_sale = priced_panel(with_price_arrays(old, prices)).where("day >= first_sale")
+    training = add_calendar_features(on_sale, calendar)
     model = BoostedTrees(settings, LAUNCH_FEATURES).fit(training)
 
     dates = F.posexplode(F.sequence("launch", F.col("launch") + (horizon - 1))).alias("day", "date")
     new = levels.select("*", dates).join(F.broadcast(calendar.select("date", "wm_yr_wk")), "date")
     days_on_sale = (F.col("day") + 1).alias("days_on_sale")
-    return model.transform(described(new)).select(SERIES, "date", days_on_sale, "forecast")
+    described = add_calendar_features(add_price_features(new, prices), calendar)
+    return model.transform(described).select(SERIES, "date", days_on_sale, "forecast")
 
 
 def _with_peer_levels(series: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ JOBS = [
     models.quantile_forecast,
     models.resumable_training,
     models.price_scenario_forecast,
+    models.launch_forecast,
 ]
 
 
