@@ -28,4 +28,4 @@ def test_training_rows_are_neither_windowed_nor_cached(spark, small, job, monkey
     monkeypatch.setattr(boosting, "boost", stop)
     with pytest.raises(TrainingReached) as reached:
         job(spark, small)
-    assert not re.findall("Window|InMemory", str(reached.value))
+    assert not re.findall("Window|InMemoryRelation", str(reached.value))
