@@ -79,9 +79,13 @@ class Step(NamedTuple):
     unapplied: Sequence[Tree]
     saplings: Sequence[Sapling]
 
-    def statistics(self, block: Block, model: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each unfinished sapling's sums over its bag, at the scores of all trees before it."""
-        sides, bins = Sides(block.columns), block.columns.astype(np.uint16)
+    def statistics(
+        self, block: Block, model: int, sides: Sides, bins: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each unfinished sapling's sums over its bag, at the scores of all trees before it.
+
+        ``sides`` and the two-byte ``bins`` are the block's, and all its models share them.
+        """
         score = block.score_after(model, self.unapplied, sides)
         for position, sapling in enumerate(self.saplings):
             leaf_of_row = sapling.tree.leaf_of(sides)
@@ -120,8 +124,9 @@ def partition_statistics(
     """A task's sums per model and sapling. Histograms travel in single precision."""
     totals = defaultdict(float)
     for block in blocks:
+        sides, bins = Sides(block.columns), block.columns.astype(np.uint16)
         for model in block.scores.keys() & steps.keys():
-            for position, sums in steps[model].statistics(block, model):
+            for position, sums in steps[model].statistics(block, model, sides, bins):
                 totals[model, position] += sums
     for key, sums in totals.items():
         yield key, sums.astype(np.float32) if sums.ndim == 3 else sums

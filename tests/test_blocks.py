@@ -6,7 +6,7 @@ import pytest
 from aislecast.models import blocks
 from aislecast.models.losses import Tweedie
 from aislecast.models.settings import BoostingSettings
-from aislecast.models.trees import Sapling, Stage, Tree
+from aislecast.models.trees import Sapling, Sides, Stage, Tree
 
 STUMP = Tree.from_lists([(0, 3, 1, 0.0, 0.0), (0, 0, 0, -0.1, 0.0), (0, 0, 0, 0.1, 0.0)])
 STEP = blocks.Step(
@@ -43,3 +43,18 @@ def test_a_block_outside_the_bag_adds_nothing(block):
     outside = block._replace(draw=np.full_like(block.draw, 0.4))
     ((_, sums),) = blocks.partition_statistics({0: STEP}, [outside])
     assert sums.shape == (3, 2, 16) and not sums.any()
+
+
+def test_models_of_one_block_work_out_a_cut_once(block, monkeypatch):
+    ((_, alone),) = blocks.partition_statistics({0: STEP}, [block])
+    cuts, work_out = [], Sides.__missing__
+
+    def recorded(sides, cut):
+        cuts.append(cut)
+        return work_out(sides, cut)
+
+    monkeypatch.setattr(Sides, "__missing__", recorded)
+    shared = block._replace(scores=dict.fromkeys(range(6), 0.0))
+    sums = dict(blocks.partition_statistics(dict.fromkeys(range(6), STEP), [shared]))
+    assert cuts == [(0, 3, False)]
+    np.testing.assert_array_equal(list(sums.values()), [alone] * 6)
