@@ -58,11 +58,12 @@ class BoostedModel(Model):
         ship_package(rows.sparkSession)
         ensemble = self.ensemble
         membership = np.array([np.isin(self.features, names) for names in groups.values()]).T
+        by_leaf, n_groups = ensemble.leaf_effects(membership), len(groups)
 
         @F.arrow_udf("array<double>")
         def parts(features: pa.Array) -> pa.Array:
-            base, effects = ensemble.effects(to_matrix(features))
-            return to_lists(np.column_stack([np.full(len(effects), base), effects @ membership]))
+            base, effects = ensemble.effects(to_matrix(features), by_leaf, n_groups)
+            return to_lists(np.column_stack([np.full(len(effects), base), effects]))
 
         names = ["base_score", *groups]
         explained = rows.withColumn("_parts", parts(feature_array(self.features)))

@@ -73,12 +73,19 @@ class Ensemble:
             forecasts.append(self.settings.loss.forecast(score))
         return np.column_stack(forecasts)
 
-    def effects(self, matrix: np.ndarray) -> tuple[float, np.ndarray]:
-        """The typical score, and what each feature adds to it on each row's paths."""
+    def leaf_effects(self, membership: np.ndarray) -> list[np.ndarray]:
+        """Per tree, what each group adds on the way to each leaf. ``membership`` has a row per
+        feature and a column per group."""
+        return [tree.path_effects(len(self.features)) @ membership for tree in self.trees]
+
+    def effects(
+        self, matrix: np.ndarray, by_leaf: Sequence[np.ndarray], n_groups: int
+    ) -> tuple[float, np.ndarray]:
+        """The typical score, and each row's sums of the :meth:`leaf_effects` in ``by_leaf``."""
         sides = self._sides(matrix)
-        effects = np.zeros(matrix.shape)
-        for tree in self.trees:
-            effects += tree.path_effects(len(self.features))[tree.leaf_of(sides)]
+        effects = np.zeros((len(matrix), n_groups))
+        for tree, table in zip(self.trees, by_leaf):
+            effects += table.take(tree.leaf_of(sides), axis=0, mode="clip")
         return self.base_score + sum(tree.nodes["value"][0] for tree in self.trees), effects
 
     def gains(self) -> np.ndarray:

@@ -218,6 +218,22 @@ def test_explanations_add_up_to_the_forecast(model, rows):
     assert result["size"].corr(result.level) > 0.95
 
 
+def test_explanations_are_summed_by_group_from_tables_made_once(model, rows, monkeypatch):
+    walked, path_effects = [], Tree.path_effects
+
+    def recorded(tree, n_features):
+        walked.append(tree)
+        return path_effects(tree, n_features)
+
+    monkeypatch.setattr(Tree, "path_effects", recorded)
+    result = to_pandas(model.explain(rows, {"size": ["level"], "rest": FEATURES[1:]}))
+    assert walked == list(model.ensemble.trees)
+    bins = to_bins(coarsen(result[FEATURES].to_numpy().T, 12), model.ensemble.edges)
+    by_feature = sum(path_effects(tree, len(FEATURES))[tree.leaf_of(bins)] for tree in walked)
+    np.testing.assert_allclose(result["size"], by_feature[:, 0], atol=1e-12)
+    np.testing.assert_allclose(result.rest, by_feature[:, 1:].sum(axis=1), atol=1e-12)
+
+
 def test_partitioning_and_the_tree_of_reducers_do_not_change_the_model(
     model, rows, demand, monkeypatch
 ):
