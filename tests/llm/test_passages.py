@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aislecast.llm import seeds
 from aislecast.llm.chaining import Match, edit_distance, score_chains
 from aislecast.llm.passages import find_passages, remove_passages
 from tests.llm.corpus import ODD_TEXTS, edited, make_docs, prose, untidy, words_of
@@ -140,6 +143,37 @@ def test_a_repetitive_text_is_covered_without_trying_every_shift(spark):
     assert len(found) <= 12
 
 
+def _search(source: list[int], text: list[int]) -> list[tuple]:
+    """The passages of one text with one earlier source, both given as word hashes."""
+
+    def table(doc_id: int, words: list[int]) -> pa.Table:
+        flags = (np.arange(len(words)) < len(words) - 2).tobytes()
+        row = {"doc_id": doc_id, "start": 0, "words": np.uint32(words).tobytes()}
+        return pa.Table.from_pylist([row | {"useful": flags, "open": flags}])
+
+    holders = seeds.Holders(table(0, source), seeds.PassageSettings())
+    return list(holders.passages(table(1, text).to_batches()))
+
+
+def test_short_runs_that_cannot_grow_are_never_aligned(monkeypatch):
+    # Runs of one word, made up for the test, in the opposite order of the source's.
+    monkeypatch.setattr(seeds, "aligned", lambda *_: pytest.fail("no passage is possible"))
+    assert not _search([2] * 90 + [3] * 20 + [1] * 90, [1] * 28 + [2] * 28)
+
+
+def test_passing_over_hopeless_chains_loses_no_passage(monkeypatch):
+    # Runs of a few words, made up for the test.
+    draw, lengths = random.Random(1), (1, 1, 2, 4, 15, 28, 45)
+    texts = [
+        [word for _ in range(9) for word in [draw.randrange(5)] * draw.choice(lengths)]
+        for _ in range(120)
+    ]
+    found = list(map(_search, texts[::2], texts[1::2]))
+    monkeypatch.setattr(seeds.Stretch, "can_repeat", lambda *_: True)
+    monkeypatch.setattr(seeds.Stretch, "can_grow", lambda _, source, runs: runs[2] > 0)
+    assert any(found) and found == list(map(_search, texts[::2], texts[1::2]))
+
+
 def test_an_empty_table_has_no_passages(spark):
     nothing = make_docs(spark, [])
     assert remove_passages(nothing, find_passages(nothing)).isEmpty()
