@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.models.boosting import BoostedModel, BoostedTrees
 from aislecast.models.settings import BoostingSettings
-from aislecast.operators.features import SALES_FEATURES, add_lag_features, drop_warmup
+from aislecast.operators.features import SALES_FEATURES, drop_warmup, sales_panel
 from aislecast.sources.tables import RetailTables
 from aislecast.storage import work_folder
 from aislecast.streaming.base import ReportStream, replay_feed
@@ -69,7 +69,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, folder: str | None = None
     tables, folder = _open(spark, data_dir, folder)
     model_path = f"{folder}/model"
     if not BoostedModel.is_saved(spark, model_path):
-        rows = drop_warmup(add_lag_features(tables.history.by_series().panel()))
+        rows = drop_warmup(sales_panel(tables.history))
         BoostedTrees(SERVING_SETTINGS, SALES_FEATURES).fit(rows).save(spark, model_path)
     forecasts = _catch_up(NextDayForecasts(spark, folder, tables.calendar, model_path), tables)
     return forecasts.select("item_store", "next_date", "roll_mean_28", "forecast")

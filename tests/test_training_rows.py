@@ -5,7 +5,7 @@ import re
 import pytest
 
 from aislecast.models import boosting
-from aislecast.queries import models
+from aislecast.queries import models, streams
 from tests.support import plan_of
 
 JOBS = [
@@ -13,6 +13,7 @@ JOBS = [
     models.resumable_training,
     models.price_scenario_forecast,
     models.launch_forecast,
+    streams.stream_scoring,
 ]
 
 
