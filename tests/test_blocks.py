@@ -58,3 +58,55 @@ def test_models_of_one_block_work_out_a_cut_once(block, monkeypatch):
     sums = dict(blocks.partition_statistics(dict.fromkeys(range(6), STEP), [shared]))
     assert cuts == [(0, 3, False)]
     np.testing.assert_array_equal(list(sums.values()), [alone] * 6)
+
+
+def _grown_step(block: blocks.Block, settings: BoostingSettings, n_passes: int) -> blocks.Step:
+    """The step after some passes over every 64th row, with three new trees in each."""
+    step, sample = STEP._replace(settings=settings, saplings=[]), np.arange(0, len(block.draw), 64)
+    for n in range(n_passes + 1):
+        saplings = list(step.saplings)
+        for (_, position), sums in blocks.partition_statistics({0: step}, [block.at(sample)]):
+            saplings[position] = step.grow(position, sums)
+        for k, features in enumerate([[0, 1], [1], [0]]):
+            start = (0.37 * (3 * n + k)) % 1
+            saplings.append(Sapling(np.array(features), start, Stage.SPLITTING, Tree.seedling()))
+        step = step._replace(saplings=saplings)
+    return step
+
+
+@pytest.fixture
+def wide() -> blocks.Block:
+    random, n_rows = np.random.default_rng(0), 2 * blocks.BLOCK_ROWS
+    bins = random.integers(0, 8, (2, n_rows), dtype=np.uint8)
+    target = random.poisson(0.2 + 0.1 * bins[0] * bins[1])
+    draw, score = 0.3 + 0.1 * np.sort(random.random(n_rows)), random.normal(0, 0.3, n_rows)
+    return blocks.Block(0, bins, np.float32(target), np.float32(draw), {0: np.float32(score)})
+
+
+def _sums_and_scans(step, block, monkeypatch) -> tuple[dict, int]:
+    scans, histogram = [], blocks._histogram
+    with monkeypatch.context() as patch:
+        patch.setattr(blocks, "_histogram", lambda *given: scans.append(1) or histogram(*given))
+        sums = dict(blocks.partition_statistics({0: step}, [block]))
+    return {key: entry for key, entry in sums.items() if entry[2].any()}, len(scans)
+
+
+@pytest.mark.parametrize(("power", "max_depth"), [(1.0, 2), (1.1, 3), (1.5, None)])
+def test_trees_share_the_scans_of_a_wide_block(wide, monkeypatch, power, max_depth):
+    settings = BoostingSettings(Tweedie(power), max_depth=max_depth, min_rows_per_leaf=5)
+    step = _grown_step(wide, settings, 8)
+    together, n_shared = _sums_and_scans(step, wide, monkeypatch)
+    monkeypatch.setattr(blocks, "_MIN_OVERLAY_ROWS", len(wide.draw) + 1)
+    alone, n_scans = _sums_and_scans(step, wide, monkeypatch)
+    assert 3 * n_shared <= n_scans and together.keys() == alone.keys()
+    for key, sums in alone.items():
+        np.testing.assert_array_equal(together[key][2], sums[2])
+        assert (np.abs(together[key] - sums) <= 1e-5 * sums[2]).all()
+
+
+def test_sunken_scores_are_summed_tree_by_tree(wide, monkeypatch):
+    step = _grown_step(wide, BoostingSettings(), 1)
+    wide.scores[0][0] = -50
+    assert _sums_and_scans(step, wide, monkeypatch)[1] == sum(
+        sapling.stage == Stage.SPLITTING for sapling in step.saplings
+    )

@@ -21,3 +21,24 @@ def test_blocks_are_dealt_by_their_rows_and_their_models(spark):
     tasks = training._binned(blocks, [model] * 3, [[0, 1, 2], [2]]).glom().collect()
     work = [sum(len(entry.target) * len(entry.scores) for entry in task) for task in tasks]
     assert work == [4 * (10 * 3 + 2)] * n_cores
+
+
+def test_many_rows_are_dealt_into_wide_blocks_of_neighbouring_draws(spark, monkeypatch):
+    def block(number: int) -> Block:
+        target = np.arange(number * n_rows, (number + 1) * n_rows, dtype=np.float32)
+        return Block(0, (target % 2)[None], target, np.float32(np.arange(n_rows) / n_rows))
+
+    ship_package(spark)
+    monkeypatch.setattr(training, "EVEN_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(training, "WIDE_ROWS", 50)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_rows = 20 * n_cores
+    blocks = spark.sparkContext.parallelize([block(n) for n in range(5)], 3)
+    model = Ensemble(BoostingSettings(), ("x",), (np.zeros(1, np.float32),), 5 * n_rows, 1.0)
+    monkeypatch.setattr(training, "_MIN_ROWS_PER_TASK", 1)
+    tasks = training._binned(blocks, [model], [[0]]).glom().collect()
+    assert [[len(entry.target) for entry in task] for task in tasks] == [[50, 50]] * n_cores
+    wide = [entry for task in tasks for entry in task]
+    assert (np.diff(np.concatenate([entry.draw for entry in wide])) >= 0).all()
+    assert sorted(np.concatenate([entry.target for entry in wide])) == list(range(5 * n_rows))
+    assert all((entry.columns[0] == 1 + entry.target % 2).all() for entry in wide)
