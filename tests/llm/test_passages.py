@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from aislecast.llm import seeds
+from aislecast.llm import arrays, seeds
+from aislecast.llm import passages as search
 from aislecast.llm.chaining import Match, edit_distance, score_chains
 from aislecast.llm.passages import find_passages, remove_passages
 from tests.llm.corpus import ODD_TEXTS, edited, make_docs, prose, untidy, words_of
@@ -143,6 +145,34 @@ def test_a_repetitive_text_is_covered_without_trying_every_shift(spark):
     assert len(found) <= 12
 
 
+def test_a_stretch_without_a_possible_source_visits_no_block(spark, monkeypatch):
+    words = prose(203, 90).split()
+    texts = [" ".join(part) for part in (words[:45], words[45:], words)]
+    monkeypatch.setattr(search, "_next_passages", lambda *_: pytest.fail("there is no source"))
+    assert find_passages(make_docs(spark, texts)).isEmpty()
+
+
+def test_stopping_only_at_possible_sources_loses_no_passage(spark, monkeypatch):
+    # Edited excerpts of one text, made up for the test. The last has too many holders to list.
+    draw, pool, popular = random.Random(2), prose(204, 900).split(), prose(205, 60).split()
+
+    def excerpt() -> str:
+        start, length = draw.randrange(len(pool) - 40), draw.randrange(40, 90)
+        edits = draw.sample(range(length), draw.randrange(8))
+        return _replaced(" ".join(pool[start : start + length]), edits)
+
+    def everywhere(stretches, *_):
+        return stretches.drop("levels").withColumn("sources", F.lit(None).cast("array<long>"))
+
+    n_copies = 40 * spark.sparkContext.defaultParallelism
+    copies = [popular[:49], popular[11:], *[popular] * n_copies]
+    docs = make_docs(spark, [excerpt() for _ in range(150)] + list(map(" ".join, copies)))
+    found = sorted(find_passages(docs).collect())
+    assert len({row.doc_id for row in found if row.doc_id >= 150}) == n_copies - 1
+    monkeypatch.setattr(search, "with_sources", everywhere)
+    assert found == sorted(find_passages(docs).collect())
+
+
 def _search(source: list[int], text: list[int]) -> list[tuple]:
     """The passages of one text with one earlier source, both given as word hashes."""
 
@@ -174,6 +204,29 @@ def test_passing_over_hopeless_chains_loses_no_passage(monkeypatch):
     assert any(found) and found == list(map(_search, texts[::2], texts[1::2]))
 
 
+def test_counting_whole_edits_loses_no_passage(monkeypatch):
+    # Copies with about as many edits as a passage may have, made up for the test.
+    draw, sources, texts = random.Random(3), [], []
+    for n_words in (6, 1000) * 150:
+        sources.append([draw.randrange(n_words) for _ in range(draw.randrange(50, 75))])
+        texts.append(list(sources[-1]))
+        for place in reversed(range(4, len(texts[-1]) - 3, draw.choice((4, 5, 6)))):
+            n_out, n_in = draw.choice([(1, 1), (0, 1), (1, 0)])
+            texts[-1][place : place + n_out] = [draw.randrange(n_words)] * n_in
+    found, bounds = list(map(_search, sources, texts)), seeds.possible_passages
+    monkeypatch.setattr(seeds, "possible_passages", lambda *given, **_: bounds(*given))
+    monkeypatch.setattr(seeds.Holders, "_lie_together", lambda *_: True)
+    assert any(found) and not all(found) and found == list(map(_search, sources, texts))
+
+
+@pytest.mark.parametrize("dtype", [np.uint32, np.uint64])
+def test_hashes_that_differ_only_in_their_last_bits_are_put_in_order(dtype):
+    draw = np.random.default_rng(0)
+    hashes = draw.choice(draw.integers(0, np.iinfo(dtype).max, 50, dtype), 1000)
+    hashes ^= draw.integers(0, 4, 1000, dtype)
+    np.testing.assert_array_equal(arrays.stable_order(hashes), np.argsort(hashes, kind="stable"))
+
+
 def test_an_empty_table_has_no_passages(spark):
     nothing = make_docs(spark, [])
     assert remove_passages(nothing, find_passages(nothing)).isEmpty()
